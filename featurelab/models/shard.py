@@ -1,0 +1,157 @@
+"""What one task does with its shard of the samples: measure the models, and learn."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+
+from featurelab.functions.draws import DEFAULT_SEED
+from featurelab.models.networks import Network
+from featurelab.operators.splits import TEST, TRAIN, VAL
+
+SPLITS = (TRAIN, VAL, TEST)
+DEFAULT_EPOCHS = 15
+
+# The decay of Adam's running means of the gradient and of its square.
+BETAS = (0.9, 0.999)
+
+
+class Run(NamedTuple):
+    """A network to train, and the column of the samples that holds its inputs."""
+
+    network: Network
+    inputs: str
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How to train with Adam on the mean cross-entropy.
+
+    Without a ``batch_size``, an epoch is a single step on the exact gradient of all train rows.
+    ``shards`` fixes the number of tasks that learn side by side; by default every core gets one, as
+    long as that leaves it ``min_shard_rows`` train rows.
+    """
+
+    epochs: int = DEFAULT_EPOCHS
+    batch_size: int | None = 128
+    learning_rate: float = 0.001
+    epsilon: float = 1e-8
+    seed: int = DEFAULT_SEED
+    shards: int | None = None
+    min_shard_rows: int = 100
+
+    def step(self, weights: np.ndarray, moments: np.ndarray, gradient: np.ndarray, number: int):
+        """Take bias-corrected step ``number`` in place, using ``gradient`` as working space."""
+        mean, square = moments
+        mean *= BETAS[0]
+        mean += (1 - BETAS[0]) * gradient
+        square *= BETAS[1]
+        square += (1 - BETAS[1]) * np.square(gradient, out=gradient)
+        size = np.sqrt(np.divide(square, 1 - BETAS[1] ** number, out=gradient), out=gradient)
+        size += self.epsilon
+        weights -= self.learning_rate / (1 - BETAS[0] ** number) * np.divide(mean, size, out=size)
+
+
+class GradientSum:
+    """Adds up the gradient of all rows at fixed weights."""
+
+    def __init__(self, network: Network, weights: np.ndarray, rng: np.random.Generator):
+        self.network, self.weights, self.rng = network, weights, rng
+        self.gradient = np.zeros_like(weights)
+
+    def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
+        for start in range(0, len(labels), self.network.rows_at_once):
+            rows = slice(start, start + self.network.rows_at_once)
+            mean = self.network.loss_gradient(self.weights, inputs[rows], labels[rows], self.rng)
+            self.gradient += mean * len(labels[rows])
+
+    def weighted_update(self) -> np.ndarray:
+        return self.gradient
+
+
+class LocalDescent:
+    """Takes shuffled mini-batch steps on a private copy of the weights."""
+
+    def __init__(
+        self, network: Network, weights: np.ndarray, rng: np.random.Generator, schedule: Schedule
+    ):
+        self.network, self.start, self.rng, self.schedule = network, weights, rng, schedule
+        self.weights, self.moments = weights.copy(), np.zeros((2, len(weights)), weights.dtype)
+        self.steps = self.rows = 0
+
+    def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
+        batches = math.ceil(len(labels) / self.schedule.batch_size)
+        for rows in np.array_split(self.rng.permutation(len(labels)), batches):
+            gradient = self.network.loss_gradient(self.weights, inputs[rows], labels[rows], self.rng)
+            self.steps += 1
+            self.rows += len(rows)
+            self.schedule.step(self.weights, self.moments, gradient, self.steps)
+
+    def weighted_update(self) -> np.ndarray:
+        return (self.weights - self.start) * self.rows
+
+
+@dataclass(frozen=True)
+class ShardPass:
+    """One pass over a shard, which is streamed through and never held whole.
+
+    ``weights`` broadcasts two mappings by run, either of which may be empty: the weights to measure
+    and the weights to learn from. The result holds ``rows``, the number of train rows; per run
+    ``tally/<run>``, the rows, summed loss and correct predictions of each split; and
+    ``update/<run>``, the change of weights or the gradient, multiplied by ``rows``.
+    """
+
+    runs: Mapping[str, Run]
+    schedule: Schedule
+    weights: Broadcast
+    pass_no: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        to_measure, to_improve = self.weights.value
+        learners = {name: self._learner(name, weights) for name, weights in to_improve.items()}
+        totals = defaultdict(int, rows=np.zeros(1))
+        for batch in batches:
+            labels, splits = batch["label"].to_numpy(), batch["split_no"].to_numpy()
+            train_rows = int(np.count_nonzero(splits == SPLITS.index(TRAIN)))
+            totals["rows"] += train_rows
+            for name, (network, column) in self.runs.items():
+                inputs = unpack(batch[column], network.input_type)
+                if name in to_measure:
+                    logits = network.outputs(to_measure[name], inputs)
+                    totals[f"tally/{name}"] += _tally(np.float64(logits), labels, splits)
+                if name in learners and train_rows:
+                    # Shards are sorted by split, so a batch's train rows come first.
+                    learners[name].learn(inputs[:train_rows], labels[:train_rows])
+        updates = {f"update/{name}": one.weighted_update() for name, one in learners.items()}
+        return {**totals, **updates}
+
+    def _learner(self, name: str, weights: np.ndarray) -> GradientSum | LocalDescent:
+        shard, network = TaskContext.get().partitionId(), self.runs[name].network
+        rng = np.random.default_rng([self.schedule.seed, self.pass_no, shard])
+        if self.schedule.batch_size is None:
+            return GradientSum(network, weights, rng)
+        return LocalDescent(network, weights, rng, self.schedule)
+
+
+def _tally(logits: np.ndarray, labels: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    losses = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
+    measures = (np.ones(len(labels)), losses, logits.argmax(1) == labels)
+    return np.column_stack([np.bincount(splits, one, len(SPLITS)) for one in measures]).ravel()
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes, which Spark caches and hands to Python without touching the elements."""
+    row_type = pa.binary(matrix[0].nbytes)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def unpack(rows: pa.Array, dtype: type[np.number]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
