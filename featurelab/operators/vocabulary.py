@@ -119,25 +119,8 @@ def estimate_vocabulary(df: DataFrame, tokens: Column, size: int, error: float =
     ``distinct_tokens`` has a standard error below one percent.
     """
     words = _word_count(size)
-    tracked = F.lit(max(math.ceil(_SKETCH_ERROR / error), words))
     occurrences = df.select(F.explode(tokens).alias("token"))
-    # Merging in two steps keeps any one task from receiving the sketches of all partitions.
-    merge_group = F.call_function("div", F.spark_partition_id(), F.lit(_SKETCHES_PER_MERGE))
-    sketches = (
-        occurrences.withColumn("merge_group", merge_group)
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("frequent"),
-            F.hll_sketch_agg("token", _DISTINCT_SKETCH_BITS).alias("distinct"),
-            F.count("*").alias("total"),
-        )
-    )
-    frequent = F.call_function("approx_top_k_combine", F.col("frequent"), tracked)
-    top, distinct, total = sketches.agg(
-        F.call_function("approx_top_k_estimate", frequent, F.lit(max(words, 1))),
-        F.hll_sketch_estimate(F.hll_union_agg("distinct")),
-        F.zeroifnull(F.sum("total")),
-    ).first()
+    top, distinct, total = _sketch(occurrences, words, error).first() or ([], 0, 0)
     if len(top) < words and sum(freq for _, freq in top) < total:
         # Counts so flat that the sketch cannot tell enough tokens from noise are counted exactly.
         exact = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(words)
@@ -149,3 +132,29 @@ def estimate_vocabulary(df: DataFrame, tokens: Column, size: int, error: float =
         "token_id int, token string, freq_estimate bigint, distinct_tokens bigint, "
         "total_tokens bigint",
     )
+
+
+def _sketch(occurrences: DataFrame, words: int, error: float) -> DataFrame:
+    """The frequent tokens and the distinct and total counts as one row; no row without tokens.
+
+    Sketches are merged in two steps, so that no task receives those of all partitions.
+    """
+    tracked = F.lit(max(math.ceil(_SKETCH_ERROR / error), words))
+    frequent = F.call_function("approx_top_k_combine", F.col("frequent"), tracked)
+    return (
+        occurrences.withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("merge_group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("frequent"),
+            F.hll_sketch_agg("token", _DISTINCT_SKETCH_BITS).alias("distinct"),
+            F.count("*").alias("total"),
+        )
+        # Without a grouping key, Spark's combine function fails on an empty partition.
+        .groupBy(F.lit(True).alias("everything"))
+        .agg(
+            F.call_function("approx_top_k_estimate", frequent, F.lit(max(words, 1))),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")),
+            F.sum("total"),
+        )
+        .drop("everything")
+    )

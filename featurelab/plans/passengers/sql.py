@@ -68,7 +68,8 @@ def _stacked(source: str, columns: tuple[str, ...], data_type: str) -> str:
         f"SELECT '{name}' AS column_name, {name}::{data_type} AS v, passenger_id FROM source"
         for name in columns
     )
-    return f"(WITH source AS {source} {' UNION ALL '.join(selects)})"
+    never_empty = f"(FROM {source} UNION ALL BY NAME SELECT NULL AS passenger_id)"
+    return f"(WITH source AS {never_empty} {' UNION ALL '.join(selects)})"
 
 
 def _fixed_features(source: str) -> str:
