@@ -41,7 +41,8 @@ def first_char(text: Column, default: str | None = None) -> Column:
 
 def collapse_rare(value: Column, keep: Sequence[str], other: str = "Rare") -> Column:
     """The value if it is listed in ``keep``; anything else, null included, becomes ``other``."""
-    return F.when(value.isin(list(keep)), value).otherwise(other)
+    kept = literal(dict(zip(keep, keep)), "map<string,string>")
+    return F.coalesce(F.try_element_at(kept, value), F.lit(other))
 
 
 def map_encode(value: Column, mapping: Mapping[str, int], *, strict: bool = False) -> Column:
@@ -62,3 +63,13 @@ def one_hot_vector(index: Column, length: int, element_type: str = "int") -> Col
 def label_names(label: Column, names: Sequence[str]) -> Column:
     """The name of a 0-based class number; null for a number that has none."""
     return F.get(literal(list(names), "array<string>"), label)
+
+
+def has_no_nulls(numbers: Column) -> Column:
+    """Whether an array exists and all its elements do, without an interpreted ``exists`` lambda.
+
+    A search that finds nothing is false only if it met no null, which settles most arrays cheaply.
+    """
+    found_nothing = ~F.array_contains(numbers, F.lit(-1).cast("tinyint"))
+    null_is_absent = F.size(F.array_except(F.array(F.lit(None)), numbers)) == 1
+    return (found_nothing | null_is_absent).eqNullSafe(True)

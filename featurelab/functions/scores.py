@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurelab.functions.features import has_no_nulls
+
 # Keeps the loss finite where a model gave the true class no chance at all.
 MIN_PROBABILITY = 1e-7
 
@@ -18,8 +21,9 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def all_finite(scores: Column) -> Column:
     """Whether there are scores and none of them is null, NaN or infinite."""
-    finite = F.forall(scores, lambda score: F.abs(score) < float("inf"))
-    return F.coalesce(finite & (F.size(scores) > 0), F.lit(False))
+    # NaN sorts above infinity, and an empty array has no extremes.
+    finite = (F.array_min(scores) > -math.inf) & (F.array_max(scores) < math.inf)
+    return finite.eqNullSafe(True) & has_no_nulls(scores)
 
 
 def predict_class(scores: Column) -> Column:

@@ -112,12 +112,3 @@ def stretch(values: Column, element: str = "float") -> Column:
                 yield pa.ListArray.from_arrays(offsets, flat.astype(dtype), mask=lists.is_null())
 
     return F.arrow_udf(rescale, f"array<{element}>")(values)
-
-
-def has_no_nulls(integers: Column) -> Column:
-    """Whether an array of integers exists and all its elements do.
-
-    Searching it for a fraction finds nothing, and such a search is null exactly if it met a null.
-    Unlike ``exists``, it runs as compiled code.
-    """
-    return F.array_contains(integers, 0.5).isNotNull()

@@ -75,3 +75,19 @@ def decode_ids(ids: Column, entries: Sequence[str]) -> Column:
         return pa.ListArray.from_arrays(offsets_of(lists), tokens, mask=lists.is_null())
 
     return F.arrow_udf(decode, "array<string>")(ids)
+
+
+def sum_gram_weights(tokens: Column, grams: pa.Array, weights: pa.Array) -> Column:
+    """The total weight of the tokens and of their adjacent pairs, which are joined by a space."""
+
+    def weigh(wanted: pa.Array) -> np.ndarray:
+        return weights.take(pc.index_in(wanted, value_set=grams)).fill_null(0).to_numpy()
+
+    def score(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().cast(pa.string())
+        row, place = enumerate_elements(np.diff(offsets_of(lists)))
+        pairs = pc.binary_join_element_wise(flat[:-1], flat[1:], " ")
+        from_pairs = np.bincount(row[1:], np.where(place[1:] > 0, weigh(pairs), 0), len(lists))
+        return pa.array(np.bincount(row, weigh(flat), len(lists)) + from_pairs, pa.float64())
+
+    return F.arrow_udf(score, "double")(tokens)

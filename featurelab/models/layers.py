@@ -14,8 +14,6 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from featurelab.functions.tensors import ChannelScale
-
 Backward = Callable[[np.ndarray], np.ndarray | None]
 LayerArrays = Mapping[str, tuple[np.ndarray, np.ndarray]]
 
@@ -84,14 +82,13 @@ class Chain(Step):
 
 
 @dataclass
-class Pixels(Step):
-    """Flat 0..255 values to normalized images."""
+class Frozen(Step):
+    """A fixed preparation of the inputs, such as a network whose weights are not trained."""
 
-    shape: tuple[int, int, int]
-    scale: ChannelScale
+    prepare: Callable[[np.ndarray, np.dtype], np.ndarray]
 
     def __call__(self, x, run):
-        return self.scale.apply(x, run.dtype).reshape(len(x), *self.shape), None
+        return self.prepare(x, run.dtype), None
 
 
 class Flatten(Step):
@@ -288,7 +285,7 @@ class Residual(Chain):
 class GramSum(Step):
     """Two-class logits from one weight per token id and per hashed ordered pair of ids.
 
-    Id 0 is padding and contributes nothing.
+    Id 0 is padding and contributes nothing. A text's first id is paired with the text's start.
     """
 
     def __init__(self, name: str, tokens: int, pair_buckets: int):
@@ -297,15 +294,15 @@ class GramSum(Step):
 
     def __call__(self, x, run):
         weights, bias = run.weights[self.name]
-        ids = x.astype(np.int64)
-        pairs = self.tokens + (ids[:, :-1] * self.tokens + ids[:, 1:]) % self.pair_buckets
-        grams = np.hstack([ids, pairs])
-        real = np.hstack([ids, ids[:, 1:]]) != 0
-        score = (weights[0, grams] * real).sum(1) + bias
+        text, place = np.nonzero(x)
+        ids, previous = np.int64(x[text, place]), np.int64(x[text, place - 1]) * (place > 0)
+        pairs = self.tokens + (previous * self.tokens + ids) % self.pair_buckets
+        score = np.bincount(text, weights[0][ids] + weights[0][pairs], len(x)) + bias
 
         def backward(g):
             weights_gradient, bias_gradient = run.gradient[self.name]
-            np.add.at(weights_gradient[0], grams[real], np.repeat(g[:, 1], real.sum(1)))
+            for grams in (ids, pairs):
+                np.add.at(weights_gradient[0], grams, g[:, 1].astype(run.dtype)[text])
             bias_gradient += g[:, 1].sum()
 
         return np.stack([np.zeros_like(score), score], axis=1), backward

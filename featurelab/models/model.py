@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.arrow_lists import FLOAT_TYPES, from_matrix, to_matrix
+from featurelab.functions.arrow_lists import from_matrix, map_matrices, to_matrix
 from featurelab.functions.scores import predict_class, softmax
 from featurelab.models.layers import Layer, LayerArrays
 from featurelab.models.networks import Network
@@ -20,7 +20,6 @@ from featurelab.runtime.bounded import collect_bounded
 # Weights are broadcast, so a model may hold at most this many values (256 MB).
 MAX_PARAMETERS = 64_000_000
 _MAX_LAYERS = 10_000
-_ROWS_PER_RESULT_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -31,28 +30,28 @@ class Model:
     def __post_init__(self):
         require_broadcast_size(self.network.parameter_count)
 
-    def outputs(self, spark: SparkSession, inputs: Column, element: str = "double") -> Column:
-        """The network's outputs for a column of valid inputs, computed in double precision."""
-        network, shared = self.network, spark.sparkContext.broadcast(self.weights)
-        result_type = FLOAT_TYPES[element]
-        step = max(network.rows_at_once, _ROWS_PER_RESULT_BATCH)
+    def logits(self, spark: SparkSession, inputs: Column) -> Column:
+        """The class scores for a column of valid inputs, computed in double precision."""
+        apply = self._shared(spark)
 
-        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            weights = shared.value.astype(np.float64)
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    outputs = network.outputs(weights, to_matrix(batch.slice(start, step)))
-                    yield from_matrix(outputs.astype(result_type, copy=False))
+        def score(lists: pa.Array) -> pa.Array:
+            return from_matrix(apply(to_matrix(lists)))
 
-        return F.arrow_udf(apply, f"array<{element}>")(inputs)
+        return F.arrow_udf(score, "array<double>")(inputs)
 
-    def prediction(self, spark: SparkSession, inputs: Column) -> Column:
-        return predict_class(self.outputs(spark, inputs))
+    def features(self, spark: SparkSession, inputs: Column) -> Column:
+        """As ``logits`` for thousands of outputs per row, which return as floats in small batches."""
+        apply = self._shared(spark)
+        return map_matrices(inputs, lambda rows: np.float32(apply(rows)), "array<float>")
+
+    def _shared(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        network, weights = self.network, spark.sparkContext.broadcast(self.weights)
+        return lambda rows: network.outputs(np.float64(weights.value), rows)
 
     def classify(self, df: DataFrame, inputs: str) -> DataFrame:
         """Add ``logits``, ``probabilities`` and the predicted class, ``prediction``."""
         return (
-            df.withColumn("logits", self.outputs(df.sparkSession, F.col(inputs)))
+            df.withColumn("logits", self.logits(df.sparkSession, F.col(inputs)))
             .withColumn("probabilities", softmax(F.col("logits")))
             .withColumn("prediction", predict_class(F.col("probabilities")))
         )

@@ -16,13 +16,13 @@ from featurelab.models.layers import (
     Dropout,
     Embedding,
     Flatten,
+    Frozen,
     GramSum,
     LayerArrays,
     Linear,
     Norm,
     PairMax,
     Pass,
-    Pixels,
     Relu,
     Residual,
     Step,
@@ -89,6 +89,10 @@ class Network:
         return gradient
 
 
+def _normalized(scale: ChannelScale) -> Step:
+    return Frozen(lambda pixels, dtype: scale.apply(pixels, dtype).reshape(-1, *IMAGE_SHAPE))
+
+
 def _dense_steps(
     inputs: int, hidden: Sequence[int], dropout: Sequence[float], classes: int, *, first: bool
 ) -> list[Step]:
@@ -123,7 +127,7 @@ def dense_network(
 ) -> Network:
     """Rectified layers over an image's flattened pixels; without ``hidden``, a linear model."""
     head = _dense_steps(math.prod(IMAGE_SHAPE), hidden, dropout, IMAGE_CLASSES, first=True)
-    return Network("dense", Chain(Pixels(IMAGE_SHAPE, scale), Flatten(), *head), np.uint8, 128)
+    return Network("dense", Chain(_normalized(scale), Flatten(), *head), np.uint8, 128)
 
 
 def conv_network(
@@ -135,20 +139,30 @@ def conv_network(
     height, width = (side // 2 ** len(blocks) for side in IMAGE_SHAPE[:2])
     features = height * width * blocks[-1][-1]
     head = _dense_steps(features, hidden, [0.5] * len(hidden), IMAGE_CLASSES, first=False)
-    steps = Chain(Pixels(IMAGE_SHAPE, scale), *_conv_steps(blocks, 0.25), Flatten(), *head)
+    steps = Chain(_normalized(scale), *_conv_steps(blocks, 0.25), Flatten(), *head)
     return Network("conv", steps, np.uint8, 32)
 
 
 def filter_bank(scale: ChannelScale, filters: int = BANK_FILTERS) -> Network:
     """One convolution, rectified and pooled: its outputs are channel-last features, not classes."""
-    steps = Chain(Pixels(IMAGE_SHAPE, scale), *_conv_steps([[filters]], 0.0), Flatten())
+    steps = Chain(_normalized(scale), *_conv_steps([[filters]], 0.0), Flatten())
     return Network("conv", steps, np.uint8, 8)
 
 
-def feature_classifier(features: int, classes: int = IMAGE_CLASSES) -> Network:
-    """A linear model of ready-made feature vectors."""
+def linear_network(features: int, classes: int) -> Network:
+    """A linear model of feature vectors."""
     steps = Chain(*_dense_steps(features, [], [], classes, first=True))
-    return Network("feature_classifier", steps, np.float32, 128)
+    return Network("linear", steps, np.float32, 128)
+
+
+def bank_classifier(bank: Network, filters: np.ndarray) -> Network:
+    """A linear model of the features of a ``filter_bank`` whose weights stay at ``filters``.
+
+    The features are ten times the size of the pixels, so they are computed anew instead of cached.
+    """
+    extract = Frozen(lambda pixels, dtype: bank.outputs(filters.astype(dtype), pixels))
+    head = _dense_steps(BANK_FEATURES, [], [], IMAGE_CLASSES, first=True)
+    return Network("bank_classifier", Chain(extract, *head), np.uint8, 32)
 
 
 def ngram_network(tokens: int, pair_buckets: int = PAIR_BUCKETS) -> Network:

@@ -14,13 +14,13 @@ from pyspark import Broadcast, TaskContext
 
 from featurelab.functions.draws import DEFAULT_SEED
 from featurelab.models.networks import Network
-from featurelab.operators.splits import TEST, TRAIN, VAL
+from featurelab.operators.splits import SPLITS, TRAIN
 
-SPLITS = (TRAIN, VAL, TEST)
 DEFAULT_EPOCHS = 15
 
 # The decay of Adam's running means of the gradient and of its square.
 BETAS = (0.9, 0.999)
+_WEIGHTS_AT_ONCE = 2**14
 
 
 class Run(NamedTuple):
@@ -49,14 +49,17 @@ class Schedule:
 
     def step(self, weights: np.ndarray, moments: np.ndarray, gradient: np.ndarray, number: int):
         """Take bias-corrected step ``number`` in place, using ``gradient`` as working space."""
-        mean, square = moments
-        mean *= BETAS[0]
-        mean += (1 - BETAS[0]) * gradient
-        square *= BETAS[1]
-        square += (1 - BETAS[1]) * np.square(gradient, out=gradient)
-        size = np.sqrt(np.divide(square, 1 - BETAS[1] ** number, out=gradient), out=gradient)
-        size += self.epsilon
-        weights -= self.learning_rate / (1 - BETAS[0] ** number) * np.divide(mean, size, out=size)
+        # The moments are kept as decayed sums, and these factors turn them into unbiased means.
+        to_mean, to_square = ((1 - beta) / (1 - beta**number) for beta in BETAS)
+        for start in range(0, len(weights), _WEIGHTS_AT_ONCE):
+            block = slice(start, start + _WEIGHTS_AT_ONCE)
+            (total, squares), work = moments[:, block], gradient[block]
+            total *= BETAS[0]
+            total += work
+            squares *= BETAS[1]
+            squares += np.square(work, out=work)
+            size = np.sqrt(squares, out=work) + self.epsilon / math.sqrt(to_square)
+            weights[block] -= self.learning_rate * to_mean / math.sqrt(to_square) * total / size
 
 
 class GradientSum:
@@ -154,4 +157,8 @@ def pack(matrix: np.ndarray) -> pa.Array:
 
 
 def unpack(rows: pa.Array, dtype: type[np.number]) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+    """The matrix that ``pack`` was given, as a view of the rows' bytes."""
+    rows = rows.cast(pa.binary())
+    _, offsets, content = rows.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[rows.offset, rows.offset + len(rows)]]
+    return np.frombuffer(content[start:end], dtype).reshape(len(rows), -1)

@@ -64,5 +64,5 @@ def summarize_columns(
 
 
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use instead of each getting a copy of its formula."""
+    """Add a costly column whose formula the optimizer must not copy into each later use."""
     return df.withColumn(name, F.explode(F.array(value)))

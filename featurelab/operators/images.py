@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.functions.tensors import MAX_PIXEL, ChannelScale, has_no_nulls
+from featurelab.functions.features import has_no_nulls
+from featurelab.functions.tensors import MAX_PIXEL, ChannelScale
 from featurelab.operators.splits import TEST, TRAIN
 from featurelab.runtime.bounded import collect_bounded
 

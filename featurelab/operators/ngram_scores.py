@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.scores import sigmoid
-from featurelab.functions.text import SEQUENCE_LENGTH
+from featurelab.functions.text import SEQUENCE_LENGTH, sum_gram_weights
 from featurelab.operators.lookup import Lookup
 
 
@@ -23,18 +23,24 @@ def score_ngrams(
 
     The model's input is a text's first ``length`` tokens. The score sums the ``weight`` of each of
     them and of each adjacent pair, looked up by ``gram``; above 0 it predicts class 1.
+
+    Weights that can be broadcast are looked up without a shuffle; more are joined gram by gram.
     """
-    seen = F.col("_seen")
-    pairs = F.transform(
-        F.slice(seen, 2, length), lambda second, place: F.concat(seen[place], F.lit(" "), second)
-    )
-    grams = df.select(*keep, F.slice(tokens, 1, length).alias("_seen")).select(
-        *keep, F.explode_outer(F.concat(seen, pairs)).alias("gram")
-    )
+    inputs = df.select(*keep, F.slice(tokens, 1, length).alias("_seen"))
+    if weights.is_broadcast:
+        table = weights.table.select("gram", "weight").toArrow()
+        total = sum_gram_weights(F.col("_seen"), *(part.combine_chunks() for part in table.columns))
+        scored = inputs.select(*keep, total.alias("score"))
+    else:
+        grams = weights.attach(inputs.select(*keep, _each_gram(F.col("_seen")).alias("gram")))
+        scored = grams.groupBy(*keep).agg(F.zeroifnull(F.sum("weight")).alias("score"))
     score = F.col("score")
-    return (
-        weights.attach(grams)
-        .groupBy(*keep)
-        .agg(F.zeroifnull(F.sum("weight")).alias("score"))
-        .withColumns({"probability": sigmoid(score), "prediction": (score > 0).cast("int")})
+    return scored.withColumns({"probability": sigmoid(score), "prediction": (score > 0).cast("int")})
+
+
+def _each_gram(tokens: Column) -> Column:
+    pairs = F.transform(
+        F.slice(tokens, 2, F.size(tokens)),
+        lambda second, place: F.concat(tokens[place], F.lit(" "), second),
     )
+    return F.explode_outer(F.concat(tokens, pairs))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from featurelab.runtime.bounded import collect_bounded, literal
 
-MIN_RANGE_ROWS = 2_000
-TARGET_RANGE_ROWS = 500_000
+MIN_RANGE_BYTES = 2**17
+TARGET_RANGE_BYTES = 2**25
 MAX_RANGES = 50_000
 _RANGES_PER_TASK = 4
 _SAMPLED_KEYS_PER_RANGE = 20
@@ -31,6 +31,7 @@ class Ordering:
     These columns must be free of nulls and together identify a row; ranges are cut on the first
     ``order`` column. A row counts once, or as often as its ``weight`` column says. ``keys`` is
     read up to three times, so it should be cheap to read: a stored table or a checkpoint.
+    ``row_bytes`` is the rough size of the rows that will be numbered; wide rows get more ranges.
     """
 
     def __init__(
@@ -39,11 +40,12 @@ class Ordering:
         order: Sequence[str],
         by: Sequence[str] = (),
         weight: str | None = None,
+        row_bytes: int = 64,
     ):
         self._keys, self._order, self._by, self._weight = keys, list(order), list(by), weight
         self._key_type = keys.schema[order[0]].dataType.simpleString()
         self.row_count = keys.count()
-        self._cuts = self._sample_cuts()
+        self._cuts = self._sample_cuts(self.row_count * row_bytes)
 
     def number(self, rows: DataFrame | None = None) -> DataFrame:
         """Add ``row_index``, which counts the earlier rows of the group, and ``group_size``.
@@ -76,10 +78,10 @@ class Ordering:
         keys = {row["row_index"]: row[key] for row in rows}
         return [keys.get(place) for place in places]
 
-    def _sample_cuts(self) -> list[Any]:
+    def _sample_cuts(self, total_bytes: int) -> list[Any]:
         tasks = int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = max(self.row_count // TARGET_RANGE_ROWS, tasks * _RANGES_PER_TASK)
-        ranges = min(ranges, self.row_count // MIN_RANGE_ROWS, MAX_RANGES)
+        ranges = max(total_bytes // TARGET_RANGE_BYTES, tasks * _RANGES_PER_TASK)
+        ranges = min(ranges, total_bytes // MIN_RANGE_BYTES, MAX_RANGES)
         if ranges < 2:
             return []
         key, size = self._order[0], ranges * _SAMPLED_KEYS_PER_RANGE

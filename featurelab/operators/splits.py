@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from featurelab.functions.draws import DEFAULT_SEED, draw_bits
 from featurelab.operators.ordering import Ordering
 
 TRAIN, VAL, TEST = "train", "val", "test"
+SPLITS = (TRAIN, VAL, TEST)
 TRAIN_SHARE, VAL_SHARE = 0.7, 0.15
 
 
@@ -22,8 +27,7 @@ def split_sizes(rows: int, train: float = TRAIN_SHARE, val: float = VAL_SHARE) -
     return {TRAIN: train_rows, VAL: val_rows, TEST: rows - train_rows - val_rows}
 
 
-def _split_starts(rows: int, train: float, val: float) -> tuple[int, int]:
-    sizes = split_sizes(rows, train, val)
+def _starts(sizes: dict[str, int]) -> tuple[int, int]:
     return sizes[TRAIN], sizes[TRAIN] + sizes[VAL]
 
 
@@ -31,24 +35,45 @@ def _split_name(position: Column, val_start: object, test_start: object) -> Colu
     return F.when(position >= test_start, TEST).when(position >= val_start, VAL).otherwise(TRAIN)
 
 
-def with_split(
-    df: DataFrame, key: str, train: float = TRAIN_SHARE, val: float = VAL_SHARE
-) -> DataFrame:
-    """Add ``split``: contiguous train, val and test sets of exact sizes, in key order.
+@dataclass(frozen=True)
+class OrderedSplit:
+    """Contiguous train, val and test sets of exact ``sizes``, in key order.
 
-    Only the two keys at which sets begin are searched for; the rows themselves are not shuffled.
+    Only the two keys at which val and test begin are searched for. The rows are never shuffled, and
+    choosing sets is a key comparison that a file scan can push down.
     """
-    ordering = Ordering(df.select(key), [key])
-    first_keys = ordering.keys_at(_split_starts(ordering.row_count, train, val))
-    return df.withColumn("split", _split_name(F.col(key), *first_keys))
+
+    key: str
+    sizes: dict[str, int]
+    val_start: Any
+    test_start: Any
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, key: str, train: float = TRAIN_SHARE, val: float = VAL_SHARE
+    ) -> OrderedSplit:
+        ordering = Ordering(df.select(key), [key])
+        sizes = split_sizes(ordering.row_count, train, val)
+        return cls(key, sizes, *ordering.keys_at(_starts(sizes)))
+
+    def rows(self, df: DataFrame, *splits: str) -> DataFrame:
+        """The rows of the named sets, with the name as ``split``."""
+        key = F.col(self.key)
+        members = {
+            TRAIN: key < self.val_start,
+            VAL: (key >= self.val_start) & (key < self.test_start),
+            TEST: key >= self.test_start,
+        }
+        chosen = df.where(reduce(or_, (members[split] for split in splits)))
+        return chosen.withColumn("split", _split_name(key, self.val_start, self.test_start))
 
 
 def with_split_places(
     df: DataFrame, key: str, train: float = TRAIN_SHARE, val: float = VAL_SHARE
 ) -> DataFrame:
-    """As ``with_split``, plus 0-based places in the table (``row_index``) and set (``split_index``)."""
+    """Add ``split`` and 0-based places in the table (``row_index``) and set (``split_index``)."""
     ordering = Ordering(df, [key])
-    val_start, test_start = _split_starts(ordering.row_count, train, val)
+    val_start, test_start = _starts(split_sizes(ordering.row_count, train, val))
     index = F.col("row_index")
     start = F.when(index >= test_start, test_start).when(index >= val_start, val_start).otherwise(0)
     places = {"split": _split_name(index, val_start, test_start), "split_index": index - start}

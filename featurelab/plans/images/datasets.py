@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from featurelab.functions.tensors import ChannelScale, normalize_channels
 from featurelab.operators.images import (
     CLASS_NAMES,
     FIXED_SCALE,
+    IMAGE_SHAPE,
     OK,
     channel_statistics,
     fitted_scale,
@@ -54,7 +57,7 @@ def image_validation(
     output = OutputFolder.for_job(spark, output_dir, "image_validation")
     subset = F.when(F.col("status") == OK, F.col("split")).otherwise("quarantine")
     checked = (
-        read_images(spark, data_dir)
+        spread(read_images(spark, data_dir), KEY)
         .withColumns({"status": image_status(), "value_count": F.array_size("pixels")})
         .withColumn("subset", subset)
     )
@@ -77,8 +80,8 @@ def image_dataset_normalized(
             "pixels", F.when(~is_ok, F.col("pixels"))
         )
     )
-    numbered = Ordering(checked.where(is_ok), [KEY], by=["split"]).number(usable_images(images))
-    tensors = numbered.select(
+    order = Ordering(checked.where(is_ok), [KEY], by=["split"], row_bytes=2 * math.prod(IMAGE_SHAPE))
+    tensors = order.number(usable_images(images)).select(
         KEY,
         "split",
         "label",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.scores import logit_loss, predict_class
@@ -37,16 +37,16 @@ def stored_conv_model(spark: SparkSession, data_dir: str) -> Model:
     return stored.load(conv_network(FIXED_SCALE, blocks, _units(stored, "fc1")))
 
 
-def stored_filter_features(spark: SparkSession, data_dir: str) -> Column:
-    """The pooled responses of ``pixels`` to the stored network's 32 first-layer filters."""
-    bank = _stored(spark, data_dir, "conv").load(filter_bank(FIXED_SCALE))
-    return bank.outputs(spark, F.col("pixels"), "float")
+def stored_filter_bank(spark: SparkSession, data_dir: str) -> Model:
+    """The stored convolutional network's 32 first-layer filters, rectified and pooled."""
+    return _stored(spark, data_dir, "conv").load(filter_bank(FIXED_SCALE))
 
 
 def conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract spatial features from every sound image: convolution, rectification and pooling."""
+    features = stored_filter_bank(spark, data_dir).features(spark, F.col("pixels"))
     images = spread(sound_images(read_images(spark, data_dir)), KEY)
-    return images.select(KEY, stored_filter_features(spark, data_dir).alias("features"))
+    return images.select(KEY, features.alias("features"))
 
 
 def _scores(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
@@ -73,9 +73,9 @@ def stored_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = F.create_map(
         F.lit("dense"),
-        dense.outputs(spark, F.col("pixels")),
+        dense.logits(spark, F.col("pixels")),
         F.lit("conv"),
-        conv.outputs(spark, F.col("pixels")),
+        conv.logits(spark, F.col("pixels")),
     )
     logits = F.col("logits")
     judged = (

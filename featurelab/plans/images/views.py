@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.features import label_names
+from featurelab.functions.features import has_no_nulls, label_names
 from featurelab.functions.tensors import (
     ChannelScale,
     denormalize_channels,
     flatten_planes,
-    has_no_nulls,
     stretch,
     to_planes,
 )

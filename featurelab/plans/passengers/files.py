@@ -14,7 +14,7 @@ from featurelab.sources.passenger_csv import (
     parse_manifest,
     rejected_lines,
 )
-from featurelab.sources.tables import read_table, schema_of
+from featurelab.sources.tables import read_table, schema_of, spread
 
 
 def store_manifest(output: OutputFolder, lines: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def store_manifest(output: OutputFolder, lines: DataFrame) -> DataFrame:
     line with its file, line number, raw text and status.
     """
     rejected_text = F.when(F.col("status") != OK, F.col("raw_line"))
-    parsed = parse_manifest(lines).withColumn("raw_line", rejected_text)
+    parsed = parse_manifest(spread(lines, "line_id")).withColumn("raw_line", rejected_text)
     stored = output.table("records", parsed, partition_by=["status"])
     output.table("quarantine", rejected_lines(stored))
     return stored
@@ -41,7 +41,7 @@ def manifest_csv_ingest(
 
 def manifest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types from all its lines, to reveal files that deviate."""
-    return infer_manifest_types(read_table(spark, data_dir, "manifest_lines"))
+    return infer_manifest_types(spread(read_table(spark, data_dir, "manifest_lines"), "line_id"))
 
 
 def passenger_csv_export(

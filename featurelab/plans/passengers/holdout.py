@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.scores import sigmoid
 from featurelab.operators.scaling import Standardizer
-from featurelab.operators.splits import TRAIN, with_split
+from featurelab.operators.splits import TEST, TRAIN, VAL, OrderedSplit
 from featurelab.plans.passengers.preparation import (
     BASE_FEATURES,
     FIXED_INDICATORS,
@@ -83,8 +83,9 @@ def _inputs(features: DataFrame, centring: Standardizer) -> DataFrame:
 
 
 def _train_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    passengers = with_split(read_passengers(spark, data_dir), KEY)
-    return passengers.where(F.col("split") == TRAIN), passengers.where(F.col("split") != TRAIN)
+    passengers = read_passengers(spark, data_dir)
+    split = OrderedSplit.fit(passengers, KEY)
+    return split.rows(passengers, TRAIN), split.rows(passengers, VAL, TEST)
 
 
 def holdout_feature_transform(

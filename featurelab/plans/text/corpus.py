@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.text import tokenize
 from featurelab.operators.noise import TextNoise
-from featurelab.operators.splits import with_split
+from featurelab.operators.splits import OrderedSplit
 from featurelab.operators.vocabulary import Vocabulary
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.tables import read_table, spread
@@ -41,26 +41,28 @@ def read_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SplitCorpus:
-    """Sentences with ``split`` and ``tokens``, and the vocabulary of all of them.
+    """Sentences, their division into sets, and a vocabulary that sees every text but no label."""
 
-    The vocabulary sees every text but no label.
-    """
-
-    texts: DataFrame
+    sentences: DataFrame
+    split: OrderedSplit
     vocabulary: Vocabulary
 
     @classmethod
     def of(cls, sentences: DataFrame) -> SplitCorpus:
-        divided, vocabulary = in_parallel(
+        split, vocabulary = in_parallel(
             sentences.sparkSession,
-            lambda: with_split(sentences, KEY),
+            lambda: OrderedSplit.fit(sentences, KEY),
             lambda: fit_vocabulary(sentences),
         )
-        return cls(with_tokens(divided), vocabulary)
+        return cls(sentences, split, vocabulary)
+
+    def texts(self, *splits: str) -> DataFrame:
+        """The sentences of these sets, with ``split`` and ``tokens``."""
+        return with_tokens(self.split.rows(self.sentences, *splits))
 
     def labelled(self, *splits: str) -> DataFrame:
-        """The texts of these sets that are labelled 0 or 1."""
-        return self.texts.where(F.col("split").isin(*splits) & is_labelled())
+        """Those ``texts`` that are labelled 0 or 1."""
+        return self.texts(*splits).where(is_labelled())
 
     def noise(self, seed: int) -> TextNoise:
         return TextNoise(KEY, self.vocabulary.words, seed)

@@ -23,7 +23,7 @@ from featurelab.operators.noise import (
     noisy_conditions,
     noisy_text,
 )
-from featurelab.operators.splits import VAL
+from featurelab.operators.splits import SPLITS, VAL
 from featurelab.plans.text.corpus import (
     DOCUMENT_KEY,
     KEY,
@@ -124,7 +124,7 @@ def noisy_datasets(
     kind, tokens = F.col("noise_type"), F.col("noisy_tokens")
     samples = (
         corpus.noise(seed)
-        .expand(corpus.texts, [Condition(CLEAN), *noisy_conditions(level)])
+        .expand(corpus.texts(*SPLITS), [Condition(CLEAN), *noisy_conditions(level)])
         .where((kind == CLEAN) | (F.col("split") != VAL))
         .select(
             KEY,

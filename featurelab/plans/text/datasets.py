@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.text import PAD_ID, SEQUENCE_LENGTH, SPECIAL_TOKENS
+from featurelab.operators.columns import with_computed_once
 from featurelab.operators.splits import (
     TRAIN,
+    OrderedSplit,
     assign_batches,
     batch_number,
     repeat_rows,
     shuffle_rows,
     split_sizes,
-    with_split,
     with_split_places,
 )
 from featurelab.operators.vocabulary import DEFAULT_SIZE
@@ -28,7 +29,7 @@ from featurelab.plans.text.corpus import (
 )
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.output import OutputFolder
-from featurelab.sources.tables import read_table
+from featurelab.sources.tables import read_table, spread
 
 BATCH_SIZE = 32
 
@@ -84,7 +85,8 @@ def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     unpadded = F.array_remove("decoded_tokens", SPECIAL_TOKENS[PAD_ID])
     return (
         with_tokens(sentences)
-        .select(KEY, vocabulary.encode(F.col("tokens")).alias("token_ids"))
+        .transform(with_computed_once, "token_ids", vocabulary.encode(F.col("tokens")))
+        .select(KEY, "token_ids")
         .withColumn("decoded_tokens", vocabulary.decode(F.col("token_ids")))
         .withColumn("decoded_text", F.array_join(unpadded, " "))
     )
@@ -104,8 +106,9 @@ def epoch_shuffle_batches(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give the train texts a new reproducible order in each epoch and cut it into batches."""
-    train = with_split(read_sentences(spark, data_dir), KEY).where(F.col("split") == TRAIN)
-    batches = assign_batches(shuffle_rows(train.select(KEY), KEY, epochs, seed), batch_size)
+    sentences = read_sentences(spark, data_dir)
+    train = spread(OrderedSplit.fit(sentences, KEY).rows(sentences, TRAIN).select(KEY), KEY)
+    batches = assign_batches(shuffle_rows(train, KEY, epochs, seed), batch_size)
     return batches.select("epoch", KEY, "row_index", "batch_no", "batch_rows")
 
 

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.draws import DEFAULT_SEED
+from featurelab.functions.scores import predict_class
 from featurelab.models.shard import DEFAULT_EPOCHS, Run
 from featurelab.models.text_classifier import ARCHITECTURES, DEFAULT_ARCHITECTURE, TextClassifier
 from featurelab.models.training import train
@@ -25,7 +27,7 @@ from featurelab.operators.noise import (
     noisy_conditions,
 )
 from featurelab.operators.robustness import compare_with_clean
-from featurelab.operators.splits import TEST, TRAIN, VAL
+from featurelab.operators.splits import SPLITS, TEST, TRAIN, VAL
 from featurelab.plans.text.corpus import KEY, SplitCorpus, is_labelled, read_sentences
 from featurelab.plans.text.tokens import length_summary
 from featurelab.runtime.bounded import detach, local_frame
@@ -42,6 +44,8 @@ def fit_classifier(
     epochs: int = DEFAULT_EPOCHS,
     seed: int = DEFAULT_SEED,
     progress_dir: str | None = None,
+    *,
+    measure: bool = True,
 ) -> tuple[TextClassifier, DataFrame]:
     """A classifier of the clean train texts, and its history on the train and val sets."""
     build, schedule = ARCHITECTURES[architecture]
@@ -52,6 +56,7 @@ def fit_classifier(
         {architecture: Run(build(len(corpus.vocabulary)), "token_ids")},
         replace(schedule, epochs=epochs, seed=seed),
         progress_dir,
+        measure=measure,
     )
     classifier = TextClassifier(corpus.vocabulary, training.models[architecture])
     return classifier, training.history.drop("run").withColumnRenamed("samples", "texts")
@@ -97,15 +102,12 @@ def text_robustness_study(
     output = OutputFolder.for_job(spark, output_dir, "text_robustness_study")
     sentences = read_sentences(spark, data_dir)
     corpus = SplitCorpus.of(sentences)
-    split_sizes = corpus.texts.groupBy("split").agg(
-        F.count("*").alias("texts"), F.count_if(is_labelled()).alias("labelled")
-    )
-    (classifier, history), *_ = in_parallel(
+    output.report("vocabulary_size", len(corpus.vocabulary))
+    output.report("split_sizes", corpus.split.sizes)
+    (classifier, history), _ = in_parallel(
         spark,
         lambda: fit_classifier(corpus, architecture, epochs, seed),
-        lambda: output.report("vocabulary_size", len(corpus.vocabulary)),
         lambda: output.report("text_lengths", length_summary(sentences)),
-        lambda: output.report("split_sizes", split_sizes),
     )
     conditions = [Condition(CLEAN), *noisy_conditions(*SWEEP_LEVELS)]
     confusion = confusion_under_noise(corpus, classifier, conditions, seed)
@@ -128,8 +130,8 @@ def train_text_classifier(
     """Train a model that sees word order, report its val and test quality, and predict the test set."""
     output = OutputFolder.for_job(spark, output_dir, "train_text_classifier")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    classifier, _ = fit_classifier(corpus, architecture, seed=seed)
-    scored = classifier.classify(corpus.texts.where(F.col("split") != TRAIN))
+    classifier, _ = fit_classifier(corpus, architecture, seed=seed, measure=False)
+    scored = classifier.classify(corpus.texts(VAL, TEST))
     held_out = output.table(
         "predictions", scored.select(KEY, "split", "label", "probability", "prediction"), ["split"]
     )
@@ -148,7 +150,7 @@ def experiment_bundle_reload(
     _evaluate_and_save(corpus, classifier, history, path, seed)
     loaded = load_experiment(spark, path).classifier
 
-    before = classifier.classify(corpus.texts).select(
+    before = classifier.classify(corpus.texts(*SPLITS)).select(
         KEY, "tokens", F.col("probability").alias("score_saved")
     )
     return loaded.classify(before).select(
@@ -218,24 +220,23 @@ def train_on_noisy_text(
         KEY,
         {kind: Run(build(len(corpus.vocabulary)), kind) for kind in versions},
         replace(schedule, seed=seed),
+        measure=False,
     )
 
-    pair = ["train_noise", "test_noise"]
-    pairs = [(trained, tested) for trained in versions for tested in versions]
     verdicts = (
         F.struct(
-            F.lit(trained).alias("train_noise"),
-            F.lit(tested).alias("test_noise"),
-            training.models[trained].prediction(spark, F.col(tested)).alias("prediction"),
+            F.lit(kind).alias("train_noise"),
+            predict_class(model.logits(spark, F.col("token_ids"))).alias("prediction"),
         )
-        for trained, tested in pairs
+        for kind, model in training.models.items()
     )
     predictions = (
-        corpus.labelled(TEST)
-        .withColumns(versions)
+        noise.expand(corpus.labelled(TEST), conditions)
+        .withColumn("token_ids", corpus.vocabulary.encode(F.col("noisy_tokens")))
         .withColumn("verdicts", F.array(*verdicts))
-        .select("label", F.inline_outer("verdicts"))
+        .select(F.col("noise_type").alias("test_noise"), "label", F.inline_outer("verdicts"))
     )
+    pair, pairs = ["train_noise", "test_noise"], product(versions, repeat=2)
     results = accuracy_and_f1(confusion_counts(predictions, pair), pair)
     if_clean = F.when(F.col("train_noise") == CLEAN, F.col("accuracy"))
     baseline = F.max(if_clean).over(Window.partitionBy("test_noise"))

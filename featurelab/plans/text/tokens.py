@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.text import SEQUENCE_LENGTH, count_unknown, token_count
 from featurelab.operators.profiling import weighted_histograms
-from featurelab.operators.splits import TRAIN, with_split
+from featurelab.operators.splits import SPLITS, TRAIN, OrderedSplit
 from featurelab.operators.vocabulary import count_tokens, estimate_vocabulary
 from featurelab.plans.text.corpus import (
     DOCUMENT_KEY,
@@ -84,11 +84,12 @@ def vocabulary_coverage(
     spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """Measure what each set loses to a vocabulary of the train texts alone and to a fixed length."""
-    sentences = with_split(read_sentences(spark, data_dir), KEY)
-    vocabulary = fit_vocabulary(sentences.where(F.col("split") == TRAIN), size=size)
+    sentences = read_sentences(spark, data_dir)
+    split = OrderedSplit.fit(sentences, KEY)
+    vocabulary = fit_vocabulary(split.rows(sentences, TRAIN), size=size)
     tokens = F.col("token_count")
     return (
-        with_tokens(sentences)
+        with_tokens(split.rows(sentences, *SPLITS))
         .select(
             "split",
             F.size("tokens").alias("token_count"),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import statistics
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILES_TO_MEASURE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,10 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def input_size(df: DataFrame) -> tuple[int, float]:
+    """The number of files behind ``df``, and their total bytes as estimated from the first few."""
+    files = df._jdf.inputFiles()
+    sizes = []
+    for number in range(min(len(files), _FILES_TO_MEASURE)):
+        file_system, location = _locate(df.sparkSession, unquote(files[number]))
+        sizes.append(file_system.getFileStatus(location).getLen())
+    return len(files), len(files) * statistics.fmean(sizes or [0])
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -32,13 +32,11 @@ def read_passenger_csv(spark: SparkSession, path: str, required: Sequence[str])
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
+    """The record lines with the contents of their ``fields``, which is null for a bad shape."""
     records = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
-    fields = split_record(F.col("raw_line"), len(schema_of("passengers")))
-    return with_computed_once(records, "fields", fields)
-
-
-def _content(field: Column) -> Column:
-    return drop_marker(unquote(field))
+    written = split_record(F.col("raw_line"), len(schema_of("passengers")))
+    contents = F.transform(written, lambda field: drop_marker(unquote(field)))
+    return with_computed_once(records, "fields", contents)
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
@@ -47,22 +45,18 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     The status is ``bad_shape`` for broken quoting or a wrong number of fields, ``bad_value`` for a
     missing id or a malformed number, and otherwise ``ok``. Fields are null unless it is ``ok``.
     """
-    schema = schema_of("passengers")
-    text = F.struct(*(_content(F.col("fields")[i]).alias(n) for i, n in enumerate(schema.names)))
-    record = F.struct(
-        *(parse_value(F.col(f"text.{f.name}"), f.dataType).alias(f.name) for f in schema)
-    )
-    malformed = F.col("record.passenger_id").isNull()
-    for name in (field.name for field in schema if isinstance(field.dataType, NumericType)):
-        malformed |= F.col(f"text.{name}").isNotNull() & F.col(f"record.{name}").isNull()
-    status = F.when(F.col("fields").isNull(), BAD_SHAPE).when(malformed, BAD_VALUE).otherwise(OK)
-
+    fields, record = F.col("fields"), F.col("record")
+    values, malformed = [], record["passenger_id"].isNull()
+    for place, field in enumerate(schema_of("passengers")):
+        values.append(parse_value(fields[place], field.dataType).alias(field.name))
+        if isinstance(field.dataType, NumericType):
+            malformed |= record[field.name].isNull() & fields[place].isNotNull()
+    status = F.when(fields.isNull(), BAD_SHAPE).when(malformed, BAD_VALUE).otherwise(OK)
     return (
         _with_fields(lines)
-        .transform(with_computed_once, "text", text)
-        .transform(with_computed_once, "record", record)
+        .transform(with_computed_once, "record", F.struct(*values))
         .transform(with_computed_once, "status", status)
-        .withColumn("record", F.when(F.col("status") == OK, F.col("record")))
+        .withColumn("record", F.when(F.col("status") == OK, record))
         .select(*lines.columns, "status", "record.*")
     )
 
@@ -81,10 +75,5 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def infer_manifest_types(lines: DataFrame) -> DataFrame:
     """``csv_files.infer_types`` per file and ``field_no`` from 1, over all well-shaped records."""
-    values = (
-        _with_fields(lines)
-        .select("file_name", F.posexplode("fields").alias("place", "field"))
-        .withColumn("field_no", F.col("place") + 1)
-        .transform(with_computed_once, "value", _content(F.col("field")))
-    )
-    return infer_types(values, ["file_name", "field_no"])
+    values = _with_fields(lines).select("file_name", F.posexplode("fields").alias("place", "value"))
+    return infer_types(values.withColumn("field_no", F.col("place") + 1), ["file_name", "field_no"])

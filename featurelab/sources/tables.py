@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featurelab.operators.columns import require_columns
-from featurelab.runtime.storage import stored_bytes
+from featurelab.runtime.storage import input_size
 
 SCHEMAS = {
     "passengers": (
@@ -65,25 +64,31 @@ def read_table(
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, files_of: DataFrame | None = None) -> DataFrame:
     """Divide rows that are about to get heavy per-row work among all cores, by their unique key.
 
-    This shuffles only if the files behind ``df`` are too small to give each core a row group.
+    This shuffles only if the files behind ``df`` are too small to give half the cores a row group.
+    A stream does not know its files, so it goes by the table that is passed as ``files_of``.
     """
-    spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = 0 < len(files) < cores and (
-        sum(stored_bytes(spark, unquote(file)) for file in files) < cores * _ROW_GROUP_BYTES
-    )
-    return df.repartition(cores, key) if is_small else df
+    files, total_bytes = input_size(df if files_of is None else files_of)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    row_groups = max(files, total_bytes / _ROW_GROUP_BYTES)
+    return df.repartition(cores, key) if 0 < row_groups <= cores / 2 else df
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """A table as a stream of the files that it has and gains."""
+    """A table as a stream of the files that it has and gains, optionally ``spread`` by a key."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default, a file is skipped if it was last modified a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spread(stream, spread_by, read_table(spark, data_dir, name)) if spread_by else stream

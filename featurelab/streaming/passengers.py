@@ -27,6 +27,11 @@ _FEATURES_SCHEMA = (
 )
 
 
+def _parsed_lines(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    lines = stream_table(spark, data_dir, "manifest_lines", files_per_batch, spread_by="line_id")
+    return parse_manifest(lines)
+
+
 def _drain_records(
     lines: DataFrame, output: OutputFolder, handle: Callable[[DataFrame, int], None]
 ) -> None:
@@ -55,7 +60,7 @@ def stream_manifest_upsert(
     The record exported last replaces the whole row, however late an older one arrives.
     """
     output = OutputFolder.for_job(spark, output_dir, "stream_manifest_upsert")
-    lines = parse_manifest(stream_table(spark, data_dir, "manifest_lines", files_per_batch))
+    lines = _parsed_lines(spark, data_dir, files_per_batch)
     schema = accepted_records(lines).schema
     newest = partial(keep_latest, keys=[KEY], version=RECORD_VERSION)
     passengers = UpsertTable(output, "passengers", schema, newest)
@@ -86,6 +91,6 @@ def stream_passenger_features(
         prepared = preparation.transform(records).withColumnsRenamed({"age": "age_z", "fare": "fare_z"})
         features.append(prepared.select(*features.schema.names), number)
 
-    lines = parse_manifest(stream_table(spark, data_dir, "manifest_lines", files_per_batch))
+    lines = _parsed_lines(spark, data_dir, files_per_batch)
     _drain_records(lines, output, append)
     return features.read()

@@ -12,8 +12,14 @@ from pyspark.sql.types import StructType
 from featurelab.runtime.storage import exists, list_names, write_bytes
 from featurelab.sources.output import OutputFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that may outgrow executor memory, saved as a log of changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _CHANGES, _SNAPSHOT, _COMPLETE = "changes", "snapshot", "_COMPLETE"
 
 
@@ -40,15 +46,15 @@ def drain(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose a state store, use one whose state may outgrow executor memory."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Lend the session those state settings it lacks; a query copies them when it starts."""
+    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in lent:
+            spark.conf.unset(name)
 
 
 @contextmanager

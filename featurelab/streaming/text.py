@@ -23,7 +23,7 @@ def stream_vocabulary(
     Every token keeps its exact count, so one that was rare at first can still enter later.
     """
     output = OutputFolder.for_job(spark, output_dir, "stream_vocabulary")
-    sentences = stream_table(spark, data_dir, "sentences", files_per_batch)
+    sentences = stream_table(spark, data_dir, "sentences", files_per_batch, spread_by=KEY)
     occurrences = token_occurrences(sentences, KEY, text_tokens())
     counts = UpsertTable(output, "token_counts", occurrences.schema, merge_token_counts)
     drain(occurrences, output, counts.upsert)

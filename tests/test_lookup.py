@@ -68,7 +68,7 @@ def test_jobs_give_the_same_results_when_nothing_counts_as_small(
     spark, monkeypatch, tiny_data, job, sql
 ):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 2)
+    monkeypatch.setattr(ordering, "MIN_RANGE_BYTES", 128)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
     with settings(spark, NO_AUTOMATIC_HELP):
         assert_same_table(job(spark, tiny_data), run_sql(sql, tiny_data))

@@ -9,11 +9,12 @@ from featurelab.operators import ordering, quantiles
 from featurelab.operators.ordering import Ordering, head_rows, tail_rows
 from featurelab.operators.quantiles import exact_quantiles
 from featurelab.operators.splits import (
+    SPLITS,
+    OrderedSplit,
     assign_batches,
     repeat_rows,
     shuffle_rows,
     split_sizes,
-    with_split,
     with_split_places,
 )
 from featurelab.plans.text import epoch_shuffle_batches
@@ -24,7 +25,7 @@ from tests.support import rows_of, settings
 @pytest.fixture(autouse=True)
 def many_ranges(monkeypatch):
     """Makes a few hundred rows take the path that billions would."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 3)
+    monkeypatch.setattr(ordering, "MIN_RANGE_BYTES", 200)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
 
 
@@ -85,7 +86,9 @@ def test_splits_are_contiguous_and_exactly_sized(spark, rows, sizes):
     expected = [(name, at) for name, n in zip(["train", "val", "test"], sizes) for at in range(n)]
     placed = rows_of(with_split_places(table, "id").select("id", "split", "split_index"))
     assert [row[1:] for row in placed] == expected
-    assert rows_of(with_split(table, "id")) == [row[:2] for row in placed]
+    split = OrderedSplit.fit(table, "id")
+    for name in SPLITS:
+        assert rows_of(split.rows(table, name)) == [row[:2] for row in placed if row[1] == name]
 
 
 def test_shares_beyond_the_whole_are_refused():

@@ -31,7 +31,7 @@ def test_the_study_reports_on_its_corpus_and_saves_a_bundle(spark, study):
     results, folder = study
     assert read_report(folder, "vocabulary_size") == 5000
     assert read_report(folder, "text_lengths")[0]["texts"] == 2000
-    assert sorted(row["texts"] for row in read_report(folder, "split_sizes")) == [300, 300, 1400]
+    assert read_report(folder, "split_sizes") == {"train": 1400, "val": 300, "test": 300}
     assert len(read_report(folder, "classes")) == 13 * 5
     experiment = load_experiment(spark, f"{folder}/bundle")
     assert experiment.history.count() == 15 * 2

@@ -10,7 +10,7 @@ from featurelab.models.networks import (
     attention_network,
     conv_network,
     dense_network,
-    feature_classifier,
+    linear_network,
     ngram_network,
 )
 from featurelab.models.shard import Run, Schedule
@@ -19,7 +19,7 @@ from featurelab.operators.images import FIXED_SCALE
 from featurelab.runtime.bounded import local_frame
 from tests.support import assert_same_table, rows_of, settings
 
-RUNS = {"linear": Run(feature_classifier(4, classes=3), "x")}
+RUNS = {"linear": Run(linear_network(4, classes=3), "x")}
 SCHEDULE = Schedule(epochs=3, batch_size=8, learning_rate=0.05, shards=3)
 
 
@@ -114,7 +114,7 @@ def test_full_batch_training_does_not_depend_on_the_number_of_shards(samples):
 
 
 def test_runs_that_share_passes_do_not_share_state(samples):
-    runs = {**RUNS, "mirrored": Run(feature_classifier(4, classes=3), "mirror")}
+    runs = {**RUNS, "mirrored": Run(linear_network(4, classes=3), "mirror")}
     together = train(samples.withColumn("mirror", F.reverse("x")), "id", runs, SCHEDULE).models
     assert (together["linear"].weights == _weights(samples)).all()
     assert (together["mirrored"].weights != together["linear"].weights).any()
