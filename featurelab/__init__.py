@@ -1,4 +1,4 @@
-"""Prepare tables, texts and images for machine learning, and train and evaluate models, on Spark."""
+"""Prepare tables, texts and images for machine learning, and train and judge models, on Spark."""
 
 import sys
 

@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.set_defaults(job=job)
     return parser

@@ -46,7 +46,7 @@ def collapse_rare(value: Column, keep: Sequence[str], other: str = "Rare") -> Co
 
 
 def map_encode(value: Column, mapping: Mapping[str, int], *, strict: bool = False) -> Column:
-    """The value's code in a fixed mapping. A value without one is null, or an error if ``strict``."""
+    """The value's code in a fixed mapping; without one, null, or an error if ``strict``."""
     code = F.try_element_at(literal(dict(mapping), "map<string,int>"), value)
     if not strict:
         return code
@@ -54,7 +54,7 @@ def map_encode(value: Column, mapping: Mapping[str, int], *, strict: bool = Fals
 
 
 def one_hot_vector(index: Column, length: int, element_type: str = "int") -> Column:
-    """``length`` zeros with a 1 at the 0-based ``index``; all zeros if it is null or out of range."""
+    """``length`` zeros with a 1 at the 0-based ``index``, unless that is null or out of range."""
     lone_one = literal([0] * length + [1] + [0] * length, f"array<{element_type}>")
     zeros_before = F.when(index.between(0, length - 1), index).otherwise(length).cast("int")
     return F.slice(lone_one, length + 1 - zeros_before, length)

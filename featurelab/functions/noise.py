@@ -62,7 +62,7 @@ def edit_tokens(tokens: Column, edits: Column, bits: Column, words: Sequence[str
 
 
 def swap_tokens(tokens: Column, swaps: Column, bits: Column) -> Column:
-    """Exchange two distinct, uniformly drawn places ``swaps`` times; short lists stay as they are."""
+    """Exchange two distinct, uniformly drawn places ``swaps`` times, except in short lists."""
 
     def swap(lists: pa.Array, counts: pa.Array, row_bits: pa.Array) -> pa.Array:
         return _swap_batch(lists, counts.fill_null(0).to_numpy(), row_bits.to_numpy())
@@ -71,7 +71,7 @@ def swap_tokens(tokens: Column, swaps: Column, bits: Column) -> Column:
 
 
 def _draw(bits: np.ndarray, turn: np.ndarray, bound: np.ndarray | int) -> np.ndarray:
-    """Output number ``turn`` of the SplitMix64 generators seeded with ``bits``, modulo ``bound``."""
+    """Output ``turn`` of the SplitMix64 generators seeded with ``bits``, modulo ``bound``."""
     state = bits.astype(np.uint64) + (turn + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)

@@ -23,7 +23,7 @@ POSITION_BASE = 10000.0
 
 
 class Layer(NamedTuple):
-    """A ``units`` by ``inputs`` weight matrix and a bias; weights start at random or at ``start``."""
+    """A ``units`` by ``inputs`` matrix and a bias; weights start at random or at ``start``."""
 
     name: str
     units: int
@@ -55,7 +55,7 @@ def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
 
 
 def position_code(places: int, width: int) -> np.ndarray:
-    """``sin(p * w)`` at dimension ``2i`` and ``cos(p * w)`` at ``2i + 1``, for every place ``p``."""
+    """For each place ``p``: ``sin(p * w)`` at dimension ``2i`` and ``cos(p * w)`` at ``2i + 1``."""
     dimension = np.arange(width)
     angle = np.arange(places)[:, None] * POSITION_BASE ** (-(dimension // 2 * 2) / width)
     return np.where(dimension % 2 == 0, np.sin(angle), np.cos(angle))
@@ -138,7 +138,8 @@ class Linear(Step):
 def _patches(images: np.ndarray):
     """Per image, one row for each zero-padded 3x3 neighbourhood; one image fits the CPU cache."""
     padded = np.pad(images, ((0, 0), (1, 1), (1, 1), (0, 0)))
-    for windows in sliding_window_view(padded, (KERNEL, KERNEL), (1, 2)).transpose(0, 1, 2, 4, 5, 3):
+    neighbourhoods = sliding_window_view(padded, (KERNEL, KERNEL), axis=(1, 2))
+    for windows in np.moveaxis(neighbourhoods, 3, -1):
         yield windows.reshape(-1, KERNEL * KERNEL * images.shape[-1])
 
 
@@ -248,7 +249,7 @@ class Attention(Step):
 
     def __call__(self, x, run):
         sources = (x[:, : self.places], x, x)
-        projected, backs = zip(*(step(source, run) for step, source in zip(self.projections, sources)))
+        projected, backs = zip(*(step(one, run) for step, one in zip(self.projections, sources)))
         q, k, v = map(self._split, projected)
         q *= self.scale
         shares = softmax(k @ q.mT, axis=-2)

@@ -40,7 +40,7 @@ class Model:
         return F.arrow_udf(score, "array<double>")(inputs)
 
     def features(self, spark: SparkSession, inputs: Column) -> Column:
-        """As ``logits`` for thousands of outputs per row, which return as floats in small batches."""
+        """As ``logits``, for thousands of outputs per row: they are floats, in small batches."""
         apply = self._shared(spark)
         return map_matrices(inputs, lambda rows: np.float32(apply(rows)), "array<float>")
 
@@ -121,6 +121,6 @@ class StoredNetwork:
         for name in names:
             units = fetched.filter(pc.equal(fetched["layer"], name)).sort_by("unit_no")
             if not np.array_equal(units["unit_no"], np.arange(len(units))):
-                raise ValueError(f"{self.name} layer {name} has gaps or repeats in its unit numbers")
+                raise ValueError(f"{self.name} layer {name} has gaps or repeats among its units")
             arrays[name] = to_matrix(units["weights"].combine_chunks()), units["bias"].to_numpy()
         return arrays

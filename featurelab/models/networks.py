@@ -62,7 +62,7 @@ class Network:
         return arrays
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Zero biases, and random weights whose spread keeps a layer's output as large as its input."""
+        """Zero biases, and random weights that keep a layer's output as large as its input."""
         flat, rng = np.zeros(self.parameter_count, np.float32), np.random.default_rng(seed)
         for layer, (matrix, _) in zip(self.steps.layers, self.by_layer(flat).values()):
             limit = math.sqrt(3 / layer.inputs)
@@ -101,7 +101,8 @@ def _dense_steps(
     for number, (units, rate) in enumerate(zip(hidden, dropout, strict=True), 1):
         steps += [Linear(f"fc{number}", inputs, units, first=first), Relu(), Dropout(rate)]
         inputs, first = units, False
-    last = Linear(f"fc{len(hidden) + 1}", inputs, classes, first=first, start=0.0 if first else None)
+    start = 0.0 if first else None
+    last = Linear(f"fc{len(hidden) + 1}", inputs, classes, first=first, start=start)
     return [*steps, last]
 
 

@@ -92,7 +92,8 @@ class LocalDescent:
     def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
         batches = math.ceil(len(labels) / self.schedule.batch_size)
         for rows in np.array_split(self.rng.permutation(len(labels)), batches):
-            gradient = self.network.loss_gradient(self.weights, inputs[rows], labels[rows], self.rng)
+            batch = inputs[rows], labels[rows]
+            gradient = self.network.loss_gradient(self.weights, *batch, self.rng)
             self.steps += 1
             self.rows += len(rows)
             self.schedule.step(self.weights, self.moments, gradient, self.steps)

@@ -39,7 +39,7 @@ class TextClassifier:
     model: Model
 
     def classify(self, df: DataFrame, tokens: str = "tokens") -> DataFrame:
-        """Add ``token_ids``, the columns of ``Model.classify``, and the ``probability`` of class 1."""
+        """Add ``token_ids``, what ``Model.classify`` adds, and the ``probability`` of class 1."""
         encoded = df.withColumn("token_ids", self.vocabulary.encode(F.col(tokens)))
         probability = F.col("probabilities")[1]
         return self.model.classify(encoded, "token_ids").withColumns(

@@ -30,11 +30,12 @@ class LabelEncoder:
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> LabelEncoder:
         classes = checkpoint(df.select(column).where(F.col(column).isNotNull()).distinct())
-        codes = Ordering(classes, [column]).number().select(column, F.col("row_index").alias("code"))
+        numbered = Ordering(classes, [column]).number()
+        codes = numbered.select(column, F.col("row_index").alias("code"))
         return cls(column, Lookup.compute(codes, [column]))
 
     def transform(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the code as ``output``; it is null for null and for values that ``fit`` did not see."""
+        """Add the code as ``output``: null for null and for values that ``fit`` did not see."""
         return self.codes.attach(df).withColumnRenamed("code", output)
 
 
@@ -45,8 +46,10 @@ class OneHotEncoder:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], seen_by: str | None = None) -> OneHotEncoder:
-        """Levels are sorted, or in the order in which ``seen_by`` first meets them if it is given."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], seen_by: str | None = None
+    ) -> OneHotEncoder:
+        """Levels are sorted, or ordered by their lowest ``seen_by`` if that column is named."""
         observed = collect_bounded(level_counts(df, columns, seen_by), MAX_LEVELS, "levels")
         levels = {column: [] for column in columns}
         for row in sorted(observed, key=itemgetter("first_seen" if seen_by else "value")):
@@ -79,7 +82,7 @@ def indicator_prefix(column: str) -> str:
 
 
 def _distinct_ignoring_case(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
-    """Spark and most CSV readers ignore case, so ``Deck_c`` beside ``Deck_C`` becomes ``Deck_c_2``."""
+    """Spark ignores case in names, so ``Deck_c`` beside ``Deck_C`` becomes ``Deck_c_2``."""
     used, headers = {name.lower() for name in taken}, {}
     for name in sorted(names):
         header, copy = name, 1

@@ -16,7 +16,7 @@ from featurelab.operators.quantiles import group_medians
 
 @dataclass(frozen=True)
 class GroupMedianImputer:
-    """Fills a column with its group's median. A null key or a group without values fills nothing."""
+    """Fills a column with its group's median, unless a key is null or the group has no value."""
 
     column: str
     medians: Lookup
@@ -42,7 +42,7 @@ class ModeImputer:
 
     @classmethod
     def fit(cls, df: DataFrame, column: str, seen_by: str | None = None) -> ModeImputer:
-        """A tie goes to the smallest value, or to the first in ``seen_by`` order if that is given."""
+        """A tie goes to the smallest value, or to the lowest ``seen_by`` if that is named."""
         tie_break = "first_seen" if seen_by else "value"
         top = level_counts(df, [column], seen_by).orderBy(F.desc("row_count"), tie_break).first()
         return cls(column, top["value"] if top else None)

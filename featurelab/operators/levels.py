@@ -25,7 +25,7 @@ def level_counts(df: DataFrame, columns: Sequence[str], seen_by: str | None = No
 
 
 def ranked_levels(df: DataFrame, columns: Sequence[str], seen_by: str) -> DataFrame:
-    """``level_counts`` with each value's 0-based ``seen_rank`` and ``sorted_rank`` in its column."""
+    """``level_counts`` with a 0-based ``seen_rank`` and ``sorted_rank`` within each column."""
     levels = checkpoint(level_counts(df, columns, seen_by))
     as_seen, as_sorted = in_parallel(
         df.sparkSession,

@@ -34,7 +34,7 @@ class Lookup:
         return cls(checkpoint(table), keys)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's other columns, which are null where a key is null or unknown."""
+        """``rows`` with the table's other columns, which are null for a null or unknown key."""
         if self.is_broadcast:
             joined = rows.join(F.broadcast(self.table), self.keys, "left")
         else:

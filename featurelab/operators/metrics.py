@@ -11,7 +11,7 @@ _MEASURES = ("precision_value", "recall_value", "f1")
 
 
 def loss_and_accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``samples``, ``accuracy`` and mean ``loss`` of rows with ``label``, ``prediction`` and ``loss``."""
+    """``samples``, ``accuracy`` and mean ``loss`` from ``label``, ``prediction`` and ``loss``."""
     return df.groupBy(*by).agg(
         F.count("*").alias("samples"),
         F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("accuracy"),
@@ -22,7 +22,7 @@ def loss_and_accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def batched_loss_and_accuracy(df: DataFrame, by: Sequence[str], batch: str) -> DataFrame:
     """As ``loss_and_accuracy``, plus ``batches`` and ``batch_mean_loss``.
 
-    The latter is the mean of the batches' means, in which a short batch weighs as much as a full one.
+    The latter is the mean of the batches' means, so a short batch weighs as much as a full one.
     """
     batches = df.groupBy(*by, batch).agg(
         F.count("*").alias("rows"),
@@ -38,7 +38,9 @@ def batched_loss_and_accuracy(df: DataFrame, by: Sequence[str], batch: str) -> D
     )
 
 
-def confusion_counts(df: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
+def confusion_counts(
+    df: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
     """``rows`` per ``label`` and ``prediction``, which is all that the metrics below need.
 
     The ``totals`` columns are summed in the same pass.

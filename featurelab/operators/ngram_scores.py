@@ -19,7 +19,7 @@ def score_ngrams(
     weights: Lookup,
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """The ``keep`` columns, which must identify a row, with ``score``, ``probability``, ``prediction``.
+    """``score``, ``probability`` and ``prediction`` beside ``keep``, which must identify a row.
 
     The model's input is a text's first ``length`` tokens. The score sums the ``weight`` of each of
     them and of each adjacent pair, looked up by ``gram``; above 0 it predicts class 1.
@@ -35,7 +35,9 @@ def score_ngrams(
         grams = weights.attach(inputs.select(*keep, _each_gram(F.col("_seen")).alias("gram")))
         scored = grams.groupBy(*keep).agg(F.zeroifnull(F.sum("weight")).alias("score"))
     score = F.col("score")
-    return scored.withColumns({"probability": sigmoid(score), "prediction": (score > 0).cast("int")})
+    return scored.withColumns(
+        {"probability": sigmoid(score), "prediction": (score > 0).cast("int")}
+    )
 
 
 def _each_gram(tokens: Column) -> Column:

@@ -100,4 +100,5 @@ class TextNoise:
 def noisy_text(text: Column, noisy_tokens: Column, noise_type: Column) -> Column:
     """The tokens joined by spaces; a clean text, or one too short to reorder, stays verbatim."""
     too_short = (noise_type == SYNTACTIC) & (F.size(noisy_tokens) < MIN_TOKENS_TO_SWAP)
-    return F.when((noise_type == CLEAN) | too_short, text).otherwise(F.array_join(noisy_tokens, " "))
+    joined = F.array_join(noisy_tokens, " ")
+    return F.when((noise_type == CLEAN) | too_short, text).otherwise(joined)

@@ -95,7 +95,8 @@ class Ordering:
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+            further = passed + stride
+            return F.when(F.get(cuts, further - 1) <= key, further).otherwise(passed)
 
         return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
 

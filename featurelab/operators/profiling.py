@@ -88,7 +88,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    """Per column, in a single pass: exact count and extremes, and quartiles within ``rank_error``."""
+    """Per column, in one pass: exact count and extremes, and quartiles within ``rank_error``."""
 
     def estimates(name: str) -> dict[str, Column]:
         value = named(name).cast("double")

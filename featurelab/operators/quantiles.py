@@ -45,7 +45,9 @@ def _interpolate(probability: float) -> Column:
     return F.when(below == above, below).otherwise((1 - share) * below + share * above)
 
 
-def approximate_quantiles(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
+def approximate_quantiles(
+    value: Column, probabilities: Sequence[float], rank_error: float
+) -> Column:
     """An aggregate: values whose ranks are off by at most ``rank_error`` of the count.
 
     It merges fixed-size sketches, so it takes one pass and little memory at any scale.

@@ -35,7 +35,7 @@ def _drops(level: float | None) -> list[Column]:
 def compare_with_clean(
     results: DataFrame, by: Sequence[str] = (), level: float = COMPARED_LEVEL
 ) -> DataFrame:
-    """Add ``clean_accuracy``, ``clean_f1``, ``drop_pct``, and the noise ``most_harmful`` at ``level``."""
+    """Add ``clean_accuracy``, ``clean_f1``, ``drop_pct``, and ``most_harmful`` at ``level``."""
     condition = F.struct(*(name for name in results.columns if name not in by))
     return (
         results.groupBy(*by)

@@ -17,7 +17,7 @@ _CHECK_DECIMALS = 6
 
 @dataclass(frozen=True)
 class Standardizer:
-    """Scales columns to ``(value - mean) / std``. A constant column gives 0, and null stays null."""
+    """Scales columns to ``(value - mean) / std``. A constant column gives 0; null stays null."""
 
     means: Mapping[str, float | None]
     stds: Mapping[str, float | None]

@@ -18,7 +18,7 @@ MAX_SIZE = 1_000_000
 
 _PLACES_PER_TEXT = 10**10
 
-# A frequent-items sketch that tracks n tokens miscounts by at most this share of all tokens, over n.
+# A frequent-items sketch that tracks n tokens miscounts by at most this / n of all occurrences.
 _SKETCH_ERROR = 3.5 * 0.75
 _SKETCHES_PER_MERGE = 256
 _DISTINCT_SKETCH_BITS = 14
@@ -41,7 +41,8 @@ def token_occurrences(df: DataFrame, key: str, tokens: Column) -> DataFrame:
 def merge_token_counts(counts: DataFrame) -> DataFrame:
     """Combine the results of ``count_tokens`` for several sets of texts."""
     # As one number, key and place stay in a hash aggregate; the minimum of a struct needs a sort.
-    occurrence = F.col("first_key").cast("decimal(19,0)") * _PLACES_PER_TEXT + F.col("first_position")
+    places = F.lit(_PLACES_PER_TEXT)
+    occurrence = F.col("first_key").cast("decimal(19,0)") * places + F.col("first_position")
     place = F.pmod("first", F.lit(_PLACES_PER_TEXT))
     return (
         counts.groupBy("token")
@@ -49,7 +50,7 @@ def merge_token_counts(counts: DataFrame) -> DataFrame:
         .select(
             "token",
             "freq",
-            F.call_function("div", F.col("first") - place, F.lit(_PLACES_PER_TEXT)).alias("first_key"),
+            F.call_function("div", F.col("first") - place, places).alias("first_key"),
             place.cast("int").alias("first_position"),
         )
     )

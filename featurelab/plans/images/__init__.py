@@ -20,7 +20,7 @@ from featurelab.plans.images.stored_models import (
     dense_network_scores,
     stored_network_comparison,
 )
-from featurelab.plans.images.views import filter_minmax, image_layouts, image_minmax
+from featurelab.plans.images.views import filter_minmax, image_layouts, image_minmax, image_preview
 
 __all__ = [
     "channel_stats",
@@ -34,6 +34,7 @@ __all__ = [
     "image_layouts",
     "image_minmax",
     "image_model_study",
+    "image_preview",
     "image_training_history",
     "image_validation",
     "stored_network_comparison",

@@ -29,6 +29,7 @@ from featurelab.sources.tables import read_table, spread
 
 KEY = "image_id"
 BATCH_SIZE = 128
+_IMAGE_BYTES = 2 * math.prod(IMAGE_SHAPE)
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def image_dataset_normalized(
             "pixels", F.when(~is_ok, F.col("pixels"))
         )
     )
-    order = Ordering(checked.where(is_ok), [KEY], by=["split"], row_bytes=2 * math.prod(IMAGE_SHAPE))
+    order = Ordering(checked.where(is_ok), [KEY], by=["split"], row_bytes=_IMAGE_BYTES)
     tensors = order.number(usable_images(images)).select(
         KEY,
         "split",

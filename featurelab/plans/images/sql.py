@@ -45,6 +45,19 @@ SELECT image_id, split,
 FROM {_USABLE}, (SELECT list(mean_value ORDER BY channel) AS means,
                         list(std_value ORDER BY channel) AS stds FROM ({CHANNEL_STATS}))"""
 
+IMAGE_PREVIEW = f"""
+WITH shown AS (FROM {SOUND_IMAGES} WHERE status = 'ok' AND split = 'train'
+               ORDER BY image_id LIMIT 5)
+SELECT 'normalized' AS preparation, image_id, class_name, list_min(normalized) AS tensor_min,
+       list_max(normalized) AS tensor_max, pixels AS restored FROM shown
+UNION ALL
+SELECT 'standardized', image_id, class_name, low, high, pixels
+FROM shown JOIN (
+    SELECT image_id, min((v / 255 - mean_value) / (std_value + 1e-7)) AS low,
+           max((v / 255 - mean_value) / (std_value + 1e-7)) AS high
+    FROM (SELECT image_id, unnest(pixels) AS v, unnest(range(3072)) % 3 AS channel FROM shown)
+    JOIN ({CHANNEL_STATS}) USING (channel) GROUP BY image_id) USING (image_id)"""
+
 IMAGE_CLASS_BALANCE = f"""
 SELECT split, label, {_CLASS_LIST}[label + 1] AS class_name, count(image_id) AS image_count,
        image_count / nullif(sum(image_count) OVER (PARTITION BY split), 0) AS split_share,

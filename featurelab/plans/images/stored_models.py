@@ -65,7 +65,7 @@ def conv_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate both stored networks in one pass over the test images, and compare their accuracy."""
+    """Evaluate both stored networks in one pass over the test images, and compare them."""
     dense, conv = in_parallel(
         spark,
         lambda: stored_dense_model(spark, data_dir),
@@ -82,7 +82,8 @@ def stored_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         spread(usable_images(read_images(spark, data_dir), TEST), KEY)
         .select("label", both.alias("both"))
         .select("label", F.explode_outer("both").alias("network", "logits"))
-        .withColumns({"prediction": predict_class(logits), "loss": logit_loss(logits, F.col("label"))})
+        .withColumn("prediction", predict_class(logits))
+        .withColumn("loss", logit_loss(logits, F.col("label")))
     )
     results = loss_and_accuracy(judged, ["network"])
     if_dense = F.when(F.col("network") == "dense", F.col("accuracy"))

@@ -10,11 +10,22 @@ from featurelab.functions.tensors import (
     ChannelScale,
     denormalize_channels,
     flatten_planes,
+    normalize_channels,
     stretch,
     to_planes,
 )
-from featurelab.operators.images import CLASS_NAMES
+from featurelab.operators.images import (
+    CLASS_NAMES,
+    FIXED_SCALE,
+    channel_statistics,
+    fitted_scale,
+    usable_images,
+)
+from featurelab.operators.ordering import head_rows
+from featurelab.operators.splits import TRAIN
 from featurelab.plans.images.datasets import KEY, read_images
+from featurelab.runtime.session import in_parallel
+from featurelab.runtime.storage import checkpoint
 from featurelab.sources.tables import read_table, spread
 
 
@@ -29,6 +40,26 @@ def restore_pictures(tensors: DataFrame, scale: ChannelScale) -> DataFrame:
     )
 
 
+def image_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Show the first train images as each preparation turns them into tensors and back.
+
+    The tensors' ranges and the restored pictures reveal a wrong scale before any training does.
+    """
+    train = usable_images(read_images(spark, data_dir), TRAIN)
+    first, fitted = in_parallel(
+        spark,
+        lambda: checkpoint(head_rows(train, KEY, count)),
+        lambda: fitted_scale(channel_statistics(train)),
+    )
+
+    def preview(preparation: str, scale: ChannelScale) -> DataFrame:
+        tensor = normalize_channels(F.col("pixels"), scale, element="double")
+        pictures = restore_pictures(first.withColumn("tensor", tensor), scale)
+        return pictures.select(F.lit(preparation).alias("preparation"), "*")
+
+    return preview("normalized", FIXED_SCALE).union(preview("standardized", fitted or FIXED_SCALE))
+
+
 def image_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert images of any consistent shape to channel-first layout, both nested and flat.
 

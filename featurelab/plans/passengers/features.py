@@ -62,7 +62,7 @@ def passenger_features_open(
 
     Passengers come from ``data_dir`` or from the headed CSV at ``csv_path``; those whose sex has
     no code go to ``quarantine``. The CSV in ``features`` has a named column per indicator. The
-    result keeps a stable schema by holding the indicators, and the names of the set ones, in arrays.
+    result holds the indicators, and the names of the set ones, in arrays, so its schema is stable.
     """
     output = OutputFolder.for_job(spark, output_dir, "passenger_features_open")
     delivered = _read_input(output, data_dir, csv_path)

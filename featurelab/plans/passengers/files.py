@@ -53,7 +53,7 @@ def passenger_csv_export(
 
 
 def ordered_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the passengers, unshuffled, into 70% train, 15% val and the rest test, and write the sets."""
+    """Cut the passengers, unshuffled, into 70% train, 15% val and 15% test, and write the sets."""
     output = OutputFolder.for_job(spark, output_dir, "ordered_split")
     placed = with_split_places(read_table(spark, data_dir, "passengers"), KEY)
     sets = output.table("sets", placed.drop("split_index"), partition_by=["split"])

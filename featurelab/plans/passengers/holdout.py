@@ -91,7 +91,7 @@ def _train_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def holdout_feature_transform(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save the preparation on training rows, then apply the loaded state to held-out rows."""
+    """Fit and save the preparation on train rows, then apply the loaded state to held-out rows."""
     state = OutputFolder.for_job(spark, output_dir, "holdout_feature_transform").path("preparation")
     train, held_out = _train_and_held_out(spark, data_dir)
     Preparation.fit(train).save(spark, state)

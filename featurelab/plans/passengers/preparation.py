@@ -149,7 +149,8 @@ class Preparation:
         """Filled passengers with derived features, ``sex_encoded``, and z-scores for ``SCALED``."""
         derived = with_derived_features(self.fill(passengers), self.rules.missing_deck)
         if self.sexes is None:
-            encoded = derived.withColumn("sex_encoded", map_encode(F.col("sex"), self.rules.sex_codes))
+            code = map_encode(F.col("sex"), self.rules.sex_codes)
+            encoded = derived.withColumn("sex_encoded", code)
         else:
             coded = self.sexes.transform(derived, "sex_encoded")
             encoded = coded.withColumn("sex_encoded", F.col("sex_encoded").cast("int"))

@@ -1,4 +1,4 @@
-"""The passenger jobs' results stated independently in DuckDB SQL, over views named as the tables."""
+"""The passenger jobs' results stated in DuckDB SQL, over views named as the tables."""
 
 _SCALED = ("age", "fare", "sibsp", "parch", "family_size")
 _TYPES = {
@@ -73,7 +73,8 @@ def _stacked(source: str, columns: tuple[str, ...], data_type: str) -> str:
 
 
 def _fixed_features(source: str) -> str:
-    levels = {"embarked": "CQS", "title": ("Master", "Miss", "Mr", "Mrs", "Rare"), "deck": "ABCDEFG"}
+    titles = ("Master", "Miss", "Mr", "Mrs", "Rare")
+    levels = {"embarked": "CQS", "title": titles, "deck": "ABCDEFG"}
     indicators = ", ".join(
         f"coalesce({name} = '{level}', false)::INT AS {name}_{level.lower()}"
         for name in levels
@@ -129,7 +130,8 @@ MANIFEST_CSV_INGEST = f"""
 WITH records AS (
     SELECT line_id, list(content ORDER BY field_no) AS contents,
            bool_and(CASE WHEN content IS NULL THEN field_no <> 1
-                         WHEN field_no = 1 THEN {_INTEGER} AND try_cast(content AS BIGINT) IS NOT NULL
+                         WHEN field_no = 1
+                             THEN {_INTEGER} AND try_cast(content AS BIGINT) IS NOT NULL
                          WHEN field_no IN (2, 3, 7, 8)
                              THEN {_INTEGER} AND try_cast(content AS INT) IS NOT NULL
                          WHEN field_no IN (6, 10) THEN {_DECIMAL}

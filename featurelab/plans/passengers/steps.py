@@ -55,7 +55,7 @@ def impute_age_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_fare_approx_median(
     spark: SparkSession, data_dir: str, rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Fill missing fares with approximate group medians, which stay cheap for many-valued columns."""
+    """Fill missing fares with approximate group medians, which stay cheap for many values."""
     passengers = _remember(read_passengers(spark, data_dir), "fare")
     fares = GroupMedianImputer.fit(passengers, "fare", AGE_GROUP, rank_error)
     return fares.transform(passengers).select(KEY, "fare", _was_filled("fare"))
@@ -116,7 +116,7 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fitted scaling statistics, and that scaled columns have mean 0 and deviation near 1."""
+    """Show the fitted statistics, and that scaled columns have mean 0 and deviation near 1."""
     passengers = read_passengers(spark, data_dir).withColumn("family_size", family_size())
     filled = GroupMedianImputer.fit(passengers, "age", AGE_GROUP).transform(passengers)
     scaler = Standardizer.fit(filled, SCALED)

@@ -14,7 +14,8 @@ USABLE_SCORES = f"""(
 
 CLASS_PROBABILITIES = f"""
 SELECT score_id, prediction, probabilities, probabilities[prediction + 1] AS confidence
-FROM (SELECT *, if(is_logit, [exp(v - top) / total FOR v IN s], s) AS probabilities FROM {_SCORES})"""
+FROM (SELECT *, if(is_logit, [exp(v - top) / total FOR v IN s], s) AS probabilities
+      FROM {_SCORES})"""
 
 EPOCH_METRICS = f"""
 SELECT run_id, epoch, split, count(*) AS samples, count(DISTINCT batch_no) AS batches,
@@ -31,7 +32,8 @@ WITH tested AS (FROM {USABLE_SCORES} WHERE split = 'test'),
 truths AS (SELECT {_CONDITION}, label AS class, count(*) AS true_rows, sum(correct) AS hits
            FROM tested GROUP BY ALL),
 guesses AS (SELECT {_CONDITION}, prediction AS class, count(*) AS guessed FROM tested GROUP BY ALL),
-classes AS (SELECT {_CONDITION}, class, coalesce(true_rows, 0) AS n, coalesce(hits, 0) AS right_rows,
+classes AS (SELECT {_CONDITION}, class,
+                   coalesce(true_rows, 0) AS n, coalesce(hits, 0) AS right_rows,
                    coalesce(hits / guessed, 0) AS p, coalesce(hits / true_rows, 0) AS r,
                    if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
             FROM truths FULL JOIN guesses USING ({_CONDITION}, class))
@@ -58,7 +60,8 @@ FROM ({CLASSIFICATION_REPORT}) WHERE noise_type IN ('semantic', 'syntactic') GRO
 NOISE_DROP_VERDICT = f"""
 SELECT *,
        100 * (clean_accuracy - semantic_accuracy) / nullif(clean_accuracy, 0) AS semantic_drop_pct,
-       100 * (clean_accuracy - syntactic_accuracy) / nullif(clean_accuracy, 0) AS syntactic_drop_pct,
+       100 * (clean_accuracy - syntactic_accuracy) / nullif(clean_accuracy, 0)
+           AS syntactic_drop_pct,
        CASE WHEN semantic_drop_pct > syntactic_drop_pct THEN 'semantic'
             WHEN clean_accuracy > 0 THEN 'syntactic' END AS most_harmful
 FROM (SELECT run_id, avg(correct) FILTER (noise_type = 'clean') AS clean_accuracy,

@@ -17,6 +17,7 @@ from featurelab.plans.text.datasets import (
 )
 from featurelab.plans.text.experiments import (
     experiment_bundle_reload,
+    random_label_baseline,
     text_robustness_study,
     text_training_resume,
     train_on_noisy_text,
@@ -50,6 +51,7 @@ __all__ = [
     "experiment_bundle_reload",
     "ngram_text_scores",
     "noisy_datasets",
+    "random_label_baseline",
     "random_labels",
     "semantic_noise",
     "single_token_edits",

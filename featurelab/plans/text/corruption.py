@@ -118,7 +118,7 @@ def noisy_datasets(
     level: float = COMPARED_LEVEL,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write seven encoded sets: the three clean ones, and train and test under each kind of noise."""
+    """Write seven encoded sets: three clean ones, and train and test under each kind of noise."""
     output = OutputFolder.for_job(spark, output_dir, "noisy_datasets")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
     kind, tokens = F.col("noise_type"), F.col("noisy_tokens")

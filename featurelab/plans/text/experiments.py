@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.draws import DEFAULT_SEED
+from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.scores import predict_class
 from featurelab.models.shard import DEFAULT_EPOCHS, Run
 from featurelab.models.text_classifier import ARCHITECTURES, DEFAULT_ARCHITECTURE, TextClassifier
@@ -127,7 +127,7 @@ def train_text_classifier(
     seed: int = DEFAULT_SEED,
     architecture: str = DEFAULT_ARCHITECTURE,
 ) -> DataFrame:
-    """Train a model that sees word order, report its val and test quality, and predict the test set."""
+    """Train a model that sees word order, report its held-out quality, and predict the test set."""
     output = OutputFolder.for_job(spark, output_dir, "train_text_classifier")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
     classifier, _ = fit_classifier(corpus, architecture, seed=seed, measure=False)
@@ -181,6 +181,22 @@ def text_training_resume(
     return history.select("epoch", "split", "texts", "resumed", "loss", "accuracy")
 
 
+def random_label_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    architecture: str = DEFAULT_ARCHITECTURE,
+) -> DataFrame:
+    """Train on labels of pure chance and return the history, as a check on the whole procedure.
+
+    Train accuracy shows how much the model can memorize. Val accuracy must stay near one half;
+    anything clearly better means that held-out labels leak into training.
+    """
+    drawn = read_sentences(spark, data_dir).withColumn("label", random_label(F.col(KEY), seed=seed))
+    _, history = fit_classifier(SplitCorpus.of(drawn), architecture, seed=seed)
+    return history.drop("resumed")
+
+
 def train_transformer(
     spark: SparkSession,
     data_dir: str,
@@ -195,7 +211,8 @@ def train_transformer(
     """
     output = OutputFolder.for_job(spark, output_dir, "train_transformer")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    classifier, history = fit_classifier(corpus, "transformer", epochs, seed, output.path("progress"))
+    progress = output.path("progress")
+    classifier, history = fit_classifier(corpus, "transformer", epochs, seed, progress)
     _evaluate_and_save(corpus, classifier, history, output.path("bundle"), seed)
     return history.drop("resumed")
 

@@ -41,7 +41,8 @@ _SEQUENCES = _sequences("sentences", "text_id", 5000)
 _LENGTHS = f"(SELECT 'length' AS column_name, len({_tokens('text')})::DOUBLE AS v FROM sentences)"
 
 TEXT_TOKENIZE = f"""
-SELECT text_id, {_tokens("lower(text)")} AS tokens, len(tokens)::INT AS token_count FROM sentences"""
+SELECT text_id, {_tokens("lower(text)")} AS tokens, len(tokens)::INT AS token_count
+FROM sentences"""
 
 TOKEN_FREQUENCIES = f"""
 SELECT token, count(*) AS freq, min(text_id) AS first_text_id,

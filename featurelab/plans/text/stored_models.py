@@ -124,5 +124,6 @@ def transformer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every sentence with the stored three-block attention network."""
     stored, vocabulary = _attention_inputs(spark, data_dir)
     model = stored.load(attention_network(stored.layer("embedding").units))
-    scored = TextClassifier(vocabulary, model).classify(with_tokens(read_sentences(spark, data_dir)))
+    sentences = with_tokens(read_sentences(spark, data_dir))
+    scored = TextClassifier(vocabulary, model).classify(sentences)
     return scored.select(KEY, "probabilities", "prediction")

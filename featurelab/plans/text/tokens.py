@@ -68,7 +68,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -
 def vocabulary_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Number the most frequent tokens, after the padding and unknown entries, and write the table."""
+    """Number the most frequent tokens after the padding and unknown entries, and write them."""
     output = OutputFolder.for_job(spark, output_dir, "vocabulary_build")
     vocabulary = fit_vocabulary(read_sentences(spark, data_dir), size=size)
     return output.table("vocabulary", vocabulary.to_table(spark))
@@ -83,7 +83,7 @@ def vocabulary_approx(spark: SparkSession, data_dir: str, size: int = VOCABULARY
 def vocabulary_coverage(
     spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Measure what each set loses to a vocabulary of the train texts alone and to a fixed length."""
+    """Measure what each set loses to a vocabulary of the train texts and to a fixed length."""
     sentences = read_sentences(spark, data_dir)
     split = OrderedSplit.fit(sentences, KEY)
     vocabulary = fit_vocabulary(split.rows(sentences, TRAIN), size=size)

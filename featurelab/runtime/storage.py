@@ -32,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def input_size(df: DataFrame) -> tuple[int, float]:
     """The number of files behind ``df``, and their total bytes as estimated from the first few."""
     files = df._jdf.inputFiles()

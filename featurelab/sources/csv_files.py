@@ -21,9 +21,9 @@ _DIALECT = {
 _INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files. Null, NaN and empty text all become empty fields."""
-    missing_to_null(df).write.mode(mode).options(**_DIALECT, lineSep="\n").csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files. Null, NaN and empty text all become empty fields."""
+    missing_to_null(df).write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

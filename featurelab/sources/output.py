@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.runtime.bounded import collect_bounded
 from featurelab.runtime.session import in_parallel
-from featurelab.runtime.storage import new_scratch_folder, write_json
+from featurelab.runtime.storage import exists, move, new_scratch_folder, write_json
 from featurelab.sources.csv_files import read_written_csv, write_csv
 
 MAX_REPORT_ROWS = 10_000
@@ -25,7 +26,8 @@ log = logging.getLogger(__name__)
 class OutputFolder:
     """A job's named results. Writing one again replaces it; all else in the folder is left alone.
 
-    Tables are written by Spark's committer, so a stopped job leaves no half-written file in view.
+    Nothing is ever deleted. A table that is replaced is kept under ``_replaced``, so a mistyped
+    folder or a run that fails half-way cannot destroy an earlier result.
     """
 
     spark: SparkSession
@@ -43,9 +45,7 @@ class OutputFolder:
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so that nothing is computed twice."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(name), partitionBy=list(partition_by) or None
-        )
+        df.write.parquet(self._vacant(name), partitionBy=list(partition_by) or None)
         written = self.spark.read.schema(df.schema).parquet(self.path(name))
         return written.select(*df.columns) if partition_by else written
 
@@ -55,7 +55,7 @@ class OutputFolder:
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write headed CSV and return what reading it back gives."""
-        write_csv(df, self.path(name), mode="overwrite")
+        write_csv(df, self._vacant(name))
         return read_written_csv(self.spark, self.path(name), df.schema)
 
     def report(self, name: str, content: DataFrame | Any) -> None:
@@ -64,3 +64,10 @@ class OutputFolder:
             content = collect_bounded(content, MAX_REPORT_ROWS, f"rows for the report {name}")
         write_json(self.spark, self.path(f"reports/{name}.json"), content)
         log.info("%s: %s", name, json.dumps(content, ensure_ascii=False))
+
+    def _vacant(self, name: str) -> str:
+        """The path for a result, after whatever was there has been put in safe keeping."""
+        if exists(self.spark, self.path(name)):
+            kept = f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}"
+            move(self.spark, self.path(name), self.path(kept))
+        return self.path(name)

@@ -1,4 +1,4 @@
-"""The input tables. Each lies in a data folder as ``<name>.parquet``, a file or a folder of files."""
+"""The input tables. Each lies in a data folder as ``<name>.parquet``, a file or a folder."""
 
 from __future__ import annotations
 

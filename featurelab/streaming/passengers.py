@@ -19,7 +19,7 @@ from featurelab.sources.passenger_csv import (
     rejected_lines,
 )
 from featurelab.sources.tables import read_table, stream_table
-from featurelab.streaming.sinks import AppendTable, UpsertTable, cached, drain
+from featurelab.streaming.sinks import AppendTable, UpsertTable, cached, drain, has_started
 
 _FEATURES_SCHEMA = (
     "line_id bigint, passenger_id bigint, age_z double, fare_z double, embarked string, "
@@ -80,15 +80,16 @@ def stream_passenger_features(
     Later calls load that state from ``preparation``, even if the passenger table has changed.
     """
     output = OutputFolder.for_job(spark, output_dir, "stream_passenger_features")
-    try:
+    if has_started(output):
         preparation = Preparation.load(spark, output.path("preparation"))
-    except FileNotFoundError:
+    else:
         preparation = Preparation.fit(read_passengers(spark, data_dir))
         preparation.save(spark, output.path("preparation"))
     features = AppendTable(output, "features", StructType.fromDDL(_FEATURES_SCHEMA))
 
     def append(records: DataFrame, number: int) -> None:
-        prepared = preparation.transform(records).withColumnsRenamed({"age": "age_z", "fare": "fare_z"})
+        z_scores = {"age": "age_z", "fare": "fare_z"}
+        prepared = preparation.transform(records).withColumnsRenamed(z_scores)
         features.append(prepared.select(*features.schema.names), number)
 
     lines = _parsed_lines(spark, data_dir, files_per_batch)

@@ -20,9 +20,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHECKPOINT = "checkpoint"
 _CHANGES, _SNAPSHOT, _COMPLETE = "changes", "snapshot", "_COMPLETE"
 
 
+def has_started(output: OutputFolder) -> bool:
+    """Whether a stream has ever been run into this folder."""
+    return exists(output.spark, output.path(_CHECKPOINT))
+
+
 def drain(
     stream: DataFrame,
     output: OutputFolder,
@@ -33,7 +39,7 @@ def drain(
     writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
-        .option("checkpointLocation", output.path("checkpoint"))
+        .option("checkpointLocation", output.path(_CHECKPOINT))
         .trigger(availableNow=True)
     )
     with _state_on_disk(stream.sparkSession):

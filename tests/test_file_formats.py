@@ -38,9 +38,11 @@ def test_csv_round_trips_every_short_text_and_all_digits(spark, tmp_path):
     texts = _strings('a,"\r\n \\#\t', 4) + ["NA", "null", "007", "\ufeff", "\x00", "ñ😀"]
     numbers = itertools.cycle([0.1 + 0.2, -1e-310, 1.7976931348623157e308, math.inf, None])
     rows = [(text, number, key) for key, (text, number) in enumerate(zip(texts, numbers))]
-    table = local_frame(spark, rows, "first string, x double, id int").withColumn("last", F.col("first"))
+    table = local_frame(spark, rows, "first string, x double, id int")
+    table = table.withColumn("last", F.col("first"))
     write_csv(table, f"{tmp_path}/csv")
-    assert rows_of(read_written_csv(spark, f"{tmp_path}/csv", table.schema), "id") == rows_of(table, "id")
+    read_back = read_written_csv(spark, f"{tmp_path}/csv", table.schema)
+    assert rows_of(read_back, "id") == rows_of(table, "id")
 
     seen_by_another_reader = []
     for part in tmp_path.glob("csv/*.csv"):
@@ -56,7 +58,8 @@ def test_all_kinds_of_missing_are_written_as_empty_fields(spark, tmp_path):
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,with gap,price.eur,note\r\n1,NA,1e2,"a,""b"""\r\n2,3,.5,4\r\n')
+    lines = ["id,with gap,price.eur,note", '1,NA,1e2,"a,""b"""', "2,3,.5,4"]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
     table = read_csv(spark, str(tmp_path))
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "double", "string"]
     assert rows_of(table) == [(1, None, 100, 'a,"b"'), (2, 3, 0.5, "4")]

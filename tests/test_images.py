@@ -83,7 +83,9 @@ def test_validation_files_every_image(spark, awkward_data, tmp_path):
     assert len({row["status"] for row in quarantine} - {"ok"}) == 6
 
 
-@pytest.mark.parametrize("job", [images.image_dataset_normalized, images.image_dataset_standardized])
+@pytest.mark.parametrize(
+    "job", [images.image_dataset_normalized, images.image_dataset_standardized]
+)
 def test_dataset_jobs_set_unusable_images_aside_whole(spark, awkward_data, tmp_path, job):
     job(spark, awkward_data, str(tmp_path))
     quarantined = {row["image_id"]: row["pixels"] for row in read_rows(tmp_path / "quarantine")}

@@ -28,6 +28,11 @@ def _edits(token_count, level):
     return max(1, math.floor(token_count * level))
 
 
+def _noisy_texts(spark, data_dir, noise_type, level):
+    corrupt = {"semantic": text.semantic_noise, "syntactic": text.syntactic_noise}[noise_type]
+    return dict(corrupt(spark, data_dir, level)["text_id", "noisy_text"].collect())
+
+
 def test_batched_edits_equal_edits_made_one_by_one(spark):
     rng = random.Random(0)
     rows = [
@@ -62,7 +67,8 @@ def test_all_single_edits_and_all_swaps_are_equally_likely(spark):
 
 
 def test_edits_are_planned_in_double_arithmetic_and_can_be_switched_off(spark):
-    plans = [planned_edits(F.lit(90), 0.7), planned_edits(F.lit(9), 0.0), planned_edits(F.lit(9), 0.0, 0)]
+    cases = [(90, 0.7, 1), (9, 0.0, 1), (9, 0.0, 0)]
+    plans = [planned_edits(F.lit(tokens), level, at_least) for tokens, level, at_least in cases]
     assert tuple(spark.range(1).select(*plans).first()) == (62, 1, 0)
 
 
@@ -123,7 +129,7 @@ def test_noise_reaches_the_end_of_long_documents(spark, data_dir):
     for document, row in zip(documents, rows, strict=True):
         _, original, count, planned, semantic, syntactic = row
         tokens = brute_force.tokens(original)
-        assert (original, count, planned) == (document["text"], len(tokens), _edits(len(tokens), 0.3))
+        assert (original, count, planned) == (document["text"], len(tokens), _edits(count, 0.3))
         assert abs(len(brute_force.tokens(semantic)) - count) <= planned
         assert sorted(brute_force.tokens(syntactic)) == sorted(tokens)
         if count > 200:
@@ -136,8 +142,8 @@ def test_noisy_sets_encode_the_noisy_text_and_keep_the_label(spark, data_dir, tm
     rows = text.noisy_datasets(spark, data_dir, str(tmp_path)).collect()
     expected_text = {
         "clean": {key: row["text"] for key, row in sentences.items()},
-        "semantic": {row[0]: row[-1] for row in text.semantic_noise(spark, data_dir, 0.2).collect()},
-        "syntactic": {row[0]: row[-1] for row in text.syntactic_noise(spark, data_dir, 0.2).collect()},
+        "semantic": _noisy_texts(spark, data_dir, "semantic", 0.2),
+        "syntactic": _noisy_texts(spark, data_dir, "syntactic", 0.2),
     }
     for key, noise_type, _, label, sample_text, token_ids in rows:
         assert (label, sample_text) == (sentences[key]["label"], expected_text[noise_type][key])
@@ -175,9 +181,7 @@ def _stored_model_quality(data_dir, texts):
 
 
 def _noisy_quality(spark, data_dir, noise_type, level):
-    corrupt = {"semantic": text.semantic_noise, "syntactic": text.syntactic_noise}[noise_type]
-    noisy = dict(corrupt(spark, data_dir, level)["text_id", "noisy_text"].collect())
-    return _stored_model_quality(data_dir, noisy)
+    return _stored_model_quality(data_dir, _noisy_texts(spark, data_dir, noise_type, level))
 
 
 def test_conditions_equal_scoring_the_noisy_texts_one_by_one(spark, data_dir):
@@ -187,7 +191,8 @@ def test_conditions_equal_scoring_the_noisy_texts_one_by_one(spark, data_dir):
     for row in (semantic, syntactic):
         noisy = _noisy_quality(spark, data_dir, row.noise_type, 0.2)
         assert row[2:7] == pytest.approx((*clean, *noisy, 100 * (1 - noisy[0] / clean[0])))
-    assert semantic.most_harmful == (semantic.drop_pct > syntactic.drop_pct) != syntactic.most_harmful
+    assert semantic.most_harmful == (semantic.drop_pct > syntactic.drop_pct)
+    assert semantic.most_harmful != syntactic.most_harmful
 
 
 def test_the_sweep_equals_scoring_the_noisy_texts_one_by_one(spark, awkward_data):

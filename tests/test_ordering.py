@@ -103,7 +103,7 @@ def test_the_short_last_batch_is_kept(spark):
 
 
 def test_repeated_rows_run_end_to_end(spark):
-    repeated = repeat_rows(_ids(spark, [5, 70]), "id", copies=2).select("row_index", "copy_no", "id")
+    repeated = repeat_rows(_ids(spark, [5, 70]), "id", copies=2)["row_index", "copy_no", "id"]
     assert rows_of(repeated) == [(0, 0, 5), (1, 0, 70), (2, 1, 5), (3, 1, 70)]
     with pytest.raises(ValueError, match="at least one"):
         repeat_rows(_ids(spark, [5]), "id", copies=0)

@@ -49,7 +49,8 @@ def test_fixed_features_from_a_csv_file(spark, delivered, tmp_path):
     never_seen = {"deck_a", "deck_d", "deck_e", "deck_g"}
     assert list(written[0]) == [name for name in features.columns if name not in never_seen]
     assert [row["embarked_c"] for row in written] == list("0100111")
-    assert read_rows(out / "sex_codes") == [{"sex": "female", "code": 0}, {"sex": "male", "code": 1}]
+    codes = {row["sex"]: row["code"] for row in read_rows(out / "sex_codes")}
+    assert codes == {"female": 0, "male": 1}
     missing = {row.pop("column_name"): row for row in read_report(out, "missing_values")}
     assert list(missing["age"].values()) == [6, "double", 7, 3, 1]
     summary = {row["column_name"]: row for row in read_report(out, "feature_summary")}

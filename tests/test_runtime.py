@@ -8,7 +8,7 @@ from featurelab.runtime.session import in_parallel
 from featurelab.runtime.storage import new_scratch_folder, read_json, shared_folder, write_json
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table, spread
-from tests.support import add_file, rows_of
+from tests.support import add_file, read_rows, rows_of
 
 
 def test_an_oversized_result_is_an_error_and_never_cut_short(spark):
@@ -63,19 +63,21 @@ def test_parallel_actions_return_in_order_and_pass_on_failures(spark):
         in_parallel(spark, spark.range(5).count, lambda: 1 / 0)
 
 
-def test_writing_again_replaces_a_table_and_nothing_else(spark, tmp_path):
+def test_writing_again_replaces_a_table_and_loses_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     output = OutputFolder(spark, str(tmp_path))
     output.table("numbers", spark.range(4).selectExpr("id % 2 AS odd", "id"), ["odd"])
     again = output.table("numbers", spark.range(1).selectExpr("id % 2 AS odd", "id"), ["odd"])
     assert rows_of(again) == [(0, 0)]
     assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert [len(read_rows(kept)) for kept in tmp_path.glob("_replaced/*/numbers")] == [4]
 
 
 def test_only_tables_of_few_small_files_are_shuffled_for_parallelism(spark, tmp_path):
     folder, cores = tmp_path / "with space", spark.sparkContext.defaultParallelism
     data_dir = add_file(folder, "sentences", [(1, "a", 1)])
-    assert spread(read_table(spark, data_dir, "sentences"), "text_id").rdd.getNumPartitions() == cores
+    one_file = read_table(spark, data_dir, "sentences")
+    assert spread(one_file, "text_id").rdd.getNumPartitions() == cores
     for _ in range(cores):
         add_file(folder, "sentences", [])
     many_files = read_table(spark, data_dir, "sentences")

@@ -48,7 +48,8 @@ def test_text_scores_equal_those_of_one_text_at_a_time(spark, data_dir):
     sentences, network = brute_force.table(data_dir, "sentences"), _network(data_dir, "transformer")
     ids = brute_force.word_ids(sentences)
     expected = {
-        row["text_id"]: network.transformer(brute_force.encode(row["text"], ids)) for row in sentences
+        row["text_id"]: network.transformer(brute_force.encode(row["text"], ids))
+        for row in sentences
     }
     _assert_scores(text.transformer_scores(spark, data_dir), expected)
 
@@ -80,7 +81,8 @@ def test_streamed_images_get_the_dense_network_s_verdict(spark, data_dir):
         scores = network.dense(image)
         best = int(scores.argmax())
         is_correct = best == image["label"] if image["label"] in range(10) else None
-        assert row == (image["image_id"], best, names[best], pytest.approx(scores[best]), is_correct)
+        confidence = pytest.approx(scores[best])
+        assert row == (image["image_id"], best, names[best], confidence, is_correct)
 
 
 def _without_an_input(layer, units="true"):

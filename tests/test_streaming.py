@@ -72,7 +72,8 @@ def test_features_keep_the_state_of_the_first_call(spark, tmp_path):
     for line_id in (1, 2):
         add_file(tmp_path, "manifest_lines", [(line_id, "a.csv", 2, line, awkward_rows.day(1))])
         features = streaming.stream_passenger_features(spark, str(tmp_path), f"{tmp_path}/out")
-        add_file(tmp_path, "passengers", [(90 + line_id, 1, 3, "", "a", 99.0, 0, 0, "", 9.0, "", "Q")])
+        newcomer = (90 + line_id, 1, 3, "", "a", 99.0, 0, 0, "", 9.0, "", "Q")
+        add_file(tmp_path, "passengers", [newcomer])
     earlier, later = rows_of(features)
     assert earlier[1:] == later[1:]
 

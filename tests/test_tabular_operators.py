@@ -38,7 +38,8 @@ def test_selection_skips_absent_names_and_keeps_table_order_within_a_prefix(spar
 
 def test_group_medians_fill_only_what_they_can_and_filling_twice_changes_nothing(spark):
     rows = [("a", 20.0), ("a", 5.0), ("a", None), ("b", None), (None, 9.0), (None, None)]
-    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "id int, g string, x double")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = local_frame(spark, numbered, "id int, g string, x double")
     filled = GroupMedianImputer.fit(table, "x", ["g"]).transform(table)
     assert filled.columns == table.columns
     assert _values(filled) == [20, 5, 12.5, None, 9, None]

@@ -64,7 +64,8 @@ def test_saving_again_replaces_the_whole_bundle(spark, study, awkward_data, tmp_
 def _word_order_corpus(folder, test_label=None):
     """Made-up sentences whose label depends on nothing but the order of two words."""
     rows = [
-        (n, f"w{n % 7} " + ("dog bites man" if n % 2 else "man bites dog"), n % 2) for n in range(200)
+        (n, f"w{n % 7} " + ("dog bites man" if n % 2 else "man bites dog"), n % 2)
+        for n in range(200)
     ]
     if test_label is not None:
         rows[140:] = [(key, sentence, test_label) for key, sentence, _ in rows[140:]]
@@ -95,7 +96,8 @@ def test_models_trained_on_noise_are_compared_with_the_clean_one(spark, small_da
     assert len(accuracy) == 9
     assert accuracy.min() > 0.65
     assert (rows.train_texts.nunique(), rows.test_texts.nunique()) == (1, 1)
-    assert list(rows.gain) == pytest.approx(list(rows.accuracy - rows.test_noise.map(accuracy["clean"])))
+    clean_trained = rows.test_noise.map(accuracy["clean"])
+    assert list(rows.gain) == pytest.approx(list(rows.accuracy - clean_trained))
     for row in study[0].where("noise_type = 'clean' OR noise_level = 0.2").collect():
         assert accuracy["clean", row.noise_type] == row.accuracy
 

@@ -136,6 +136,11 @@ def test_a_stopped_job_carries_on_from_its_last_complete_epoch(samples, tmp_path
 
 def test_progress_of_other_samples_or_settings_is_refused(samples, tmp_path):
     _weights(samples, replace(SCHEDULE, epochs=1), progress_dir=str(tmp_path))
-    for rows, schedule in [(samples.where("id > 0"), SCHEDULE), (samples, replace(SCHEDULE, seed=1))]:
+    other_inputs = samples.withColumn("x", F.reverse("x"))
+    for rows, schedule in [
+        (samples.where("id > 0"), SCHEDULE),
+        (other_inputs, SCHEDULE),
+        (samples, replace(SCHEDULE, seed=1)),
+    ]:
         with pytest.raises(ValueError, match="other samples or settings"):
             _weights(rows, schedule, progress_dir=str(tmp_path))

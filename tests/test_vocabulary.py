@@ -77,7 +77,7 @@ def test_the_estimated_vocabulary_matches_exact_counts(spark, request, tables):
 
 
 @pytest.mark.parametrize("frequent_share", [0.5, 0.0])
-def test_an_overflowing_sketch_keeps_its_error_bound_and_fills_the_vocabulary(spark, frequent_share):
+def test_an_overflowing_sketch_keeps_its_error_bound_and_lists_enough(spark, frequent_share):
     total, error = 40_000, 0.002
     number = F.col("id")
     token = F.when(number < total * frequent_share, number % 20).otherwise(number).cast("string")
