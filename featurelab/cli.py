@@ -30,14 +30,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         value_type, *_ = typing.get_args(hints[parameter.name]) or [hints[parameter.name]]
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            type=value_type,
-            required=required,
-            default=None if required else parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
-        )
+        option = {"action": "store_true"} if value_type is bool else {"type": value_type}
+        if parameter.default is parameter.empty:
+            option["required"] = True
+        elif parameter.default is not None:
+            option.update(default=parameter.default, help="default: %(default)s")
+        command.add_argument("--" + parameter.name.replace("_", "-"), **option)
 
 
 def build_parser() -> argparse.ArgumentParser:

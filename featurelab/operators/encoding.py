@@ -36,7 +36,7 @@ class LabelEncoder:
 
     def transform(self, df: DataFrame, output: str) -> DataFrame:
         """Add the code as ``output``: null for null and for values that ``fit`` did not see."""
-        return self.codes.attach(df).withColumnRenamed("code", output)
+        return self.codes.attach(df, output)
 
 
 @dataclass(frozen=True)

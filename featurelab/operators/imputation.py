@@ -29,8 +29,8 @@ class GroupMedianImputer:
         return cls(column, Lookup.compute(group_medians(df, column, by, rank_error), by))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        filled = F.coalesce(self.column, "median")
-        return self.medians.attach(df).withColumn(self.column, filled).drop("median")
+        filled = F.coalesce(self.column, "_median")
+        return self.medians.attach(df, "_median").withColumn(self.column, filled).drop("_median")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from featurelab.operators.columns import named
 from featurelab.runtime.bounded import collect_bounded, local_frame
 from featurelab.runtime.storage import checkpoint
 
@@ -18,7 +19,7 @@ _SAMPLED_ROWS_PER_TASK = 100
 
 
 class Lookup:
-    """A stored table of scalar columns with at most one row per key.
+    """A stored table of key columns and one scalar value, with at most one row per key.
 
     Its size is measured once. Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that it is joined
     by a shuffle in which every frequent key is spread over as many tasks as its rows can fill.
@@ -33,26 +34,27 @@ class Lookup:
         """Evaluate ``table`` now, so that every later use sees the same rows at no further cost."""
         return cls(checkpoint(table), keys)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's other columns, which are null for a null or unknown key."""
+    def attach(self, rows: DataFrame, output: str) -> DataFrame:
+        """``rows`` with their key's value as ``output``; it is null for a null or unknown key."""
+        (value,) = (name for name in self.table.columns if name not in self.keys)
+        table = self.table.withColumnRenamed(value, output)
         if self.is_broadcast:
-            joined = rows.join(F.broadcast(self.table), self.keys, "left")
+            joined = rows.join(F.broadcast(table), self.keys, "left")
         else:
-            joined = self._salted_join(rows)
-        added = [name for name in self.table.columns if name not in self.keys]
-        return joined.select(*rows.columns, *added)
+            joined = self._salted_join(rows, table)
+        return joined.select(*map(named, rows.columns), output)
 
-    def _salted_join(self, rows: DataFrame) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
         hot = F.broadcast(_hot_keys(rows, key_hash))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.join(hot, key_hash == F.col("_key_hash"), "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
+            return marked.select(*map(named, side.columns), salt.alias("_salt"))
 
         tasks = F.coalesce("_tasks", F.lit(1))
         spread = salted(rows, F.pmod(F.spark_partition_id(), tasks))
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), tasks - 1)))
+        copies = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
         return spread.join(copies, [*self.keys, "_salt"], "left")
 
 

@@ -32,8 +32,9 @@ def score_ngrams(
         total = sum_gram_weights(F.col("_seen"), *(part.combine_chunks() for part in table.columns))
         scored = inputs.select(*keep, total.alias("score"))
     else:
-        grams = weights.attach(inputs.select(*keep, _each_gram(F.col("_seen")).alias("gram")))
-        scored = grams.groupBy(*keep).agg(F.zeroifnull(F.sum("weight")).alias("score"))
+        grams = inputs.select(*keep, _each_gram(F.col("_seen")).alias("gram"))
+        weighed = weights.attach(grams, "weight")
+        scored = weighed.groupBy(*keep).agg(F.zeroifnull(F.sum("weight")).alias("score"))
     score = F.col("score")
     return scored.withColumns(
         {"probability": sigmoid(score), "prediction": (score > 0).cast("int")}

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.operators.columns import named
 from featurelab.runtime.bounded import collect_bounded, literal
 
 MIN_RANGE_BYTES = 2**17
@@ -60,9 +61,8 @@ class Ordering:
             so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             place = F.sum(self._weight).over(so_far) - F.col(self._weight)
         placed = rows.withColumn("_range", self._range()).withColumn("_place", place)
-        return self._with_offsets(placed).select(
-            *rows.columns, (F.col("_offset") + F.col("_place")).alias("row_index"), "group_size"
-        )
+        row_index = (F.col("_offset") + F.col("_place")).alias("row_index")
+        return self._with_offsets(placed).select(*map(named, rows.columns), row_index, "group_size")
 
     def keys_at(self, places: Sequence[int]) -> list[Any]:
         """The key at each 0-based place of an ungrouped order, or None beyond its end.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,17 @@ def judged_samples(scores: DataFrame, keep: Sequence[str], *, with_loss: bool =
         loss = F.when(F.col("is_logit"), logit_loss(values, label))
         measures.append(loss.otherwise(probability_loss(values, label)).alias("loss"))
     judged = scores.where(is_usable_score()).select("score_id", *keep, "label", *measures)
-    # A stream remembers only the id; a batch avoids a sort by making every column part of the key.
-    return judged.dropDuplicates(["score_id"]) if scores.isStreaming else judged.distinct()
+    if not scores.isStreaming:
+        # With every column in the key, Spark finds the copies by hashing instead of sorting.
+        return judged.distinct()
+    return judged.mapInArrow(_drop_nearby_copies, judged.schema).dropDuplicates(["score_id"])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no partial step, so a flood of copies is thinned first."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["score_id"], return_index=True)
+        yield batch.take(first_rows)
 
 
 def normalize_entries(history: DataFrame) -> DataFrame:

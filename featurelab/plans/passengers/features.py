@@ -1,4 +1,8 @@
-"""Whole jobs that turn passengers into a feature file, with reports on what was done."""
+"""Whole jobs that turn passengers into a feature file, with reports on what was done.
+
+The first two take passengers from ``data_dir`` or from the headed CSV at ``csv_path``. If quoted
+fields of that CSV hold line breaks, set ``multi_line``; each file is then read by a single task.
+"""
 
 from __future__ import annotations
 
@@ -32,14 +36,15 @@ def passenger_features_fixed(
     data_dir: str | None = None,
     output_dir: str | None = None,
     csv_path: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Prepare a fixed list of 25 features, so that every run feeds the same model.
 
-    Passengers come from ``data_dir`` or from the headed CSV at ``csv_path``. The job writes
-    ``features`` (CSV), ``sex_codes``, and reports on missing values and the numeric features.
+    The input is a data folder or a headed CSV. The job writes ``features`` as CSV, without the
+    indicators of levels that never occur, ``sex_codes``, and reports on gaps and features.
     """
     output = OutputFolder.for_job(spark, output_dir, "passenger_features_fixed")
-    passengers = _read_input(output, data_dir, csv_path)
+    passengers = _read_input(output, data_dir, csv_path, multi_line)
     preparation = Preparation.fit(passengers)
     features = fixed_features(preparation.transform(passengers))
     in_parallel(
@@ -57,15 +62,16 @@ def passenger_features_open(
     data_dir: str | None = None,
     output_dir: str | None = None,
     csv_path: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Prepare features with an indicator for every port, title and deck that occurs.
 
-    Passengers come from ``data_dir`` or from the headed CSV at ``csv_path``; those whose sex has
-    no code go to ``quarantine``. The CSV in ``features`` has a named column per indicator. The
-    result holds the indicators, and the names of the set ones, in arrays, so its schema is stable.
+    The input is a data folder or a headed CSV; passengers whose sex has no code go to
+    ``quarantine``. The CSV in ``features`` has a named column per indicator. The result holds the
+    indicators, and the names of the set ones, in arrays, so its schema is stable.
     """
     output = OutputFolder.for_job(spark, output_dir, "passenger_features_open")
-    delivered = _read_input(output, data_dir, csv_path)
+    delivered = _read_input(output, data_dir, csv_path, multi_line)
     has_code = map_encode(F.col("sex"), SEX_CODES).isNotNull()
     passengers = delivered.where(has_code)
     preparation = Preparation.fit(passengers, OPEN_RULES)
@@ -110,14 +116,17 @@ def manifest_to_features(
     return written.select(KEY, *BASE_FEATURES, *indicators)
 
 
-def _read_input(output: OutputFolder, data_dir: str | None, csv_path: str | None) -> DataFrame:
+def _read_input(
+    output: OutputFolder, data_dir: str | None, csv_path: str | None, multi_line: bool
+) -> DataFrame:
     """CSV is parsed once into a typed copy, from which each statistic reads only its columns."""
     if (data_dir is None) == (csv_path is None):
         raise ValueError("give either a data folder or a passenger CSV")
     required = [name for name in schema_of("passengers").names if name != "ticket"]
     if csv_path is None:
         return missing_to_null(read_table(output.spark, data_dir, "passengers", required))
-    return output.table("passengers", read_passenger_csv(output.spark, csv_path, required))
+    parsed = read_passenger_csv(output.spark, csv_path, required, multi_line=multi_line)
+    return output.table("passengers", parsed)
 
 
 def _export_fixed(output: OutputFolder, preparation: Preparation, features: DataFrame) -> DataFrame:

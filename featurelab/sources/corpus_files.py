@@ -64,6 +64,6 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     )
     return (
         Lookup.compute(shifts, block)
-        .attach(lines)
+        .attach(lines, "shift")
         .select((F.col("line_id") + F.col("shift")).alias("row_index"), "text")
     )

@@ -36,7 +36,8 @@ def read_csv_text(spark: SparkSession, path: str, *, multi_line: bool = False) -
 
     ``multi_line`` allows line breaks inside quotes, at the price of one task for each file.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    strict = {"mode": "FAILFAST", "enforceSchema": False}
+    raw = spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path)
     return raw.withColumns({name: drop_marker(named(name)) for name in raw.columns})
 
 

@@ -22,9 +22,11 @@ RECORD_VERSION = ("exported_at", "line_id")
 _HEADER_ALIASES = {"passengerid": "passenger_id", "name": "full_name"}
 
 
-def read_passenger_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+def read_passenger_csv(
+    spark: SparkSession, path: str, required: Sequence[str], *, multi_line: bool = False
+) -> DataFrame:
     """A headed passenger CSV as a typed table. Headers may come in any order and case."""
-    text = read_csv_text(spark, path, multi_line=True)
+    text = read_csv_text(spark, path, multi_line=multi_line)
     text = text.toDF(*(_HEADER_ALIASES.get(name.lower(), name.lower()) for name in text.columns))
     require_columns(text, required, path)
     fields = [field for field in schema_of("passengers") if field.name in text.columns]

@@ -33,7 +33,7 @@ def test_both_ways_of_joining_keep_every_row_once(monkeypatch, skewed_rows, tabl
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
     negatives = Lookup(table.toDF("key", "negative"), ["key"])
     assert negatives.is_broadcast == (limit > 0)
-    joined = negatives.attach(skewed_rows).collect()
+    joined = negatives.attach(skewed_rows, "found").collect()
     assert sorted(row.id for row in joined) == list(range(9000))
     for _, key, negative in joined:
         assert negative == (-key if key is not None and key % 2 == 0 else None)
@@ -42,7 +42,7 @@ def test_both_ways_of_joining_keep_every_row_once(monkeypatch, skewed_rows, tabl
 def test_frequent_and_null_keys_are_spread_over_tasks(spark, monkeypatch, skewed_rows, table):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     with settings(spark, {**NO_AUTOMATIC_HELP, "spark.sql.shuffle.partitions": "32"}):
-        joined = Lookup(table.toDF("key", "negative"), ["key"]).attach(skewed_rows)
+        joined = Lookup(table.toDF("key", "negative"), ["key"]).attach(skewed_rows, "found")
         tasks = joined.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in tasks).values()) < 1000
 

@@ -83,6 +83,16 @@ def test_the_classifier_sees_word_order_and_no_held_out_label(spark, tmp_path):
     assert_same_table(relabelled.drop("label"), predicted.drop("label"))
 
 
+def test_random_labels_can_be_memorized_but_not_predicted(spark, small_data):
+    final = text.random_label_baseline(spark, small_data).where("epoch = 15")
+    (_, trained, train_accuracy), (_, held_out, val_accuracy) = rows_of(
+        final["split", "texts", "accuracy"]
+    )
+    assert (trained, held_out) == (1400, 300)
+    assert train_accuracy > 0.8
+    assert abs(val_accuracy - 0.5) < 2 / np.sqrt(held_out)
+
+
 def test_a_paused_training_ends_like_an_uninterrupted_one(spark, small_data, study):
     history = text.text_training_resume(spark, small_data)
     assert all(row.resumed == (row.epoch > 7) for row in history.collect())

@@ -94,6 +94,17 @@ def test_weights_follow_the_seed_and_ignore_layout_and_held_out_rows(spark, samp
         assert (_weights(samples, replace(SCHEDULE, seed=7)) != weights).any()
 
 
+def test_losing_the_cached_samples_changes_nothing(spark, samples, monkeypatch):
+    undisturbed = _weights(samples)
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return partial_sums.sum_over_partitions(*arguments)
+
+    monkeypatch.setattr(training, "sum_over_partitions", after_losing_the_cache)
+    assert (_weights(samples) == undisturbed).all()
+
+
 def test_adding_updates_in_tasks_gives_the_same_weights(samples, monkeypatch):
     direct = _weights(samples)
     monkeypatch.setattr(partial_sums, "DIRECT_BYTES", 0)
