@@ -1,4 +1,4 @@
-"""Prepare tables, texts and images for machine learning, and train and judge models, on Spark."""
+"""Data preparation, model training and evaluation for tables, texts and images, on Spark."""
 
 import sys
 

@@ -60,3 +60,23 @@ def map_matrices(
                 yield from_matrix(function(to_matrix(batch.slice(start, rows_at_once))))
 
     return F.arrow_udf(apply, result_type)(rows)
+
+
+def pack_rows(rows: Column, dtype: type[np.number]) -> Column:
+    """Equally long arrays as bytes, which Spark moves and caches without touching the elements."""
+
+    def pack(lists: pa.Array) -> pa.Array:
+        matrix = to_matrix(lists).astype(dtype)
+        row_type = pa.binary(matrix[0].nbytes)
+        packed = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+        return packed.cast(pa.binary())
+
+    return F.arrow_udf(pack, "binary")(rows)
+
+
+def unpack_rows(packed: pa.Array, dtype: type[np.number]) -> np.ndarray:
+    """A batch of ``pack_rows`` values as a matrix, without copying."""
+    packed = packed.cast(pa.binary())
+    _, offsets, content = packed.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(content[start:end], dtype).reshape(len(packed), -1)

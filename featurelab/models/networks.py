@@ -188,12 +188,12 @@ def attention_network(
     for number in range(1, blocks + 1):
         block, places = f"enc{number}", 1 if number == blocks else None
         attend = Attention(block, width, heads, dropout, places)
-        expand = Linear(f"{block}_ff1", width, feed_forward)
-        contract = Linear(f"{block}_ff2", feed_forward, width)
+        widen = Linear(f"{block}_ff1", width, feed_forward)
+        narrow = Linear(f"{block}_ff2", feed_forward, width)
         steps += [
             Residual(attend, Linear(f"{block}_o", width, width), Dropout(dropout)),
             Norm(f"{block}_norm1", width),
-            Residual(expand, Relu(), Dropout(dropout), contract, Dropout(dropout)),
+            Residual(widen, Relu(), Dropout(dropout), narrow, Dropout(dropout)),
             Norm(f"{block}_norm2", width),
         ]
     head = _dense_steps(width, [feed_forward], [dropout], classes, first=False)

@@ -6,61 +6,16 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 
-from featurelab.functions.draws import DEFAULT_SEED
+from featurelab.functions.arrow_lists import unpack_rows
 from featurelab.models.networks import Network
+from featurelab.models.schedule import Run, Schedule, adam_step, fresh_moments
 from featurelab.operators.splits import SPLITS, TRAIN
 
-DEFAULT_EPOCHS = 15
-
-# The decay of Adam's running means of the gradient and of its square.
-BETAS = (0.9, 0.999)
-_WEIGHTS_AT_ONCE = 2**14
-
-
-class Run(NamedTuple):
-    """A network to train, and the column of the samples that holds its inputs."""
-
-    network: Network
-    inputs: str
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """How to train with Adam on the mean cross-entropy.
-
-    Without a ``batch_size``, an epoch is a single step on the exact gradient of all train rows.
-    ``shards`` fixes the number of tasks that learn side by side; by default every core gets one, as
-    long as that leaves it ``min_shard_rows`` train rows.
-    """
-
-    epochs: int = DEFAULT_EPOCHS
-    batch_size: int | None = 128
-    learning_rate: float = 0.001
-    epsilon: float = 1e-8
-    seed: int = DEFAULT_SEED
-    shards: int | None = None
-    min_shard_rows: int = 100
-
-    def step(self, weights: np.ndarray, moments: np.ndarray, gradient: np.ndarray, number: int):
-        """Take bias-corrected step ``number`` in place, using ``gradient`` as working space."""
-        # The moments are kept as decayed sums, and these factors turn them into unbiased means.
-        to_mean, to_square = ((1 - beta) / (1 - beta**number) for beta in BETAS)
-        for start in range(0, len(weights), _WEIGHTS_AT_ONCE):
-            block = slice(start, start + _WEIGHTS_AT_ONCE)
-            (total, squares), work = moments[:, block], gradient[block]
-            total *= BETAS[0]
-            total += work
-            squares *= BETAS[1]
-            squares += np.square(work, out=work)
-            size = np.sqrt(squares, out=work) + self.epsilon / math.sqrt(to_square)
-            weights[block] -= self.learning_rate * to_mean / math.sqrt(to_square) * total / size
-
 
 class GradientSum:
     """Adds up the gradient of all rows at fixed weights."""
@@ -86,7 +41,7 @@ class LocalDescent:
         self, network: Network, weights: np.ndarray, rng: np.random.Generator, schedule: Schedule
     ):
         self.network, self.start, self.rng, self.schedule = network, weights, rng, schedule
-        self.weights, self.moments = weights.copy(), np.zeros((2, len(weights)), weights.dtype)
+        self.weights, self.moments = weights.copy(), fresh_moments(weights)
         self.steps = self.rows = 0
 
     def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
@@ -96,7 +51,7 @@ class LocalDescent:
             gradient = self.network.loss_gradient(self.weights, *batch, self.rng)
             self.steps += 1
             self.rows += len(rows)
-            self.schedule.step(self.weights, self.moments, gradient, self.steps)
+            adam_step(self.weights, self.moments, gradient, self.steps, self.schedule)
 
     def weighted_update(self) -> np.ndarray:
         return (self.weights - self.start) * self.rows
@@ -126,7 +81,7 @@ class ShardPass:
             train_rows = int(np.count_nonzero(splits == SPLITS.index(TRAIN)))
             totals["rows"] += train_rows
             for name, (network, column) in self.runs.items():
-                inputs = unpack(batch[column], network.input_type)
+                inputs = unpack_rows(batch[column], network.input_type)
                 if name in to_measure:
                     logits = network.outputs(to_measure[name], inputs)
                     totals[f"tally/{name}"] += _tally(np.float64(logits), labels, splits)
@@ -139,7 +94,7 @@ class ShardPass:
     def _learner(self, name: str, weights: np.ndarray) -> GradientSum | LocalDescent:
         shard, network = TaskContext.get().partitionId(), self.runs[name].network
         rng = np.random.default_rng([self.schedule.seed, self.pass_no, shard])
-        if self.schedule.batch_size is None:
+        if self.schedule.is_full_batch:
             return GradientSum(network, weights, rng)
         return LocalDescent(network, weights, rng, self.schedule)
 
@@ -148,18 +103,3 @@ def _tally(logits: np.ndarray, labels: np.ndarray, splits: np.ndarray) -> np.nda
     losses = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
     measures = (np.ones(len(labels)), losses, logits.argmax(1) == labels)
     return np.column_stack([np.bincount(splits, one, len(SPLITS)) for one in measures]).ravel()
-
-
-def pack(matrix: np.ndarray) -> pa.Array:
-    """Each row as bytes, which Spark caches and hands to Python without touching the elements."""
-    row_type = pa.binary(matrix[0].nbytes)
-    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.cast(pa.binary())
-
-
-def unpack(rows: pa.Array, dtype: type[np.number]) -> np.ndarray:
-    """The matrix that ``pack`` was given, as a view of the rows' bytes."""
-    rows = rows.cast(pa.binary())
-    _, offsets, content = rows.buffers()
-    start, end = np.frombuffer(offsets, np.int32)[[rows.offset, rows.offset + len(rows)]]
-    return np.frombuffer(content[start:end], dtype).reshape(len(rows), -1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelab.models.model import Model
 from featurelab.models.networks import Network, attention_network, ngram_network
-from featurelab.models.shard import Schedule
+from featurelab.models.schedule import Schedule
 from featurelab.operators.vocabulary import Vocabulary
 
 

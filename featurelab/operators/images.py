@@ -82,7 +82,7 @@ def sound_images(images: DataFrame) -> DataFrame:
 
 
 def usable_images(images: DataFrame, split: str | None = None) -> DataFrame:
-    """The images, of one split or of both, that a model can learn from or be judged on."""
+    """The images, of one split or of both, that a model can learn from or be tested on."""
     chosen = images if split is None else images.where(F.col("split") == split)
     return chosen.where(image_status() == OK)
 

@@ -23,7 +23,9 @@ def is_usable_score() -> Column:
     return labelled & all_finite(F.col("scores"))
 
 
-def judged_samples(scores: DataFrame, keep: Sequence[str], *, with_loss: bool = False) -> DataFrame:
+def evaluated_samples(
+    scores: DataFrame, keep: Sequence[str], *, with_loss: bool = False
+) -> DataFrame:
     """The ``keep`` columns, ``label`` and ``prediction`` of every usable row, copies counted once.
 
     The scores are reduced to these few values before the shuffle that finds the copies.
@@ -33,11 +35,11 @@ def judged_samples(scores: DataFrame, keep: Sequence[str], *, with_loss: bool =
     if with_loss:
         loss = F.when(F.col("is_logit"), logit_loss(values, label))
         measures.append(loss.otherwise(probability_loss(values, label)).alias("loss"))
-    judged = scores.where(is_usable_score()).select("score_id", *keep, "label", *measures)
+    evaluated = scores.where(is_usable_score()).select("score_id", *keep, "label", *measures)
     if not scores.isStreaming:
         # With every column in the key, Spark finds the copies by hashing instead of sorting.
-        return judged.distinct()
-    return judged.mapInArrow(_drop_nearby_copies, judged.schema).dropDuplicates(["score_id"])
+        return evaluated.distinct()
+    return evaluated.mapInArrow(_drop_nearby_copies, evaluated.schema).dropDuplicates(["score_id"])
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,11 +59,11 @@ class OrderedSplit:
     def rows(self, df: DataFrame, *splits: str) -> DataFrame:
         """The rows of the named sets, with the name as ``split``."""
         key = F.col(self.key)
-        members = {
-            TRAIN: key < self.val_start,
-            VAL: (key >= self.val_start) & (key < self.test_start),
-            TEST: key >= self.test_start,
-        }
+        before_val, before_test = (
+            F.lit(True) if start is None else key < start
+            for start in (self.val_start, self.test_start)
+        )
+        members = {TRAIN: before_val, VAL: ~before_val & before_test, TEST: ~before_test}
         chosen = df.where(reduce(or_, (members[split] for split in splits)))
         return chosen.withColumn("split", _split_name(key, self.val_start, self.test_start))
 

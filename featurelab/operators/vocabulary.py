@@ -43,7 +43,7 @@ def merge_token_counts(counts: DataFrame) -> DataFrame:
     # As one number, key and place stay in a hash aggregate; the minimum of a struct needs a sort.
     places = F.lit(_PLACES_PER_TEXT)
     occurrence = F.col("first_key").cast("decimal(19,0)") * places + F.col("first_position")
-    place = F.pmod("first", F.lit(_PLACES_PER_TEXT))
+    place = F.pmod("first", places)
     return (
         counts.groupBy("token")
         .agg(F.sum("freq").alias("freq"), F.min(occurrence).alias("first"))
@@ -92,6 +92,12 @@ class Vocabulary:
         rows = zip(range(len(self)), self.entries, self.freqs)
         return local_frame(spark, rows, "token_id int, token string, freq bigint").coalesce(1)
 
+    def to_maps(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The table once for each direction of lookup, sorted by the column that is searched."""
+        by_id = self.to_table(spark)
+        by_token = by_id.select("token", "token_id").sortWithinPartitions("token")
+        return {"id_to_token": by_id, "token_to_id": by_token}
+
     def __len__(self) -> int:
         return len(self.entries)
 

@@ -78,14 +78,14 @@ def stored_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         conv.logits(spark, F.col("pixels")),
     )
     logits = F.col("logits")
-    judged = (
+    evaluated = (
         spread(usable_images(read_images(spark, data_dir), TEST), KEY)
         .select("label", both.alias("both"))
         .select("label", F.explode_outer("both").alias("network", "logits"))
         .withColumn("prediction", predict_class(logits))
         .withColumn("loss", logit_loss(logits, F.col("label")))
     )
-    results = loss_and_accuracy(judged, ["network"])
+    results = loss_and_accuracy(evaluated, ["network"])
     if_dense = F.when(F.col("network") == "dense", F.col("accuracy"))
     return (
         results.agg(F.collect_list(F.struct("*")).alias("two_rows"), F.max(if_dense).alias("dense"))

@@ -14,7 +14,7 @@ from featurelab.operators.metrics import (
 )
 from featurelab.operators.noise import CLEAN, COMPARED_LEVEL, CONDITION, NOISE_TYPES
 from featurelab.operators.robustness import noise_curves, noise_verdict
-from featurelab.operators.run_logs import is_usable_score, judged_samples
+from featurelab.operators.run_logs import is_usable_score, evaluated_samples
 from featurelab.operators.splits import TEST
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table
@@ -27,7 +27,7 @@ def _read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_confusion(scores: DataFrame, by: list[str]) -> DataFrame:
-    return confusion_counts(judged_samples(scores.where(F.col("split") == TEST), by), by)
+    return confusion_counts(evaluated_samples(scores.where(F.col("split") == TEST), by), by)
 
 
 def _is_noisy() -> Column:
@@ -65,8 +65,8 @@ def epoch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
         unusable.agg(F.count("*").alias("in_all"), F.count_if(is_clean).alias("of_clean")),
     )
     by = ["run_id", "epoch", "split"]
-    judged = judged_samples(scores.where(is_clean), [*by, "batch_no"], with_loss=True)
-    return batched_loss_and_accuracy(judged, by, "batch_no")
+    evaluated = evaluated_samples(scores.where(is_clean), [*by, "batch_no"], with_loss=True)
+    return batched_loss_and_accuracy(evaluated, by, "batch_no")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that train text classifiers and study how they cope with noise.
 
-Only texts labelled 0 or 1 teach or judge a model, and only train labels ever influence one.
+Only texts labelled 0 or 1 are trained or evaluated on, and only train labels influence a model.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.scores import predict_class
-from featurelab.models.shard import DEFAULT_EPOCHS, Run
+from featurelab.models.schedule import DEFAULT_EPOCHS, Run
 from featurelab.models.text_classifier import ARCHITECTURES, DEFAULT_ARCHITECTURE, TextClassifier
 from featurelab.models.training import train
 from featurelab.operators.metrics import accuracy_and_f1, confusion_counts, report_by_class

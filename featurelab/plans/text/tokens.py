@@ -68,10 +68,14 @@ def token_length_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -
 def vocabulary_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Number the most frequent tokens after the padding and unknown entries, and write them."""
+    """Number the most frequent tokens after the padding and unknown entries.
+
+    The job writes ``token_to_id`` and ``id_to_token``.
+    """
     output = OutputFolder.for_job(spark, output_dir, "vocabulary_build")
-    vocabulary = fit_vocabulary(read_sentences(spark, data_dir), size=size)
-    return output.table("vocabulary", vocabulary.to_table(spark))
+    maps = fit_vocabulary(read_sentences(spark, data_dir), size=size).to_maps(spark)
+    output.tables(maps)
+    return maps["id_to_token"]
 
 
 def vocabulary_approx(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:

@@ -34,11 +34,9 @@ def save_experiment(spark: SparkSession, path: str, experiment: Experiment) -> N
     be loaded as a mixture of two experiments.
     """
     folder = OutputFolder(spark, path)
-    vocabulary = experiment.classifier.vocabulary.to_table(spark)
     tables = {
         "weights": experiment.classifier.model.to_table(spark),
-        "token_to_id": vocabulary.select("token", "token_id").sortWithinPartitions("token"),
-        "id_to_token": vocabulary,
+        **experiment.classifier.vocabulary.to_maps(spark),
         "history": experiment.history.coalesce(1),
         "results": experiment.results.coalesce(1),
     }

@@ -11,7 +11,10 @@ def test_a_job_runs_with_its_options_and_saves_its_result(tiny_data, tmp_path, c
     options = ["--data-dir", tiny_data, "--output-dir", str(tmp_path), "--size", "7"]
     main(["vocabulary_build", *options, "--save", f"{tmp_path}/result"])
     assert "<PAD>" in capsys.readouterr().out
-    assert len(read_rows(tmp_path / "vocabulary")) == len(read_rows(tmp_path / "result")) == 7
+    by_id, by_token = (read_rows(tmp_path / name) for name in ("id_to_token", "token_to_id"))
+    assert [row["token_id"] for row in by_id] == list(range(7))
+    assert [row["token"] for row in by_token] == sorted(row["token"] for row in by_id)
+    assert read_rows(tmp_path / "result") == by_id
 
 
 def test_a_missing_option_is_named(capsys):

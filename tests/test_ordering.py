@@ -91,6 +91,13 @@ def test_splits_are_contiguous_and_exactly_sized(spark, rows, sizes):
         assert rows_of(split.rows(table, name)) == [row[:2] for row in placed if row[1] == name]
 
 
+@pytest.mark.parametrize(("train", "val"), [(0.5, 0.5), (1.0, 0.0), (0.0, 0.0)])
+def test_a_set_may_be_left_empty(spark, train, val):
+    table = _ids(spark, range(10))
+    split = OrderedSplit.fit(table, "id", train, val)
+    assert {name: split.rows(table, name).count() for name in SPLITS} == split.sizes
+
+
 def test_shares_beyond_the_whole_are_refused():
     with pytest.raises(ValueError, match="shares"):
         split_sizes(10, train=0.9, val=0.2)

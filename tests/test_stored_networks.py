@@ -61,7 +61,7 @@ def test_conv_features_are_the_pooled_responses_of_the_first_layer(spark, data_d
     np.testing.assert_allclose(features, np.reshape(expected, (-1, 8192)), rtol=1e-6)
 
 
-def test_the_comparison_judges_both_networks_on_the_usable_test_images(spark, data_dir):
+def test_the_comparison_evaluates_both_networks_on_the_usable_test_images(spark, data_dir):
     tested = [image for image in _sound_images(data_dir) if brute_force.is_usable(image, "test")]
     labels, expected = [image["label"] for image in tested], {}
     for name in ("dense", "conv"):

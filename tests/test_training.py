@@ -13,7 +13,7 @@ from featurelab.models.networks import (
     linear_network,
     ngram_network,
 )
-from featurelab.models.shard import Run, Schedule
+from featurelab.models.schedule import Run, Schedule
 from featurelab.models.training import train
 from featurelab.operators.images import FIXED_SCALE
 from featurelab.runtime.bounded import local_frame
