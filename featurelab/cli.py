@@ -25,12 +25,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
+def _value_rules(hint: object) -> dict[str, object]:
+    if hint is bool:
+        return {"action": "store_true"}
+    if typing.get_origin(hint) is typing.Literal:
+        return {"choices": typing.get_args(hint)}
+    value_type, *_ = typing.get_args(hint) or [hint]
+    return {"type": value_type}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     hints = typing.get_type_hints(job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        value_type, *_ = typing.get_args(hints[parameter.name]) or [hints[parameter.name]]
-        option = {"action": "store_true"} if value_type is bool else {"type": value_type}
+        option = _value_rules(hints[parameter.name])
         if parameter.default is parameter.empty:
             option["required"] = True
         elif parameter.default is not None:

@@ -108,7 +108,9 @@ class Dropout(Step):
     def __call__(self, x, run):
         if run.rng is None:
             return x, lambda g: g
-        kept = (run.rng.random(x.shape, np.float32) >= self.rate) * np.float32(1 / (1 - self.rate))
+        kept = run.rng.random(x.shape, np.float32)
+        np.greater_equal(kept, self.rate, out=kept)
+        kept /= 1 - self.rate
         return x * kept, lambda g: g * kept
 
 

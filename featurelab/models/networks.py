@@ -40,7 +40,10 @@ PAIR_BUCKETS = 262_139
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture without weights. Weights are one flat vector, so they add up and average."""
+    """An architecture without weights. Weights are one flat vector, so they add up and average.
+
+    ``rows_at_once`` is how many inputs keep the intermediate arrays within the CPU cache.
+    """
 
     name: str
     steps: Chain
@@ -73,8 +76,7 @@ class Network:
     def outputs(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """One row of outputs per input row, without dropout, in the precision of ``weights``."""
         run = Pass(self.by_layer(weights), weights.dtype)
-        starts = range(0, len(inputs), self.rows_at_once)
-        return np.vstack([self.steps(inputs[at : at + self.rows_at_once], run)[0] for at in starts])
+        return np.vstack([self.steps(inputs[rows], run)[0] for rows in self._chunks(len(inputs))])
 
     def loss_gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, rng: np.random.Generator
@@ -82,12 +84,16 @@ class Network:
         """The gradient of a batch's mean cross-entropy, with dropout drawn from ``rng``."""
         gradient = np.zeros_like(weights)
         run = Pass(self.by_layer(weights), weights.dtype, self.by_layer(gradient), rng)
-        logits, backward = self.steps(inputs, run)
-        error = softmax(logits)
-        error[np.arange(len(labels)), labels] -= 1
-        backward(error / len(labels))
+        for rows in self._chunks(len(labels)):
+            logits, backward = self.steps(inputs[rows], run)
+            error = softmax(logits)
+            error[np.arange(len(error)), labels[rows]] -= 1
+            backward(error / len(labels))
         return gradient
 
+    def _chunks(self, rows: int) -> list[slice]:
+        return [slice(at, at + self.rows_at_once) for at in range(0, rows, self.rows_at_once)]
+
 
 def _normalized(scale: ChannelScale) -> Step:
     return Frozen(lambda pixels, dtype: scale.apply(pixels, dtype).reshape(-1, *IMAGE_SHAPE))

@@ -25,10 +25,8 @@ class GradientSum:
         self.gradient = np.zeros_like(weights)
 
     def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
-        for start in range(0, len(labels), self.network.rows_at_once):
-            rows = slice(start, start + self.network.rows_at_once)
-            mean = self.network.loss_gradient(self.weights, inputs[rows], labels[rows], self.rng)
-            self.gradient += mean * len(labels[rows])
+        mean = self.network.loss_gradient(self.weights, inputs, labels, self.rng)
+        self.gradient += mean * len(labels)
 
     def weighted_update(self) -> np.ndarray:
         return self.gradient

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from featurelab.models.networks import Network, attention_network, ngram_network
 from featurelab.models.schedule import Schedule
 from featurelab.operators.vocabulary import Vocabulary
 
+ArchitectureName = Literal["ngram", "transformer"]
+
 
 class Architecture(NamedTuple):
     """The network for a vocabulary of a given size, and how it is trained."""
@@ -22,9 +24,9 @@ class Architecture(NamedTuple):
     schedule: Schedule
 
 
-# Both see word order. The linear model is the default because it is about a thousand times cheaper.
+# Both see word order. The linear model is the default because it is over a hundred times cheaper.
 # Its large epsilon keeps Adam from moving rare grams as far as frequent ones, which would overfit.
-ARCHITECTURES = {
+ARCHITECTURES: dict[ArchitectureName, Architecture] = {
     "ngram": Architecture(
         ngram_network, Schedule(batch_size=256, learning_rate=0.1, epsilon=0.02, min_shard_rows=500)
     ),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.features import map_encode
-from featurelab.operators.columns import missing_to_null, select_by_prefix
+from featurelab.operators.columns import select_by_prefix
 from featurelab.operators.encoding import indicator_prefix
 from featurelab.operators.profiling import describe, fill_profile
 from featurelab.operators.versions import keep_latest
@@ -24,6 +24,7 @@ from featurelab.plans.passengers.preparation import (
     SEX_CODES,
     Preparation,
     fixed_features,
+    read_passengers,
 )
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.output import OutputFolder
@@ -122,9 +123,9 @@ def _read_input(
     """CSV is parsed once into a typed copy, from which each statistic reads only its columns."""
     if (data_dir is None) == (csv_path is None):
         raise ValueError("give either a data folder or a passenger CSV")
-    required = [name for name in schema_of("passengers").names if name != "ticket"]
     if csv_path is None:
-        return missing_to_null(read_table(output.spark, data_dir, "passengers", required))
+        return read_passengers(output.spark, data_dir)
+    required = [name for name in schema_of("passengers").names if name != "ticket"]
     parsed = read_passenger_csv(output.spark, csv_path, required, multi_line=multi_line)
     return output.table("passengers", parsed)
 

@@ -73,8 +73,11 @@ def _stacked(source: str, columns: tuple[str, ...], data_type: str) -> str:
 
 
 def _fixed_features(source: str) -> str:
-    titles = ("Master", "Miss", "Mr", "Mrs", "Rare")
-    levels = {"embarked": "CQS", "title": titles, "deck": "ABCDEFG"}
+    levels = {
+        "embarked": ("C", "Q", "S"),
+        "title": ("Master", "Miss", "Mr", "Mrs", "Rare"),
+        "deck": ("A", "B", "C", "D", "E", "F", "G"),
+    }
     indicators = ", ".join(
         f"coalesce({name} = '{level}', false)::INT AS {name}_{level.lower()}"
         for name in levels

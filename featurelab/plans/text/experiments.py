@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.scores import predict_class
 from featurelab.models.schedule import DEFAULT_EPOCHS, Run
-from featurelab.models.text_classifier import ARCHITECTURES, DEFAULT_ARCHITECTURE, TextClassifier
+from featurelab.models.text_classifier import (
+    ARCHITECTURES,
+    DEFAULT_ARCHITECTURE,
+    ArchitectureName,
+    TextClassifier,
+)
 from featurelab.models.training import train
 from featurelab.operators.metrics import accuracy_and_f1, confusion_counts, report_by_class
 from featurelab.operators.noise import (
@@ -40,18 +45,18 @@ _CONFUSION_CELLS = 2 * 2
 
 def fit_classifier(
     corpus: SplitCorpus,
-    architecture: str = DEFAULT_ARCHITECTURE,
+    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
     epochs: int = DEFAULT_EPOCHS,
     seed: int = DEFAULT_SEED,
     progress_dir: str | None = None,
     *,
     measure: bool = True,
 ) -> tuple[TextClassifier, DataFrame]:
-    """A classifier of the clean train texts, and its history on the train and val sets."""
+    """A classifier of the clean train texts, and its train and val history if ``measure``."""
     build, schedule = ARCHITECTURES[architecture]
-    token_ids = corpus.vocabulary.encode(F.col("tokens"))
+    texts = corpus.labelled(TRAIN, VAL) if measure else corpus.labelled(TRAIN)
     training = train(
-        corpus.labelled(TRAIN, VAL).withColumn("token_ids", token_ids),
+        texts.withColumn("token_ids", corpus.vocabulary.encode(F.col("tokens"))),
         KEY,
         {architecture: Run(build(len(corpus.vocabulary)), "token_ids")},
         replace(schedule, epochs=epochs, seed=seed),
@@ -91,7 +96,7 @@ def text_robustness_study(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
-    architecture: str = DEFAULT_ARCHITECTURE,
+    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
     epochs: int = DEFAULT_EPOCHS,
 ) -> DataFrame:
     """Train a classifier on clean texts and measure what each kind and level of noise costs it.
@@ -125,7 +130,7 @@ def train_text_classifier(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
-    architecture: str = DEFAULT_ARCHITECTURE,
+    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
 ) -> DataFrame:
     """Train a model that sees word order, report its held-out quality, and predict the test set."""
     output = OutputFolder.for_job(spark, output_dir, "train_text_classifier")
@@ -185,7 +190,7 @@ def random_label_baseline(
     spark: SparkSession,
     data_dir: str,
     seed: int = DEFAULT_SEED,
-    architecture: str = DEFAULT_ARCHITECTURE,
+    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
 ) -> DataFrame:
     """Train on labels of pure chance and return the history, as a check on the whole procedure.
 
@@ -222,7 +227,7 @@ def train_on_noisy_text(
     data_dir: str,
     level: float = COMPARED_LEVEL,
     seed: int = DEFAULT_SEED,
-    architecture: str = DEFAULT_ARCHITECTURE,
+    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
 ) -> DataFrame:
     """Find out whether training on corrupted texts makes a model more robust to each kind of noise.
 

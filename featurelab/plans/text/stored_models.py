@@ -98,11 +98,12 @@ def stored_model_noise_sweep(
     return edits.join(accuracy_and_f1(confusion, CONDITION), list(CONDITION)).drop("samples")
 
 
-def _attention_inputs(spark: SparkSession, data_dir: str) -> tuple[StoredNetwork, Vocabulary]:
+def _attention_inputs(sentences: DataFrame, data_dir: str) -> tuple[StoredNetwork, Vocabulary]:
+    spark = sentences.sparkSession
     stored, vocabulary = in_parallel(
         spark,
         lambda: StoredNetwork(read_table(spark, data_dir, "network_weights"), "transformer"),
-        lambda: fit_vocabulary(read_sentences(spark, data_dir)),
+        lambda: fit_vocabulary(sentences),
     )
     vectors = stored.layer("embedding").units
     if vectors < len(vocabulary):
@@ -112,18 +113,17 @@ def _attention_inputs(spark: SparkSession, data_dir: str) -> tuple[StoredNetwork
 
 def embed_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the stored vector of each token that a model sees, scale it and add its position."""
-    stored, vocabulary = _attention_inputs(spark, data_dir)
+    sentences = read_sentences(spark, data_dir)
+    stored, vocabulary = _attention_inputs(sentences, data_dir)
     vectors, _ = stored.fetch("embedding")["embedding"]
-    sequences = with_tokens(read_sentences(spark, data_dir)).withColumn(
-        "token_ids", vocabulary.encode(F.col("tokens"))
-    )
+    sequences = with_tokens(sentences).withColumn("token_ids", vocabulary.encode(F.col("tokens")))
     return embed_tokens(sequences, KEY, vectors)
 
 
 def transformer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every sentence with the stored three-block attention network."""
-    stored, vocabulary = _attention_inputs(spark, data_dir)
+    sentences = read_sentences(spark, data_dir)
+    stored, vocabulary = _attention_inputs(sentences, data_dir)
     model = stored.load(attention_network(stored.layer("embedding").units))
-    sentences = with_tokens(read_sentences(spark, data_dir))
-    scored = TextClassifier(vocabulary, model).classify(sentences)
+    scored = TextClassifier(vocabulary, model).classify(with_tokens(sentences))
     return scored.select(KEY, "probabilities", "prediction")

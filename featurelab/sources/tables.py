@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,17 +49,18 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
-) -> DataFrame:
+def _declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema.
 
-    A column that the files lack reads as null, unless it is listed as ``required``.
+    Spark would read an absent column as all nulls, so the stored columns are checked first.
     """
     path = f"{data_dir}/{name}.parquet"
-    if required:
-        require_columns(spark.read.parquet(path), required, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), schema_of(name).names, path)
+    return _declared(spark, data_dir, name)
 
 
 def spread(df: DataFrame, key: str, files_of: DataFrame | None = None) -> DataFrame:
@@ -91,4 +90,4 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return spread(stream, spread_by, read_table(spark, data_dir, name)) if spread_by else stream
+    return spread(stream, spread_by, _declared(spark, data_dir, name)) if spread_by else stream

@@ -17,10 +17,17 @@ def test_a_job_runs_with_its_options_and_saves_its_result(tiny_data, tmp_path, c
     assert read_rows(tmp_path / "result") == by_id
 
 
-def test_a_missing_option_is_named(capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["text_tokenize"], "required: --data-dir"),
+        (["image_model_study", "--data-dir", "x", "--networks", "huge"], "invalid choice: 'huge'"),
+    ],
+)
+def test_a_missing_or_wrong_option_is_named(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        main(["text_tokenize"])
-    assert "--data-dir" in capsys.readouterr().err
+        main(arguments)
+    assert complaint in capsys.readouterr().err
 
 
 def test_every_job_is_described_in_the_help_and_the_readme():

@@ -71,6 +71,13 @@ def test_a_value_that_breaks_the_declared_schema_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("age double")).collect()
 
 
+def test_line_breaks_inside_quotes_are_an_error_unless_they_are_allowed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,age\n"two\nlines",30\n')
+    assert rows_of(read_csv(spark, str(tmp_path), multi_line=True)) == [("two\nlines", 30)]
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_corpus_round_trips_through_many_files_and_blocks(spark, tmp_path):
     odd = ["\ufeffmarked", "", "  ", "a\r\nb", None, "\tÑ😀\u2028\x85\x0b", "same", "same", ""]
     texts = odd + [f"line {number} " * (number % 9) for number in range(500)] + odd
