@@ -7,7 +7,7 @@ Each row brings 64 random ``bits`` (see ``draws.draw_bits``) that decide all of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -24,6 +24,7 @@ MIN_TOKENS_TO_SWAP = 4
 REPLACE, DELETE, DUPLICATE = range(3)
 EDIT_COUNTS = ("replacements", "deletions", "duplications")
 _GROWTH = np.array([0, -1, 1])
+_BLOCK_TOKENS = 8192
 
 
 def replace_token(tokens: Column, place: Column, word: Column) -> Column:
@@ -98,28 +99,42 @@ def _draw_edits(lengths: np.ndarray, counts: np.ndarray, bits: np.ndarray):
     return row, step, kind[made], _draw(bits[row], 3 * step + 1, length[made])
 
 
+def _apply_edits(offsets: np.ndarray, edits: Iterable[tuple[int, int, int, int]]) -> np.ndarray:
+    """Where each token of the edited lists comes from, given row, kind, place and word per edit.
+
+    A list is held in blocks, so that an edit to a very long text moves only one of them.
+    """
+    texts = [
+        [list(range(at, min(at + _BLOCK_TOKENS, end))) for at in range(start, end, _BLOCK_TOKENS)]
+        for start, end in pairwise(offsets.tolist())
+    ]
+    for row, kind, place, word in edits:
+        for block in texts[row]:
+            if place < len(block):
+                break
+            place -= len(block)
+        if kind == REPLACE:
+            block[place] = word
+        elif kind == DELETE:
+            del block[place]
+        else:
+            block.insert(place, block[place])
+    return np.fromiter(chain.from_iterable(chain.from_iterable(texts)), np.int64)
+
+
 def _edit_batch(lists: pa.Array, counts: np.ndarray, bits: np.ndarray, pool: pa.Array) -> pa.Array:
     tokens, offsets = lists.flatten(), offsets_of(lists)
     row, step, kind, place = _draw_edits(np.diff(offsets), counts, bits)
     if len(row) and not len(pool):
         raise ValueError("semantic noise needs a vocabulary with at least one word")
     word = len(tokens) + _draw(bits[row], 3 * step + 2, len(pool))
+    sources = _apply_edits(offsets, zip(*(part.tolist() for part in (row, kind, place, word))))
 
-    sources = [list(range(start, end)) for start, end in pairwise(offsets.tolist())]
-    for text, edit, at, replacement in zip(*(part.tolist() for part in (row, kind, place, word))):
-        source = sources[text]
-        if edit == REPLACE:
-            source[at] = replacement
-        elif edit == DELETE:
-            del source[at]
-        else:
-            source.insert(at, source[at])
-
-    made = np.bincount(row * 3 + kind, minlength=3 * len(lists)).reshape(-1, 3).astype(np.int32)
-    picked = np.fromiter(chain.from_iterable(sources), np.int64)
+    made = np.zeros((len(lists), len(EDIT_COUNTS)), np.int32)
+    np.add.at(made, (row, kind), 1)
     edited = pa.ListArray.from_arrays(
         offsets_for(np.diff(offsets) + made @ _GROWTH),
-        pa.concat_arrays([tokens, pool.cast(tokens.type)]).take(picked),
+        pa.concat_arrays([tokens, pool.cast(tokens.type)]).take(sources),
     )
     return pa.StructArray.from_arrays([edited, *made.T], ["tokens", *EDIT_COUNTS])
 

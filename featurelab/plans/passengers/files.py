@@ -21,7 +21,7 @@ def store_manifest(output: OutputFolder, lines: DataFrame) -> DataFrame:
     """Parse manifest lines once and return them as stored.
 
     ``records/status=ok`` is the typed table of accepted records. ``quarantine`` lists every other
-    line with its file, line number, raw text and status.
+    line with its file, line number, raw text, status and reason.
     """
     rejected_text = F.when(F.col("status") != OK, F.col("raw_line"))
     parsed = parse_manifest(spread(lines, "line_id")).withColumn("raw_line", rejected_text)

@@ -45,21 +45,29 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, with a ``status`` and the passenger's typed fields.
 
     The status is ``bad_shape`` for broken quoting or a wrong number of fields, ``bad_value`` for a
-    missing id or a malformed number, and otherwise ``ok``. Fields are null unless it is ``ok``.
+    missing id or a malformed number, and otherwise ``ok``. Unless it is ``ok``, the fields are null
+    and ``reason`` names the first problem.
     """
-    fields, record = F.col("fields"), F.col("record")
-    values, malformed = [], record["passenger_id"].isNull()
-    for place, field in enumerate(schema_of("passengers")):
+    schema, fields, record = schema_of("passengers"), F.col("fields"), F.col("record")
+    values = []
+    problems = [
+        F.when(fields.isNull(), f"broken quoting, or not {len(schema)} fields"),
+        F.when(fields[0].isNull(), f"{schema[0].name} is missing"),
+    ]
+    for place, field in enumerate(schema):
         values.append(parse_value(fields[place], field.dataType).alias(field.name))
         if isinstance(field.dataType, NumericType):
-            malformed |= record[field.name].isNull() & fields[place].isNotNull()
-    status = F.when(fields.isNull(), BAD_SHAPE).when(malformed, BAD_VALUE).otherwise(OK)
+            malformed = record[field.name].isNull() & fields[place].isNotNull()
+            complaint = f"{field.name} is not of type {field.dataType.simpleString()}"
+            problems.append(F.when(malformed, complaint))
+    is_ok = F.col("reason").isNull()
+    status = F.when(is_ok, OK).when(fields.isNull(), BAD_SHAPE).otherwise(BAD_VALUE)
     return (
         _with_fields(lines)
         .transform(with_computed_once, "record", F.struct(*values))
-        .transform(with_computed_once, "status", status)
-        .withColumn("record", F.when(F.col("status") == OK, record))
-        .select(*lines.columns, "status", "record.*")
+        .transform(with_computed_once, "reason", F.coalesce(*problems))
+        .withColumns({"status": status, "record": F.when(is_ok, record)})
+        .select(*lines.columns, "status", "reason", "record.*")
     )
 
 
@@ -72,7 +80,7 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, with what is needed to find and repair them."""
     rejected = parsed.where(F.col("status") != OK)
-    return rejected.select("line_id", "file_name", "line_no", "raw_line", "status")
+    return rejected.select("line_id", "file_name", "line_no", "raw_line", "status", "reason")
 
 
 def infer_manifest_types(lines: DataFrame) -> DataFrame:

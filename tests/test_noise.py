@@ -37,7 +37,7 @@ def test_batched_edits_equal_edits_made_one_by_one(spark):
     rng = random.Random(0)
     rows = [
         ([f"t{n}" for n in range(length)], edits, rng.randrange(-(2**63), 2**63))
-        for length in [0, 1, 2, 3, 4, 9, 3000] * 5
+        for length in [0, 1, 2, 3, 4, 9, 3000] * 5 + [20_000]
         for edits in (0, 1, 7, 1500)
     ]
     table = local_frame(spark, rows, "tokens array<string>, edits int, bits bigint")

@@ -107,7 +107,15 @@ def test_ingest_stores_every_line_as_a_record_or_in_quarantine(spark, awkward_da
         "line_no": 2,
         "raw_line": "nothing usable",
         "status": "bad_shape",
+        "reason": "broken quoting, or not 12 fields",
     } in quarantined
+    reasons = {row["reason"] for row in quarantined if row["status"] == "bad_value"}
+    assert reasons == {
+        "passenger_id is missing",
+        "passenger_id is not of type bigint",
+        "survived is not of type int",
+        "age is not of type double",
+    }
 
 
 def test_a_saved_preparation_transforms_like_the_fitted_one(spark, awkward_data, tmp_path):
