@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import from_matrix, map_matrices, to_matrix
-from featurelab.functions.scores import predict_class, softmax
 from featurelab.models.layers import Layer, LayerArrays
 from featurelab.models.networks import Network
+from featurelab.operators.scoring import with_class_scores
 from featurelab.runtime.bounded import collect_bounded
 
 # Weights are broadcast, so a model may hold at most this many values (256 MB).
@@ -50,11 +50,7 @@ class Model:
 
     def classify(self, df: DataFrame, inputs: str) -> DataFrame:
         """Add ``logits``, ``probabilities`` and the predicted class, ``prediction``."""
-        return (
-            df.withColumn("logits", self.logits(df.sparkSession, F.col(inputs)))
-            .withColumn("probabilities", softmax(F.col("logits")))
-            .withColumn("prediction", predict_class(F.col("probabilities")))
-        )
+        return with_class_scores(df, self.logits(df.sparkSession, F.col(inputs)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights in the layout of the ``network_weights`` table."""

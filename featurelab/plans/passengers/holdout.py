@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +20,7 @@ from featurelab.plans.passengers.preparation import (
     fixed_features,
     read_passengers,
 )
-from featurelab.runtime.storage import read_json, write_json
+from featurelab.sources.fitted_state import load_fitted, save_fitted
 from featurelab.sources.output import OutputFolder
 
 LABEL = "survived"
@@ -62,21 +62,6 @@ class SurvivalModel:
         scored = inputs.select(KEY, LABEL, probability.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.preparation.save(spark, f"{path}/preparation")
-        state = {
-            "centring": asdict(self.centring),
-            "weights": self.weights,
-            "intercept": self.intercept,
-        }
-        write_json(spark, f"{path}/classifier.json", state)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SurvivalModel:
-        state = read_json(spark, f"{path}/classifier.json")
-        preparation = Preparation.load(spark, f"{path}/preparation")
-        return cls(preparation, Standardizer(**state.pop("centring")), **state)
-
 
 def _inputs(features: DataFrame, centring: Standardizer) -> DataFrame:
     return centring.transform(features).fillna(0, subset=INPUTS)
@@ -94,8 +79,8 @@ def holdout_feature_transform(
     """Fit and save the preparation on train rows, then apply the loaded state to held-out rows."""
     state = OutputFolder.for_job(spark, output_dir, "holdout_feature_transform").path("preparation")
     train, held_out = _train_and_held_out(spark, data_dir)
-    Preparation.fit(train).save(spark, state)
-    loaded = Preparation.load(spark, state)
+    save_fitted(spark, state, Preparation.fit(train))
+    loaded = load_fitted(spark, state, Preparation)
     return loaded.transform(held_out).select(
         KEY,
         F.col("age").alias("age_z"),
@@ -109,9 +94,9 @@ def holdout_feature_transform(
 def train_survival_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a survival classifier, and predict the held-out passengers."""
+    """Train a survival classifier, save it with its preparation, and predict held-out rows."""
     output = OutputFolder.for_job(spark, output_dir, "train_survival_classifier")
     train, held_out = _train_and_held_out(spark, data_dir)
     model = SurvivalModel.fit(train)
-    model.save(spark, output.path("model"))
+    save_fitted(spark, output.path("model"), model)
     return model.transform(held_out)

@@ -33,6 +33,6 @@ def build_session(
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The actions' results, in order. Their stages share the cluster instead of queueing."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from featurelab.operators.versions import keep_latest
 from featurelab.plans.passengers.preparation import KEY, Preparation, read_passengers
 from featurelab.runtime.session import in_parallel
+from featurelab.sources.fitted_state import load_fitted, save_fitted
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.passenger_csv import (
     RECORD_VERSION,
@@ -81,10 +82,10 @@ def stream_passenger_features(
     """
     output = OutputFolder.for_job(spark, output_dir, "stream_passenger_features")
     if has_started(output):
-        preparation = Preparation.load(spark, output.path("preparation"))
+        preparation = load_fitted(spark, output.path("preparation"), Preparation)
     else:
         preparation = Preparation.fit(read_passengers(spark, data_dir))
-        preparation.save(spark, output.path("preparation"))
+        save_fitted(spark, output.path("preparation"), preparation)
     features = AppendTable(output, "features", StructType.fromDDL(_FEATURES_SCHEMA))
 
     def append(records: DataFrame, number: int) -> None:

@@ -12,6 +12,7 @@ from featurelab.functions.tensors import (
     to_planes,
 )
 from featurelab.operators.images import FIXED_SCALE, channel_statistics, fitted_scale
+from featurelab.operators.scoring import score_batches
 from featurelab.plans import images
 from featurelab.plans.images.views import restore_pictures
 from featurelab.runtime.bounded import local_frame
@@ -103,3 +104,14 @@ def test_without_train_images_there_are_no_tensors_and_no_baseline(spark, tmp_pa
     (row,) = images.image_dataset_standardized(spark, data_dir).collect()
     assert (row.tensor, row.label_vector.index(1)) == (None, 2)
     assert images.image_training_history(spark, data_dir).isEmpty()
+
+
+def test_a_model_of_another_framework_scores_shaped_batches(spark):
+    def load_brightest_channel():
+        return lambda batch: batch.mean(axis=(1, 2))
+
+    rows = [(key, np.roll([255, 0, 0] * 2, key).tolist()) for key in range(7)]
+    table = local_frame(spark, rows, "id int, pixels array<smallint>").coalesce(1)
+    tensors = table.withColumn("tensor", scale_pixels(F.col("pixels")))
+    scored = score_batches(tensors, "tensor", (1, 2, 3), load_brightest_channel, batch_size=3)
+    assert rows_of(scored["id", "prediction"]) == [(key, key % 3) for key in range(7)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featurelab.plans import passengers
 from featurelab.plans.passengers.holdout import SurvivalModel
 from featurelab.plans.passengers.preparation import OPEN_RULES, Preparation, read_passengers
+from featurelab.sources.fitted_state import load_fitted, save_fitted
 from tests import awkward_rows
 from tests.support import add_file, assert_same_table, read_report, read_rows, rows_of
 
@@ -121,8 +122,8 @@ def test_ingest_stores_every_line_as_a_record_or_in_quarantine(spark, awkward_da
 def test_a_saved_preparation_transforms_like_the_fitted_one(spark, awkward_data, tmp_path):
     table = read_passengers(spark, awkward_data)
     fitted = Preparation.fit(table, OPEN_RULES)
-    fitted.save(spark, str(tmp_path))
-    loaded = Preparation.load(spark, str(tmp_path))
+    save_fitted(spark, str(tmp_path), fitted)
+    loaded = load_fitted(spark, str(tmp_path), Preparation)
     assert loaded.indicators == fitted.indicators
     assert_same_table(loaded.transform(table), fitted.transform(table))
 
@@ -173,7 +174,8 @@ def test_the_survival_model_predicts_held_out_passengers_and_reloads(spark, smal
     held_out = read_passengers(spark, small_data).where(
         F.col("passenger_id") >= int(rows.passenger_id.min())
     )
-    assert_same_table(SurvivalModel.load(spark, f"{tmp_path}/model").transform(held_out), predicted)
+    loaded = load_fitted(spark, f"{tmp_path}/model", SurvivalModel)
+    assert_same_table(loaded.transform(held_out), predicted)
 
 
 def test_held_out_labels_do_not_influence_survival_predictions(spark, tmp_path):

@@ -12,6 +12,8 @@ from featurelab.operators.imputation import GroupMedianImputer, ModeImputer
 from featurelab.operators.profiling import describe, histograms
 from featurelab.operators.scaling import Standardizer
 from featurelab.runtime.bounded import local_frame
+from featurelab.sources.fitted_state import load_fitted, save_fitted
+from featurelab.sources.output import OutputFolder
 from tests.support import rows_of
 
 
@@ -103,6 +105,26 @@ def test_z_scores_use_the_population_deviation(spark, values, scaled):
     assert _values(Standardizer.fit(table, ["x"]).transform(table)) == scaled
 
 
+def test_single_operators_can_be_saved_and_loaded(spark, tmp_path):
+    table = _column(spark, [0.1, 0.2, None], "double").withColumn("g", F.lit("all"))
+    for fitted in (Standardizer.fit(table, ["x"]), GroupMedianImputer.fit(table, "x", ["g"])):
+        save_fitted(spark, str(tmp_path), fitted)
+        loaded = load_fitted(spark, str(tmp_path), type(fitted))
+        assert rows_of(loaded.transform(table)) == rows_of(fitted.transform(table))
+
+
+def test_state_whose_saving_stopped_half_way_is_refused(spark, tmp_path, monkeypatch):
+    def run_out_of_space(*_):
+        raise OSError("disk full")
+
+    save_fitted(spark, str(tmp_path), ModeImputer("x", "old"))
+    monkeypatch.setattr(OutputFolder, "tables", run_out_of_space)
+    with pytest.raises(OSError, match="disk full"):
+        save_fitted(spark, str(tmp_path), ModeImputer("x", "new"))
+    with pytest.raises(FileNotFoundError, match="not saved completely"):
+        load_fitted(spark, str(tmp_path), ModeImputer)
+
+
 def test_describe_interpolates_quartiles_and_uses_the_sample_deviation(spark):
     (row,) = rows_of(describe(_column(spark, [1, 2, 3, 4, None], "int"), ["x"]))
     assert row == pytest.approx(("x", 4, 2.5, math.sqrt(5 / 3), 1, 1.75, 2.5, 3.25, 4))
