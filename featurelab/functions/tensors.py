@@ -112,3 +112,18 @@ def stretch(values: Column, element: str = "float") -> Column:
                 yield pa.ListArray.from_arrays(offsets, flat.astype(dtype), mask=lists.is_null())
 
     return F.arrow_udf(rescale, f"array<{element}>")(values)
+
+
+def channel_sums(pixels: Column, channels: int) -> Column:
+    """Per channel: the count, sum and sum of squares of an image's values; zeros for null."""
+
+    def add_up(lists: pa.Array) -> pa.Array:
+        sums = np.zeros((len(lists), channels, 3), np.int64)
+        images = np.split(lists.flatten().to_numpy(), offsets_of(lists)[1:-1])
+        for image, (count, total, squares) in zip(images, sums.swapaxes(1, 2)):
+            planes = image.reshape(-1, channels).T.astype(np.int64, order="C")
+            count[:] = planes.shape[1]
+            total[:], squares[:] = planes.sum(1), np.vecdot(planes, planes)
+        return from_matrix(sums)
+
+    return F.arrow_udf(add_up, "array<array<bigint>>")(pixels)

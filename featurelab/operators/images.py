@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.features import has_no_nulls
-from featurelab.functions.tensors import MAX_PIXEL, ChannelScale
+from featurelab.functions.tensors import MAX_PIXEL, ChannelScale, channel_sums
 from featurelab.operators.splits import TEST, TRAIN
 from featurelab.runtime.bounded import collect_bounded
 
@@ -87,36 +84,27 @@ def usable_images(images: DataFrame, split: str | None = None) -> DataFrame:
     return chosen.where(image_status() == OK)
 
 
-def channel_statistics(images: DataFrame, channels: int = IMAGE_SHAPE[-1]) -> DataFrame:
+def pixel_sums(wanted: Column | None = None) -> Column:
+    """What ``channel_statistics`` needs of each image; only ``wanted`` images are looked at."""
+    pixels = F.col("pixels") if wanted is None else F.when(wanted, F.col("pixels"))
+    return channel_sums(pixels, IMAGE_SHAPE[-1])
+
+
+def channel_statistics(images: DataFrame, sums: Column | None = None) -> DataFrame:
     """Count, mean and population deviation of each channel's values, scaled to 0..1.
 
-    Tasks count how often each of the 256 values occurs, so little is shuffled and the sums are
-    exact integers whatever the table's size. The images must be sound.
+    The images must be sound. ``sums`` stands in for their pixels where ``pixel_sums`` was already
+    taken. All sums are exact integers, whatever the table's size.
     """
-    levels = np.arange(MAX_PIXEL + 1)
-
-    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((channels, len(levels)), np.int64)
-        for batch in batches:
-            values = batch["pixels"].flatten().to_numpy().reshape(-1, channels)
-            for block in np.array_split(values, len(values) // 2**16 + 1):
-                counts += [np.bincount(channel, minlength=len(levels)) for channel in block.T]
-        sums = [np.arange(channels), counts.sum(1), counts @ levels, counts @ levels**2]
-        yield pa.record_batch(sums, ["channel", "n", "total", "squares"])
-
-    partials = images.select("pixels").mapInArrow(
-        count_values, "channel bigint, n bigint, total bigint, squares bigint"
+    per_channel = images.select(
+        F.posexplode_outer(pixel_sums() if sums is None else sums).alias("channel", "sums")
     )
-    n, total, squares = (F.sum(F.col(x).cast("decimal(19,0)")) for x in ("n", "total", "squares"))
+    n, total, squares = (F.sum(F.col("sums")[power].cast("decimal(19,0)")) for power in range(3))
     full_scale = n.cast("double") * MAX_PIXEL
-    return (
-        partials.where(F.col("n") > 0)
-        .groupBy(F.col("channel").cast("int").alias("channel"))
-        .agg(
-            F.sum("n").alias("value_count"),
-            (total.cast("double") / full_scale).alias("mean_value"),
-            (F.sqrt((n * squares - total * total).cast("double")) / full_scale).alias("std_value"),
-        )
+    return per_channel.groupBy("channel").agg(
+        n.cast("bigint").alias("value_count"),
+        (total.cast("double") / full_scale).alias("mean_value"),
+        (F.sqrt((n * squares - total * total).cast("double")) / full_scale).alias("std_value"),
     )
 
 

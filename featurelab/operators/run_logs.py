@@ -23,19 +23,24 @@ def is_usable_score() -> Column:
     return labelled & all_finite(F.col("scores"))
 
 
+def usable_scores(scores: DataFrame) -> DataFrame:
+    return scores.where(is_usable_score())
+
+
 def evaluated_samples(
     scores: DataFrame, keep: Sequence[str], *, with_loss: bool = False
 ) -> DataFrame:
-    """The ``keep`` columns, ``label`` and ``prediction`` of every usable row, copies counted once.
+    """The ``keep`` columns, ``label`` and ``prediction`` of every row, copies counted once.
 
-    The scores are reduced to these few values before the shuffle that finds the copies.
+    The scores are reduced to these few values before the shuffle that finds the copies. Prediction
+    and loss mean nothing for a row that is not usable.
     """
     values, label = F.col("scores"), F.col("label")
     measures = [predict_class(values).alias("prediction")]
     if with_loss:
         loss = F.when(F.col("is_logit"), logit_loss(values, label))
         measures.append(loss.otherwise(probability_loss(values, label)).alias("loss"))
-    evaluated = scores.where(is_usable_score()).select("score_id", *keep, "label", *measures)
+    evaluated = scores.select("score_id", *keep, "label", *measures)
     if not scores.isStreaming:
         # With every column in the key, Spark finds the copies by hashing instead of sorting.
         return evaluated.distinct()

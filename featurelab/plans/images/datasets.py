@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.features import label_names, one_hot_vector
@@ -17,12 +17,12 @@ from featurelab.operators.images import (
     channel_statistics,
     fitted_scale,
     image_status,
+    pixel_sums,
     usable_images,
 )
 from featurelab.operators.ordering import Ordering
 from featurelab.operators.splits import TEST, TRAIN, batch_number
 from featurelab.runtime.bounded import local_frame
-from featurelab.runtime.session import in_parallel
 from featurelab.runtime.storage import checkpoint
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table, spread
@@ -36,15 +36,26 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "images")
 
 
-def quarantine_unusable(output: OutputFolder, images: DataFrame) -> None:
-    """Write the images that fail a check to ``quarantine``, whole and with their status."""
-    checked = images.withColumn("status", image_status())
-    output.table("quarantine", checked.where(F.col("status") != OK))
+def screen_images(output: OutputFolder, images: DataFrame, **measures: Column) -> DataFrame:
+    """Write the unusable images to ``quarantine``, and return the others without their pixels.
+
+    ``measures`` of the pixels are taken in the same, single scan.
+    """
+    is_ok = F.col("status") == OK
+    checked = checkpoint(
+        images.withColumn("status", image_status()).withColumns(
+            {**measures, "pixels": F.when(~is_ok, F.col("pixels"))}
+        )
+    )
+    output.table("quarantine", checked.where(~is_ok).drop(*measures))
+    return checked.where(is_ok).drop("pixels")
 
 
-def fit_and_save_scale(output: OutputFolder, images: DataFrame) -> ChannelScale | None:
-    """The scale of the usable train images, whose statistics go to ``channel_statistics``."""
-    statistics = channel_statistics(usable_images(images, TRAIN))
+def screen_and_fit_scale(output: OutputFolder, images: DataFrame) -> ChannelScale | None:
+    """``screen_images``, and the scale of the train images, saved as ``channel_statistics``."""
+    is_train = (F.col("status") == OK) & (F.col("split") == TRAIN)
+    train = screen_images(output, images, sums=pixel_sums(is_train)).where(is_train)
+    statistics = channel_statistics(train, F.col("sums"))
     return fitted_scale(output.table("channel_statistics", statistics))
 
 
@@ -74,14 +85,8 @@ def image_dataset_normalized(
     """
     output = OutputFolder.for_job(spark, output_dir, "image_dataset_normalized")
     images = read_images(spark, data_dir)
-    is_ok = F.col("status") == OK
-    # One scan yields both the quarantine and the pixel-free rows that batches are counted on.
-    checked = checkpoint(
-        images.withColumn("status", image_status()).withColumn(
-            "pixels", F.when(~is_ok, F.col("pixels"))
-        )
-    )
-    order = Ordering(checked.where(is_ok), [KEY], by=["split"], row_bytes=_IMAGE_BYTES)
+    usable = screen_images(output, images)
+    order = Ordering(usable, [KEY], by=["split"], row_bytes=_IMAGE_BYTES)
     tensors = order.number(usable_images(images)).select(
         KEY,
         "split",
@@ -89,13 +94,8 @@ def image_dataset_normalized(
         batch_number(F.col("row_index"), batch_size).alias("batch_no"),
         normalize_channels(F.col("pixels"), FIXED_SCALE, channel_first=True).alias("tensor"),
     )
-    written, *_ = in_parallel(
-        spark,
-        lambda: output.table("tensors", tensors, partition_by=["split"]),
-        lambda: output.table("quarantine", checked.where(~is_ok)),
-        lambda: output.report("split_sizes", checked.where(is_ok).groupBy("split").count()),
-    )
-    return written
+    output.report("split_sizes", usable.groupBy("split").count())
+    return output.table("tensors", tensors, partition_by=["split"])
 
 
 def image_dataset_standardized(
@@ -108,11 +108,7 @@ def image_dataset_standardized(
     """
     output = OutputFolder.for_job(spark, output_dir, "image_dataset_standardized")
     images = read_images(spark, data_dir)
-    scale, _ = in_parallel(
-        spark,
-        lambda: fit_and_save_scale(output, images),
-        lambda: quarantine_unusable(output, images),
-    )
+    scale = screen_and_fit_scale(output, images)
     tensor = F.lit(None) if scale is None else normalize_channels(F.col("pixels"), scale)
     tensors = spread(usable_images(images), KEY).select(
         KEY,

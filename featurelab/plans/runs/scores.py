@@ -14,8 +14,9 @@ from featurelab.operators.metrics import (
 )
 from featurelab.operators.noise import CLEAN, COMPARED_LEVEL, CONDITION, NOISE_TYPES
 from featurelab.operators.robustness import noise_curves, noise_verdict
-from featurelab.operators.run_logs import is_usable_score, evaluated_samples
+from featurelab.operators.run_logs import evaluated_samples, is_usable_score, usable_scores
 from featurelab.operators.splits import TEST
+from featurelab.runtime.storage import checkpoint
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table
 
@@ -27,7 +28,8 @@ def _read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_confusion(scores: DataFrame, by: list[str]) -> DataFrame:
-    return confusion_counts(evaluated_samples(scores.where(F.col("split") == TEST), by), by)
+    tested = usable_scores(scores.where(F.col("split") == TEST))
+    return confusion_counts(evaluated_samples(tested, by), by)
 
 
 def _is_noisy() -> Column:
@@ -54,19 +56,18 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each run's accuracy and cross-entropy per epoch and split from its clean scores.
 
-    A report counts the rows that were left out for broken scores or labels.
+    The same pass counts, for a report, the clean rows left out for broken scores or labels.
     """
     output = OutputFolder.for_job(spark, output_dir, "epoch_metrics")
-    scores = _read_scores(spark, data_dir)
-    is_clean = F.col("noise_type") == CLEAN
-    unusable = scores.where(~is_usable_score()).select("score_id", "noise_type").distinct()
-    output.report(
-        "unusable_rows",
-        unusable.agg(F.count("*").alias("in_all"), F.count_if(is_clean).alias("of_clean")),
+    clean = _read_scores(spark, data_dir).where(F.col("noise_type") == CLEAN)
+    by = ["run_id", "epoch", "split", "usable"]
+    evaluated = evaluated_samples(
+        clean.withColumn("usable", is_usable_score()), [*by, "batch_no"], with_loss=True
     )
-    by = ["run_id", "epoch", "split"]
-    evaluated = evaluated_samples(scores.where(is_clean), [*by, "batch_no"], with_loss=True)
-    return batched_loss_and_accuracy(evaluated, by, "batch_no")
+    metrics = checkpoint(batched_loss_and_accuracy(evaluated, by, "batch_no"))
+    (unusable,) = metrics.where(~F.col("usable")).agg(F.zeroifnull(F.sum("samples"))).first()
+    output.report("unusable_rows", unusable)
+    return metrics.where("usable").drop("usable")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.metrics import loss_and_accuracy
 from featurelab.operators.noise import CONDITION
-from featurelab.operators.run_logs import ENTRY_VERSION, evaluated_samples, normalize_entries
+from featurelab.operators.run_logs import (
+    ENTRY_VERSION,
+    evaluated_samples,
+    normalize_entries,
+    usable_scores,
+)
 from featurelab.operators.splits import VAL
 from featurelab.operators.versions import keep_latest
 from featurelab.sources.output import OutputFolder
@@ -29,7 +34,7 @@ def stream_epoch_metrics(
     """
     output = OutputFolder.for_job(spark, output_dir, "stream_epoch_metrics")
     by = ["run_id", "epoch", "split", *CONDITION]
-    scores = stream_table(spark, data_dir, "sample_scores", files_per_batch)
+    scores = usable_scores(stream_table(spark, data_dir, "sample_scores", files_per_batch))
     running = loss_and_accuracy(evaluated_samples(scores, by, with_loss=True), by)
     most_complete = partial(keep_latest, keys=by, version=["samples"])
     metrics = UpsertTable(output, "metrics", running.schema, most_complete)

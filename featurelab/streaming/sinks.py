@@ -21,7 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _CHECKPOINT = "checkpoint"
-_CHANGES, _SNAPSHOT, _COMPLETE = "changes", "snapshot", "_COMPLETE"
+_INITIAL = 0
 
 
 def has_started(output: OutputFolder) -> bool:
@@ -93,49 +93,57 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per key, where ``merge`` reduces all rows of a key to that one.
 
-    A micro-batch writes only the rows it changes, so its cost does not grow with the table. Readers
-    merge the changes into the last snapshot, and every ``snapshot_every`` batches store the result.
+    The initial rows are never rewritten, so the cost of a micro-batch does not depend on them. Each
+    batch writes its changes as a numbered part, and readers merge the parts into the initial rows.
+    Every second part takes in the last two batches, every fourth the last four, and so on. After
+    ``n`` batches, a reader therefore needs about ``log2(n)`` parts at most.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the initial rows, one per key, unless an earlier call already has."""
-        if not self._live_parts():
-            self._write(0, _SNAPSHOT, rows)
+        if not self._is_complete(_INITIAL):
+            self._write(_INITIAL, rows)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        version = batch + 1
-        parts = self._live_parts(before=version)
-        if len(parts) < self.snapshot_every:
-            self._write(version, _CHANGES, self.merge(rows))
-        else:
-            self._write(version, _SNAPSHOT, self.merge(self._read(parts).unionByName(rows)))
+        """Apply a micro-batch. Batches come in order from 0, and the last may be repeated."""
+        taken_in = sorted(set(_parts_after(batch)) - set(_parts_after(batch + 1)))
+        self._write(batch + 1, self.merge(self._read(taken_in).unionByName(rows)))
 
     def read(self) -> DataFrame:
-        parts = self._live_parts()
+        names = list_names(self.output.spark, self.output.path(self.name))
+        newest_first = (int(name) for name in reversed(names) if name.isdigit())
+        parts = _parts_after(next(filter(self._is_complete, newest_first), 0))
+        if self._is_complete(_INITIAL):
+            parts.append(_INITIAL)
         return self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        part = f"{self.name}/{version:012d}-{kind}"
-        self.output.table(part, rows)
-        write_bytes(self.output.spark, self.output.path(f"{part}/{_COMPLETE}"), b"")
-
-    def _live_parts(self, before: float = float("inf")) -> list[str]:
-        """The paths of the last complete snapshot and of the complete changes after it."""
-        spark, parts = self.output.spark, []
-        for part in reversed(list_names(spark, self.output.path(self.name))):
-            version, _, kind = part.partition("-")
-            path = self.output.path(f"{self.name}/{part}")
-            if exists(spark, f"{path}/{_COMPLETE}") and int(version) < before:
-                parts.append(path)
-                if kind == _SNAPSHOT:
-                    break
-        return parts
-
-    def _read(self, parts: list[str]) -> DataFrame:
-        return self.output.spark.read.schema(self.schema).parquet(*parts)
+    def _folder(self, part: int) -> str:
+        return f"{self.name}/{part:012d}"
+
+    def _marker(self, part: int) -> str:
+        return self.output.path(f"{self._folder(part)}/_COMPLETE")
+
+    def _is_complete(self, part: int) -> bool:
+        return exists(self.output.spark, self._marker(part))
+
+    def _write(self, part: int, rows: DataFrame) -> None:
+        self.output.table(self._folder(part), rows)
+        write_bytes(self.output.spark, self._marker(part), b"")
+
+    def _read(self, parts: list[int]) -> DataFrame:
+        paths = (self.output.path(self._folder(part)) for part in parts)
+        return self.output.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _parts_after(batches: int) -> list[int]:
+    """The parts that hold this many batches between them: 13 batches are in parts 13, 12 and 8."""
+    parts = []
+    while batches:
+        parts.append(batches)
+        batches &= batches - 1
+    return parts

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from featurelab import streaming
-from featurelab.operators.versions import keep_latest
 from featurelab.runtime.bounded import local_frame
 from featurelab.sources.output import OutputFolder
 from featurelab.streaming.sinks import AppendTable, UpsertTable
@@ -78,20 +78,23 @@ def test_features_keep_the_state_of_the_first_call(spark, tmp_path):
     assert earlier[1:] == later[1:]
 
 
-def test_an_upsert_writes_only_its_changes_until_a_snapshot_is_due(spark, tmp_path):
-    def rows(*pairs):
-        return local_frame(spark, pairs, "key int, version int")
+def test_upserts_count_each_batch_once_and_never_rewrite_the_initial_rows(spark, tmp_path):
+    def rows(*keys):
+        return local_frame(spark, [(key, 1) for key in keys], "key int, n bigint")
 
-    newest = partial(keep_latest, keys=["key"], version=["version"])
-    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "t", rows().schema, newest, 3)
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "counts", rows().schema, add_up)
     assert table.read().isEmpty()
-    table.start_from(rows((1, 0), (2, 0), (3, 0)))
-    table.start_from(rows((9, 9)))
-    for batch, change in enumerate([(1, 5), (1, 4), (4, 1), (2, 2)]):
+    table.start_from(rows(*range(100)))
+    table.start_from(rows(999))
+    for batch in range(7):
         for _replay in range(2):
-            table.upsert(rows(change), batch)
-    assert rows_of(table.read()) == [(1, 5), (2, 2), (3, 0), (4, 1)]
-    assert [len(read_rows(part)) for part in sorted(tmp_path.glob("t/*"))] == [3, 1, 1, 4, 1]
+            table.upsert(rows(batch), batch)
+        assert rows_of(table.read()) == [(key, 2 if key <= batch else 1) for key in range(100)]
+    written = [len(read_rows(part)) for part in sorted(tmp_path.glob("counts/*"))]
+    assert written == [100, 1, 2, 1, 4, 1, 2, 1]
 
 
 def test_the_session_keeps_its_own_settings(spark, tiny_data):
