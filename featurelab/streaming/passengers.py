@@ -64,7 +64,7 @@ def stream_manifest_upsert(
     lines = _parsed_lines(spark, data_dir, files_per_batch)
     schema = accepted_records(lines).schema
     newest = partial(keep_latest, keys=[KEY], version=RECORD_VERSION)
-    passengers = UpsertTable(output, "passengers", schema, newest)
+    passengers = UpsertTable(output, "passengers", schema, [KEY], newest)
     passengers.start_from(read_table(spark, data_dir, "passengers").to(schema))
     _drain_records(lines, output, passengers.upsert)
     return passengers.read().drop("exported_at").withColumnRenamed("line_id", "source_line_id")

@@ -37,7 +37,7 @@ def stream_epoch_metrics(
     scores = usable_scores(stream_table(spark, data_dir, "sample_scores", files_per_batch))
     running = loss_and_accuracy(evaluated_samples(scores, by, with_loss=True), by)
     most_complete = partial(keep_latest, keys=by, version=["samples"])
-    metrics = UpsertTable(output, "metrics", running.schema, most_complete)
+    metrics = UpsertTable(output, "metrics", running.schema, by, most_complete)
     drain(running, output, metrics.upsert, mode="update")
     return metrics.read()
 
@@ -53,7 +53,7 @@ def stream_run_standings(
     history = stream_table(spark, data_dir, "epoch_history", files_per_batch)
     entries = normalize_entries(history.where(F.col("split") == VAL)).drop("split")
     standing = partial(keep_latest, keys=["run_id"], version=["epoch", *ENTRY_VERSION])
-    standings = UpsertTable(output, "standings", entries.schema, standing)
+    standings = UpsertTable(output, "standings", entries.schema, ["run_id"], standing)
     drain(entries, output, standings.upsert)
     return (
         standings.read()

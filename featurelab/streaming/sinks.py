@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -91,17 +91,17 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, where ``merge`` reduces all rows of a key to that one.
+    """A table with one row per key. ``merge`` reduces all changes of a key to that one row.
 
-    The initial rows are never rewritten, so the cost of a micro-batch does not depend on them. Each
-    batch writes its changes as a numbered part, and readers merge the parts into the initial rows.
-    Every second part takes in the last two batches, every fourth the last four, and so on. After
-    ``n`` batches, a reader therefore needs about ``log2(n)`` parts at most.
+    Each micro-batch writes its changes as a numbered part. Every second part takes in the last two
+    batches, every fourth the last four, and so on, so after ``n`` batches a reader merges about
+    ``log2(n)`` parts at most. An initial row stands until its key changes, and is never rewritten.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
     def start_from(self, rows: DataFrame) -> None:
@@ -118,9 +118,11 @@ class UpsertTable:
         names = list_names(self.output.spark, self.output.path(self.name))
         newest_first = (int(name) for name in reversed(names) if name.isdigit())
         parts = _parts_after(next(filter(self._is_complete, newest_first), 0))
-        if self._is_complete(_INITIAL):
-            parts.append(_INITIAL)
-        return self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        changed = self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        if not self._is_complete(_INITIAL):
+            return changed
+        unchanged = self._read([_INITIAL]).join(changed, list(self.keys), "left_anti")
+        return changed.unionByName(unchanged)
 
     def _folder(self, part: int) -> str:
         return f"{self.name}/{part:012d}"

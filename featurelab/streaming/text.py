@@ -25,6 +25,6 @@ def stream_vocabulary(
     output = OutputFolder.for_job(spark, output_dir, "stream_vocabulary")
     sentences = stream_table(spark, data_dir, "sentences", files_per_batch, spread_by=KEY)
     occurrences = token_occurrences(sentences, KEY, text_tokens())
-    counts = UpsertTable(output, "token_counts", occurrences.schema, merge_token_counts)
+    counts = UpsertTable(output, "token_counts", occurrences.schema, ["token"], merge_token_counts)
     drain(occurrences, output, counts.upsert)
     return output.table("vocabulary", Vocabulary.from_counts(counts.read(), size).to_table(spark))

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "featurelab-tests",
-        master="local[*]",
+        # All cores, and a second attempt for every task.
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -85,19 +85,22 @@ def test_upserts_count_each_batch_once_and_never_rewrite_the_initial_rows(spark,
     def add_up(counts):
         return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "counts", rows().schema, add_up)
+    output = OutputFolder(spark, str(tmp_path))
+    table = UpsertTable(output, "counts", rows().schema, ["key"], add_up)
     assert table.read().isEmpty()
     table.start_from(rows(*range(100)))
     table.start_from(rows(999))
     for batch in range(7):
         for _replay in range(2):
-            table.upsert(rows(batch), batch)
-        assert rows_of(table.read()) == [(key, 2 if key <= batch else 1) for key in range(100)]
+            table.upsert(rows(-1, batch, batch), batch)
+        known = [(key, 2 if key <= batch else 1) for key in range(100)]
+        assert rows_of(table.read()) == [(-1, batch + 1), *known]
     written = [len(read_rows(part)) for part in sorted(tmp_path.glob("counts/*"))]
-    assert written == [100, 1, 2, 1, 4, 1, 2, 1]
+    assert written == [100, 2, 3, 2, 5, 2, 3, 2]
 
 
-def test_the_session_keeps_its_own_settings(spark, tiny_data):
+def test_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, tiny_data, tmp_path):
     before = spark.conf.getAll
-    streaming.stream_run_standings(spark, tiny_data)
+    streaming.stream_epoch_metrics(spark, tiny_data, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before

@@ -2,10 +2,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from featurelab.models import partial_sums, training
-from featurelab.models.layers import Pass
+from featurelab.models.layers import Chain, Frozen, Pass
 from featurelab.models.networks import (
     attention_network,
     conv_network,
@@ -105,6 +106,22 @@ def test_losing_the_cached_samples_changes_nothing(spark, samples, monkeypatch):
     assert (_weights(samples) == undisturbed).all()
 
 
+def test_tasks_that_fail_half_way_and_run_again_change_nothing(samples):
+    seen_batches = []
+
+    def fail_on_first_attempt(inputs, dtype):
+        seen_batches.append(len(inputs))
+        if len(seen_batches) == 3 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return inputs
+
+    steady = RUNS["linear"].network
+    flaky = replace(steady, steps=Chain(Frozen(fail_on_first_attempt), steady.steps))
+    retried = train(samples, "id", {"linear": Run(flaky, "x")}, SCHEDULE)
+    assert (retried.models["linear"].weights == _weights(samples)).all()
+    assert {row.samples for row in retried.history.collect()} == {200, 100}
+
+
 def test_adding_updates_in_tasks_gives_the_same_weights(samples, monkeypatch):
     direct = _weights(samples)
     monkeypatch.setattr(partial_sums, "DIRECT_BYTES", 0)
