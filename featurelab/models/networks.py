@@ -76,7 +76,7 @@ class Network:
     def outputs(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """One row of outputs per input row, without dropout, in the precision of ``weights``."""
         run = Pass(self.by_layer(weights), weights.dtype)
-        return np.vstack([self.steps(inputs[rows], run)[0] for rows in self._chunks(len(inputs))])
+        return np.vstack([self.steps(inputs[rows], run)[0] for rows in self.chunks(len(inputs))])
 
     def loss_gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, rng: np.random.Generator
@@ -84,14 +84,13 @@ class Network:
         """The gradient of a batch's mean cross-entropy, with dropout drawn from ``rng``."""
         gradient = np.zeros_like(weights)
         run = Pass(self.by_layer(weights), weights.dtype, self.by_layer(gradient), rng)
-        for rows in self._chunks(len(labels)):
-            logits, backward = self.steps(inputs[rows], run)
-            error = softmax(logits)
-            error[np.arange(len(error)), labels[rows]] -= 1
-            backward(error / len(labels))
+        logits, backward = self.steps(inputs, run)
+        error = softmax(logits)
+        error[np.arange(len(labels)), labels] -= 1
+        backward(error / len(labels))
         return gradient
 
-    def _chunks(self, rows: int) -> list[slice]:
+    def chunks(self, rows: int) -> list[slice]:
         return [slice(at, at + self.rows_at_once) for at in range(0, rows, self.rows_at_once)]
 
 

@@ -25,8 +25,9 @@ class GradientSum:
         self.gradient = np.zeros_like(weights)
 
     def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
-        mean = self.network.loss_gradient(self.weights, inputs, labels, self.rng)
-        self.gradient += mean * len(labels)
+        for rows in self.network.chunks(len(labels)):
+            mean = self.network.loss_gradient(self.weights, inputs[rows], labels[rows], self.rng)
+            self.gradient += mean * len(labels[rows])
 
     def weighted_update(self) -> np.ndarray:
         return self.gradient

@@ -22,7 +22,7 @@ from featurelab.runtime.bounded import collect_bounded, literal
 MIN_RANGE_BYTES = 2**17
 TARGET_RANGE_BYTES = 2**25
 MAX_RANGES = 50_000
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 16
 _SAMPLED_KEYS_PER_RANGE = 20
 
 

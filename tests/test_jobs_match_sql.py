@@ -6,7 +6,10 @@ from importlib import import_module
 import pytest
 
 from featurelab.cli import jobs
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
+
+# All-pairs joins, row-at-a-time Python, and a window over a whole table.
+UNSCALABLE = r"Cartesian|NestedLoop|BatchEval|Window.*\n(.*(Sort|Stage).*\n)*.*SinglePartition"
 
 
 def _stated_in_sql():
@@ -18,10 +21,8 @@ def _stated_in_sql():
 
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize(("job", "sql"), list(_stated_in_sql()))
-def test_job_matches_sql(spark, request, capsys, tables, job, sql):
+def test_job_matches_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     result = job(spark, data_dir)
     assert_same_table(result, run_sql(sql, data_dir))
-
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert not re.search(UNSCALABLE, physical_plan(result))
