@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.scores import all_finite, predict_class, softmax
+from featurelab.operators.columns import with_computed_once
 from featurelab.operators.metrics import (
     accuracy_and_f1,
     batched_loss_and_accuracy,
@@ -56,14 +57,13 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each run's accuracy and cross-entropy per epoch and split from its clean scores.
 
-    The same pass counts, for a report, the clean rows left out for broken scores or labels.
+    The same pass counts, for a report, the rows of any condition whose scores or label are broken.
     """
     output = OutputFolder.for_job(spark, output_dir, "epoch_metrics")
-    clean = _read_scores(spark, data_dir).where(F.col("noise_type") == CLEAN)
+    scores = with_computed_once(_read_scores(spark, data_dir), "usable", is_usable_score())
+    counted = scores.where((F.col("noise_type") == CLEAN) | ~F.col("usable"))
     by = ["run_id", "epoch", "split", "usable"]
-    evaluated = evaluated_samples(
-        clean.withColumn("usable", is_usable_score()), [*by, "batch_no"], with_loss=True
-    )
+    evaluated = evaluated_samples(counted, [*by, "batch_no"], with_loss=True)
     metrics = checkpoint(batched_loss_and_accuracy(evaluated, by, "batch_no"))
     (unusable,) = metrics.where(~F.col("usable")).agg(F.zeroifnull(F.sum("samples"))).first()
     output.report("unusable_rows", unusable)

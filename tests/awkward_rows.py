@@ -178,6 +178,8 @@ _LOGGED = [
     (3, "test", "syntactic", 0.2, 0, 1, [0.0, 1.0], True),
     (4, "test", "clean", 0.0, 0, 1, [0.0, 1.0], True),
     (4, "test", "other", 0.2, 0, 1, [0.0, 1.0], True),
+    (4, "test", "semantic", 0.2, 0, 0, [-1.0, None], True),
+    (4, "test", "syntactic", 0.2, 0, 0, [-1.0, -2.0], True),
 ]
 _SCORES = [
     (number, run, 1, split, noise, level, batch, number, label, scores, is_logit, day(number))

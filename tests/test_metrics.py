@@ -78,4 +78,4 @@ def test_drops_are_relative_and_ties_go_to_syntactic_noise(spark, accuracies, dr
 
 def test_unusable_scores_are_counted_once_each(spark, awkward_data, tmp_path):
     runs.epoch_metrics(spark, awkward_data, str(tmp_path))
-    assert read_report(tmp_path, "unusable_rows") == 8
+    assert read_report(tmp_path, "unusable_rows") == 9
