@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from featurelab.operators.columns import named
 from featurelab.runtime.bounded import collect_bounded, local_frame
@@ -19,10 +19,11 @@ _SAMPLED_ROWS_PER_TASK = 100
 
 
 class Lookup:
-    """A stored table of key columns and one scalar value, with at most one row per key.
+    """A stored table of key columns and one value, with at most one row per key.
 
-    Its size is measured once. Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that it is joined
-    by a shuffle in which every frequent key is spread over as many tasks as its rows can fill.
+    The value is a scalar or a struct of numbers. The table's size is measured once. Up to
+    ``BROADCAST_BYTES`` it is broadcast. Beyond that it is joined by a shuffle in which every
+    frequent key is spread over as many tasks as its rows can fill.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -60,9 +61,10 @@ class Lookup:
 
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    types = [field.dataType for field in table.schema]
+    fields = sum(len(kind) if isinstance(kind, StructType) else 1 for kind in types)
     row_bytes = sum(
-        (F.zeroifnull(F.octet_length(name)) for name in texts),
-        F.lit(_FIELD_BYTES * len(table.columns)),
+        (F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(_FIELD_BYTES * fields)
     )
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 

@@ -46,7 +46,7 @@ class Ordering:
         self._keys, self._order, self._by, self._weight = keys, list(order), list(by), weight
         self._key_type = keys.schema[order[0]].dataType.simpleString()
         self.row_count = keys.count()
-        self._cuts = self._sample_cuts(self.row_count * row_bytes)
+        self.cuts = self._sample_cuts(self.row_count * row_bytes)
 
     def number(self, rows: DataFrame | None = None) -> DataFrame:
         """Add ``row_index``, which counts the earlier rows of the group, and ``group_size``.
@@ -60,7 +60,7 @@ class Ordering:
         else:
             so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             place = F.sum(self._weight).over(so_far) - F.col(self._weight)
-        placed = rows.withColumn("_range", self._range()).withColumn("_place", place)
+        placed = rows.withColumn("_range", self.range_number()).withColumn("_place", place)
         row_index = (F.col("_offset") + F.col("_place")).alias("row_index")
         return self._with_offsets(placed).select(*map(named, rows.columns), row_index, "group_size")
 
@@ -89,10 +89,10 @@ class Ordering:
         keys = sorted(row[key] for row in collect_bounded(sample, 4 * size, "sampled keys"))
         return sorted({keys[len(keys) * number // ranges] for number in range(1, ranges) if keys})
 
-    def _range(self) -> Column:
+    def range_number(self) -> Column:
         """How many cuts lie at or below the row's key, found by binary search."""
-        cuts, key = literal(self._cuts, f"array<{self._key_type}>"), F.col(self._order[0])
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
+        cuts, key = literal(self.cuts, f"array<{self._key_type}>"), F.col(self._order[0])
+        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride
@@ -102,25 +102,25 @@ class Ordering:
 
     def _within(self, number: int) -> Column:
         """Membership of one range as plain comparisons, which a file scan can push down."""
-        if number > len(self._cuts):
+        if number > len(self.cuts):
             return F.lit(False)
         key, inside = F.col(self._order[0]), F.lit(True)
         if number > 0:
-            inside &= key >= self._cuts[number - 1]
-        if number < len(self._cuts):
-            inside &= key < self._cuts[number]
+            inside &= key >= self.cuts[number - 1]
+        if number < len(self.cuts):
+            inside &= key < self.cuts[number]
         return inside
 
     def _range_sizes(self) -> DataFrame:
         size = F.count("*") if self._weight is None else F.sum(self._weight)
-        return self._keys.groupBy(*self._by, self._range().alias("_range")).agg(size.alias("_size"))
+        return self._keys.groupBy(*self._by, self.range_number().alias("_range")).agg(size.alias("_size"))
 
     @cached_property
     def _offsets(self) -> list[int]:
         """For an ungrouped order: the rows before each range, followed by the total."""
-        if not self._cuts and self._weight is None:
+        if not self.cuts and self._weight is None:
             return [0, self.row_count]
-        sizes = [0] * (len(self._cuts) + 1)
+        sizes = [0] * (len(self.cuts) + 1)
         for row in collect_bounded(self._range_sizes(), len(sizes), "key ranges"):
             sizes[row["_range"]] = row["_size"]
         return list(accumulate(sizes, initial=0))

@@ -6,6 +6,8 @@ import json
 import statistics
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -102,3 +104,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later reads prune columns and know the table's size."""
+    return _write_and_read(df, new_scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``store`` whose tables lie in a new folder and last until the block ends."""
+    folder = new_scratch_folder(spark, purpose)
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
