@@ -28,8 +28,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _value_rules(hint: object) -> dict[str, object]:
     if hint is bool:
         return {"action": "store_true"}
-    if typing.get_origin(hint) is typing.Literal:
-        return {"choices": typing.get_args(hint)}
     value_type, *_ = typing.get_args(hint) or [hint]
     return {"type": value_type}
 

@@ -30,9 +30,9 @@ class ChannelScale(NamedTuple):
         repeats = images.shape[1] // len(self.mean)
         return tuple(np.tile(np.asarray(values, images.dtype), repeats) for values in self)
 
-    def apply(self, pixels: np.ndarray, dtype: np.dtype = np.float64) -> np.ndarray:
+    def apply(self, pixels: np.ndarray) -> np.ndarray:
         """``(value / 255 - mean) / std`` for a matrix with one image in each row."""
-        images = np.divide(pixels, MAX_PIXEL, dtype=dtype)
+        images = np.divide(pixels, MAX_PIXEL, dtype=np.float64)
         mean, std = self._along(images)
         images -= mean
         images /= std

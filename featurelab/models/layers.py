@@ -1,7 +1,6 @@
-"""The array arithmetic that one task applies to one mini-batch.
+"""The array arithmetic with which a task applies a stored model to a batch of rows.
 
-A step maps a batch to its output and to a function that carries the loss gradient back through
-it. Images are channel-last, ``(batch, row, column, channel)``; texts are ``(batch, place, width)``.
+Images are channel-last, ``(batch, row, column, channel)``; texts are ``(batch, place, width)``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-Backward = Callable[[np.ndarray], np.ndarray | None]
 LayerArrays = Mapping[str, tuple[np.ndarray, np.ndarray]]
 
 KERNEL = 3
@@ -23,27 +21,17 @@ POSITION_BASE = 10000.0
 
 
 class Layer(NamedTuple):
-    """A ``units`` by ``inputs`` matrix and a bias; weights start at random or at ``start``."""
+    """A ``units`` by ``inputs`` matrix and a bias."""
 
     name: str
     units: int
     inputs: int
-    start: float | None = None
-
-
-class Pass(NamedTuple):
-    """The weights of one pass. Training adds a gradient to fill and a source for dropout."""
-
-    weights: LayerArrays
-    dtype: np.dtype
-    gradient: LayerArrays | None = None
-    rng: np.random.Generator | None = None
 
 
 class Step:
     layers: tuple[Layer, ...] = ()
 
-    def __call__(self, x: np.ndarray, run: Pass) -> tuple[np.ndarray, Backward | None]:
+    def __call__(self, x: np.ndarray, weights: LayerArrays) -> np.ndarray:
         raise NotImplementedError
 
 
@@ -66,133 +54,77 @@ class Chain(Step):
         self.steps = steps
         self.layers = tuple(layer for step in steps for layer in step.layers)
 
-    def __call__(self, x, run):
-        trail = []
+    def __call__(self, x, weights):
         for step in self.steps:
-            x, back = step(x, run)
-            if run.gradient is not None and back is not None:
-                trail.append(back)
+            x = step(x, weights)
+        return x
 
-        def backward(g):
-            while trail and g is not None:
-                g = trail.pop()(g)
-            return g
 
-        return x, backward
-
-
-@dataclass
-class Frozen(Step):
-    """A fixed preparation of the inputs, such as a network whose weights are not trained."""
+class Residual(Chain):
+    """Adds the input to the steps' output, at the places that the steps return."""
 
-    prepare: Callable[[np.ndarray, np.dtype], np.ndarray]
+    def __call__(self, x, weights):
+        y = super().__call__(x, weights)
+        return y + x[:, : y.shape[1]]
 
-    def __call__(self, x, run):
-        return self.prepare(x, run.dtype), None
 
+@dataclass
+class Fixed(Step):
+    """A step without weights of its own."""
 
-class Flatten(Step):
-    def __call__(self, x, run):
-        return x.reshape(len(x), -1), lambda g: g.reshape(x.shape)
+    function: Callable[[np.ndarray], np.ndarray]
 
+    def __call__(self, x, weights):
+        return self.function(x)
 
-class Relu(Step):
-    def __call__(self, x, run):
-        return np.maximum(x, 0), lambda g: g * (x > 0)
 
+def _largest_of_2x2(images: np.ndarray) -> np.ndarray:
+    rows = np.maximum(images[:, ::2], images[:, 1::2])
+    return np.maximum(rows[:, :, ::2], rows[:, :, 1::2])
 
-@dataclass
-class Dropout(Step):
-    rate: float
 
-    def __call__(self, x, run):
-        if run.rng is None:
-            return x, lambda g: g
-        kept = run.rng.random(x.shape, np.float32)
-        np.greater_equal(kept, self.rate, out=kept)
-        kept /= 1 - self.rate
-        return x * kept, lambda g: g * kept
+FLATTEN = Fixed(lambda x: x.reshape(len(x), -1))
+POOL = Fixed(_largest_of_2x2)
+RELU = Fixed(lambda x: np.maximum(x, 0))
+SIGMOID = Fixed(lambda x: (1 + np.tanh(x / 2)) / 2)
 
 
 class Linear(Step):
-    """A fully connected layer. The ``first`` layer of a network passes no gradient on."""
+    """A fully connected layer."""
 
-    def __init__(self, name: str, inputs: int, units: int, *, first=False, start=None):
-        self.name, self.first = name, first
-        self.layers = (Layer(name, units, inputs, start),)
+    def __init__(self, name: str, inputs: int, units: int):
+        self.name = name
+        self.layers = (Layer(name, units, inputs),)
 
-    def __call__(self, x, run):
-        weights, bias = run.weights[self.name]
-        rows = x.reshape(-1, x.shape[-1])
-        y = rows @ weights.T
+    def __call__(self, x, weights):
+        matrix, bias = weights[self.name]
+        y = x.reshape(-1, x.shape[-1]) @ matrix.T
         y += bias
+        return y.reshape(*x.shape[:-1], -1)
 
-        def backward(g):
-            g = g.reshape(len(rows), -1)
-            weights_gradient, bias_gradient = run.gradient[self.name]
-            weights_gradient += g.T @ rows
-            bias_gradient += g.sum(0)
-            return None if self.first else (g @ weights).reshape(x.shape)
-
-        return y.reshape(*x.shape[:-1], -1), backward
-
-
-def _patches(images: np.ndarray):
-    """Per image, one row for each zero-padded 3x3 neighbourhood; one image fits the CPU cache."""
-    padded = np.pad(images, ((0, 0), (1, 1), (1, 1), (0, 0)))
-    neighbourhoods = sliding_window_view(padded, (KERNEL, KERNEL), axis=(1, 2))
-    for windows in np.moveaxis(neighbourhoods, 3, -1):
-        yield windows.reshape(-1, KERNEL * KERNEL * images.shape[-1])
-
-
-def _correlate(images: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    responses = np.empty((*images.shape[:-1], len(filters)), images.dtype)
-    for patches, response in zip(_patches(images), responses):
-        np.matmul(patches, filters.T, out=response.reshape(len(patches), -1))
-    return responses
+    def sum_inputs(self, x: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """For each weight and bias: what it multiplies, summed with an amount per row and unit."""
+        return np.append(amounts.T @ x, amounts.sum(0))
 
 
 class Conv(Step):
     """Centred 3x3 cross-correlation; weights run by kernel row, kernel column, input channel."""
 
-    def __init__(self, name: str, channels: int, filters: int, *, first=False):
-        self.name, self.first = name, first
+    def __init__(self, name: str, channels: int, filters: int):
+        self.name = name
         self.layers = (Layer(name, filters, KERNEL * KERNEL * channels),)
 
-    def __call__(self, x, run):
-        weights, bias = run.weights[self.name]
-        y = _correlate(x, weights)
+    def __call__(self, x, weights):
+        filters, bias = weights[self.name]
+        padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+        neighbourhoods = sliding_window_view(padded, (KERNEL, KERNEL), axis=(1, 2))
+        y = np.empty((*x.shape[:-1], len(filters)), x.dtype)
+        # The patches of one image fit the CPU cache.
+        for windows, response in zip(np.moveaxis(neighbourhoods, 3, -1), y):
+            patches = windows.reshape(-1, filters.shape[1])
+            np.matmul(patches, filters.T, out=response.reshape(len(patches), -1))
         y += bias
-
-        def backward(g):
-            weights_gradient, bias_gradient = run.gradient[self.name]
-            for patches, rows in zip(_patches(x), g.reshape(len(g), -1, len(weights))):
-                weights_gradient += rows.T @ patches
-                bias_gradient += rows.sum(0)
-            if self.first:
-                return None
-            mirrored = weights.reshape(len(weights), KERNEL * KERNEL, -1)[:, ::-1].T
-            return _correlate(g, mirrored.reshape(len(mirrored), -1))
-
-        return y, backward
-
-
-@dataclass
-class PairMax(Step):
-    """Halves one axis by keeping the larger of each pair; two of these pool 2x2 blocks."""
-
-    axis: int
-
-    def __call__(self, x, run):
-        even, odd = ((slice(None),) * self.axis + (slice(start, None, 2),) for start in (0, 1))
-
-        def backward(g):
-            spread = np.empty_like(x)
-            np.multiply(g, x[even] >= x[odd], out=spread[even])
-            np.subtract(g, spread[even], out=spread[odd])
-            return spread
-
-        return np.maximum(x[even], x[odd]), backward
+        return y
 
 
 class Embedding(Step):
@@ -202,10 +134,10 @@ class Embedding(Step):
         self.name, self.scale = name, math.sqrt(width)
         self.layers = (Layer(name, tokens, width),)
 
-    def __call__(self, x, run):
-        y = run.weights[self.name][0][x] * self.scale
-        y += position_code(*y.shape[1:]).astype(run.dtype)
-        return y, lambda g: np.add.at(run.gradient[self.name][0], x, g * self.scale)
+    def __call__(self, x, weights):
+        y = weights[self.name][0][x] * self.scale
+        y += position_code(*y.shape[1:])
+        return y
 
 
 class Norm(Step):
@@ -213,76 +145,32 @@ class Norm(Step):
 
     def __init__(self, name: str, width: int):
         self.name = name
-        self.layers = (Layer(name, width, 1, start=1.0),)
+        self.layers = (Layer(name, width, 1),)
 
-    def __call__(self, x, run):
-        gain, bias = run.weights[self.name]
-        width = x.shape[-1]
+    def __call__(self, x, weights):
+        gain, bias = weights[self.name]
         unit = x - x.mean(-1, keepdims=True)
-        deviation = np.sqrt(np.einsum("...i,...i", unit, unit) / width + NORM_EPSILON)[..., None]
-        unit /= deviation
-
-        def backward(g):
-            gain_gradient, bias_gradient = run.gradient[self.name]
-            gain_gradient[:, 0] += np.einsum("bpi,bpi->i", g, unit)
-            bias_gradient += g.sum((0, 1))
-            g = g * gain[:, 0]
-            along_unit = np.einsum("...i,...i", g, unit)[..., None] / width
-            return (g - g.mean(-1, keepdims=True) - unit * along_unit) / deviation
-
-        return unit * gain[:, 0] + bias, backward
+        unit /= np.sqrt(np.einsum("...i,...i", unit, unit) / x.shape[-1] + NORM_EPSILON)[..., None]
+        return unit * gain[:, 0] + bias
 
 
 class Attention(Step):
     """Unmasked multi-head self-attention, computed for the first ``places`` places or for all."""
 
-    def __init__(self, block: str, width: int, heads: int, dropout: float, places: int | None):
-        self.heads, self.places, self.dropout = heads, places, Dropout(dropout)
+    def __init__(self, block: str, width: int, heads: int, places: int | None):
+        self.heads, self.places = heads, places
         self.scale = 1 / math.sqrt(width // heads)
         self.projections = [Linear(f"{block}_{role}", width, width) for role in "qkv"]
         self.layers = Chain(*self.projections).layers
 
-    def _split(self, x):
-        return x.reshape(*x.shape[:2], self.heads, -1).swapaxes(1, 2)
-
-    @staticmethod
-    def _join(x):
-        return x.swapaxes(1, 2).reshape(len(x), x.shape[2], -1)
-
-    def __call__(self, x, run):
-        sources = (x[:, : self.places], x, x)
-        projected, backs = zip(*(step(one, run) for step, one in zip(self.projections, sources)))
-        q, k, v = map(self._split, projected)
+    def __call__(self, x, weights):
+        q, k, v = (
+            project(source, weights).reshape(*source.shape[:2], self.heads, -1).swapaxes(1, 2)
+            for project, source in zip(self.projections, (x[:, : self.places], x, x))
+        )
         q *= self.scale
-        shares = softmax(k @ q.mT, axis=-2)
-        kept, dropout_back = self.dropout(shares, run)
-
-        def backward(g):
-            g = self._split(g)
-            scores = dropout_back(v @ g.mT) * shares
-            scores -= shares * scores.sum(-2, keepdims=True)
-            by_role = (scores.mT @ k * self.scale, scores @ q, kept @ g)
-            from_q, from_k, from_v = (back(self._join(part)) for back, part in zip(backs, by_role))
-            from_k += from_v
-            from_k[:, : self.places] += from_q
-            return from_k
-
-        return self._join(kept.mT @ v), backward
-
-
-class Residual(Chain):
-    """Adds the input to the steps' output, at the places that the steps return."""
-
-    def __call__(self, x, run):
-        y, back = super().__call__(x, run)
-        places = y.shape[1]
-
-        def backward(g):
-            total = back(g)
-            total[:, :places] += g
-            return total
-
-        return y + x[:, :places], backward
+        attended = softmax(k @ q.mT, axis=-2).mT @ v
+        return attended.swapaxes(1, 2).reshape(len(x), attended.shape[2], -1)
 
 
 class GramSum(Step):
@@ -293,19 +181,22 @@ class GramSum(Step):
 
     def __init__(self, name: str, tokens: int, pair_buckets: int):
         self.name, self.tokens, self.pair_buckets = name, tokens, pair_buckets
-        self.layers = (Layer(name, 1, tokens + pair_buckets, start=0.0),)
+        self.layers = (Layer(name, 1, tokens + pair_buckets),)
+
+    def __call__(self, x, weights):
+        (by_gram,), bias = weights[self.name]
+        text, grams = self._grams(x)
+        score = np.bincount(text, by_gram[grams], len(x)) + bias
+        return np.stack([np.zeros_like(score), score], axis=1)
+
+    def sum_inputs(self, x: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """As ``Linear.sum_inputs``; only the second class has weights."""
+        text, grams = self._grams(x)
+        by_gram = np.bincount(grams, amounts[text, 1], self.tokens + self.pair_buckets)
+        return np.append(by_gram, amounts[:, 1].sum())
 
-    def __call__(self, x, run):
-        weights, bias = run.weights[self.name]
+    def _grams(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         text, place = np.nonzero(x)
         ids, previous = np.int64(x[text, place]), np.int64(x[text, place - 1]) * (place > 0)
         pairs = self.tokens + (previous * self.tokens + ids) % self.pair_buckets
-        score = np.bincount(text, weights[0][ids] + weights[0][pairs], len(x)) + bias
-
-        def backward(g):
-            weights_gradient, bias_gradient = run.gradient[self.name]
-            for grams in (ids, pairs):
-                np.add.at(weights_gradient[0], grams, g[:, 1].astype(run.dtype)[text])
-            bias_gradient += g[:, 1].sum()
-
-        return np.stack([np.zeros_like(score), score], axis=1), backward
+        return np.tile(text, 2), np.append(ids, pairs)

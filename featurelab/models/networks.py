@@ -1,36 +1,36 @@
-"""The classifier architectures."""
+"""The architectures that stored and trained weights are applied with."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from featurelab.functions.tensors import ChannelScale
 from featurelab.models.layers import (
+    FLATTEN,
+    POOL,
+    RELU,
+    SIGMOID,
     Attention,
     Chain,
     Conv,
-    Dropout,
     Embedding,
-    Flatten,
-    Frozen,
+    Fixed,
     GramSum,
     LayerArrays,
     Linear,
     Norm,
-    PairMax,
-    Pass,
-    Relu,
     Residual,
     Step,
-    softmax,
 )
 from featurelab.operators.images import CLASS_NAMES, IMAGE_SHAPE
 
 IMAGE_CLASSES = len(CLASS_NAMES)
+DENSE_UNITS = (512, 256, 128)
 BANK_FILTERS = 32
 BANK_FEATURES = (IMAGE_SHAPE[0] // 2) * (IMAGE_SHAPE[1] // 2) * BANK_FILTERS
 
@@ -40,7 +40,7 @@ PAIR_BUCKETS = 262_139
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture without weights. Weights are one flat vector, so they add up and average.
+    """An architecture without weights. Its weights are one flat vector.
 
     ``rows_at_once`` is how many inputs keep the intermediate arrays within the CPU cache.
     """
@@ -64,54 +64,28 @@ class Network:
             arrays[layer.name] = matrix, flat[middle:start]
         return arrays
 
-    def initial_weights(self, seed: int) -> np.ndarray:
-        """Zero biases, and random weights that keep a layer's output as large as its input."""
-        flat, rng = np.zeros(self.parameter_count, np.float32), np.random.default_rng(seed)
-        for layer, (matrix, _) in zip(self.steps.layers, self.by_layer(flat).values()):
-            limit = math.sqrt(3 / layer.inputs)
-            random = layer.start is None
-            matrix[:] = rng.uniform(-limit, limit, matrix.shape) if random else layer.start
-        return flat
-
     def outputs(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """One row of outputs per input row, without dropout, in the precision of ``weights``."""
-        run = Pass(self.by_layer(weights), weights.dtype)
-        return np.vstack([self.steps(inputs[rows], run)[0] for rows in self.chunks(len(inputs))])
-
-    def loss_gradient(
-        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, rng: np.random.Generator
-    ) -> np.ndarray:
-        """The gradient of a batch's mean cross-entropy, with dropout drawn from ``rng``."""
-        gradient = np.zeros_like(weights)
-        run = Pass(self.by_layer(weights), weights.dtype, self.by_layer(gradient), rng)
-        logits, backward = self.steps(inputs, run)
-        error = softmax(logits)
-        error[np.arange(len(labels)), labels] -= 1
-        backward(error / len(labels))
-        return gradient
+        """One row of outputs per input row."""
+        by_layer = self.by_layer(weights)
+        return np.vstack([self.steps(inputs[rows], by_layer) for rows in self.chunks(len(inputs))])
 
     def chunks(self, rows: int) -> list[slice]:
         return [slice(at, at + self.rows_at_once) for at in range(0, rows, self.rows_at_once)]
 
 
 def _normalized(scale: ChannelScale) -> Step:
-    return Frozen(lambda pixels, dtype: scale.apply(pixels, dtype).reshape(-1, *IMAGE_SHAPE))
+    return Fixed(lambda pixels: scale.apply(pixels).reshape(-1, *IMAGE_SHAPE))
 
 
-def _dense_steps(
-    inputs: int, hidden: Sequence[int], dropout: Sequence[float], classes: int, *, first: bool
-) -> list[Step]:
-    """Layers ``fc1``, ``fc2`` and so on. A model that is linear throughout starts from zero."""
+def _dense_steps(sizes: Sequence[int], activation: Step = RELU) -> list[Step]:
+    """Layers ``fc1``, ``fc2`` and so on, from the first size to the last."""
     steps = []
-    for number, (units, rate) in enumerate(zip(hidden, dropout, strict=True), 1):
-        steps += [Linear(f"fc{number}", inputs, units, first=first), Relu(), Dropout(rate)]
-        inputs, first = units, False
-    start = 0.0 if first else None
-    last = Linear(f"fc{len(hidden) + 1}", inputs, classes, first=first, start=start)
-    return [*steps, last]
+    for number, (inputs, units) in enumerate(pairwise(sizes), 1):
+        steps += [Linear(f"fc{number}", inputs, units), activation]
+    return steps[:-1]
 
 
-def _conv_steps(blocks: Sequence[Sequence[int]], dropout: float) -> list[Step]:
+def _conv_steps(blocks: Sequence[Sequence[int]]) -> list[Step]:
     """Layers ``conv1``, ``conv2`` and so on, with 2x2 pooling at the end of each block.
 
     Pooling before the block's last rectification gives the same values for a quarter of the work.
@@ -120,20 +94,22 @@ def _conv_steps(blocks: Sequence[Sequence[int]], dropout: float) -> list[Step]:
     for block in blocks:
         for filters in block:
             number += 1
-            steps += [Conv(f"conv{number}", channels, filters, first=number == 1), Relu()]
+            steps += [Conv(f"conv{number}", channels, filters), RELU]
             channels = filters
-        steps[-1:] = [PairMax(axis=1), PairMax(axis=2), Relu(), Dropout(dropout)]
+        steps.insert(-1, POOL)
     return steps
 
 
-def dense_network(
-    scale: ChannelScale,
-    hidden: Sequence[int] = (512, 256, 128),
-    dropout: Sequence[float] = (0.3, 0.3, 0.2),
-) -> Network:
+def dense_network(scale: ChannelScale, hidden: Sequence[int] = DENSE_UNITS) -> Network:
     """Rectified layers over an image's flattened pixels; without ``hidden``, a linear model."""
-    head = _dense_steps(math.prod(IMAGE_SHAPE), hidden, dropout, IMAGE_CLASSES, first=True)
-    return Network("dense", Chain(_normalized(scale), Flatten(), *head), np.uint8, 128)
+    head = _dense_steps([math.prod(IMAGE_SHAPE), *hidden, IMAGE_CLASSES])
+    return Network("dense", Chain(_normalized(scale), FLATTEN, *head), np.uint8, 128)
+
+
+def perceptron_network(scale: ChannelScale, hidden: Sequence[int] = DENSE_UNITS) -> Network:
+    """As ``dense_network``, with the sigmoid units of MLlib's multilayer perceptron."""
+    head = _dense_steps([math.prod(IMAGE_SHAPE), *hidden, IMAGE_CLASSES], SIGMOID)
+    return Network("perceptron", Chain(_normalized(scale), FLATTEN, *head), np.uint8, 128)
 
 
 def conv_network(
@@ -143,37 +119,48 @@ def conv_network(
 ) -> Network:
     """Blocks of 3x3 convolutions with the given filter counts, then rectified layers."""
     height, width = (side // 2 ** len(blocks) for side in IMAGE_SHAPE[:2])
-    features = height * width * blocks[-1][-1]
-    head = _dense_steps(features, hidden, [0.5] * len(hidden), IMAGE_CLASSES, first=False)
-    steps = Chain(_normalized(scale), *_conv_steps(blocks, 0.25), Flatten(), *head)
+    head = _dense_steps([height * width * blocks[-1][-1], *hidden, IMAGE_CLASSES])
+    steps = Chain(_normalized(scale), *_conv_steps(blocks), FLATTEN, *head)
     return Network("conv", steps, np.uint8, 32)
 
 
 def filter_bank(scale: ChannelScale, filters: int = BANK_FILTERS) -> Network:
     """One convolution, rectified and pooled: its outputs are channel-last features, not classes."""
-    steps = Chain(_normalized(scale), *_conv_steps([[filters]], 0.0), Flatten())
+    steps = Chain(_normalized(scale), *_conv_steps([[filters]]), FLATTEN)
     return Network("conv", steps, np.uint8, 8)
 
 
+def random_filters(bank: Network, seed: int) -> np.ndarray:
+    """Weights for a ``filter_bank`` whose responses are about as large as its inputs."""
+    weights = np.zeros(bank.parameter_count)
+    ((filters, _),) = bank.by_layer(weights).values()
+    filters[:] = np.random.default_rng(seed).normal(0, filters.shape[1] ** -0.5, filters.shape)
+    return weights
+
+
 def linear_network(features: int, classes: int) -> Network:
     """A linear model of feature vectors."""
-    steps = Chain(*_dense_steps(features, [], [], classes, first=True))
-    return Network("linear", steps, np.float32, 128)
+    return Network("linear", Chain(*_dense_steps([features, classes])), np.float32, 128)
 
 
 def bank_classifier(bank: Network, filters: np.ndarray) -> Network:
     """A linear model of the features of a ``filter_bank`` whose weights stay at ``filters``.
 
     The features are ten times the size of the pixels, so they are computed anew instead of cached.
+    Each filter's responses are centred: thousands of positive inputs would move a logit as one.
     """
-    extract = Frozen(lambda pixels, dtype: bank.outputs(filters.astype(dtype), pixels))
-    head = _dense_steps(BANK_FEATURES, [], [], IMAGE_CLASSES, first=True)
-    return Network("bank_classifier", Chain(extract, *head), np.uint8, 32)
+
+    def extract(pixels: np.ndarray) -> np.ndarray:
+        responses = bank.outputs(np.float64(filters), pixels).reshape(len(pixels), -1, BANK_FILTERS)
+        return responses - responses.mean(axis=1, keepdims=True)
+
+    head = _dense_steps([BANK_FEATURES, IMAGE_CLASSES])
+    return Network("bank_classifier", Chain(Fixed(extract), FLATTEN, *head), np.uint8, 32)
 
 
 def ngram_network(tokens: int, pair_buckets: int = PAIR_BUCKETS) -> Network:
     """A two-class linear model of token ids and ordered pairs of ids, so it sees word order."""
-    return Network("ngram", Chain(GramSum("grams", tokens, pair_buckets)), np.int32, 2048)
+    return Network("ngram", Chain(GramSum("grams", tokens, pair_buckets)), np.int32, 8192)
 
 
 def attention_network(
@@ -183,7 +170,6 @@ def attention_network(
     blocks: int = 3,
     feed_forward: int = 256,
     classes: int = 2,
-    dropout: float = 0.1,
 ) -> Network:
     """Embeddings, post-norm encoder blocks, and a classifier of the first place.
 
@@ -192,14 +178,13 @@ def attention_network(
     steps: list[Step] = [Embedding("embedding", tokens, width)]
     for number in range(1, blocks + 1):
         block, places = f"enc{number}", 1 if number == blocks else None
-        attend = Attention(block, width, heads, dropout, places)
         widen = Linear(f"{block}_ff1", width, feed_forward)
         narrow = Linear(f"{block}_ff2", feed_forward, width)
         steps += [
-            Residual(attend, Linear(f"{block}_o", width, width), Dropout(dropout)),
+            Residual(Attention(block, width, heads, places), Linear(f"{block}_o", width, width)),
             Norm(f"{block}_norm1", width),
-            Residual(widen, Relu(), Dropout(dropout), narrow, Dropout(dropout)),
+            Residual(widen, RELU, narrow),
             Norm(f"{block}_norm2", width),
         ]
-    head = _dense_steps(width, [feed_forward], [dropout], classes, first=False)
-    return Network("transformer", Chain(*steps, Flatten(), Dropout(dropout), *head), np.int32, 8)
+    head = _dense_steps([width, feed_forward, classes])
+    return Network("transformer", Chain(*steps, FLATTEN, *head), np.int32, 8)

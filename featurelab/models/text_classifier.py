@@ -2,37 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.models.model import Model
-from featurelab.models.networks import Network, attention_network, ngram_network
+from featurelab.models.networks import attention_network, ngram_network
 from featurelab.models.schedule import Schedule
-from featurelab.operators.vocabulary import Vocabulary
 
-ArchitectureName = Literal["ngram", "transformer"]
+# The networks that stored weights may belong to, given the size of their vocabulary.
+TEXT_NETWORKS = {"ngram": ngram_network, "transformer": attention_network}
 
-
-class Architecture(NamedTuple):
-    """The network for a vocabulary of a given size, and how it is trained."""
-
-    network: Callable[[int], Network]
-    schedule: Schedule
-
-
-# Both see word order. The linear model is the default because it is over a hundred times cheaper.
-# Its large epsilon keeps Adam from moving rare grams as far as frequent ones, which would overfit.
-ARCHITECTURES: dict[ArchitectureName, Architecture] = {
-    "ngram": Architecture(
-        ngram_network, Schedule(batch_size=256, learning_rate=0.1, epsilon=0.02, min_shard_rows=500)
-    ),
-    "transformer": Architecture(attention_network, Schedule(batch_size=32)),
-}
-DEFAULT_ARCHITECTURE = "ngram"
+# A large epsilon keeps Adam from moving rare grams as far as frequent ones, which would overfit.
+NGRAM_SCHEDULE = Schedule(learning_rate=0.3, epsilon=0.003)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from featurelab.plans.images.experiments import (
     image_model_study,
     image_training_history,
     train_conv_feature_classifier,
-    train_conv_network,
     train_dense_classifier,
 )
 from featurelab.plans.images.stored_models import (
@@ -39,6 +38,5 @@ __all__ = [
     "image_validation",
     "stored_network_comparison",
     "train_conv_feature_classifier",
-    "train_conv_network",
     "train_dense_classifier",
 ]

@@ -51,12 +51,14 @@ def screen_images(output: OutputFolder, images: DataFrame, **measures: Column) -
     return checked.where(is_ok).drop("pixels")
 
 
-def screen_and_fit_scale(output: OutputFolder, images: DataFrame) -> ChannelScale | None:
-    """``screen_images``, and the scale of the train images, saved as ``channel_statistics``."""
+def screen_and_fit_scale(
+    output: OutputFolder, images: DataFrame
+) -> tuple[DataFrame, ChannelScale | None]:
+    """``screen_images``; the train images' ids, and their scale, saved as ``channel_statistics``."""
     is_train = (F.col("status") == OK) & (F.col("split") == TRAIN)
     train = screen_images(output, images, sums=pixel_sums(is_train)).where(is_train)
     statistics = channel_statistics(train, F.col("sums"))
-    return fitted_scale(output.table("channel_statistics", statistics))
+    return train.select(KEY), fitted_scale(output.table("channel_statistics", statistics))
 
 
 def image_validation(
@@ -108,7 +110,7 @@ def image_dataset_standardized(
     """
     output = OutputFolder.for_job(spark, output_dir, "image_dataset_standardized")
     images = read_images(spark, data_dir)
-    scale = screen_and_fit_scale(output, images)
+    _, scale = screen_and_fit_scale(output, images)
     tensor = F.lit(None) if scale is None else normalize_channels(F.col("pixels"), scale)
     tensors = spread(usable_images(images), KEY).select(
         KEY,

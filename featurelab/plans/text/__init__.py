@@ -22,7 +22,6 @@ from featurelab.plans.text.experiments import (
     text_training_resume,
     train_on_noisy_text,
     train_text_classifier,
-    train_transformer,
 )
 from featurelab.plans.text.stored_models import (
     embed_with_positions,
@@ -67,7 +66,6 @@ __all__ = [
     "token_length_stats",
     "train_on_noisy_text",
     "train_text_classifier",
-    "train_transformer",
     "transformer_scores",
     "vocabulary_approx",
     "vocabulary_build",

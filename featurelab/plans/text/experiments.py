@@ -1,6 +1,7 @@
 """Jobs that train text classifiers and study how they cope with noise.
 
 Only texts labelled 0 or 1 are trained or evaluated on, and only train labels influence a model.
+Training has no random step; a ``seed`` decides only noise and drawn labels.
 """
 
 from __future__ import annotations
@@ -14,13 +15,9 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.scores import predict_class
+from featurelab.models.networks import ngram_network
 from featurelab.models.schedule import DEFAULT_EPOCHS, Run
-from featurelab.models.text_classifier import (
-    ARCHITECTURES,
-    DEFAULT_ARCHITECTURE,
-    ArchitectureName,
-    TextClassifier,
-)
+from featurelab.models.text_classifier import NGRAM_SCHEDULE, TextClassifier
 from featurelab.models.training import train
 from featurelab.operators.metrics import accuracy_and_f1, confusion_counts, report_by_class
 from featurelab.operators.noise import (
@@ -44,26 +41,16 @@ _CONFUSION_CELLS = 2 * 2
 
 
 def fit_classifier(
-    corpus: SplitCorpus,
-    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
-    epochs: int = DEFAULT_EPOCHS,
-    seed: int = DEFAULT_SEED,
-    progress_dir: str | None = None,
-    *,
-    measure: bool = True,
+    corpus: SplitCorpus, epochs: int = DEFAULT_EPOCHS, progress_dir: str | None = None
 ) -> tuple[TextClassifier, DataFrame]:
-    """A classifier of the clean train texts, and its train and val history if ``measure``."""
-    build, schedule = ARCHITECTURES[architecture]
-    texts = corpus.labelled(TRAIN, VAL) if measure else corpus.labelled(TRAIN)
+    """A classifier of the clean train texts' tokens and token pairs, and its history."""
     training = train(
-        texts.withColumn("token_ids", corpus.vocabulary.encode(F.col("tokens"))),
-        KEY,
-        {architecture: Run(build(len(corpus.vocabulary)), "token_ids")},
-        replace(schedule, epochs=epochs, seed=seed),
+        corpus.labelled(TRAIN, VAL).withColumn("ids", corpus.vocabulary.encode(F.col("tokens"))),
+        {CLEAN: Run(ngram_network(len(corpus.vocabulary)), "ids")},
+        replace(NGRAM_SCHEDULE, epochs=epochs),
         progress_dir,
-        measure=measure,
     )
-    classifier = TextClassifier(corpus.vocabulary, training.models[architecture])
+    classifier = TextClassifier(corpus.vocabulary, training.models[CLEAN])
     return classifier, training.history.drop("run").withColumnRenamed("samples", "texts")
 
 
@@ -96,7 +83,6 @@ def text_robustness_study(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
-    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
     epochs: int = DEFAULT_EPOCHS,
 ) -> DataFrame:
     """Train a classifier on clean texts and measure what each kind and level of noise costs it.
@@ -111,7 +97,7 @@ def text_robustness_study(
     output.report("split_sizes", corpus.split.sizes)
     (classifier, history), _ = in_parallel(
         spark,
-        lambda: fit_classifier(corpus, architecture, epochs, seed),
+        lambda: fit_classifier(corpus, epochs),
         lambda: output.report("text_lengths", length_summary(sentences)),
     )
     conditions = [Condition(CLEAN), *noisy_conditions(*SWEEP_LEVELS)]
@@ -126,16 +112,12 @@ def text_robustness_study(
 
 
 def train_text_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    seed: int = DEFAULT_SEED,
-    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model that sees word order, report its held-out quality, and predict the test set."""
     output = OutputFolder.for_job(spark, output_dir, "train_text_classifier")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    classifier, _ = fit_classifier(corpus, architecture, seed=seed, measure=False)
+    classifier, _ = fit_classifier(corpus)
     scored = classifier.classify(corpus.texts(VAL, TEST))
     held_out = output.table(
         "predictions", scored.select(KEY, "split", "label", "probability", "prediction"), ["split"]
@@ -151,7 +133,7 @@ def experiment_bundle_reload(
     """Save an experiment as a bundle, load it, and show that it scores every sentence as before."""
     path = OutputFolder.for_job(spark, output_dir, "experiment_bundle_reload").path("bundle")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    classifier, history = fit_classifier(corpus, seed=seed)
+    classifier, history = fit_classifier(corpus)
     _evaluate_and_save(corpus, classifier, history, path, seed)
     loaded = load_experiment(spark, path).classifier
 
@@ -172,25 +154,18 @@ def _evaluate_and_save(
 
 
 def text_training_resume(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    seed: int = DEFAULT_SEED,
-    pause_after: int = 7,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 7
 ) -> DataFrame:
     """Train up to ``pause_after``, then finish from nothing but the state saved in ``progress``."""
     progress = OutputFolder.for_job(spark, output_dir, "text_training_resume").path("progress")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    fit_classifier(corpus, epochs=pause_after, seed=seed, progress_dir=progress)
-    _, history = fit_classifier(corpus, seed=seed, progress_dir=progress)
+    fit_classifier(corpus, epochs=pause_after, progress_dir=progress)
+    _, history = fit_classifier(corpus, progress_dir=progress)
     return history.select("epoch", "split", "texts", "resumed", "loss", "accuracy")
 
 
 def random_label_baseline(
-    spark: SparkSession,
-    data_dir: str,
-    seed: int = DEFAULT_SEED,
-    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train on labels of pure chance and return the history, as a check on the whole procedure.
 
@@ -198,36 +173,12 @@ def random_label_baseline(
     anything clearly better means that held-out labels leak into training.
     """
     drawn = read_sentences(spark, data_dir).withColumn("label", random_label(F.col(KEY), seed=seed))
-    _, history = fit_classifier(SplitCorpus.of(drawn), architecture, seed=seed)
-    return history.drop("resumed")
-
-
-def train_transformer(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    seed: int = DEFAULT_SEED,
-    epochs: int = DEFAULT_EPOCHS,
-) -> DataFrame:
-    """Train the full attention network, embeddings included, and return its history.
-
-    ``bundle/weights`` has the layout of the ``network_weights`` table. Started again with the same
-    output folder, the job carries on after its last complete epoch.
-    """
-    output = OutputFolder.for_job(spark, output_dir, "train_transformer")
-    corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    progress = output.path("progress")
-    classifier, history = fit_classifier(corpus, "transformer", epochs, seed, progress)
-    _evaluate_and_save(corpus, classifier, history, output.path("bundle"), seed)
+    _, history = fit_classifier(SplitCorpus.of(drawn))
     return history.drop("resumed")
 
 
 def train_on_noisy_text(
-    spark: SparkSession,
-    data_dir: str,
-    level: float = COMPARED_LEVEL,
-    seed: int = DEFAULT_SEED,
-    architecture: ArchitectureName = DEFAULT_ARCHITECTURE,
+    spark: SparkSession, data_dir: str, level: float = COMPARED_LEVEL, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Find out whether training on corrupted texts makes a model more robust to each kind of noise.
 
@@ -236,14 +187,8 @@ def train_on_noisy_text(
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
     noise, conditions = corpus.noise(seed), [Condition(CLEAN), *noisy_conditions(level)]
     versions = {c.noise_type: corpus.vocabulary.encode(noise.tokens_under(c)) for c in conditions}
-    build, schedule = ARCHITECTURES[architecture]
-    training = train(
-        corpus.labelled(TRAIN).withColumns(versions),
-        KEY,
-        {kind: Run(build(len(corpus.vocabulary)), kind) for kind in versions},
-        replace(schedule, seed=seed),
-        measure=False,
-    )
+    runs = {kind: Run(ngram_network(len(corpus.vocabulary)), kind) for kind in versions}
+    training = train(corpus.labelled(TRAIN).withColumns(versions), runs, NGRAM_SCHEDULE)
 
     verdicts = (
         F.struct(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.models.model import StoredNetwork
-from featurelab.models.text_classifier import ARCHITECTURES, TextClassifier
+from featurelab.models.text_classifier import TEXT_NETWORKS, TextClassifier
 from featurelab.operators.vocabulary import Vocabulary
 from featurelab.runtime.bounded import detach
 from featurelab.runtime.session import in_parallel
@@ -67,7 +67,7 @@ def load_experiment(spark: SparkSession, path: str) -> Experiment:
         lambda: detach(read("history"), MAX_REPORT_ROWS, "history rows"),
         lambda: detach(read("results"), MAX_REPORT_ROWS, "results"),
     )
-    model = stored.load(ARCHITECTURES[stored.name].network(len(vocabulary)))
+    model = stored.load(TEXT_NETWORKS[stored.name](len(vocabulary)))
     return Experiment(TextClassifier(vocabulary, model), history, results)
 
 

@@ -21,7 +21,7 @@ def test_a_job_runs_with_its_options_and_saves_its_result(tiny_data, tmp_path, c
     ("arguments", "complaint"),
     [
         (["text_tokenize"], "required: --data-dir"),
-        (["image_model_study", "--data-dir", "x", "--networks", "huge"], "invalid choice: 'huge'"),
+        (["image_model_study", "--data-dir", "x", "--epochs", "many"], "invalid int value: 'many'"),
     ],
 )
 def test_a_missing_or_wrong_option_is_named(capsys, arguments, complaint):

@@ -126,7 +126,7 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, tiny_data, monkeypatch
 
 
 def test_weights_round_trip_through_their_table(spark):
-    network = dense_network(FIXED_SCALE, hidden=[3], dropout=[0.0])
+    network = dense_network(FIXED_SCALE, hidden=[3])
     weights = np.random.default_rng(0).random(network.parameter_count, np.float32)
     table = Model(network, weights).to_table(spark).repartition(3)
     assert (StoredNetwork(table, "dense").load(network).weights == weights).all()

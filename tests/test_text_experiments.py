@@ -1,12 +1,14 @@
+import os
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from featurelab.plans import text
 from featurelab.sources.bundle import MEMBERS, load_experiment, save_experiment
 from tests import brute_force
-from tests.support import add_file, assert_same_table, read_report, read_rows, rows_of
+from tests.support import add_file, assert_same_table, read_report, read_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -112,20 +114,17 @@ def test_models_trained_on_noise_are_compared_with_the_clean_one(spark, small_da
         assert accuracy["clean", row.noise_type] == row.accuracy
 
 
-def test_the_attention_network_learns_and_its_stored_weights_reproduce_its_loss(spark, tmp_path):
-    data_dir = _word_order_corpus(tmp_path / "data")
-    history = text.train_transformer(spark, data_dir, str(tmp_path), epochs=4)
-    final = history.where("epoch = 4 AND split = 'val'").first()
-    assert final.accuracy == 1
-
-    sentences = brute_force.table(data_dir, "sentences")
-    ids = brute_force.word_ids(sentences)
-    network = brute_force.Network(tmp_path / "bundle/weights", "transformer")
-    chances = [
-        network.transformer(brute_force.encode(row["text"], ids))[row["label"]]
-        for row in sentences[140:170]
-    ]
-    assert final.loss == pytest.approx(-np.mean(np.log(chances)), rel=1e-3)
+def test_probabilities_do_not_depend_on_tasks_or_arrow_batches(spark, small_data, tmp_path):
+    rows, files = pq.read_table(f"{small_data}/sentences.parquet"), os.cpu_count() + 3
+    for number in range(files):
+        data_dir = add_file(tmp_path, "sentences", rows[number::files])
+    usual = text.train_text_classifier(spark, small_data)
+    a_task_per_file = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "30",
+    }
+    with settings(spark, a_task_per_file):
+        assert_same_table(text.train_text_classifier(spark, data_dir), usual)
 
 
 def test_a_study_of_no_texts_still_lists_every_condition(spark, empty_data):

@@ -5,15 +5,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from featurelab.models import partial_sums, training
-from featurelab.models.layers import Chain, Frozen, Pass
+from featurelab.models import partial_sums
+from featurelab.models.layers import Chain, Fixed
 from featurelab.models.networks import (
     attention_network,
+    bank_classifier,
     conv_network,
     dense_network,
+    filter_bank,
     linear_network,
     ngram_network,
+    random_filters,
 )
+from featurelab.models.samples import Samples
 from featurelab.models.schedule import Run, Schedule
 from featurelab.models.training import train
 from featurelab.operators.images import FIXED_SCALE
@@ -21,7 +25,8 @@ from featurelab.runtime.bounded import local_frame
 from tests.support import assert_same_table, rows_of, settings
 
 RUNS = {"linear": Run(linear_network(4, classes=3), "x")}
-SCHEDULE = Schedule(epochs=3, batch_size=8, learning_rate=0.05, shards=3)
+SCHEDULE = Schedule(epochs=3, learning_rate=2.0, epsilon=1.0)
+BANK = filter_bank(FIXED_SCALE)
 
 
 @pytest.fixture
@@ -35,7 +40,7 @@ def samples(spark):
 
 
 def _weights(samples, schedule=SCHEDULE, **options):
-    return train(samples, "id", RUNS, schedule, **options).models["linear"].weights
+    return train(samples, RUNS, schedule, **options).models["linear"].weights
 
 
 def test_the_full_networks_have_their_known_sizes():
@@ -48,35 +53,26 @@ def test_the_full_networks_have_their_known_sizes():
 @pytest.mark.parametrize(
     ("network", "values", "length"),
     [
-        (dense_network(FIXED_SCALE, hidden=[5, 4], dropout=[0.3, 0.2]), 256, 3072),
-        (conv_network(FIXED_SCALE, blocks=[[2, 3], [4, 2]], hidden=[6]), 256, 3072),
-        (attention_network(9, width=8, heads=2, feed_forward=6), 9, 7),
+        (dense_network(FIXED_SCALE, hidden=[]), 256, 3072),
+        (bank_classifier(BANK, random_filters(BANK, 0)), 256, 3072),
         (ngram_network(9, pair_buckets=11), 9, 7),
     ],
-    ids=["dense", "conv", "attention", "ngram"],
+    ids=["pixels", "filters", "ngram"],
 )
-def test_the_gradient_of_every_layer_matches_finite_differences(network, values, length):
+def test_the_gradient_matches_finite_differences(spark, network, values, length):
     rng = np.random.default_rng(0)
-    inputs, labels = rng.integers(0, values, (5, length)), rng.integers(0, 2, 5)
-    weights = network.initial_weights(1) + rng.normal(0, 0.02, network.parameter_count)
-
-    def loss(at):
-        run = Pass(network.by_layer(at), at.dtype, rng=np.random.default_rng(2))
-        logits, _ = network.steps(inputs, run)
-        return np.mean(np.logaddexp.reduce(logits, 1) - logits[range(5), labels])
-
-    gradient = network.loss_gradient(weights, inputs, labels, np.random.default_rng(2))
-    for layer in network.steps.layers:
-        for part in (0, 1):
-            nudge = np.zeros_like(weights)
-            target = network.by_layer(nudge)[layer.name][part]
-            target[:] = rng.normal(0, 1e-7, target.shape)
-            change = (loss(weights + nudge) - loss(weights - nudge)) / 2
-            assert gradient @ nudge == pytest.approx(change, rel=1e-4, abs=1e-14), layer.name
+    rows = [("train", n % 2, rng.integers(0, values, length).tolist()) for n in range(5)]
+    weights, nudge = (rng.normal(0, size, network.parameter_count) for size in (0.02, 1e-6))
+    tried = {"at": weights, "above": weights + nudge, "below": weights - nudge}
+    table = local_frame(spark, rows, "split string, label int, x array<int>")
+    with Samples.cached(table, dict.fromkeys(tried, Run(network, "x"))) as cached:
+        found = cached.evaluate(tried, gradients=True)
+    _, above, below = (loss for *_, loss, _ in found.measures)
+    assert found.gradients["at"] @ nudge == pytest.approx((above - below) / 2, rel=1e-4)
 
 
 def test_history_is_measured_after_each_epoch(samples):
-    result = train(samples, "id", RUNS, SCHEDULE)
+    result = train(samples, RUNS, SCHEDULE)
     history = result.history.toPandas().set_index(["epoch", "split"])
     assert list(history.samples) == [200, 100] * 3
     assert history.loss[3, "train"] < history.loss[1, "train"] < np.log(3)
@@ -88,11 +84,11 @@ def test_history_is_measured_after_each_epoch(samples):
     assert accuracy > 0.9
 
 
-def test_weights_follow_the_seed_and_ignore_layout_and_held_out_rows(spark, samples):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        weights = _weights(samples)
-        assert (_weights(samples.where("split = 'train'").repartition(5)) == weights).all()
-        assert (_weights(samples, replace(SCHEDULE, seed=7)) != weights).any()
+def test_weights_ignore_tasks_arrow_batches_and_held_out_rows(spark, samples):
+    weights = _weights(samples.coalesce(1))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        divided = _weights(samples.where("split = 'train'").repartition(5))
+    np.testing.assert_allclose(divided, weights, rtol=1e-9)
 
 
 def test_losing_the_cached_samples_changes_nothing(spark, samples, monkeypatch):
@@ -102,64 +98,51 @@ def test_losing_the_cached_samples_changes_nothing(spark, samples, monkeypatch):
         spark.catalog.clearCache()
         return partial_sums.sum_over_partitions(*arguments)
 
-    monkeypatch.setattr(training, "sum_over_partitions", after_losing_the_cache)
+    monkeypatch.setattr("featurelab.models.samples.sum_over_partitions", after_losing_the_cache)
     assert (_weights(samples) == undisturbed).all()
 
 
 def test_tasks_that_fail_half_way_and_run_again_change_nothing(samples):
-    seen_batches = []
+    samples, seen_batches = samples.coalesce(1), []
 
-    def fail_on_first_attempt(inputs, dtype):
+    def fail_on_first_attempt(inputs):
         seen_batches.append(len(inputs))
         if len(seen_batches) == 3 and TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor is gone")
         return inputs
 
     steady = RUNS["linear"].network
-    flaky = replace(steady, steps=Chain(Frozen(fail_on_first_attempt), steady.steps))
-    retried = train(samples, "id", {"linear": Run(flaky, "x")}, SCHEDULE)
+    flaky = replace(steady, steps=Chain(Fixed(fail_on_first_attempt), steady.steps))
+    retried = train(samples, {"linear": Run(flaky, "x")}, SCHEDULE)
     assert (retried.models["linear"].weights == _weights(samples)).all()
     assert {row.samples for row in retried.history.collect()} == {200, 100}
 
 
-def test_adding_updates_in_tasks_gives_the_same_weights(samples, monkeypatch):
+def test_adding_gradients_as_a_tree_gives_the_same_weights(samples, monkeypatch):
     direct = _weights(samples)
     monkeypatch.setattr(partial_sums, "DIRECT_BYTES", 0)
+    monkeypatch.setattr(partial_sums, "_FAN_IN", 3)
     monkeypatch.setattr(partial_sums, "_PIECE_VALUES", 4)
-    np.testing.assert_allclose(_weights(samples), direct, rtol=1e-6)
-
-
-def test_a_long_epoch_is_averaged_in_parts_and_still_uses_every_row(samples, monkeypatch):
-    monkeypatch.setattr(training, "MAX_LOCAL_STEPS", 3)
-    history = train(samples, "id", RUNS, SCHEDULE).history.toPandas()
-    assert list(history.samples) == [200, 100] * 3
-    assert history.accuracy.iloc[-1] > 0.9
-
-
-def test_full_batch_training_does_not_depend_on_the_number_of_shards(samples):
-    one, many = (_weights(samples, replace(SCHEDULE, batch_size=None, shards=n)) for n in (1, 7))
-    np.testing.assert_allclose(one, many, rtol=1e-9)
+    np.testing.assert_allclose(_weights(samples.repartition(7)), direct, rtol=1e-9)
 
 
 def test_runs_that_share_passes_do_not_share_state(samples):
     runs = {**RUNS, "mirrored": Run(linear_network(4, classes=3), "mirror")}
-    together = train(samples.withColumn("mirror", F.reverse("x")), "id", runs, SCHEDULE).models
+    together = train(samples.withColumn("mirror", F.reverse("x")), runs, SCHEDULE).models
     assert (together["linear"].weights == _weights(samples)).all()
     assert (together["mirrored"].weights != together["linear"].weights).any()
 
 
-@pytest.mark.parametrize("batch_size", [8, None])
-def test_a_stopped_job_carries_on_from_its_last_complete_epoch(samples, tmp_path, batch_size):
-    schedule = replace(SCHEDULE, batch_size=batch_size)
-    train(samples, "id", RUNS, replace(schedule, epochs=2), str(tmp_path))
+def test_a_stopped_job_carries_on_from_its_last_complete_epoch(samples, tmp_path):
+    train(samples, RUNS, replace(SCHEDULE, epochs=2), str(tmp_path))
     (tmp_path / "epoch-0002" / "_COMPLETE").unlink()
     (tmp_path / "epoch-0002" / "state.npz").write_bytes(b"cut off")
 
-    resumed = train(samples, "id", RUNS, schedule, str(tmp_path)).history
-    uninterrupted = train(samples, "id", RUNS, schedule).history
+    resumed = train(samples, RUNS, SCHEDULE, str(tmp_path)).history
+    uninterrupted = train(samples, RUNS, SCHEDULE).history
     assert_same_table(resumed.drop("resumed"), uninterrupted.drop("resumed"))
     assert rows_of(resumed["epoch", "resumed"].distinct()) == [(1, False), (2, True), (3, True)]
-    assert_same_table(train(samples, "id", RUNS, schedule, str(tmp_path)).history, resumed)
+    assert_same_table(train(samples, RUNS, SCHEDULE, str(tmp_path)).history, resumed)
 
 
 def test_progress_of_other_samples_or_settings_is_refused(samples, tmp_path):
@@ -168,7 +151,7 @@ def test_progress_of_other_samples_or_settings_is_refused(samples, tmp_path):
     for rows, schedule in [
         (samples.where("id > 0"), SCHEDULE),
         (other_inputs, SCHEDULE),
-        (samples, replace(SCHEDULE, seed=1)),
+        (samples, replace(SCHEDULE, learning_rate=1.0)),
     ]:
         with pytest.raises(ValueError, match="other samples or settings"):
             _weights(rows, schedule, progress_dir=str(tmp_path))
