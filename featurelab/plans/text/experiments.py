@@ -105,7 +105,7 @@ def text_robustness_study(
     experiment = Experiment(classifier, history, _results(confusion, conditions))
     in_parallel(
         spark,
-        lambda: save_experiment(spark, output.path("bundle"), experiment),
+        lambda: save_experiment(output, experiment),
         lambda: output.report("classes", report_by_class(confusion, CONDITION)),
     )
     return experiment.results
@@ -131,13 +131,12 @@ def experiment_bundle_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Save an experiment as a bundle, load it, and show that it scores every sentence as before."""
-    path = OutputFolder.for_job(spark, output_dir, "experiment_bundle_reload").path("bundle")
+    output = OutputFolder.for_job(spark, output_dir, "experiment_bundle_reload")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
-    classifier, history = fit_classifier(corpus)
-    _evaluate_and_save(corpus, classifier, history, path, seed)
-    loaded = load_experiment(spark, path).classifier
+    experiment = run_experiment(corpus, seed)
+    loaded = load_experiment(spark, save_experiment(output, experiment)).classifier
 
-    before = classifier.classify(corpus.texts(*SPLITS)).select(
+    before = experiment.classifier.classify(corpus.texts(*SPLITS)).select(
         KEY, "tokens", F.col("probability").alias("score_saved")
     )
     return loaded.classify(before).select(
@@ -145,12 +144,12 @@ def experiment_bundle_reload(
     )
 
 
-def _evaluate_and_save(
-    corpus: SplitCorpus, classifier: TextClassifier, history: DataFrame, path: str, seed: int
-) -> None:
+def run_experiment(corpus: SplitCorpus, seed: int = DEFAULT_SEED) -> Experiment:
+    """Train a classifier, and test it on clean texts and under both kinds of noise."""
+    classifier, history = fit_classifier(corpus)
     conditions = [Condition(CLEAN), *noisy_conditions(COMPARED_LEVEL)]
     results = _results(confusion_under_noise(corpus, classifier, conditions, seed), conditions)
-    save_experiment(history.sparkSession, path, Experiment(classifier, history, results))
+    return Experiment(classifier, history, results)
 
 
 def text_training_resume(

@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    located = (_locate(spark, path) for path in (one, other))
+    full = (system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    shorter, longer = sorted(full, key=len)
+    return longer.startswith(shorter)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -117,11 +125,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like ``store`` whose tables lie in a new folder and last until the block ends."""
-    folder = new_scratch_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """An unused path that begins with ``prefix``. What is still there afterwards is removed."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``store`` whose tables lie in a new folder and last until the block ends."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/featurelab/{purpose}") as folder:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")

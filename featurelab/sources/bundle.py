@@ -27,22 +27,20 @@ class Experiment:
     results: DataFrame
 
 
-def save_experiment(spark: SparkSession, path: str, experiment: Experiment) -> None:
-    """Write or replace a bundle.
-
-    The list of contents is emptied first and filled last, so a save that stops half-way can never
-    be loaded as a mixture of two experiments.
-    """
-    folder = OutputFolder(spark, path)
+def save_experiment(output: OutputFolder, experiment: Experiment, name: str = "bundle") -> str:
+    """Write a bundle beside any earlier one, swap the whole folder in, and return its path."""
+    spark = output.spark
     tables = {
         "weights": experiment.classifier.model.to_table(spark),
         **experiment.classifier.vocabulary.to_maps(spark),
         "history": experiment.history.coalesce(1),
         "results": experiment.results.coalesce(1),
     }
-    write_json(spark, folder.path(_CONTENTS), {})
-    folder.tables(tables)
-    write_json(spark, folder.path(_CONTENTS), {name: _files(spark, path, name) for name in MEMBERS})
+    with output.replacing(name) as draft:
+        OutputFolder(spark, draft).tables(tables)
+        contents = {member: _files(spark, draft, member) for member in MEMBERS}
+        write_json(spark, f"{draft}/{_CONTENTS}", contents)
+    return output.path(name)
 
 
 def load_experiment(spark: SparkSession, path: str) -> Experiment:

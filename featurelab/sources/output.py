@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -14,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.runtime.bounded import collect_bounded
 from featurelab.runtime.session import in_parallel
-from featurelab.runtime.storage import exists, move, new_scratch_folder, write_json
+from featurelab.runtime.storage import (
+    exists,
+    move,
+    new_scratch_folder,
+    overlap,
+    temporary_folder,
+    write_json,
+)
 from featurelab.sources.csv_files import read_written_csv, write_csv
 
 MAX_REPORT_ROWS = 10_000
@@ -26,26 +34,35 @@ log = logging.getLogger(__name__)
 class OutputFolder:
     """A job's named results. Writing one again replaces it; all else in the folder is left alone.
 
-    Nothing is ever deleted. A table that is replaced is kept under ``_replaced``, so a mistyped
-    folder or a run that fails half-way cannot destroy an earlier result.
+    A result is written under another name and takes its place only when it is complete, so a run
+    that fails leaves the earlier one where it was. A replaced result is kept under ``_replaced``.
+    A result that would overlap one of the job's ``inputs`` is refused.
     """
 
     spark: SparkSession
     root: str
+    inputs: Sequence[str] = ()
 
     @classmethod
-    def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> OutputFolder:
+    def for_job(
+        cls, spark: SparkSession, output_dir: str | None, job: str, *inputs: str | None
+    ) -> OutputFolder:
         """``output_dir`` if there is one, else a new folder under ``spark.checkpoint.dir``."""
         root = output_dir or new_scratch_folder(spark, job)
         log.info("%s writes to %s", job, root)
-        return cls(spark, root)
+        return cls(spark, root, [path for path in inputs if path])
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        path = f"{self.root}/{name}"
+        for source in self.inputs:
+            if overlap(self.spark, path, source):
+                raise ValueError(f"the result {path} would overlap the input {source}")
+        return path
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so that nothing is computed twice."""
-        df.write.parquet(self._vacant(name), partitionBy=list(partition_by) or None)
+        with self.replacing(name) as draft:
+            df.write.parquet(draft, partitionBy=list(partition_by) or None)
         written = self.spark.read.schema(df.schema).parquet(self.path(name))
         return written.select(*df.columns) if partition_by else written
 
@@ -55,7 +72,8 @@ class OutputFolder:
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write headed CSV and return what reading it back gives."""
-        write_csv(df, self._vacant(name))
+        with self.replacing(name) as draft:
+            write_csv(df, draft)
         return read_written_csv(self.spark, self.path(name), df.schema)
 
     def report(self, name: str, content: DataFrame | Any) -> None:
@@ -65,9 +83,13 @@ class OutputFolder:
         write_json(self.spark, self.path(f"reports/{name}.json"), content)
         log.info("%s: %s", name, json.dumps(content, ensure_ascii=False))
 
-    def _vacant(self, name: str) -> str:
-        """The path for a result, after whatever was there has been put in safe keeping."""
-        if exists(self.spark, self.path(name)):
-            kept = f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}"
-            move(self.spark, self.path(name), self.path(kept))
-        return self.path(name)
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new path to write to, which becomes the result ``name`` if the block succeeds."""
+        target = self.path(name)
+        with temporary_folder(self.spark, self.path("_draft")) as draft:
+            yield draft
+            if exists(self.spark, target):
+                kept = f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}"
+                move(self.spark, target, self.path(kept))
+            move(self.spark, draft, target)

@@ -2,10 +2,18 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from featurelab.runtime.bounded import collect_bounded, literal
 from featurelab.runtime.session import in_parallel
-from featurelab.runtime.storage import new_scratch_folder, read_json, shared_folder, write_json
+from featurelab.runtime.storage import (
+    exists,
+    new_scratch_folder,
+    read_json,
+    shared_folder,
+    working_tables,
+    write_json,
+)
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table, spread
 from tests.support import add_file, read_rows, rows_of
@@ -73,6 +81,31 @@ def test_writing_again_replaces_a_table_and_loses_nothing(spark, tmp_path):
     assert [len(read_rows(kept)) for kept in tmp_path.glob("_replaced/*/numbers")] == [4]
 
 
+@pytest.mark.parametrize("write", [OutputFolder.table, OutputFolder.csv])
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path, write):
+    output = OutputFolder(spark, str(tmp_path))
+    earlier = write(output, "numbers", spark.range(2))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write(output, "numbers", spark.range(1, numPartitions=1).selectExpr("1 div id AS id"))
+    assert rows_of(earlier) == [(0,), (1,)]
+    assert os.listdir(tmp_path) == ["numbers"]
+
+
+@pytest.mark.parametrize("source", [".", "out/numbers", "out/numbers/part.csv"])
+def test_a_result_that_overlaps_an_input_is_refused(spark, tmp_path, source):
+    output = OutputFolder.for_job(spark, f"{tmp_path}/out", "job", f"file://{tmp_path}/{source}")
+    with pytest.raises(ValueError, match="would overlap the input"):
+        output.table("numbers", spark.range(1))
+    assert os.listdir(tmp_path) == []
+
+
+def test_working_tables_last_until_their_block_ends(spark):
+    with working_tables(spark, "job") as stored:
+        table = stored(spark.range(1))
+        assert rows_of(table) == [(0,)]
+    assert not any(exists(spark, file) for file in table.inputFiles())
+
+
 def test_only_tables_of_few_small_files_are_shuffled_for_parallelism(spark, tmp_path):
     folder, cores = tmp_path / "with space", spark.sparkContext.defaultParallelism
     data_dir = add_file(folder, "sentences", [(1, "a", 1)])

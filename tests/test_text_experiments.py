@@ -7,6 +7,7 @@ import pytest
 
 from featurelab.plans import text
 from featurelab.sources.bundle import MEMBERS, load_experiment, save_experiment
+from featurelab.sources.output import OutputFolder
 from tests import brute_force
 from tests.support import add_file, assert_same_table, read_report, read_rows, rows_of, settings
 
@@ -57,7 +58,10 @@ def test_saving_again_replaces_the_whole_bundle(spark, study, awkward_data, tmp_
         assert saved == loaded
         assert prediction == (loaded > 0.5)
 
-    save_experiment(spark, f"{tmp_path}/bundle", load_experiment(spark, f"{tmp_path}/bundle"))
+    earlier = {file.name for file in (tmp_path / "bundle").rglob("*.parquet")}
+    output = OutputFolder(spark, str(tmp_path))
+    save_experiment(output, load_experiment(spark, output.path("bundle")))
+    assert not earlier & {file.name for file in (tmp_path / "bundle").rglob("*")}
     stored = {row["token"]: row["token_id"] for row in read_rows(tmp_path / "bundle/token_to_id")}
     assert stored == {"<PAD>": 0, "<UNK>": 1, **ids}
     assert len(read_rows(tmp_path / "bundle/results")) == 3
