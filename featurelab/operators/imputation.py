@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.levels import level_counts
 from featurelab.operators.lookup import Lookup
-from featurelab.operators.quantiles import group_medians
+from featurelab.operators.quantiles import exact_quantiles, group_medians
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,14 @@ class GroupMedianImputer:
         """Learn exact medians, or cheaper approximate ones if a ``rank_error`` is allowed."""
         return cls(column, Lookup.compute(group_medians(df, column, by, rank_error), by))
 
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, column: str, by: Sequence[str], weight: str
+    ) -> GroupMedianImputer:
+        """Learn exact medians from rows that each stand for ``weight`` equal ones."""
+        halves = exact_quantiles(counts, column, [0.5], by, weight)
+        return cls(column, Lookup.compute(halves.withColumn("quantiles", halves.quantiles[0]), by))
+
     def transform(self, df: DataFrame) -> DataFrame:
         filled = F.coalesce(self.column, "_median")
         return self.medians.attach(df, "_median").withColumn(self.column, filled).drop("_median")
@@ -41,10 +49,12 @@ class ModeImputer:
     mode: Any
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, seen_by: str | None = None) -> ModeImputer:
+    def fit(
+        cls, df: DataFrame, column: str, seen_by: str | None = None, weight: str | None = None
+    ) -> ModeImputer:
         """A tie goes to the smallest value, or to the lowest ``seen_by`` if that is named."""
-        tie_break = "first_seen" if seen_by else "value"
-        top = level_counts(df, [column], seen_by).orderBy(F.desc("row_count"), tie_break).first()
+        counts = level_counts(df, [column], seen_by, weight)
+        top = counts.orderBy(F.desc("row_count"), "first_seen" if seen_by else "value").first()
         return cls(column, top["value"] if top else None)
 
     def transform(self, df: DataFrame) -> DataFrame:

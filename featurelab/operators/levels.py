@@ -14,13 +14,19 @@ from featurelab.runtime.session import in_parallel
 from featurelab.runtime.storage import checkpoint
 
 
-def level_counts(df: DataFrame, columns: Sequence[str], seen_by: str | None = None) -> DataFrame:
-    """``row_count`` per ``column_name`` and ``value``; ``first_seen`` is the lowest ``seen_by``."""
-    keep = [seen_by] if seen_by else []
+def level_counts(
+    df: DataFrame, columns: Sequence[str], seen_by: str | None = None, weight: str | None = None
+) -> DataFrame:
+    """``row_count`` per ``column_name`` and ``value``; ``first_seen`` is the lowest ``seen_by``.
+
+    A row counts once, or as often as its ``weight`` column says.
+    """
+    rows = F.sum(weight) if weight else F.count("*")
+    first_seen = [F.min(seen_by).alias("first_seen")] if seen_by else []
     return (
-        stack_columns(df, columns, keep)
+        stack_columns(df, columns, [name for name in (seen_by, weight) if name])
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count"), *(F.min(key).alias("first_seen") for key in keep))
+        .agg(rows.alias("row_count"), *first_seen)
     )
 
 

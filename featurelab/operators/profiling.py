@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.operators.columns import named, stack_columns, summarize_columns
+from featurelab.operators.ordering import head_rows, tail_rows
 from featurelab.operators.quantiles import approximate_quantiles, exact_quantiles
 from featurelab.runtime.bounded import collect_bounded, literal, local_frame
 
@@ -43,6 +44,17 @@ def fill_profile(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first and last ``n`` rows in key order, with their ``side`` and ``row_no`` from 1."""
+
+    def numbered(side: str, rows: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("row"))))
+        listed = rows.agg(in_order["row"].alias("rows")).select(F.posexplode("rows"))
+        return listed.select(F.lit(side).alias("side"), (F.col("pos") + 1).alias("row_no"), "col.*")
+
+    return numbered("head", head_rows(df, key, n)).union(numbered("tail", tail_rows(df, key, n)))
+
+
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample (``std_value``) and population deviation, and extremes."""
 

@@ -16,17 +16,23 @@ MAX_VALUES_IN_MEMORY = 200_000
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """``quantiles`` of each group with a value and without a null key.
 
     Quantile ``p`` of ``n`` values lies at place ``p * (n - 1)``, interpolated linearly. Equal
-    values are counted before the shuffle; many distinct ones are ranked range by range.
+    values are counted before the shuffle; many distinct ones are ranked range by range. A row
+    counts once, or as often as its ``weight`` column says.
     """
-    values = df.select(*by, F.col(column).cast("double").alias("_value"))
+    rows = (F.col(weight) if weight else F.lit(1)).alias("_rows")
+    values = df.select(*by, F.col(column).cast("double").alias("_value"), rows)
     for name in values.columns:
         values = values.where(F.col(name).isNotNull())
-    counts = checkpoint(values.groupBy(*by, "_value").agg(F.count("*").alias("_rows")))
+    counts = checkpoint(values.groupBy(*by, "_value").agg(F.sum("_rows").alias("_rows")))
 
     if counts.count() <= MAX_VALUES_IN_MEMORY:
         quantiles = F.percentile("_value", list(probabilities), F.col("_rows"))

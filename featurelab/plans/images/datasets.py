@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from featurelab.functions.tensors import ChannelScale, normalize_channels
 from featurelab.operators.images import (
     CLASS_NAMES,
     FIXED_SCALE,
-    IMAGE_SHAPE,
     OK,
     channel_statistics,
     fitted_scale,
@@ -20,6 +17,7 @@ from featurelab.operators.images import (
     pixel_sums,
     usable_images,
 )
+from featurelab.operators.lookup import Lookup
 from featurelab.operators.ordering import Ordering
 from featurelab.operators.splits import TEST, TRAIN, batch_number
 from featurelab.runtime.bounded import local_frame
@@ -29,7 +27,6 @@ from featurelab.sources.tables import read_table, spread
 
 KEY = "image_id"
 BATCH_SIZE = 128
-_IMAGE_BYTES = 2 * math.prod(IMAGE_SHAPE)
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +85,15 @@ def image_dataset_normalized(
     output = OutputFolder.for_job(spark, output_dir, "image_dataset_normalized")
     images = read_images(spark, data_dir)
     usable = screen_images(output, images)
-    order = Ordering(usable, [KEY], by=["split"], row_bytes=_IMAGE_BYTES)
-    tensors = order.number(usable_images(images)).select(
+    # Only ids are sorted. An image that finds no batch number was not usable.
+    numbered = Ordering(usable.select(KEY, "split"), [KEY], by=["split"]).number()
+    batch = batch_number(F.col("row_index"), batch_size).alias("batch_no")
+    batched = Lookup.compute(numbered.select(KEY, batch), [KEY]).attach(images, "batch_no")
+    tensors = spread(batched.where(F.col("batch_no").isNotNull()), KEY).select(
         KEY,
         "split",
         "label",
-        batch_number(F.col("row_index"), batch_size).alias("batch_no"),
+        "batch_no",
         normalize_channels(F.col("pixels"), FIXED_SCALE, channel_first=True).alias("tensor"),
     )
     output.report("split_sizes", usable.groupBy("split").count())

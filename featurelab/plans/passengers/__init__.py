@@ -1,6 +1,7 @@
 """From passenger records to model-ready features."""
 
 from featurelab.plans.passengers.features import (
+    finished_features_preview,
     manifest_to_features,
     passenger_features_fixed,
     passenger_features_open,
@@ -36,6 +37,7 @@ __all__ = [
     "age_group_medians",
     "category_levels",
     "column_modes",
+    "finished_features_preview",
     "holdout_feature_transform",
     "impute_age_and_port",
     "impute_fare_approx_median",

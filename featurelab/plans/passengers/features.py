@@ -6,19 +6,22 @@ fields of that CSV hold line breaks, set ``multi_line``; each file is then read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.features import map_encode
+from featurelab.functions.features import equals_flag, map_encode
 from featurelab.operators.columns import select_by_prefix
 from featurelab.operators.encoding import indicator_prefix
-from featurelab.operators.profiling import describe, fill_profile
+from featurelab.operators.profiling import describe, fill_profile, preview
 from featurelab.operators.versions import keep_latest
 from featurelab.plans.passengers.files import store_manifest
 from featurelab.plans.passengers.preparation import (
     BASE_FEATURES,
     CATEGORIES,
     FIXED_INDICATORS,
+    FIXED_LEVELS,
     KEY,
     OPEN_RULES,
     SEX_CODES,
@@ -26,7 +29,9 @@ from featurelab.plans.passengers.preparation import (
     fixed_features,
     read_passengers,
 )
+from featurelab.runtime.bounded import literal
 from featurelab.runtime.session import in_parallel
+from featurelab.runtime.storage import store
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.passenger_csv import RECORD_VERSION, accepted_records, read_passenger_csv
 from featurelab.sources.tables import read_table, schema_of
@@ -44,16 +49,18 @@ def passenger_features_fixed(
     The input is a data folder or a headed CSV. The job writes ``features`` as CSV, without the
     indicators of levels that never occur, ``sex_codes``, and reports on gaps and features.
     """
-    output = OutputFolder.for_job(spark, output_dir, "passenger_features_fixed")
-    passengers = _read_input(output, data_dir, csv_path, multi_line)
+    output = OutputFolder.for_job(spark, output_dir, "passenger_features_fixed", csv_path)
+    passengers = _read_input(spark, data_dir, csv_path, multi_line)
     preparation = Preparation.fit(passengers)
-    features = fixed_features(preparation.transform(passengers))
+    prepared = _store_prepared(preparation, passengers)
+    features = fixed_features(prepared)
     in_parallel(
         spark,
         lambda: _export_fixed(output, preparation, features),
-        lambda: _report_missing(output, preparation, passengers),
+        lambda: _report_missing(output, passengers, prepared),
         lambda: output.table("sex_codes", preparation.sexes.codes.table),
         lambda: output.report("feature_summary", describe(features, BASE_FEATURES)),
+        lambda: output.report("preview", preview(features, KEY)),
     )
     return features
 
@@ -71,12 +78,13 @@ def passenger_features_open(
     ``quarantine``. The CSV in ``features`` has a named column per indicator. The result holds the
     indicators, and the names of the set ones, in arrays, so its schema is stable.
     """
-    output = OutputFolder.for_job(spark, output_dir, "passenger_features_open")
-    delivered = _read_input(output, data_dir, csv_path, multi_line)
-    has_code = map_encode(F.col("sex"), SEX_CODES).isNotNull()
-    passengers = delivered.where(has_code)
+    output = OutputFolder.for_job(spark, output_dir, "passenger_features_open", csv_path)
+    delivered = _read_input(spark, data_dir, csv_path, multi_line)
+    passengers, rejected = delivered.where(_has_sex_code()), F.col("rejected")
     preparation = Preparation.fit(passengers, OPEN_RULES)
-    prepared = preparation.transform(passengers)
+    marked = delivered.withColumn("rejected", F.when(~_has_sex_code(), F.struct("*")))
+    stored = _store_prepared(preparation, marked, "rejected")
+    prepared = stored.where(rejected.isNull())
 
     prefixes = [indicator_prefix(column) for column in CATEGORIES]
     base = [KEY, *BASE_FEATURES]
@@ -84,9 +92,10 @@ def passenger_features_open(
     in_parallel(
         spark,
         lambda: output.csv("features", wide),
-        lambda: output.table("quarantine", delivered.where(~has_code)),
-        lambda: _report_missing(output, preparation, passengers),
+        lambda: output.table("quarantine", stored.where(rejected.isNotNull()).select("rejected.*")),
+        lambda: _report_missing(output, passengers, prepared),
         lambda: output.report("scaling", preparation.scaler.check(prepared)),
+        lambda: output.report("preview", preview(wide, KEY)),
     )
     active = F.array(*(F.concat(F.lit(prefix), name) for prefix, name in zip(prefixes, CATEGORIES)))
     return prepared.select(
@@ -117,17 +126,67 @@ def manifest_to_features(
     return written.select(KEY, *BASE_FEATURES, *indicators)
 
 
+def finished_features_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the size, columns and first and last five rows of the fixed and the open features."""
+    passengers = read_passengers(spark, data_dir)
+
+    def fixed() -> DataFrame:
+        preparation = Preparation.fit(passengers)
+        listed = {
+            column: [level for level in seen if level in FIXED_LEVELS[column]]
+            for column, seen in preparation.indicators.levels.items()
+        }
+        return _preview_variant("fixed", passengers, preparation, listed)
+
+    def open_ended() -> DataFrame:
+        kept = passengers.where(_has_sex_code())
+        preparation = Preparation.fit(kept, OPEN_RULES)
+        return _preview_variant("open", kept, preparation, preparation.indicators.levels)
+
+    first, second = in_parallel(spark, fixed, open_ended)
+    return first.union(second)
+
+
+def _preview_variant(
+    variant: str, passengers: DataFrame, preparation: Preparation, levels: Mapping[str, list[str]]
+) -> DataFrame:
+    """Only the ten rows that are shown get transformed."""
+    columns = {name: F.col(name) for name in BASE_FEATURES} | {
+        indicator_prefix(column) + level: equals_flag(F.col(column), level)
+        for column in CATEGORIES
+        for level in levels[column]
+    }
+    return preparation.transform(preview(passengers, KEY)).select(
+        F.lit(variant).alias("variant"),
+        "side",
+        "row_no",
+        KEY,
+        F.lit(passengers.count()).cast("bigint").alias("row_count"),
+        literal(list(columns), "array<string>").alias("column_names"),
+        F.array(*(value.cast("double") for value in columns.values())).alias("column_values"),
+    )
+
+
+def _has_sex_code() -> Column:
+    return map_encode(F.col("sex"), SEX_CODES).isNotNull()
+
+
 def _read_input(
-    output: OutputFolder, data_dir: str | None, csv_path: str | None, multi_line: bool
+    spark: SparkSession, data_dir: str | None, csv_path: str | None, multi_line: bool
 ) -> DataFrame:
     """CSV is parsed once into a typed copy, from which each statistic reads only its columns."""
     if (data_dir is None) == (csv_path is None):
         raise ValueError("give either a data folder or a passenger CSV")
     if csv_path is None:
-        return read_passengers(output.spark, data_dir)
+        return read_passengers(spark, data_dir)
     required = [name for name in schema_of("passengers").names if name != "ticket"]
-    parsed = read_passenger_csv(output.spark, csv_path, required, multi_line=multi_line)
-    return output.table("passengers", parsed)
+    return store(read_passenger_csv(spark, csv_path, required, multi_line=multi_line), "passengers")
+
+
+def _store_prepared(preparation: Preparation, passengers: DataFrame, *keep: str) -> DataFrame:
+    """The narrow table of finished values, from which the export and all reports are made."""
+    prepared = preparation.transform(passengers).select(KEY, *BASE_FEATURES, *CATEGORIES, *keep)
+    return store(prepared, "prepared_passengers")
 
 
 def _export_fixed(output: OutputFolder, preparation: Preparation, features: DataFrame) -> DataFrame:
@@ -139,6 +198,5 @@ def _export_fixed(output: OutputFolder, preparation: Preparation, features: Data
     return output.csv("features", features.drop(*never_seen))
 
 
-def _report_missing(output: OutputFolder, preparation: Preparation, passengers: DataFrame) -> None:
-    filled = preparation.fill(passengers).select("age", "embarked")
-    output.report("missing_values", fill_profile(passengers, filled))
+def _report_missing(output: OutputFolder, passengers: DataFrame, prepared: DataFrame) -> None:
+    output.report("missing_values", fill_profile(passengers, prepared.select("age", "embarked")))

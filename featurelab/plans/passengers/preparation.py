@@ -22,6 +22,7 @@ from featurelab.operators.encoding import LabelEncoder, OneHotEncoder
 from featurelab.operators.imputation import GroupMedianImputer, ModeImputer
 from featurelab.operators.scaling import Standardizer
 from featurelab.runtime.session import in_parallel
+from featurelab.runtime.storage import checkpoint
 from featurelab.sources.tables import read_table
 
 KEY = "passenger_id"
@@ -120,19 +121,25 @@ class Preparation:
 
     @classmethod
     def fit(cls, passengers: DataFrame, rules: Rules = FIXED_RULES) -> Preparation:
-        """Scaling is fitted after ages are filled, and levels are listed after ports are."""
+        """Scaling is fitted after ages are filled, and levels are listed after ports are.
+
+        The passengers are read twice: to count their kinds, from which medians, mode, levels and
+        sexes all follow, and for the moments.
+        """
         derived = with_derived_features(passengers, rules.missing_deck)
+        by_kind = derived.groupBy(*AGE_GROUP, "age", *CATEGORIES)
+        kinds = checkpoint(by_kind.agg(F.count("*").alias("rows"), F.min(KEY).alias(KEY)))
 
         def fit_numbers() -> tuple[GroupMedianImputer, Standardizer]:
-            ages = GroupMedianImputer.fit(derived, "age", AGE_GROUP)
+            ages = GroupMedianImputer.from_counts(kinds, "age", AGE_GROUP, weight="rows")
             return ages, Standardizer.fit(ages.transform(derived), SCALED)
 
         def fit_categories() -> tuple[ModeImputer, OneHotEncoder]:
-            ports = ModeImputer.fit(derived, "embarked", rules.seen_by)
-            return ports, OneHotEncoder.fit(ports.transform(derived), CATEGORIES, rules.seen_by)
+            ports = ModeImputer.fit(kinds, "embarked", rules.seen_by, weight="rows")
+            return ports, OneHotEncoder.fit(ports.transform(kinds), CATEGORIES, rules.seen_by)
 
         def fit_sexes() -> LabelEncoder | None:
-            return None if rules.sex_codes else LabelEncoder.fit(derived, "sex")
+            return None if rules.sex_codes else LabelEncoder.fit(kinds, "sex")
 
         numbers, categories, sexes = in_parallel(
             passengers.sparkSession, fit_numbers, fit_categories, fit_sexes

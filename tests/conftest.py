@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from featurelab.runtime.session import build_session
 from tests import awkward_rows
-from tests.support import add_file
+from tests.support import add_file, physical_plan
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -30,14 +31,41 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that the test writes, checkpoints or fetches as Arrow."""
+    plans = []
+
+    def record(owner, action):
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(getattr(self, "_df", self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("parquet", "csv"):
+        record(DataFrameWriter, action)
+    for action in ("checkpoint", "toArrow"):
+        record(type(spark.range(0)), action)
+    return plans
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 def _data_folder(folder: Path, tables: dict[str, list], weights_from: str) -> str:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,9 +55,8 @@ def rows_of(df: DataFrame, *order: str) -> list[tuple]:
 
 
 def physical_plan(df: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print; capturing that output is not safe in a job's threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -21,8 +21,8 @@ def _stated_in_sql():
 
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize(("job", "sql"), list(_stated_in_sql()))
-def test_job_matches_sql(spark, request, tables, job, sql):
+def test_job_matches_sql(spark, request, executed_plans, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert_same_table(result, run_sql(sql, data_dir))
-    assert not re.search(UNSCALABLE, physical_plan(result))
+    assert_same_table(job(spark, data_dir), run_sql(sql, data_dir))
+    assert executed_plans
+    assert not [plan for plan in executed_plans if re.search(UNSCALABLE, plan)]

@@ -1,4 +1,6 @@
 import csv
+import shutil
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -56,6 +58,35 @@ def test_fixed_features_from_a_csv_file(spark, delivered, tmp_path):
     assert list(missing["age"].values()) == [6, "double", 7, 3, 1]
     summary = {row["column_name"]: row for row in read_report(out, "feature_summary")}
     assert summary["fare"]["std_value"] == pytest.approx(np.sqrt(7 / 6))
+    shown = [(row["side"], row["passenger_id"]) for row in read_report(out, "preview")]
+    assert sorted(shown) == [("head", n) for n in range(1, 6)] + [("tail", n) for n in range(3, 8)]
+
+
+def test_features_can_be_made_beside_the_export_that_they_read(spark, tiny_data, tmp_path):
+    exported = passengers.passenger_csv_export(spark, tiny_data, str(tmp_path))
+    job = partial(passengers.passenger_features_fixed, spark, output_dir=str(tmp_path))
+    assert job(csv_path=f"{tmp_path}/passengers", multi_line=True).count() == exported.count()
+    shutil.copytree(tmp_path / "passengers", tmp_path / "features" / "input")
+    with pytest.raises(ValueError, match="would overlap the input"):
+        job(csv_path=f"{tmp_path}/features/input", multi_line=True)
+
+
+@pytest.mark.parametrize("tables", ["tiny_data", "awkward_data", "empty_data"])
+def test_the_preview_shows_the_ends_of_both_exported_files(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    shown = passengers.finished_features_preview(spark, data_dir).collect()
+    for variant in ("fixed", "open"):
+        getattr(passengers, f"passenger_features_{variant}")(spark, data_dir, f"{tmp_path}/{variant}")
+        written = _written_csv(tmp_path / variant / "features")
+        own = sorted(row for row in shown if row.variant == variant)
+        assert [row.row_no for row in own] == list(range(1, len(written[:5]) + 1)) * 2
+        for row, expected in zip(own, written[:5] + written[-5:], strict=True):
+            key, *values = (float(value) if value else None for value in expected.values())
+            assert (float(row.passenger_id), row.row_count) == (key, len(written))
+            assert row.column_values == pytest.approx(values)
+            headers = [name.lower().removesuffix("_2") for name in list(expected)[1:]]
+            assert [name.lower() for name in row.column_names] == headers
+            assert "Title_Mr" in row.column_names
 
 
 def test_open_features_keep_every_level_in_order_of_appearance(spark, delivered, tmp_path):

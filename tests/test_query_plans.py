@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from featurelab.operators.splits import OrderedSplit
 from featurelab.plans import images, passengers, runs, text
@@ -40,6 +41,25 @@ def test_applying_a_vocabulary_or_a_model_needs_no_shuffle(spark, many_files, jo
     assert plan.count("regexp_extract_all") <= 1
 
 
+def test_images_are_numbered_without_shuffling_their_pixels(spark, many_files, executed_plans):
+    images.image_dataset_normalized(spark, many_files)
+    with_pixels = [plan for plan in executed_plans if re.search("FileScan.*pixels", plan)]
+    assert len(with_pixels) == 2
+    assert not any(re.search(r"\bExchange", plan) for plan in with_pixels)
+
+
+@pytest.mark.parametrize(
+    "job", [passengers.passenger_features_fixed, passengers.passenger_features_open]
+)
+def test_a_feature_job_reads_its_input_at_most_four_times(spark, tiny_data, monkeypatch, job):
+    table = passengers.features.read_passengers(spark, tiny_data)
+    rows_read = spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(passengers.features, "read_passengers", lambda *_: table.where(count_row()))
+    job(spark, tiny_data).collect()
+    assert 0 < rows_read.value <= 4 * table.count()
+
+
 def _scan_detail(df, heading):
     return re.search(rf"{heading}: (.*)", physical_plan(df, "formatted")).group(1)
 
