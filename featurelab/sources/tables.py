@@ -43,6 +43,8 @@ SCHEMAS = {
 
 # The usual size of a Parquet row group, the smallest piece of a file that a task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
+# A backlog is worked off in micro-batches of this size for each core.
+BATCH_BYTES_PER_CORE = _ROW_GROUP_BYTES
 
 
 def schema_of(name: str) -> StructType:
@@ -82,9 +84,15 @@ def stream_table(
     files_per_batch: int | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """A table as a stream of the files that it has and gains, optionally ``spread`` by a key."""
+    """A table as a stream of the files that it has and gains, optionally ``spread`` by a key.
+
+    A micro-batch holds ``files_per_batch`` files, or else ``BATCH_BYTES_PER_CORE`` for each core.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file is skipped if it was last modified a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")

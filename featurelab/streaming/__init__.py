@@ -2,7 +2,8 @@
 
 Each call handles the input files that earlier calls with the same ``output_dir`` have not seen,
 and returns the stored result so far. A call that was stopped is repeated safely: every micro-batch
-writes to a folder of its own, so a replay replaces its output instead of adding to it.
+writes to a folder of its own, so a replay replaces its output instead of adding to it. Other
+jobs read an appended table as plain Parquet, and an upserted one with ``sinks.read_upserted``.
 """
 
 from featurelab.streaming.images import stream_image_scores

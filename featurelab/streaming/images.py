@@ -13,7 +13,7 @@ from featurelab.plans.images.stored_models import stored_dense_model
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import stream_table
-from featurelab.streaming.sinks import AppendTable, drain
+from featurelab.streaming.sinks import AppendTable, cached, drain
 
 
 def _predict(model: Model, checked: DataFrame) -> DataFrame:
@@ -42,11 +42,12 @@ def stream_image_scores(
     quarantine = AppendTable(output, "quarantine", checked.schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        in_parallel(
-            spark,
-            lambda: predictions.append(_predict(model, batch), number),
-            lambda: quarantine.append(batch.where(F.col("status") != OK), number),
-        )
+        with cached(batch):
+            in_parallel(
+                spark,
+                lambda: predictions.append(_predict(model, batch), number),
+                lambda: quarantine.append(batch.where(F.col("status") != OK), number),
+            )
 
     drain(checked, output, handle)
     return predictions.read()

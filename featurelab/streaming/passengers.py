@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from featurelab.operators.versions import keep_latest
 from featurelab.plans.passengers.preparation import KEY, Preparation, read_passengers
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.fitted_state import load_fitted, save_fitted
@@ -20,7 +18,7 @@ from featurelab.sources.passenger_csv import (
     rejected_lines,
 )
 from featurelab.sources.tables import read_table, stream_table
-from featurelab.streaming.sinks import AppendTable, UpsertTable, cached, drain, has_started
+from featurelab.streaming.sinks import AppendTable, Merge, UpsertTable, cached, drain, has_started
 
 _FEATURES_SCHEMA = (
     "line_id bigint, passenger_id bigint, age_z double, fare_z double, embarked string, "
@@ -63,8 +61,7 @@ def stream_manifest_upsert(
     output = OutputFolder.for_job(spark, output_dir, "stream_manifest_upsert")
     lines = _parsed_lines(spark, data_dir, files_per_batch)
     schema = accepted_records(lines).schema
-    newest = partial(keep_latest, keys=[KEY], version=RECORD_VERSION)
-    passengers = UpsertTable(output, "passengers", schema, [KEY], newest)
+    passengers = UpsertTable(output, "passengers", schema, Merge([KEY], RECORD_VERSION))
     passengers.start_from(read_table(spark, data_dir, "passengers").to(schema))
     _drain_records(lines, output, passengers.upsert)
     return passengers.read().drop("exported_at").withColumnRenamed("line_id", "source_line_id")

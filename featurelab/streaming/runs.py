@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,9 @@ from featurelab.operators.run_logs import (
     usable_scores,
 )
 from featurelab.operators.splits import VAL
-from featurelab.operators.versions import keep_latest
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table, stream_table
-from featurelab.streaming.sinks import UpsertTable, drain
+from featurelab.streaming.sinks import Merge, UpsertTable, drain
 
 
 def stream_epoch_metrics(
@@ -36,8 +33,8 @@ def stream_epoch_metrics(
     by = ["run_id", "epoch", "split", *CONDITION]
     scores = usable_scores(stream_table(spark, data_dir, "sample_scores", files_per_batch))
     running = loss_and_accuracy(evaluated_samples(scores, by, with_loss=True), by)
-    most_complete = partial(keep_latest, keys=by, version=["samples"])
-    metrics = UpsertTable(output, "metrics", running.schema, by, most_complete)
+    most_complete = Merge(by, version=["samples"])
+    metrics = UpsertTable(output, "metrics", running.schema, most_complete)
     drain(running, output, metrics.upsert, mode="update")
     return metrics.read()
 
@@ -52,8 +49,8 @@ def stream_run_standings(
     output = OutputFolder.for_job(spark, output_dir, "stream_run_standings")
     history = stream_table(spark, data_dir, "epoch_history", files_per_batch)
     entries = normalize_entries(history.where(F.col("split") == VAL)).drop("split")
-    standing = partial(keep_latest, keys=["run_id"], version=["epoch", *ENTRY_VERSION])
-    standings = UpsertTable(output, "standings", entries.schema, ["run_id"], standing)
+    standing = Merge(["run_id"], version=["epoch", *ENTRY_VERSION])
+    standings = UpsertTable(output, "standings", entries.schema, standing)
     drain(entries, output, standings.upsert)
     return (
         standings.read()

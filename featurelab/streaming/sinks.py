@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurelab.runtime.storage import exists, list_names, write_bytes
+from featurelab.runtime.storage import exists, list_names, read_json, write_json
 from featurelab.sources.output import OutputFolder
 
 # State that may outgrow executor memory, saved as a log of changes.
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
 }
 _CHECKPOINT = "checkpoint"
 _INITIAL = 0
+_DESCRIPTION = "_table.json"
 
 
 def has_started(output: OutputFolder) -> bool:
@@ -89,24 +91,48 @@ class AppendTable:
         return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How rows with the same ``keys`` become one.
+
+    The ``summed`` columns add up. The others come from the row with the highest ``version``, or
+    with the lowest if the ``first_wins``.
+    """
+
+    keys: Sequence[str]
+    version: Sequence[str]
+    summed: Sequence[str] = ()
+    first_wins: bool = False
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        rest = F.struct(*(name for name in rows.columns if name not in (*self.keys, *self.summed)))
+        winner = (F.min_by if self.first_wins else F.max_by)(rest, F.struct(*self.version))
+        return (
+            rows.groupBy(*self.keys)
+            .agg(winner.alias("_winner"), *(F.sum(name).alias(name) for name in self.summed))
+            .select(*self.keys, *self.summed, "_winner.*")
+            .select(*rows.columns)
+        )
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key. ``merge`` reduces all changes of a key to that one row.
+    """A table with one row per key, which ``read_upserted`` can read from its folder alone.
 
     Each micro-batch writes its changes as a numbered part. Every second part takes in the last two
     batches, every fourth the last four, and so on, so after ``n`` batches a reader merges about
     ``log2(n)`` parts at most. An initial row stands until its key changes, and is never rewritten.
+    Each part describes the table and lists the parts that are live once it exists.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
-    keys: Sequence[str]
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the initial rows, one per key, unless an earlier call already has."""
-        if not self._is_complete(_INITIAL):
+        if not self._has_initial_rows():
             self._write(_INITIAL, rows)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -115,33 +141,50 @@ class UpsertTable:
         self._write(batch + 1, self.merge(self._read(taken_in).unionByName(rows)))
 
     def read(self) -> DataFrame:
-        names = list_names(self.output.spark, self.output.path(self.name))
-        newest_first = (int(name) for name in reversed(names) if name.isdigit())
-        parts = _parts_after(next(filter(self._is_complete, newest_first), 0))
+        newest = _newest_part(self.output.spark, self.output.path(self.name))
+        parts = _parts_after(int(newest or _INITIAL))
         changed = self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
-        if not self._is_complete(_INITIAL):
+        if not self._has_initial_rows():
             return changed
-        unchanged = self._read([_INITIAL]).join(changed, list(self.keys), "left_anti")
+        unchanged = self._read([_INITIAL]).join(changed, list(self.merge.keys), "left_anti")
         return changed.unionByName(unchanged)
 
     def _folder(self, part: int) -> str:
         return f"{self.name}/{part:012d}"
 
-    def _marker(self, part: int) -> str:
-        return self.output.path(f"{self._folder(part)}/_COMPLETE")
-
-    def _is_complete(self, part: int) -> bool:
-        return exists(self.output.spark, self._marker(part))
+    def _has_initial_rows(self) -> bool:
+        return exists(self.output.spark, self.output.path(self._folder(_INITIAL)))
 
     def _write(self, part: int, rows: DataFrame) -> None:
-        self.output.table(self._folder(part), rows)
-        write_bytes(self.output.spark, self._marker(part), b"")
+        initial = [_INITIAL] if part == _INITIAL or self._has_initial_rows() else []
+        description = {
+            "schema": self.schema.jsonValue(),
+            "merge": asdict(self.merge),
+            "live_parts": _parts_after(part) + initial,
+        }
+        with self.output.replacing(self._folder(part)) as draft:
+            rows.write.parquet(draft)
+            write_json(self.output.spark, f"{draft}/{_DESCRIPTION}", description)
 
     def _read(self, parts: list[int]) -> DataFrame:
         paths = (self.output.path(self._folder(part)) for part in parts)
         return self.output.spark.read.schema(self.schema).parquet(*paths)
 
 
+def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows, one per key, of a table that a stream keeps in ``folder``."""
+    newest = _newest_part(spark, folder)
+    if newest is None:
+        raise FileNotFoundError(f"no stream has written to {folder}")
+    description = read_json(spark, f"{folder}/{newest}/{_DESCRIPTION}")
+    schema, merge = StructType.fromJson(description["schema"]), Merge(**description["merge"])
+    return UpsertTable(OutputFolder(spark, folder), ".", schema, merge).read()
+
+
+def _newest_part(spark: SparkSession, folder: str) -> str | None:
+    return max(filter(str.isdigit, list_names(spark, folder)), default=None)
+
+
 def _parts_after(batches: int) -> list[int]:
     """The parts that hold this many batches between them: 13 batches are in parts 13, 12 and 8."""
     parts = []

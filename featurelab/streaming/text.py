@@ -8,7 +8,7 @@ from featurelab.operators.vocabulary import Vocabulary, merge_token_counts, toke
 from featurelab.plans.text.corpus import KEY, VOCABULARY_SIZE, text_tokens
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import stream_table
-from featurelab.streaming.sinks import UpsertTable, drain
+from featurelab.streaming.sinks import Merge, UpsertTable, drain
 
 
 def stream_vocabulary(
@@ -25,6 +25,7 @@ def stream_vocabulary(
     output = OutputFolder.for_job(spark, output_dir, "stream_vocabulary")
     sentences = stream_table(spark, data_dir, "sentences", files_per_batch, spread_by=KEY)
     occurrences = token_occurrences(sentences, KEY, text_tokens())
-    counts = UpsertTable(output, "token_counts", occurrences.schema, ["token"], merge_token_counts)
-    drain(occurrences, output, counts.upsert)
+    add_up = Merge(["token"], ["first_key", "first_position"], summed=["freq"], first_wins=True)
+    counts = UpsertTable(output, "token_counts", occurrences.schema, add_up)
+    drain(occurrences, output, lambda batch, n: counts.upsert(merge_token_counts(batch), n))
     return output.table("vocabulary", Vocabulary.from_counts(counts.read(), size).to_table(spark))

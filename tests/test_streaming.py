@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from featurelab import streaming
 from featurelab.runtime.bounded import local_frame
+from featurelab.sources import tables
 from featurelab.sources.output import OutputFolder
-from featurelab.streaming.sinks import AppendTable, UpsertTable
+from featurelab.streaming.sinks import AppendTable, Merge, UpsertTable, read_upserted
 from tests import awkward_rows
 from tests.support import add_file, assert_same_table, read_rows, rows_of
 
@@ -82,11 +82,8 @@ def test_upserts_count_each_batch_once_and_never_rewrite_the_initial_rows(spark,
     def rows(*keys):
         return local_frame(spark, [(key, 1) for key in keys], "key int, n bigint")
 
-    def add_up(counts):
-        return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
     output = OutputFolder(spark, str(tmp_path))
-    table = UpsertTable(output, "counts", rows().schema, ["key"], add_up)
+    table = UpsertTable(output, "counts", rows().schema, Merge(["key"], ["n"], summed=["n"]))
     assert table.read().isEmpty()
     table.start_from(rows(*range(100)))
     table.start_from(rows(999))
@@ -99,6 +96,26 @@ def test_upserts_count_each_batch_once_and_never_rewrite_the_initial_rows(spark,
     assert written == [100, 2, 3, 2, 5, 2, 3, 2]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        (streaming.stream_manifest_upsert, "passengers", "passenger_id"),
+        (streaming.stream_run_standings, "standings", "run_id"),
+        (streaming.stream_vocabulary, "token_counts", "token"),
+    ],
+)
+def test_a_backlog_is_drained_in_bounded_batches_and_read_from_the_folder_alone(
+    spark, awkward_data, tmp_path, monkeypatch, job, table, key
+):
+    job(spark, awkward_data, f"{tmp_path}/at_once")
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    job(spark, awkward_data, f"{tmp_path}/bounded")
+    assert (tmp_path / "bounded" / table / "000000000002").exists()
+    stored = read_upserted(spark, f"{tmp_path}/bounded/{table}")
+    assert 0 < stored.count() == stored.select(key).distinct().count()
+    assert_same_table(stored, read_upserted(spark, f"{tmp_path}/at_once/{table}"))
+
+
 def test_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, tiny_data, tmp_path):
     before = spark.conf.getAll
     streaming.stream_epoch_metrics(spark, tiny_data, str(tmp_path))
