@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +17,6 @@ MAX_SIZE = 1_000_000
 
 _PLACES_PER_TEXT = 10**10
 
-# A frequent-items sketch that tracks n tokens miscounts by at most this / n of all occurrences.
-_SKETCH_ERROR = 3.5 * 0.75
-_SKETCHES_PER_MERGE = 256
-_DISTINCT_SKETCH_BITS = 14
-
 
 def count_tokens(df: DataFrame, key: str, tokens: Column) -> DataFrame:
     """Per ``token``: its ``freq``, and the integer key and place of its first occurrence."""
@@ -70,7 +64,7 @@ class Vocabulary:
     @classmethod
     def from_counts(cls, counts: DataFrame, size: int = DEFAULT_SIZE) -> Vocabulary:
         """At most ``size`` entries: the most frequent tokens, ties by first occurrence."""
-        words = _word_count(size)
+        words = word_capacity(size)
         top = counts.orderBy(F.desc("freq"), "first_key", "first_position").limit(words)
         rows = collect_bounded(top, words, "words")
         return cls(
@@ -113,55 +107,8 @@ class Vocabulary:
         return decode_ids(ids, self.entries)
 
 
-def _word_count(size: int) -> int:
+def word_capacity(size: int) -> int:
+    """How many words a vocabulary of ``size`` entries holds beside the special tokens."""
     if not len(SPECIAL_TOKENS) <= size <= MAX_SIZE:
         raise ValueError(f"a vocabulary holds from {len(SPECIAL_TOKENS)} to {MAX_SIZE:,} entries")
     return size - len(SPECIAL_TOKENS)
-
-
-def estimate_vocabulary(df: DataFrame, tokens: Column, size: int, error: float = 1e-5) -> DataFrame:
-    """A vocabulary's words from fixed-size sketches, without shuffling the distinct tokens.
-
-    Each ``freq_estimate`` is within ``error`` times ``total_tokens`` of the true count, and
-    ``distinct_tokens`` has a standard error below one percent.
-    """
-    words = _word_count(size)
-    occurrences = df.select(F.explode(tokens).alias("token"))
-    top, distinct, total = _sketch(occurrences, words, error).first() or ([], 0, 0)
-    if len(top) < words and sum(freq for _, freq in top) < total:
-        # Counts so flat that the sketch cannot tell enough tokens from noise are counted exactly.
-        exact = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(words)
-        top = [tuple(row.values()) for row in collect_bounded(exact, words, "words")]
-    ranked = sorted(top, key=lambda entry: (-entry[1], entry[0]))[:words]
-    return local_frame(
-        df.sparkSession,
-        [(n, *entry, distinct, total) for n, entry in enumerate(ranked, len(SPECIAL_TOKENS))],
-        "token_id int, token string, freq_estimate bigint, distinct_tokens bigint, "
-        "total_tokens bigint",
-    )
-
-
-def _sketch(occurrences: DataFrame, words: int, error: float) -> DataFrame:
-    """The frequent tokens and the distinct and total counts as one row; no row without tokens.
-
-    Sketches are merged in two steps, so that no task receives those of all partitions.
-    """
-    tracked = F.lit(max(math.ceil(_SKETCH_ERROR / error), words))
-    frequent = F.call_function("approx_top_k_combine", F.col("frequent"), tracked)
-    return (
-        occurrences.withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("frequent"),
-            F.hll_sketch_agg("token", _DISTINCT_SKETCH_BITS).alias("distinct"),
-            F.count("*").alias("total"),
-        )
-        # Without a grouping key, Spark's combine function fails on an empty partition.
-        .groupBy(F.lit(True).alias("everything"))
-        .agg(
-            F.call_function("approx_top_k_estimate", frequent, F.lit(max(words, 1))),
-            F.hll_sketch_estimate(F.hll_union_agg("distinct")),
-            F.sum("total"),
-        )
-        .drop("everything")
-    )

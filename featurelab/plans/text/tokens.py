@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from featurelab.functions.text import SEQUENCE_LENGTH, count_unknown, token_count
 from featurelab.operators.profiling import weighted_histograms
 from featurelab.operators.splits import SPLITS, TRAIN, OrderedSplit
-from featurelab.operators.vocabulary import count_tokens, estimate_vocabulary
+from featurelab.operators.vocabulary import count_tokens
+from featurelab.operators.vocabulary_sketch import estimate_vocabulary
 from featurelab.plans.text.corpus import (
     DOCUMENT_KEY,
     KEY,

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.functions.text import count_unknown, tokenize
-from featurelab.operators.vocabulary import Vocabulary, estimate_vocabulary
+from featurelab.operators.vocabulary import Vocabulary
+from featurelab.operators.vocabulary_sketch import estimate_vocabulary
 from featurelab.plans import text
 from featurelab.runtime.bounded import local_frame
 from tests import brute_force
@@ -87,3 +88,5 @@ def test_an_overflowing_sketch_keeps_its_error_bound_and_lists_enough(spark, fre
         assert {int(row.token) for row in rows} == set(range(20))
     for row in rows:
         assert abs(row.freq_estimate - (total * frequent_share / 20 or 1)) <= error * total
+        assert row.total_tokens == total
+        assert row.distinct_tokens == pytest.approx(total * (1 - frequent_share), rel=0.03)
