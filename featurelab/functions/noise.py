@@ -3,10 +3,12 @@
 Edits are sequential: each sees the list that the one before left. A SQL fold would copy the whole
 list at every step, which is quadratic in a text's length, so tasks edit Arrow batches instead.
 Each row brings 64 random ``bits`` (see ``draws.draw_bits``) that decide all of its edits.
+So more edits continue fewer, and one sequence of edits gives a row's versions at several levels.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Sequence
 from itertools import chain, pairwise
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featurelab.functions.arrow_lists import enumerate_elements, offsets_for, offsets_of
+from featurelab.functions.arrow_lists import enumerate_elements, offsets_for, offsets_of, to_matrix
 
 # The shortest lists that each kind of noise touches.
 MIN_TOKENS_TO_EDIT = 2
@@ -53,22 +55,44 @@ def edit_tokens(tokens: Column, edits: Column, bits: Column, words: Sequence[str
     Place, kind and replacement (one of ``words``) are drawn uniformly. The result is a struct of
     the new ``tokens`` and the ``EDIT_COUNTS``.
     """
+    return edited_versions(tokens, [edits], bits, words)[0]
+
+
+def edited_versions(
+    tokens: Column, edits: Sequence[Column], bits: Column, words: Sequence[str]
+) -> Column:
+    """An array with the result of ``edit_tokens`` for each of the ascending numbers of edits."""
     pool = pa.array(words, pa.string())
 
     def edit(lists: pa.Array, counts: pa.Array, row_bits: pa.Array) -> pa.Array:
-        return _edit_batch(lists, counts.fill_null(0).to_numpy(), row_bits.to_numpy(), pool)
+        return _by_row(_edit_batch(lists, to_matrix(counts), row_bits.to_numpy(), pool))
 
     fields = ", ".join(f"{name}: int" for name in EDIT_COUNTS)
-    return F.arrow_udf(edit, f"struct<tokens: array<string>, {fields}>")(tokens, edits, bits)
+    result_type = f"array<struct<tokens: array<string>, {fields}>>"
+    return F.arrow_udf(edit, result_type)(tokens, F.array(*map(F.zeroifnull, edits)), bits)
 
 
 def swap_tokens(tokens: Column, swaps: Column, bits: Column) -> Column:
     """Exchange two distinct, uniformly drawn places ``swaps`` times, except in short lists."""
+    return swapped_versions(tokens, [swaps], bits)[0]
+
+
+def swapped_versions(tokens: Column, swaps: Sequence[Column], bits: Column) -> Column:
+    """An array with the result of ``swap_tokens`` for each of the ascending numbers of swaps."""
 
     def swap(lists: pa.Array, counts: pa.Array, row_bits: pa.Array) -> pa.Array:
-        return _swap_batch(lists, counts.fill_null(0).to_numpy(), row_bits.to_numpy())
+        return _by_row(_swap_batch(lists, to_matrix(counts), row_bits.to_numpy()))
 
-    return F.arrow_udf(swap, "array<string>")(tokens, swaps, bits)
+    counts = F.array(*map(F.zeroifnull, swaps))
+    return F.arrow_udf(swap, "array<array<string>>")(tokens, counts, bits)
+
+
+def _by_row(versions: list[pa.Array]) -> pa.Array:
+    """One list per row, with its entry from each of the equally long arrays."""
+    together = pa.concat_arrays(versions)
+    order = np.arange(len(together)).reshape(len(versions), -1).T.ravel()
+    offsets = np.arange(0, len(together) + 1, len(versions))
+    return pa.ListArray.from_arrays(offsets, together.take(order) if versions[1:] else together)
 
 
 def _draw(bits: np.ndarray, turn: np.ndarray, bound: np.ndarray | int) -> np.ndarray:
@@ -99,15 +123,16 @@ def _draw_edits(lengths: np.ndarray, counts: np.ndarray, bits: np.ndarray):
     return row, step, kind[made], _draw(bits[row], 3 * step + 1, length[made])
 
 
-def _apply_edits(offsets: np.ndarray, edits: Iterable[tuple[int, int, int, int]]) -> np.ndarray:
-    """Where each token of the edited lists comes from, given row, kind, place and word per edit.
-
-    A list is held in blocks, so that an edit to a very long text moves only one of them.
-    """
-    texts = [
-        [list(range(at, min(at + _BLOCK_TOKENS, end))) for at in range(start, end, _BLOCK_TOKENS)]
+def _as_blocks(offsets: np.ndarray) -> list[list[array]]:
+    """Each list as the places of its tokens, in blocks: an edit to a very long text moves one."""
+    places = array("q", np.arange(offsets[-1], dtype=np.int64).tobytes())
+    return [
+        [places[at : min(at + _BLOCK_TOKENS, end)] for at in range(start, end, _BLOCK_TOKENS)]
         for start, end in pairwise(offsets.tolist())
     ]
+
+
+def _apply_edits(texts: list[list[array]], edits: Iterable[tuple[int, int, int, int]]) -> None:
     for row, kind, place, word in edits:
         for block in texts[row]:
             if place < len(block):
@@ -119,35 +144,41 @@ def _apply_edits(offsets: np.ndarray, edits: Iterable[tuple[int, int, int, int]]
             del block[place]
         else:
             block.insert(place, block[place])
-    return np.fromiter(chain.from_iterable(chain.from_iterable(texts)), np.int64)
 
 
-def _edit_batch(lists: pa.Array, counts: np.ndarray, bits: np.ndarray, pool: pa.Array) -> pa.Array:
+def _edit_batch(
+    lists: pa.Array, counts: np.ndarray, bits: np.ndarray, pool: pa.Array
+) -> list[pa.Array]:
     tokens, offsets = lists.flatten(), offsets_of(lists)
-    row, step, kind, place = _draw_edits(np.diff(offsets), counts, bits)
+    row, step, kind, place = _draw_edits(np.diff(offsets), counts[:, -1], bits)
     if len(row) and not len(pool):
         raise ValueError("semantic noise needs a vocabulary with at least one word")
     word = len(tokens) + _draw(bits[row], 3 * step + 2, len(pool))
-    sources = _apply_edits(offsets, zip(*(part.tolist() for part in (row, kind, place, word))))
-
-    made = np.zeros((len(lists), len(EDIT_COUNTS)), np.int32)
-    np.add.at(made, (row, kind), 1)
-    edited = pa.ListArray.from_arrays(
-        offsets_for(np.diff(offsets) + made @ _GROWTH),
-        pa.concat_arrays([tokens, pool.cast(tokens.type)]).take(sources),
-    )
-    return pa.StructArray.from_arrays([edited, *made.T], ["tokens", *EDIT_COUNTS])
-
-
-def _swap_batch(lists: pa.Array, counts: np.ndarray, bits: np.ndarray) -> pa.Array:
+    material, texts = pa.concat_arrays([tokens, pool.cast(tokens.type)]), _as_blocks(offsets)
+
+    versions, made = [], np.zeros((len(lists), len(EDIT_COUNTS)), np.int32)
+    for done, wanted in pairwise([np.zeros(len(lists), int), *counts.T]):
+        due = (done[row] <= step) & (step < wanted[row])
+        _apply_edits(texts, zip(*(part[due].tolist() for part in (row, kind, place, word))))
+        np.add.at(made, (row[due], kind[due]), 1)
+        sources = np.frombuffer(b"".join(chain.from_iterable(texts)), np.int64)
+        ends = offsets_for(np.diff(offsets) + made @ _GROWTH)
+        fields = [pa.ListArray.from_arrays(ends, material.take(sources)), *made.T.copy()]
+        versions.append(pa.StructArray.from_arrays(fields, ["tokens", *EDIT_COUNTS]))
+    return versions
+
+
+def _swap_batch(lists: pa.Array, counts: np.ndarray, bits: np.ndarray) -> list[pa.Array]:
+    """All rows make their next swap at once, since no two of them share a place."""
     offsets = offsets_of(lists)
-    lengths = np.diff(offsets)
-    row, step = enumerate_elements(np.where(lengths >= MIN_TOKENS_TO_SWAP, counts, 0))
-    first = _draw(bits[row], 2 * step, lengths[row])
-    second = (first + 1 + _draw(bits[row], 2 * step + 1, lengths[row] - 1)) % lengths[row]
-
-    source = np.arange(offsets[-1])
-    cells = memoryview(source)
-    for one, other in zip((offsets[row] + first).tolist(), (offsets[row] + second).tolist()):
-        cells[one], cells[other] = cells[other], cells[one]
-    return pa.ListArray.from_arrays(offsets, lists.flatten().take(source))
+    lengths, source, versions = np.diff(offsets), np.arange(offsets[-1]), []
+    for done, wanted in pairwise([np.zeros(len(lists), int), *counts.T]):
+        row, turn = enumerate_elements(np.where(lengths >= MIN_TOKENS_TO_SWAP, wanted - done, 0))
+        step = done[row] + turn
+        first = _draw(bits[row], 2 * step, lengths[row])
+        second = (first + 1 + _draw(bits[row], 2 * step + 1, lengths[row] - 1)) % lengths[row]
+        pairs = (offsets[row] + [first, second])[:, np.argsort(turn)]
+        for start, end in pairwise(offsets_for(np.bincount(turn)).tolist()):
+            source[pairs[:, start:end]] = source[pairs[::-1, start:end]]
+        versions.append(pa.ListArray.from_arrays(offsets, lists.flatten().take(source)))
+    return versions

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import (
@@ -16,6 +18,7 @@ from featurelab.functions.arrow_lists import (
     offsets_for,
     offsets_of,
 )
+from featurelab.runtime.bounded import literal
 
 # A run of letters, marks, digits and underscores, or any other single character but white space.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+|[^\p{Z}\t-\r]"
@@ -37,17 +40,30 @@ def token_count(text: Column) -> Column:
     return F.size(tokenize(text, lower=False))
 
 
+def _shared(value: object) -> Broadcast:
+    """A worker keeps a broadcast value, so an index in it builds its hash table only once."""
+    return SparkSession.active().sparkContext.broadcast(value)
+
+
+def _places(lists: pa.Array, known: pd.Index) -> np.ndarray:
+    """Where each token of the lists stands in ``known``, or -1."""
+    coded = lists.flatten().dictionary_encode(null_encoding="encode")
+    distinct = pd.Index(coded.dictionary.to_numpy(zero_copy_only=False), object)
+    return known.get_indexer(distinct)[coded.indices.to_numpy()]
+
+
 def encode_tokens(tokens: Column, entries: Sequence[str], length: int = SEQUENCE_LENGTH) -> Column:
     """The places in ``entries`` of the first ``length`` tokens, padded on the right.
 
     A hash probe per Arrow batch does what would otherwise take an explode, a join and a shuffle.
     """
-    known = pa.array(entries, pa.string())
+    known = _shared(pd.Index(entries, object))
 
     def encode(lists: pa.Array) -> pa.Array:
-        ids = pc.index_in(lists.flatten(), value_set=known).fill_null(UNKNOWN_ID)
+        ids = _places(lists, known.value)
+        ids[ids < 0] = UNKNOWN_ID
         sequences = np.full((len(lists), length), PAD_ID, np.int32)
-        sequences[enumerate_elements(np.diff(offsets_of(lists)))] = ids.to_numpy()
+        sequences[enumerate_elements(np.diff(offsets_of(lists)))] = ids
         return from_matrix(sequences)
 
     return F.arrow_udf(encode, "array<int>")(F.slice(tokens, 1, length))
@@ -55,11 +71,10 @@ def encode_tokens(tokens: Column, entries: Sequence[str], length: int = SEQUENCE
 
 def count_unknown(tokens: Column, entries: Sequence[str]) -> Column:
     """How many of all the tokens are not among ``entries``."""
-    known = pa.array(entries, pa.string())
+    known = _shared(pd.Index(entries, object))
 
     def count(lists: pa.Array) -> pa.Array:
-        unknown = pc.invert(pc.is_in(lists.flatten(), value_set=known))
-        unknown_before = offsets_for(unknown.to_numpy(zero_copy_only=False))
+        unknown_before = offsets_for(_places(lists, known.value) < 0)
         return pa.array(np.diff(unknown_before[offsets_of(lists)]), pa.int32())
 
     return F.arrow_udf(count, "int")(tokens)
@@ -67,27 +82,31 @@ def count_unknown(tokens: Column, entries: Sequence[str]) -> Column:
 
 def decode_ids(ids: Column, entries: Sequence[str]) -> Column:
     """The entry at each id of an array; an id without an entry gives null."""
-    known = pa.array(entries, pa.string())
-
-    def decode(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        tokens = known.take(pa.array(flat, mask=(flat < 0) | (flat >= len(known))))
-        return pa.ListArray.from_arrays(offsets_of(lists), tokens, mask=lists.is_null())
-
-    return F.arrow_udf(decode, "array<string>")(ids)
+    known = literal(list(entries), "array<string>")
+    return F.transform(ids, lambda number: F.get(known, number))
 
 
 def sum_gram_weights(tokens: Column, grams: pa.Array, weights: pa.Array) -> Column:
     """The total weight of the tokens and of their adjacent pairs, which are joined by a space."""
+    parts = pc.split_pattern(grams, " ", max_splits=1)
+    words = pd.Index(parts.flatten().unique().to_pylist(), object)
+    base = len(words) + 1
+
+    def key(first: np.ndarray | int, last: np.ndarray) -> np.ndarray:
+        """A number for each pair of places in ``words``; a single token comes after -1."""
+        return (first + 1) * base + last + 1
 
-    def weigh(wanted: pa.Array) -> np.ndarray:
-        return weights.take(pc.index_in(wanted, value_set=grams)).fill_null(0).to_numpy()
+    places, ends = _places(parts, words), offsets_of(parts)
+    keys = key(np.where(np.diff(ends) > 1, places[ends[:-1]], -1), places[ends[1:] - 1])
+    shared = _shared((words, pd.Index(keys), np.append(weights.fill_null(0), 0.0)))
 
     def score(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().cast(pa.string())
+        known_words, known_keys, values = shared.value
+        ids = _places(lists, known_words)
         row, place = enumerate_elements(np.diff(offsets_of(lists)))
-        pairs = pc.binary_join_element_wise(flat[:-1], flat[1:], " ")
-        from_pairs = np.bincount(row[1:], np.where(place[1:] > 0, weigh(pairs), 0), len(lists))
-        return pa.array(np.bincount(row, weigh(flat), len(lists)) + from_pairs, pa.float64())
+        ends_pair = np.flatnonzero((place > 0) & (np.roll(ids, 1) >= 0))
+        wanted = np.append(key(-1, ids), key(ids[ends_pair - 1], ids[ends_pair]))
+        found = values[known_keys.get_indexer(wanted)]
+        return pa.array(np.bincount(np.append(row, row[ends_pair]), found, len(lists)), pa.float64())
 
     return F.arrow_udf(score, "double")(tokens)

@@ -13,9 +13,9 @@ from featurelab.functions.draws import DEFAULT_SEED, draw_bits
 from featurelab.functions.noise import (
     MIN_TOKENS_TO_EDIT,
     MIN_TOKENS_TO_SWAP,
-    edit_tokens,
+    edited_versions,
     planned_edits,
-    swap_tokens,
+    swapped_versions,
 )
 
 CLEAN, SEMANTIC, SYNTACTIC = "clean", "semantic", "syntactic"
@@ -63,39 +63,51 @@ class TextNoise:
 
     def semantic(self, level: float) -> Column:
         """A struct of the edited ``tokens`` and the numbers of edits of each kind."""
-        bits = draw_bits(self.seed, SEMANTIC, F.col(self.key))
-        return edit_tokens(F.col("tokens"), self.planned_edits(level), bits, self.words)
+        return self._edited([level])[0]
 
     def syntactic(self, level: float) -> Column:
         """The reordered tokens."""
-        bits = draw_bits(self.seed, SYNTACTIC, F.col(self.key))
-        return swap_tokens(F.col("tokens"), self.planned_edits(level), bits)
+        return self._versions(SYNTACTIC, [level])[0]
 
     def tokens_under(self, condition: Condition) -> Column:
-        if condition.noise_type == SEMANTIC:
-            return self.semantic(condition.noise_level)["tokens"]
-        if condition.noise_type == SYNTACTIC:
-            return self.syntactic(condition.noise_level)
-        if condition.noise_type == CLEAN:
-            return F.col("tokens")
-        raise ValueError(f"unknown noise type {condition.noise_type!r}")
+        return self._versions(condition.noise_type, [condition.noise_level])[0]
 
     def expand(self, df: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
         """One row per row and condition, with the ``CONDITION`` columns and ``noisy_tokens``.
 
-        A text is tokenized and sent to Python once, however many conditions there are.
+        A text is tokenized once, and one sequence of edits serves all levels of a kind of noise.
         """
-        versions = (
-            F.struct(
-                F.lit(condition.noise_type).alias("noise_type"),
-                F.lit(float(condition.noise_level)).alias("noise_level"),
-                self.tokens_under(condition).alias("noisy_tokens"),
+        versions = []
+        for noise_type in dict.fromkeys(condition.noise_type for condition in conditions):
+            levels = sorted(level for kind, level in conditions if kind == noise_type)
+            by_level = self._versions(noise_type, levels)
+            versions += (
+                F.struct(
+                    F.lit(noise_type).alias("noise_type"),
+                    F.lit(float(level)).alias("noise_level"),
+                    by_level[number].alias("noisy_tokens"),
+                )
+                for number, level in enumerate(levels)
             )
-            for condition in conditions
-        )
         with_versions = df.withColumn("_versions", F.array(*versions))
         return with_versions.select(*df.columns, F.inline_outer("_versions"))
 
+    def _versions(self, noise_type: str, levels: Sequence[float]) -> Column:
+        """An array with the tokens at each of the ascending levels."""
+        if noise_type == SEMANTIC:
+            return self._edited(levels)["tokens"]
+        if noise_type == SYNTACTIC:
+            bits = draw_bits(self.seed, SYNTACTIC, F.col(self.key))
+            return swapped_versions(F.col("tokens"), list(map(self.planned_edits, levels)), bits)
+        if noise_type == CLEAN:
+            return F.array(*["tokens"] * len(levels))
+        raise ValueError(f"unknown noise type {noise_type!r}")
+
+    def _edited(self, levels: Sequence[float]) -> Column:
+        bits = draw_bits(self.seed, SEMANTIC, F.col(self.key))
+        edits = list(map(self.planned_edits, levels))
+        return edited_versions(F.col("tokens"), edits, bits, self.words)
+
 
 def noisy_text(text: Column, noisy_tokens: Column, noise_type: Column) -> Column:
     """The tokens joined by spaces; a clean text, or one too short to reorder, stays verbatim."""

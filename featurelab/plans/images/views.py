@@ -89,14 +89,12 @@ def image_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch each first-layer filter of the stored convolutional network to 0..1."""
-    weights = F.col("weights")
+    low, high = F.col("min_weight"), F.col("max_weight")
+    scaled = F.transform("weights", lambda one: F.zeroifnull(F.try_divide(one - low, high - low)))
     return (
         read_table(spark, data_dir, "network_weights")
         .where((F.col("network") == "conv") & (F.col("layer") == "conv1"))
-        .select(
-            "unit_no",
-            F.array_min(weights).cast("double").alias("min_weight"),
-            F.array_max(weights).cast("double").alias("max_weight"),
-            stretch(weights, "double").alias("scaled"),
-        )
+        .withColumn("min_weight", F.array_min("weights").cast("double"))
+        .withColumn("max_weight", F.array_max("weights").cast("double"))
+        .select("unit_no", low, high, scaled.alias("scaled"))
     )

@@ -23,7 +23,7 @@ from featurelab.operators.noise import (
     noisy_conditions,
     noisy_text,
 )
-from featurelab.operators.splits import SPLITS, VAL
+from featurelab.operators.splits import TEST, TRAIN, VAL
 from featurelab.plans.text.corpus import (
     DOCUMENT_KEY,
     KEY,
@@ -122,17 +122,14 @@ def noisy_datasets(
     output = OutputFolder.for_job(spark, output_dir, "noisy_datasets")
     corpus = SplitCorpus.of(read_sentences(spark, data_dir))
     kind, tokens = F.col("noise_type"), F.col("noisy_tokens")
-    samples = (
-        corpus.noise(seed)
-        .expand(corpus.texts(*SPLITS), [Condition(CLEAN), *noisy_conditions(level)])
-        .where((kind == CLEAN) | (F.col("split") != VAL))
-        .select(
-            KEY,
-            "noise_type",
-            "split",
-            "label",
-            noisy_text(F.col("text"), tokens, kind).alias("sample_text"),
-            corpus.vocabulary.encode(tokens).alias("token_ids"),
-        )
+    noise, clean = corpus.noise(seed), [Condition(CLEAN)]
+    corrupted = noise.expand(corpus.texts(TRAIN, TEST), clean + noisy_conditions(level))
+    samples = corrupted.union(noise.expand(corpus.texts(VAL), clean)).select(
+        KEY,
+        "noise_type",
+        "split",
+        "label",
+        noisy_text(F.col("text"), tokens, kind).alias("sample_text"),
+        corpus.vocabulary.encode(tokens).alias("token_ids"),
     )
     return output.table("samples", samples, partition_by=["split", "noise_type"])

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.functions.noise import edit_tokens, planned_edits, swap_tokens
-from featurelab.operators.noise import Condition, TextNoise
+from featurelab.operators.noise import Condition, TextNoise, noisy_conditions
 from featurelab.plans import text
 from featurelab.runtime.bounded import local_frame
 from tests import brute_force
-from tests.support import add_file, assert_same_table, read_rows, rows_of, settings
+from tests.support import add_file, assert_same_table, physical_plan, read_rows, rows_of, settings
 
 WORDS = ["x", "y", "z"]
 
@@ -205,3 +207,14 @@ def test_the_sweep_equals_scoring_the_noisy_texts_one_by_one(spark, awkward_data
         assert texts == len(labelled)
         assert planned == sum(_edits(length, level) for length in lengths if length > too_short)
         assert quality == pytest.approx(_noisy_quality(spark, awkward_data, noise_type, level))
+
+
+def test_a_sweep_makes_one_sequence_of_edits_and_equals_its_single_levels(spark):
+    rows = [(n, [f"t{place}" for place in range(n * n % 37)]) for n in range(40)]
+    table, noise = local_frame(spark, rows, "id int, tokens array<string>"), TextNoise("id", WORDS)
+    conditions = noisy_conditions(0.5, 0.0, 0.2)
+    swept = noise.expand(table, conditions)
+    calls = re.findall(r"\b(edit|swap)\(", physical_plan(swept))
+    assert sorted(calls) == ["edit", "swap"]
+    singly = reduce(lambda a, b: a.union(b), (noise.expand(table, [one]) for one in conditions))
+    assert_same_table(swept, singly)
