@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame
 
 from featurelab.runtime.session import build_session
 
-_JOB_PACKAGES = ("plans.passengers", "plans.text", "plans.images", "plans.runs", "streaming")
+_JOB_PACKAGES = (
+    "plans.csv_profile",
+    "plans.passengers",
+    "plans.text",
+    "plans.images",
+    "plans.runs",
+    "streaming",
+)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The functions that the job packages export, by name."""
-    packages = (import_module(f"featurelab.{name}") for name in _JOB_PACKAGES)
-    return {name: getattr(package, name) for package in packages for name in package.__all__}
+    modules = (import_module(f"featurelab.{name}") for name in packages)
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
 def _value_rules(hint: object) -> dict[str, object]:
@@ -44,10 +51,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--" + parameter.name.replace("_", "-"), **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _JOB_PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="featurelab")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -58,8 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _JOB_PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("featurelab").setLevel(logging.INFO)

@@ -73,11 +73,18 @@ def with_split_places(
 ) -> DataFrame:
     """Add ``split`` and 0-based places in the table (``row_index``) and set (``split_index``)."""
     ordering = Ordering(df, [key])
-    val_start, test_start = _starts(split_sizes(ordering.row_count, train, val))
+    return split_numbered(ordering.number().drop("group_size"), ordering.row_count, train, val)
+
+
+def split_numbered(
+    numbered: DataFrame, rows: int, train: float = TRAIN_SHARE, val: float = VAL_SHARE
+) -> DataFrame:
+    """Add ``split`` and the place in it, ``split_index``, given a gapless ``row_index`` from 0."""
+    val_start, test_start = _starts(split_sizes(rows, train, val))
     index = F.col("row_index")
     start = F.when(index >= test_start, test_start).when(index >= val_start, val_start).otherwise(0)
     places = {"split": _split_name(index, val_start, test_start), "split_index": index - start}
-    return ordering.number().drop("group_size").withColumns(places)
+    return numbered.withColumns(places)
 
 
 def batch_number(index: Column, batch_size: int) -> Column:

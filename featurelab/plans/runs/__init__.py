@@ -6,6 +6,7 @@ from featurelab.plans.runs.history import (
     final_comparison,
     framework_average,
     learning_curves,
+    training_time_comparison,
 )
 from featurelab.plans.runs.scores import (
     class_probabilities,
@@ -26,4 +27,5 @@ __all__ = [
     "learning_curves",
     "logged_noise_curves",
     "noise_drop_verdict",
+    "training_time_comparison",
 ]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurelab.operators.columns import stack_columns
 from featurelab.operators.comparison import accuracy_matrix, best_gain, mean_accuracy
+from featurelab.operators.quantiles import group_medians
 from featurelab.operators.run_logs import epoch_curves, final_accuracies
 from featurelab.operators.versions import keep_latest
+from featurelab.runtime.storage import checkpoint
 from featurelab.sources.tables import read_table
 
 FRAMEWORKS = ("fw_a", "fw_b")
@@ -68,3 +71,40 @@ def framework_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the frameworks within each study by the mean final accuracy of their image models."""
     runs = _finished_runs(spark, data_dir).where(F.col("model_family").isin(*IMAGE_FAMILIES))
     return mean_accuracy(runs, ["study_id", "framework"])
+
+
+def training_time_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare model families and frameworks by their median training time per run and per epoch.
+
+    A run lasts from its start to its latest report, restarts included, and that time is shared by
+    the highest epoch reported. Reports from before the start, or of no real epoch, do not count.
+    """
+    by = ["model_family", "framework"]
+    entries = read_table(spark, data_dir, "epoch_history").where(F.col("epoch") >= 1)
+    seconds = (F.unix_micros(F.max("logged_at")) - F.unix_micros("started_at")) / 1e6
+    times = (
+        entries.groupBy("run_id", "epoch")
+        .agg(F.max("logged_at").alias("logged_at"))
+        .join(read_table(spark, data_dir, "training_runs"), "run_id")
+        .where(F.col("logged_at") >= F.col("started_at"))
+        .groupBy("run_id", "started_at", *by)
+        .agg(seconds.alias("per_run"), (seconds / F.max("epoch")).alias("per_epoch"))
+    )
+    measures = ["per_run", "per_epoch"]
+    times = checkpoint(times.select(*by, *measures))
+    medians = group_medians(stack_columns(times, measures, by), "value", [*by, "column_name"])
+    if_dense = F.when(F.col("model_family") == "dense", F.col("per_epoch"))
+    dense = F.max(if_dense).over(Window.partitionBy("framework"))
+    return (
+        medians.groupBy(*by)
+        .pivot("column_name", measures)
+        .agg(F.max("median"))
+        .join(times.groupBy(*by).count(), by)
+        .select(
+            *by,
+            F.col("count").alias("run_count"),
+            F.col("per_run").alias("median_run_seconds"),
+            F.col("per_epoch").alias("median_epoch_seconds"),
+            F.try_divide("per_epoch", dense).alias("ratio_to_dense"),
+        )
+    )

@@ -113,3 +113,17 @@ FROM {_FINISHED_RUNS} WHERE model_family IN ('dense', 'conv') GROUP BY study_id"
 FRAMEWORK_AVERAGE = f"""
 SELECT study_id, framework, count(*) AS run_count, avg(final) AS mean_accuracy
 FROM {_FINISHED_RUNS} WHERE model_family IN ('dense', 'conv') GROUP BY ALL"""
+
+TRAINING_TIME_COMPARISON = """
+WITH times AS (
+    SELECT run_id, model_family, framework,
+           max(epoch_us(logged_at) - epoch_us(started_at)) / 1e6 AS seconds, max(epoch) AS epochs
+    FROM epoch_history JOIN training_runs USING (run_id)
+    WHERE epoch >= 1 AND logged_at >= started_at GROUP BY ALL),
+medians AS (
+    SELECT model_family, framework, count(*) AS run_count, median(seconds) AS median_run_seconds,
+           median(seconds / epochs) AS median_epoch_seconds
+    FROM times GROUP BY ALL)
+SELECT own.*, own.median_epoch_seconds / nullif(dense.median_epoch_seconds, 0) AS ratio_to_dense
+FROM medians own
+LEFT JOIN medians dense ON dense.framework = own.framework AND dense.model_family = 'dense'"""

@@ -14,8 +14,10 @@ from featurelab.plans.text.datasets import (
     epoch_shuffle_batches,
     random_labels,
     text_dataset_build,
+    text_files_to_dataset,
 )
 from featurelab.plans.text.experiments import (
+    evaluate_bundle,
     experiment_bundle_reload,
     random_label_baseline,
     text_robustness_study,
@@ -47,6 +49,7 @@ __all__ = [
     "document_sequences",
     "embed_with_positions",
     "epoch_shuffle_batches",
+    "evaluate_bundle",
     "experiment_bundle_reload",
     "ngram_text_scores",
     "noisy_datasets",
@@ -58,6 +61,7 @@ __all__ = [
     "stored_model_noise_sweep",
     "syntactic_noise",
     "text_dataset_build",
+    "text_files_to_dataset",
     "text_robustness_study",
     "text_tokenize",
     "text_training_resume",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.draws import DEFAULT_SEED, random_label
 from featurelab.functions.text import PAD_ID, SEQUENCE_LENGTH, SPECIAL_TOKENS
 from featurelab.operators.columns import with_computed_once
+from featurelab.operators.ordering import Ordering
 from featurelab.operators.splits import (
     TRAIN,
     OrderedSplit,
@@ -15,10 +16,10 @@ from featurelab.operators.splits import (
     batch_number,
     repeat_rows,
     shuffle_rows,
+    split_numbered,
     split_sizes,
-    with_split_places,
 )
-from featurelab.operators.vocabulary import DEFAULT_SIZE
+from featurelab.operators.vocabulary import DEFAULT_SIZE, Vocabulary
 from featurelab.plans.text.corpus import (
     DOCUMENT_KEY,
     KEY,
@@ -27,7 +28,9 @@ from featurelab.plans.text.corpus import (
     text_tokens,
     with_tokens,
 )
+from featurelab.plans.text.tokens import length_summary
 from featurelab.runtime.session import in_parallel
+from featurelab.sources.corpus_files import read_corpus
 from featurelab.sources.output import OutputFolder
 from featurelab.sources.tables import read_table, spread
 
@@ -43,24 +46,55 @@ def text_dataset_build(
     """
     output = OutputFolder.for_job(spark, output_dir, "text_dataset_build")
     sentences = read_sentences(spark, data_dir)
-    placed, vocabulary, texts = in_parallel(
-        spark,
-        lambda: with_split_places(sentences, KEY),
-        lambda: fit_vocabulary(sentences),
-        sentences.count,
+    ordering, vocabulary = in_parallel(
+        spark, lambda: Ordering(sentences, [KEY]), lambda: fit_vocabulary(sentences)
     )
-    samples = placed.select(
-        KEY,
-        "split",
-        batch_number(F.col("split_index"), batch_size).alias("batch_no"),
-        vocabulary.encode(text_tokens()).alias("token_ids"),
-        "label",
+    samples = _samples(ordering.number(), ordering.row_count, vocabulary, batch_size)
+    samples = samples.select(KEY, "split", "batch_no", "token_ids", "label")
+    return _write_dataset(output, samples, vocabulary, ordering.row_count)
+
+
+def text_files_to_dataset(
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Turn a folder of text files with one text per line into encoded train, val and test sets.
+
+    The lines count in the order of the files' names. The job writes ``vocabulary`` and ``samples``
+    by split, and reports the sizes of vocabulary and sets and the lengths of the texts.
+    """
+    output = OutputFolder.for_job(spark, output_dir, "text_files_to_dataset", corpus_dir)
+    lines = read_corpus(spark, corpus_dir)
+    lengths, vocabulary = in_parallel(
+        spark, length_summary(lines, "row_index").first, lambda: fit_vocabulary(lines, "row_index")
+    )
+    output.report("text_lengths", [lengths.asDict()])
+    samples = _samples(lines, lengths.texts, vocabulary, batch_size).select(
+        "row_index", "split", "batch_no", F.size("tokens").alias("token_count"), "token_ids"
     )
+    return _write_dataset(output, samples, vocabulary, lengths.texts)
+
+
+def _samples(numbered: DataFrame, texts: int, vocabulary: Vocabulary, batch_size: int) -> DataFrame:
+    return (
+        split_numbered(numbered, texts)
+        .withColumn("tokens", text_tokens())
+        .withColumn("batch_no", batch_number(F.col("split_index"), batch_size))
+        .withColumn("token_ids", vocabulary.encode(F.col("tokens")))
+    )
+
+
+def _write_dataset(
+    output: OutputFolder, samples: DataFrame, vocabulary: Vocabulary, texts: int
+) -> DataFrame:
     written, _ = in_parallel(
-        spark,
+        output.spark,
         lambda: output.table("samples", samples, partition_by=["split"]),
-        lambda: output.table("vocabulary", vocabulary.to_table(spark)),
+        lambda: output.table("vocabulary", vocabulary.to_table(output.spark)),
     )
+    output.report("vocabulary_size", len(vocabulary))
     output.report("split_sizes", split_sizes(texts))
     return written
 

@@ -26,11 +26,13 @@ from featurelab.operators.noise import (
     CONDITION,
     SWEEP_LEVELS,
     Condition,
+    TextNoise,
     noisy_conditions,
+    noisy_text,
 )
 from featurelab.operators.robustness import compare_with_clean
 from featurelab.operators.splits import SPLITS, TEST, TRAIN, VAL
-from featurelab.plans.text.corpus import KEY, SplitCorpus, is_labelled, read_sentences
+from featurelab.plans.text.corpus import KEY, SplitCorpus, is_labelled, read_sentences, with_tokens
 from featurelab.plans.text.tokens import length_summary
 from featurelab.runtime.bounded import detach, local_frame
 from featurelab.runtime.session import in_parallel
@@ -59,8 +61,12 @@ def confusion_under_noise(
 ) -> DataFrame:
     """Confusion counts of the test texts under every condition. Noise comes before encoding."""
     versions = corpus.noise(seed).expand(corpus.labelled(TEST), conditions)
-    confusion = confusion_counts(classifier.classify(versions, "noisy_tokens"), CONDITION)
-    return detach(confusion, len(conditions) * _CONFUSION_CELLS, "confusion counts")
+    return _confusion(classifier.classify(versions, "noisy_tokens"), conditions)
+
+
+def _confusion(predictions: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
+    counts = confusion_counts(predictions, CONDITION)
+    return detach(counts, len(conditions) * _CONFUSION_CELLS, "confusion counts")
 
 
 def _results(confusion: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
@@ -152,6 +158,47 @@ def run_experiment(corpus: SplitCorpus, seed: int = DEFAULT_SEED) -> Experiment:
     return Experiment(classifier, history, results)
 
 
+def evaluate_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Evaluate a saved experiment on a folder's sentences, clean and under both kinds of noise."""
+    return evaluate_bundle_on(read_sentences(spark, data_dir), bundle_dir, output_dir, seed)
+
+
+def evaluate_bundle_on(
+    sentences: DataFrame, bundle_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One row per labelled sentence and kind of noise, with that condition's accuracy and F1.
+
+    Vocabulary, replacement words and model all come from the bundle, which is only read. The job
+    writes ``predictions``, and reports on each class and on what each kind of noise costs.
+    """
+    spark = sentences.sparkSession
+    output = OutputFolder.for_job(spark, output_dir, "evaluate_bundle", bundle_dir)
+    classifier = load_experiment(spark, bundle_dir).classifier
+    conditions = [Condition(CLEAN), *noisy_conditions(COMPARED_LEVEL)]
+    noise = TextNoise(KEY, classifier.vocabulary.words, seed)
+    versions = noise.expand(with_tokens(sentences.where(is_labelled())), conditions)
+    sample = noisy_text(F.col("text"), F.col("noisy_tokens"), F.col("noise_type"))
+    scored = classifier.classify(versions.withColumn("sample_text", sample), "noisy_tokens")
+    columns = ["label", "sample_text", "token_ids", "probability", "prediction"]
+    predictions = output.table("predictions", scored.select(KEY, *CONDITION, *columns))
+
+    confusion = _confusion(predictions, conditions)
+    results, _ = in_parallel(
+        spark,
+        lambda: _results(confusion, conditions),
+        lambda: output.report("classes", report_by_class(confusion, CONDITION)),
+    )
+    output.report("conditions", results)
+    with_quality = predictions.join(F.broadcast(results), list(CONDITION))
+    return with_quality.select(KEY, "noise_type", *columns, "accuracy", "weighted_f1")
+
+
 def text_training_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 7
 ) -> DataFrame:

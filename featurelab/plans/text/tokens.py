@@ -36,12 +36,12 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("first_key", "first_text_id")
 
 
-def _lengths(sentences: DataFrame) -> DataFrame:
-    return spread(sentences, KEY).select(token_count(F.col("text")).alias("value"))
+def _lengths(texts: DataFrame, key: str = KEY) -> DataFrame:
+    return spread(texts, key).select(token_count(F.col("text")).alias("value"))
 
 
-def length_summary(sentences: DataFrame) -> DataFrame:
-    return _lengths(sentences).agg(
+def length_summary(texts: DataFrame, key: str = KEY) -> DataFrame:
+    return _lengths(texts, key).agg(
         F.count("*").alias("texts"),
         F.zeroifnull(F.sum("value")).alias("total_tokens"),
         F.avg("value").alias("mean_tokens"),

@@ -18,7 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
+INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -51,7 +51,7 @@ def read_csv(
     values = text.unpivot([], [named(name) for name in text.columns], "column_name", "value")
     inferred = collect_bounded(infer_types(values, ["column_name"]), len(text.columns), "columns")
     types = dict.fromkeys(text.columns, StringType())
-    types.update({row["column_name"]: _INFERRED_TYPES[row["inferred_type"]] for row in inferred})
+    types.update({row["column_name"]: INFERRED_TYPES[row["inferred_type"]] for row in inferred})
     return parse_columns(text, types)
 
 

@@ -1,10 +1,13 @@
 import inspect
+import uuid
 from pathlib import Path
 
 import pytest
 
 from featurelab.cli import build_parser, jobs, main
-from tests.support import read_rows
+from tests.support import add_file, read_report, read_rows
+
+READ_OWN_FILES = {"profile_csv": "csv_path", "text_files_to_dataset": "corpus_dir"}
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(tiny_data, tmp_path, capsys):
@@ -17,6 +20,73 @@ def test_a_job_runs_with_its_options_and_saves_its_result(tiny_data, tmp_path, c
     assert read_rows(tmp_path / "result") == by_id
 
 
+def _run(tmp_path, job, **options):
+    saved = tmp_path / uuid.uuid4().hex
+    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    main([job, *(flag.removesuffix("=True") for flag in flags), f"--save={saved}"])
+    return sorted(tuple(row.values()) for row in read_rows(saved))
+
+
+def test_a_folder_of_text_files_becomes_a_dataset(tmp_path):
+    corpus, out = tmp_path / "corpus", tmp_path / "out"
+    corpus.mkdir()
+    (corpus / "2.txt").write_text("c\n" + "d " * 60 + "\nb\n")
+    (corpus / "1.txt").write_text("B a b\n\nA, c\nc\n")
+    for _ in range(2):
+        options = {"corpus_dir": corpus, "output_dir": out, "batch_size": 3}
+        rows = _run(tmp_path, "text_files_to_dataset", **options)
+    assert [(*row[:4], [n for n in row[4] if n]) for row in rows] == [
+        (0, "train", 0, 3, [3, 5, 3]),
+        (1, "train", 0, 0, []),
+        (2, "train", 0, 3, [5, 6, 4]),
+        (3, "train", 1, 1, [4]),
+        (4, "val", 0, 1, [4]),
+        (5, "test", 0, 60, [2] * 50),
+        (6, "test", 0, 1, [3]),
+    ]
+    assert read_report(out, "vocabulary_size") == len(read_rows(out / "vocabulary")) == 7
+    assert list(read_report(out, "text_lengths")[0].values()) == [7, 69, 69 / 7, 0, 60]
+    with pytest.raises(ValueError, match="would overlap the input"):
+        _run(tmp_path, "text_files_to_dataset", corpus_dir=corpus, output_dir=corpus)
+    assert sorted(file.name for file in corpus.iterdir()) == ["1.txt", "2.txt"]
+
+
+def test_a_csv_folder_is_profiled_without_a_schema(tmp_path):
+    (tmp_path / "csv").mkdir()
+    header = "id,size.cm,note,never\n"
+    (tmp_path / "csv/a.csv").write_text(header + '1,10,"two\nlines",\n2,NA,7,\n')
+    (tmp_path / "csv/b.csv").write_text(header + "3,20, 8,null\n4,30,,\n")
+    rows = _run(tmp_path, "profile_csv", csv_path=tmp_path / "csv", multi_line=True)
+    assert rows == [
+        pytest.approx((1, "id", "integer", 4, 0, 2.5, (5 / 3) ** 0.5, 1, 1.75, 2.5, 3.25, 4)),
+        pytest.approx((2, "size.cm", "float", 4, 1, 20, 10, 10, 15, 20, 25, 30)),
+        (3, "note", "text", 4, 1, *[None] * 7),
+        (4, "never", "float", 4, 4, *[None] * 7),
+    ]
+
+
+def test_a_saved_bundle_is_evaluated_on_other_texts_and_stays_unchanged(tmp_path):
+    taught = [(n, "good" if n % 2 else "bad", n % 2) for n in range(40)]
+    data_dir = add_file(tmp_path / "taught", "sentences", taught)
+    _run(tmp_path, "experiment_bundle_reload", data_dir=data_dir, output_dir=tmp_path)
+    bundle, out = tmp_path / "bundle", tmp_path / "out"
+    before = {file: file.stat().st_mtime_ns for file in bundle.rglob("*")}
+
+    others = [(1, "Good", 1), (2, "bad", 0), (3, "bad", 1), (4, "good", None), (5, "GOOD", 1)]
+    data_dir = add_file(tmp_path / "others", "sentences", others)
+    rows = _run(tmp_path, "evaluate_bundle", data_dir=data_dir, bundle_dir=bundle, output_dir=out)
+    assert [(*row[:4], row[4][0], row[6]) for row in rows[:4]] == [
+        (1, "clean", 1, "Good", 3, 1),
+        (1, "semantic", 1, "good", 3, 1),
+        (1, "syntactic", 1, "Good", 3, 1),
+        (2, "clean", 0, "bad", 2, 0),
+    ]
+    assert [row[7:] for row in rows] == [pytest.approx((3 / 4, (3 * 4 / 5 + 2 / 3) / 4))] * 12
+    assert {row["most_harmful"] for row in read_report(out, "conditions")} == {"syntactic"}
+    assert len(read_report(out, "classes")) == 3 * 5
+    assert {file: file.stat().st_mtime_ns for file in bundle.rglob("*")} == before
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
@@ -34,6 +104,7 @@ def test_every_job_is_described_in_the_help_and_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     usage = build_parser().format_help()
     for name, job in jobs().items():
-        assert list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        session, source, *_ = inspect.signature(job).parameters
+        assert (session, source) == ("spark", READ_OWN_FILES.get(name, "data_dir"))
         assert name in usage
         assert f"`{name}`" in readme

@@ -2,6 +2,7 @@
 
 import re
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -14,7 +15,8 @@ UNSCALABLE = r"Cartesian|NestedLoop|BatchEval|Window.*\n(.*(Sort|Stage).*\n)*.*S
 
 def _stated_in_sql():
     for name, job in jobs().items():
-        statements = import_module(job.__module__.rpartition(".")[0] + ".sql")
+        beside_job = job.__module__.rpartition(".")[0] + ".sql"
+        statements = find_spec(beside_job) and import_module(beside_job)
         if hasattr(statements, name.upper()):
             yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
