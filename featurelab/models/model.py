@@ -52,6 +52,10 @@ class Model:
         """Add ``logits``, ``probabilities`` and the predicted class, ``prediction``."""
         return with_class_scores(df, self.logits(df.sparkSession, F.col(inputs)))
 
+    def as_stored(self) -> Model:
+        """The model with the precision of ``to_table``, so that saving it changes no score."""
+        return Model(self.network, np.float32(self.weights))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights in the layout of the ``network_weights`` table."""
         layers = [

@@ -52,7 +52,7 @@ def fit_classifier(
         replace(NGRAM_SCHEDULE, epochs=epochs),
         progress_dir,
     )
-    classifier = TextClassifier(corpus.vocabulary, training.models[CLEAN])
+    classifier = TextClassifier(corpus.vocabulary, training.models[CLEAN].as_stored())
     return classifier, training.history.drop("run").withColumnRenamed("samples", "texts")
 
 

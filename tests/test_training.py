@@ -72,15 +72,15 @@ def test_the_gradient_matches_finite_differences(spark, network, values, length)
 
 
 def test_history_is_measured_after_each_epoch(samples):
-    result = train(samples, RUNS, SCHEDULE)
+    result = train(samples, RUNS, replace(SCHEDULE, epochs=15))
     history = result.history.toPandas().set_index(["epoch", "split"])
-    assert list(history.samples) == [200, 100] * 3
-    assert history.loss[3, "train"] < history.loss[1, "train"] < np.log(3)
+    assert list(history.samples) == [200, 100] * 15
+    assert history.loss[15, "train"] < history.loss[1, "train"] < np.log(3)
 
     scored = result.models["linear"].classify(samples.where("split = 'val'"), "x").collect()
     accuracy = np.mean([row.prediction == row.label for row in scored])
     loss = np.mean([-np.log(row.probabilities[row.label]) for row in scored])
-    assert (history.accuracy[3, "val"], history.loss[3, "val"]) == pytest.approx((accuracy, loss))
+    assert (history.accuracy[15, "val"], history.loss[15, "val"]) == pytest.approx((accuracy, loss))
     assert accuracy > 0.9
 
 
@@ -112,7 +112,7 @@ def test_tasks_that_fail_half_way_and_run_again_change_nothing(samples):
         return inputs
 
     steady = RUNS["linear"].network
-    flaky = replace(steady, steps=Chain(Fixed(fail_on_first_attempt), steady.steps))
+    flaky = replace(steady, steps=Chain(Fixed(fail_on_first_attempt), *steady.steps.steps))
     retried = train(samples, {"linear": Run(flaky, "x")}, SCHEDULE)
     assert (retried.models["linear"].weights == _weights(samples)).all()
     assert {row.samples for row in retried.history.collect()} == {200, 100}
