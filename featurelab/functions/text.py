@@ -107,6 +107,7 @@ def sum_gram_weights(tokens: Column, grams: pa.Array, weights: pa.Array) -> Colu
         ends_pair = np.flatnonzero((place > 0) & (np.roll(ids, 1) >= 0))
         wanted = np.append(key(-1, ids), key(ids[ends_pair - 1], ids[ends_pair]))
         found = values[known_keys.get_indexer(wanted)]
-        return pa.array(np.bincount(np.append(row, row[ends_pair]), found, len(lists)), pa.float64())
+        totals = np.bincount(np.append(row, row[ends_pair]), found, len(lists))
+        return pa.array(totals, pa.float64())
 
     return F.arrow_udf(score, "double")(tokens)

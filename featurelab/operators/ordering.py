@@ -113,7 +113,8 @@ class Ordering:
 
     def _range_sizes(self) -> DataFrame:
         size = F.count("*") if self._weight is None else F.sum(self._weight)
-        return self._keys.groupBy(*self._by, self.range_number().alias("_range")).agg(size.alias("_size"))
+        ranges = self._keys.groupBy(*self._by, self.range_number().alias("_range"))
+        return ranges.agg(size.alias("_size"))
 
     @cached_property
     def _offsets(self) -> list[int]:

@@ -51,7 +51,7 @@ def screen_images(output: OutputFolder, images: DataFrame, **measures: Column) -
 def screen_and_fit_scale(
     output: OutputFolder, images: DataFrame
 ) -> tuple[DataFrame, ChannelScale | None]:
-    """``screen_images``; the train images' ids, and their scale, saved as ``channel_statistics``."""
+    """``screen_images``, then the train ids and their scale, saved as ``channel_statistics``."""
     is_train = (F.col("status") == OK) & (F.col("split") == TRAIN)
     train = screen_images(output, images, sums=pixel_sums(is_train)).where(is_train)
     statistics = channel_statistics(train, F.col("sums"))

@@ -76,7 +76,8 @@ def test_the_preview_shows_the_ends_of_both_exported_files(spark, request, tmp_p
     data_dir = request.getfixturevalue(tables)
     shown = passengers.finished_features_preview(spark, data_dir).collect()
     for variant in ("fixed", "open"):
-        getattr(passengers, f"passenger_features_{variant}")(spark, data_dir, f"{tmp_path}/{variant}")
+        export = getattr(passengers, f"passenger_features_{variant}")
+        export(spark, data_dir, f"{tmp_path}/{variant}")
         written = _written_csv(tmp_path / variant / "features")
         own = sorted(row for row in shown if row.variant == variant)
         assert [row.row_no for row in own] == list(range(1, len(written[:5]) + 1)) * 2
