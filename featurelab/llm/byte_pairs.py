@@ -113,7 +113,7 @@ class _BatchCoder:
             is_start[start + 1 : end] = False
         starts = np.flatnonzero(is_start)
 
-        # Each distinct word goes through the automaton once; the added tokens are listed after them.
+        # Each distinct word goes through the automaton once. Added tokens are listed after them.
         words = cut_bytes(content, np.append(starts, len(content))).dictionary_encode()
         tokens, ends = self._automaton.encode(*flat_bytes(words.dictionary))
         spellings = pa.ListArray.from_arrays(

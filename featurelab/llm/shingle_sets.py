@@ -92,7 +92,7 @@ def _block_sets(members: pa.Table, width: int) -> tuple[pa.Array, np.ndarray, np
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Shingles that collide in 32 bits add up. That is safe: any order serves if all agree on it."""
+    """Shingles that collide in 32 bits add up. That is safe: any common order serves."""
     shingles, offsets = unpack(questions["shingles"], np.uint32)
     codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
     totals = np.bincount(codes, unpack(questions["counts"], np.uint32)[0])

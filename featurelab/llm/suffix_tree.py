@@ -194,9 +194,10 @@ def _significant_contexts(
     for level in range(1, len(sequences)):
         (context, suffix), occurrences = _parts(sequences, level), counts[level - 1]
         expected, shares = shares[suffix], counts[level] / occurrences[context]
+        surprise = counts[level] * np.log(shares / expected)
         successors, listed, listed_share, divergence = (
             np.bincount(context, weights, len(occurrences))
-            for weights in (None, counts[level], expected, counts[level] * np.log(shares / expected))
+            for weights in (None, counts[level], expected, surprise)
         )
         rest = occurrences - listed
         ratio = np.divide(

@@ -14,7 +14,11 @@ from featurelab.runtime.bounded import local_frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_LANGUAGES = {"aa": "ka ki mo ta ra no su", "bb": "the ing er and st wh ou", "cc": "é eau ça ier où"}
+_LANGUAGES = {
+    "aa": "ka ki mo ta ra no su",
+    "bb": "the ing er and st wh ou",
+    "cc": "é eau ça ier où",
+}
 
 
 def prose(seed: int, length: int, lang: str = "aa") -> str:

@@ -101,7 +101,8 @@ def test_the_automaton_accepts_just_what_merging_in_order_gives(seed):
 def test_any_ids_decode_as_in_the_library(spark, codec, library):
     draws = random.Random(2)
     lists = [draws.choices([*range(90, 260), 50_256, 60_000], k=6) for _ in range(2_000)]
-    rows = local_frame(spark, enumerate([*lists, [], None, [None, -1, 64]]), "n int, ids array<int>")
+    odd_lists = [[], None, [None, -1, 64]]
+    rows = local_frame(spark, enumerate(lists + odd_lists), "n int, ids array<int>")
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "", "a"]
     assert [text for _, text in rows_of(codec.decode(rows, keep=["n"]))] == expected
 

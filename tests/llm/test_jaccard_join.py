@@ -105,7 +105,8 @@ def test_odd_texts_and_a_pair_exactly_at_the_threshold(spark):
     words = [f"w{n}" for n in range(14)]
     at_and_below = [" ".join(words), " ".join(words[:12]), " ".join(words[3:])]
     texts = [*at_and_below, *ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more"]
-    found = rows_of(near_duplicates(with_clashing_columns(numbered(spark, texts))).documents[RESULT])
+    docs = with_clashing_columns(numbered(spark, texts))
+    found = rows_of(near_duplicates(docs).documents[RESULT])
     assert found[:3] == [(0, 10, 0), (1, 8, 0), (2, 7, 2)]
     assert found == _by_all_pairs(texts)
 

@@ -62,7 +62,8 @@ def test_more_languages_than_the_bits_of_a_byte(spark):
 
 def test_a_tie_goes_to_the_language_with_more_text(spark):
     rows = [(1, "same", "rare"), (2, "same", "usual"), (2, "same", "usual")]
-    assert _predicted(spark, LanguageFilters.fit(documents(spark, rows)), ["same"]) == [("usual", 1)]
+    fitted = LanguageFilters.fit(documents(spark, rows))
+    assert _predicted(spark, fitted, ["same"]) == [("usual", 1)]
 
 
 def test_repeated_rows_and_other_columns_pass_through(spark, filters):

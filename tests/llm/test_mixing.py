@@ -45,7 +45,7 @@ def test_a_budget_beyond_all_room_fills_every_weighted_source(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
-def test_copies_follow_the_rate_and_the_seed_but_not_the_layout(spark, monkeypatch, broadcast_bytes):
+def test_copies_follow_rate_and_seed_but_not_the_layout(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, [(n, "word", None, "a" if n % 2 else None) for n in range(8_000)])
     plan = _plan(spark, [("a", 4_000, 9), (None, 4_000, 1)], budget=1.5, max_repeats=5)

@@ -37,7 +37,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert {row.doc_id for row in known} == {*range(60), None, 64, 65, 66, 67}
     assert sorted(row.doc_id for row in distinct) == [*range(60), 66, 67]
-    ((changed),) = set(masked) - set(distinct)
+    (changed,) = set(masked) - set(distinct)
     assert len(masked) == len(distinct)
     assert (changed.text, changed.n_chars) == (prose(66, 100) + " [REDACTED]", len(changed.text))
     assert set(mixed) <= set(masked) and max(Counter(mixed).values()) == 2
@@ -50,7 +50,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_a_corpus_without_labels_keeps_every_text_with_letters(spark):
     docs = documents(spark, [(1, "words"), (2, "123"), (3, None)])
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

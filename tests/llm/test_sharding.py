@@ -13,7 +13,7 @@ from tests.support import read_rows, rows_of
 
 
 def _exact_places(rows, shards):
-    return [(n, slot) for n in range(shards) for slot in range(rows // shards + (n < rows % shards))]
+    return sorted((number % shards, number // shards) for number in range(rows))
 
 
 def test_the_job_places_every_document_once(spark, small_data):

@@ -48,7 +48,8 @@ def test_inserts_deletes_and_revisions_update_the_totals(spark, rollup):
         ("books", "fr", "v1", 1, 2**40),
         ("web", "en", "v1", 2, 14),
     ]
-    assert _totals(rollup, "first/day")[1:] == [("web", "en", "v1", 2, 20), ("web", "en", "v2", 1, 7)]
+    earlier = _totals(rollup, "first/day")
+    assert earlier[1:] == [("web", "en", "v1", 2, 20), ("web", "en", "v2", 1, 7)]
 
 
 def test_a_batch_counts_once_however_often_and_late_it_is_sent(spark, rollup):
