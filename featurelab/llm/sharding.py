@@ -3,7 +3,7 @@
 The rows lie in blocks, and each shard is a run of cells of fixed sizes. How many rows each block
 sends to each cell is drawn from the hypergeometric distribution that a uniform permutation would
 give. Each block permutes its rows and deals them out by those counts, and each cell permutes what
-it receives. Blocks come from a hash of the key, not from the files, so the result is the same for
+it receives. Blocks come from a hash of the row, not from the files, so the result is the same for
 any layout and cluster, and after any retry.
 """
 
@@ -28,17 +28,14 @@ MAX_BLOCKS = 2**16
 
 
 def shuffle_into_shards(
-    rows: DataFrame,
-    shards: int,
-    key: str = "doc_id",
-    seed: int = DEFAULT_SEED,
-    block_rows: int = 1024,
+    rows: DataFrame, shards: int, seed: int = DEFAULT_SEED, block_rows: int = 1024
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Shard sizes differ by at most one row, and the first shards are the larger. Repeated rows are
-    placed independently. A row whose ``key`` is null goes to a block by its other columns. Columns
-    with the two names are replaced, and an empty table stays empty.
+    Shard sizes differ by at most one row, and the first shards are the larger. Nulls and frequent
+    values are spread like any others; only rows that are equal in every column share a block, and
+    even those are placed independently. Columns with the two names are replaced, and an empty table
+    stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -49,9 +46,8 @@ def shuffle_into_shards(
     first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel().tolist()
 
     content = F.xxhash64(*(named(name) for name, kind in rows.dtypes if "map<" not in kind))
-    identity = F.when(named(key).isNull(), content).otherwise(F.xxhash64(named(key)))
     block, rank, cell = (unused_name(rows, stem) for stem in ("block", "rank", "cell"))
-    rows = rows.withColumn(block, draw_below(blocks, seed, "block", identity))
+    rows = rows.withColumn(block, draw_below(blocks, seed, "block", content))
     block_sizes = np.zeros(blocks, np.int64)
     for counted in collect_bounded(rows.groupBy(block).count(), blocks, "blocks"):
         block_sizes[counted[block]] = counted["count"]
