@@ -77,9 +77,12 @@ def find_secrets(
     marked = mark_candidates(docs, build_index(docs) if index is None else index, queries, flags)
 
     text, kinds = F.col("text").cast("string"), F.array(*(F.lit(rule.kind) for rule in rules))
-    by_rule = [F.when(F.col(flags)[n], _matches(text, rule, n)) for n, rule in enumerate(rules)]
+    by_rule = (
+        F.when(F.col(flags)[number] & text.rlike(rule.pattern), _matches(text, rule, number))
+        for number, rule in enumerate(rules)
+    )
     spans = F.transform(
-        F.sort_array(F.flatten(F.array_compact(F.array(*by_rule)))),
+        F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*by_rule)), _locate))),
         lambda span: F.struct(
             kinds[span["rule"]].alias("kind"),
             span["start"].alias("start"),
@@ -116,21 +119,24 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
-    """The rule's spans, or null. Places are sums of the lengths of matches and of the gaps."""
+    """The text taken apart into a rule's matches and the gaps around them."""
+    return F.struct(
+        F.lit(number).alias("rule"),
+        F.lit(rule.min_length).alias("min_length"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("matches"),
+        F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("groups"),
+        F.split(text, rule.pattern).alias("gaps"),
+    )
+
+
+def _locate(found: Column) -> Column:
+    """The spans of those ``_matches`` that are long enough; places are sums of lengths."""
 
     def span(match: Column, end: Column) -> Column:
         start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
-
-    def locate(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(matches, running(steps, lambda a, b: a + b), span)
-        if rule.min_length:
-            groups = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-            spans = F.array_compact(
-                F.zip_with(spans, groups, lambda s, g: F.when(F.length(g) >= rule.min_length, s))
-            )
-        return F.when(F.size(matches) > 0, spans)
-
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
+        return F.struct(start.alias("start"), found["rule"].alias("rule"), end.alias("end"))
+
+    matches = found["matches"]
+    steps = F.transform(matches, lambda match, n: F.length(found["gaps"][n]) + F.length(match))
+    spans = F.zip_with(matches, running(steps, lambda a, b: a + b), span)
+    return F.filter(spans, lambda _, n: F.length(found["groups"][n]) >= found["min_length"])
