@@ -55,7 +55,7 @@ def standard_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Predict every document's language, learning from all but one fold of the labelled ones."""
     docs = read_documents(spark, data_dir)
-    predicted = LanguageFilters.fit(docs.where(~held_out(folds))).predict(docs, keep=["doc_id"])
+    predicted = LanguageFilters.fit(docs.where(~held_out(folds))).predict(docs)
     return predicted.select("doc_id", held_out(folds).alias("held_out"), "lang_pred", "score")
 
 

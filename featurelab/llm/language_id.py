@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import offsets_for
-from featurelab.llm.arrow_text import add_columns, code_points, flat_bytes
+from featurelab.llm.arrow_text import code_points, flat_bytes, in_chunks
 from featurelab.llm.expressions import whole_text
 from featurelab.llm.packed_counts import SCATTER, bucket_count, count_keys
 from featurelab.runtime.bounded import collect_bounded
@@ -98,21 +98,27 @@ class LanguageFilters:
             rates[number] = bits.mean() ** _PROBES
         return cls(languages, slices, rates, orders)
 
-    def predict(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Every row's ``keep`` columns (by default all), with ``lang_pred`` and ``score``.
+    def identify(self, spark: SparkSession) -> Column:
+        """A struct of ``lang_pred`` and ``score`` that depends on nothing but a row's ``text``.
 
-        Only ``text`` is looked at. The score estimates the share of its n-grams that the language
-        contains. A tie goes to the language with more training text. A text that is null or has no
-        letter is ``und`` with score 0, as is every text if no language was learned. Repeated rows
-        stay repeated, and columns with the two names are replaced.
+        The score estimates the share of the text's n-grams that the language contains. A tie goes
+        to the language with more training text. A text that is null or has no letter is ``und``
+        with score 0, as is every text if no language was learned.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
+        shared = spark.sparkContext.broadcast(vars(self))
 
-        def decide(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return LanguageFilters(**shared.value)._decide(texts)
+        def decide(texts: pa.Array) -> pa.Array:
+            filters = LanguageFilters(**shared.value)
+            chunks = in_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+            fields = map(np.concatenate, zip(*(filters._decide(chunk["text"]) for chunk in chunks)))
+            return pa.StructArray.from_arrays(list(fields), ["lang_pred", "score"])
 
-        added = "lang_pred string, score double"
-        return add_columns(docs, _padded_text(), decide, added, keep, _CHUNK_BYTES)
+        return F.arrow_udf(decide, "struct<lang_pred: string, score: double>")(_padded_text())
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """Every row, repeated or not, with the two fields of ``identify`` added or replaced."""
+        found = self.identify(docs.sparkSession)
+        return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
     def _decide(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.languages:

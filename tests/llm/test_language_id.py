@@ -17,7 +17,7 @@ def filters(spark):
 
 
 def _predicted(spark, filters, texts):
-    return [row[1:] for row in rows_of(filters.predict(numbered(spark, texts), keep=["doc_id"]))]
+    return [row[-2:] for row in rows_of(filters.predict(numbered(spark, texts)))]
 
 
 def test_held_out_documents_get_their_language(spark, small_data):
