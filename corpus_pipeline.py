@@ -30,9 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = LanguageFilters.fit(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = filters.predict(_with_whole_row(docs), keep=["row"])
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(is_known).select("row.*")
+    found = filters.identify(spark)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
