@@ -32,6 +32,8 @@ from featurelab.runtime.storage import store, working_tables
 TILE_SHINGLES = 2**19
 # A document weighs this much more than its shingles, which bounds the documents of a tile too.
 _DOCUMENT_WEIGHT = 200
+# Tiles around a hub copy nothing but the hub, so they can be much smaller.
+_HUB_TILES_PER_TILE = 32
 _MEMBER = ("hub", "tiles", "doc_id", "size", "reach")
 _VERIFIED = (
     "hub bigint, tiles bigint, doc_id bigint, size bigint, reach bigint, "
@@ -123,10 +125,9 @@ def _neighbourhoods(sets: DataFrame, stored: Callable[[DataFrame], DataFrame]) -
     )
     lists = stored(lists.where(F.col("is_shared") & (F.col("min_size") <= F.col("max_reach"))))
     is_hub = F.col("standing") == F.col("hub")
-    fits = (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))
     return (
         postings.join(lists, "signature")
-        .where(fits | is_hub)
+        .where(_is_within_reach() | is_hub)
         .groupBy("hub", "doc_id", "size", is_hub.alias("is_hub"))
         .agg(F.max("reach").alias("reach"))
     )
@@ -141,10 +142,11 @@ def _verified_links(
 ) -> DataFrame:
     """Links that connect whatever the similar pairs of each neighbourhood connect.
 
-    A large neighbourhood is first cut into tiles that all hold the hub. Members that are connected
-    with the hub then are connected with each other. Only the strays must meet the other tiles.
+    A neighbourhood is first spread over small tiles that all hold the hub. Members that are
+    connected with the hub then are connected with each other. Only the strays must still meet the
+    members of other tiles, and only those that are within their reach.
     """
-    tile_count = F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / tile_shingles)
+    weight, is_stray = F.col("size") + _DOCUMENT_WEIGHT, ~F.col("with_hub")
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id", "hub"), F.col(count))
@@ -156,27 +158,42 @@ def _verified_links(
         grouped = placed.join(sets.select("doc_id", "tokens"), "doc_id").groupBy("hub", *tile)
         return stored(grouped.applyInArrow(lambda rows: _verify_tile(rows, percent), _VERIFIED))
 
-    sizes = members.groupBy("hub").agg(tile_count.alias("tiles"), F.count("*").alias("members"))
+    small_tile = tile_shingles / _HUB_TILES_PER_TILE
+    hub_tiles = F.ceil(F.sum(weight) / small_tile)
+    sizes = members.groupBy("hub").agg(F.least(hub_tiles, F.count("*") - 1).alias("tiles"))
     tiles = F.when(F.col("is_hub"), every("tiles")).otherwise(F.array(own("tiles")))
     root = F.when(F.col("is_hub"), F.col("doc_id")).alias("root")
-    placed = members.join(stored(sizes.where(F.col("members") > 1)), "hub")
+    placed = members.join(stored(sizes.where(F.col("tiles") > 0)), "hub")
     found = verified(placed.select(*_MEMBER, root, F.explode(tiles).alias("tile")), "tile")
 
-    divided = found.where(F.col("tiles") > 1)
-    strays = divided.where(~F.col("with_hub"))
-    if not strays.isEmpty():
-        parts = stored(strays.groupBy("hub").agg(tile_count.alias("parts")))
-        root = F.when(F.col("with_hub"), F.col("root")).alias("root")
-        visitors = strays.join(parts, "hub").select(
+    divided = found.where(F.col("tiles") > 1).drop("tiles")
+    if not divided.where(is_stray).isEmpty():
+        stray_weight = F.sum(F.when(is_stray, weight))
+        # Every tile gets a copy of the strays, so the fewer they are, the smaller it can be.
+        host_weight = F.least(F.greatest(stray_weight, F.lit(small_tile)), F.lit(tile_shingles))
+        strays = divided.groupBy("hub").agg(
+            F.ceil(F.sum(weight) / host_weight).alias("tiles"),
+            F.ceil(stray_weight / tile_shingles).alias("parts"),
+            F.min(F.when(is_stray, F.col("size"))).alias("min_size"),
+            F.max(F.when(is_stray, F.col("reach"))).alias("max_reach"),
+        )
+        placed = divided.join(stored(strays.where(F.col("parts") > 0)), "hub")
+        root = F.when(~is_stray, F.col("root")).alias("root")
+        visitors = placed.where(is_stray).select(
             *_MEMBER, root, F.explode(every("tiles")).alias("tile"), own("parts").alias("part")
         )
-        hosts = divided.join(parts, "hub").select(
+        hosts = placed.where(_is_within_reach()).select(
             *_MEMBER, root, own("tiles").alias("tile"), F.explode(every("parts")).alias("part")
         )
         found = found.union(verified(visitors.union(hosts).distinct(), "tile", "part"))
     return found.where(F.col("linked_id").isNotNull())
 
 
+def _is_within_reach() -> Column:
+    """Whether a document may link with any of a group with this ``min_size`` and ``max_reach``."""
+    return (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))
+
+
 def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Search breadth first through the exact similarity graph of a tile's documents.
 

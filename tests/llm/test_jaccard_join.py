@@ -55,7 +55,8 @@ def test_the_job_matches_its_sql(spark, small_data):
 
 
 @pytest.mark.parametrize(
-    ("scheme", "tile_shingles"), [(PrefixScheme(), 2**19), (PrefixScheme(80, (2, 5)), 6_000)]
+    ("scheme", "tile_shingles"),
+    [(PrefixScheme(), 2**19), (PrefixScheme(80, (2, 5)), 6_000), (PrefixScheme(60), 2**30)],
 )
 def test_components_match_comparing_all_pairs(spark, scheme, tile_shingles):
     shapes = [(6, 25), (12, 40), (35, 60), (70, 150), (140, 60), (600, 12)]
@@ -63,7 +64,7 @@ def test_components_match_comparing_all_pairs(spark, scheme, tile_shingles):
     texts += [prose(9, 90) + " " + prose(100 + n, 9 + n % 8) for n in range(60)]
     random.Random(0).shuffle(texts)
     found = near_duplicates(numbered(spark, texts), scheme, 5, 20_000, tile_shingles)
-    assert rows_of(found.documents[RESULT]) == _by_all_pairs(texts)
+    assert rows_of(found.documents[RESULT]) == _by_all_pairs(texts, scheme.percent)
 
     links = found.links.collect()
     assert len(links) < 2 * len(texts)
