@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, and an empty table passes through them all.
+Columns travel inside a ``row`` struct wherever an operator's results could clash with them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from featurelab.llm.jobs import read_documents, standard_mix
 from featurelab.llm.language_id import UNDETERMINED, LanguageFilters
 from featurelab.llm.mixing import mix
 from featurelab.llm.secret_scan import find_secrets, redact
+from featurelab.operators.lookup import Lookup
 from featurelab.runtime.storage import store, working_tables
 from featurelab.sources.tables import spread
 
@@ -37,15 +39,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, with its smallest id. Rows without one go."""
     groups = near_duplicates(docs).documents
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.sha2("row.text", 256)))
-    kept = _with_whole_row(docs).drop("text").join(firsts, "doc_id", "left_semi")
-    return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")
+    surplus = groups.where(F.col("doc_id") != F.col("component_id"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    marked = Lookup(surplus.select("doc_id", "component_id"), ["doc_id"]).attach(rows, "copy_of")
+    kept = marked.where(F.col("copy_of").isNull())
+    if rows.count() > groups.count():
+        # Only a table with repeated ids needs its texts shuffled again.
+        by_id = Window.partitionBy("doc_id").orderBy(F.sha2("row.text", 256))
+        kept = kept.withColumn("repeat", F.row_number().over(by_id)).where(F.col("repeat") == 1)
+    return kept.select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace whatever looks like a credential by a mask, and keep every document."""
-    found = find_secrets(_with_whole_row(docs))
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")))
     masked = found.withColumn("masked", redact(F.col("text"), F.col("spans")))
     row = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
@@ -89,8 +96,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = spread(stored(stage(spark, docs, sf_dir)), "doc_id")
         return store(last_stage(spark, docs, sf_dir), last_name)
-
-
-def _with_whole_row(docs: DataFrame) -> DataFrame:
-    """The id and text, with all columns in ``row``, where an operator's results cannot clash."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
