@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import offsets_for
-from featurelab.llm.arrow_text import code_points, flat_bytes, in_chunks
+from featurelab.llm.arrow_text import code_points, flat_bytes, in_chunks, limit_arrow_batches
 from featurelab.llm.expressions import whole_text
 from featurelab.llm.packed_counts import SCATTER, bucket_count, count_keys
 from featurelab.runtime.bounded import collect_bounded
@@ -105,6 +105,7 @@ class LanguageFilters:
         to the language with more training text. A text that is null or has no letter is ``und``
         with score 0, as is every text if no language was learned.
         """
+        limit_arrow_batches(spark)
         shared = spark.sparkContext.broadcast(vars(self))
 
         def decide(texts: pa.Array) -> pa.Array:

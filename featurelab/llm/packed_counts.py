@@ -12,9 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.llm.arrow_text import CHUNK_BYTES, cut_bytes, flat_bytes, in_chunks
-
-TEXT_BYTES_PER_BUCKET = 2**23
+from featurelab.llm.arrow_text import (
+    CHUNK_BYTES,
+    cut_bytes,
+    flat_bytes,
+    in_chunks,
+    limit_arrow_batches,
+)
+
+TEXT_BYTES_PER_BUCKET = 2**22
 # 2**64 divided by the golden ratio: multiplying by it scatters keys over the high bits.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _KEYS_AT_ONCE = 2**22
@@ -83,5 +89,6 @@ def count_keys(
         counted = pa.table({"key": coded.dictionary, "count": totals.astype(np.int64)})
         return counted.filter(totals >= min_count)
 
+    limit_arrow_batches(rows.sparkSession)
     partial = rows.mapInArrow(count_locally, "bucket int, keys binary, counts binary")
     return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint")
