@@ -22,9 +22,12 @@ from featurelab.functions.draws import DEFAULT_SEED, draw_below, draw_bits
 from featurelab.llm.expressions import unused_name
 from featurelab.operators.columns import named
 from featurelab.runtime.bounded import collect_bounded, literal
+from featurelab.runtime.storage import store
 
 # Beyond this many, blocks and cells grow instead of multiplying; Spark sorts them on disk.
 MAX_BLOCKS = 2**16
+# A block of this many times the usual size holds many copies of one row.
+_CROWDED = 4
 
 
 def shuffle_into_shards(
@@ -33,9 +36,9 @@ def shuffle_into_shards(
     """Every row with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Shard sizes differ by at most one row, and the first shards are the larger. Nulls and frequent
-    values are spread like any others; only rows that are equal in every column share a block, and
-    even those are placed independently. Columns with the two names are replaced, and an empty table
-    stays empty.
+    values are spread like any others. Rows that are equal in every column are placed independently,
+    and divided among the blocks if they would crowd one. Columns with the two names are replaced,
+    and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -45,22 +48,27 @@ def shuffle_into_shards(
     cell_sizes = np.stack([_even_parts(n, cells_per_shard) for n in _even_parts(total, shards)])
     first_slots = (np.cumsum(cell_sizes, axis=1) - cell_sizes).ravel().tolist()
 
-    content = F.xxhash64(*(named(name) for name, kind in rows.dtypes if "map<" not in kind))
-    block, rank, cell = (unused_name(rows, stem) for stem in ("block", "rank", "cell"))
-    rows = rows.withColumn(block, draw_below(blocks, seed, "block", content))
-    block_sizes = np.zeros(blocks, np.int64)
-    for counted in collect_bounded(rows.groupBy(block).count(), blocks, "blocks"):
-        block_sizes[counted[block]] = counted["count"]
-
-    sent = Window.partitionBy(block).orderBy(draw_bits(seed, "send", content))
+    key, block, rank, cell = (unused_name(rows, stem) for stem in ("key", "block", "rank", "cell"))
+    rows, home = rows.withColumn(key, _content_hash(rows)), draw_below(blocks, seed, "block", key)
+    block_sizes, usual = _block_sizes(rows, home, blocks), max(total // blocks, block_rows)
+    crowded = np.flatnonzero(block_sizes > _CROWDED * usual).tolist()
+    if crowded:
+        tasks = int(block_sizes[crowded].sum()) // usual
+        copies = _with_distinct_keys(rows.where(home.isin(crowded)), key, tasks)
+        block_sizes[crowded] = 0
+        block_sizes += _block_sizes(copies, home, blocks)
+        rows = rows.where(~home.isin(crowded)).union(copies)
+
+    sent = Window.partitionBy(block).orderBy(draw_bits(seed, "send", key))
     received = Window.partitionBy(cell).orderBy(draw_bits(seed, "keep", block, rank), block, rank)
     first_slot = literal(first_slots, "array<bigint>")[F.col(cell)]
     return (
-        rows.withColumn(rank, F.row_number().over(sent) - 1)
+        rows.withColumn(block, home)
+        .withColumn(rank, F.row_number().over(sent) - 1)
         .withColumn(cell, _destination(block, rank, block_sizes, cell_sizes.ravel(), seed))
         .withColumn("shard", F.floor(F.col(cell) / cells_per_shard).cast("int"))
         .withColumn("slot", first_slot + F.row_number().over(received) - 1)
-        .drop(block, rank, cell)
+        .drop(key, block, rank, cell)
     )
 
 
@@ -104,6 +112,38 @@ def _draw_without_replacement(
     return taken
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark's own skips nulls and refuses maps."""
+    values = [F.to_json(named(n)) if "map<" in kind else named(n) for n, kind in rows.dtypes]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def _block_sizes(rows: DataFrame, block: Column, blocks: int) -> np.ndarray:
+    sizes = np.zeros(blocks, np.int64)
+    for counted in collect_bounded(rows.groupBy(block.alias("block")).count(), blocks, "blocks"):
+        sizes[counted["block"]] = counted["count"]
+    return sizes
+
+
+def _with_distinct_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """The same rows, with each copy's number hashed into its ``key``.
+
+    Copies are counted before the shuffle and made again after it, in runs as long as the square
+    root of their number, so no task sees them all.
+    """
+    copies, first, copy = (unused_name(rows, stem) for stem in ("copies", "first", "copy"))
+    counted = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(copies))
+    last, run = F.col(copies) - 1, F.ceil(F.sqrt(copies))
+    return (
+        store(counted, "repeated_rows")
+        .withColumn(first, F.explode(F.sequence(F.lit(0), last, run)))
+        .repartition(tasks, key, first)
+        .withColumn(copy, F.explode(F.sequence(first, F.least(F.col(first) + run - 1, last))))
+        .withColumn(key, F.xxhash64(key, copy))
+        .drop(copies, first, copy)
+    )
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 

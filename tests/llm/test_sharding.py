@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.llm import jobs
+from featurelab.llm import jobs, sharding
 from featurelab.llm.sharding import matrix_row, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, with_clashing_columns
 from tests.support import read_rows, rows_of
@@ -41,6 +41,28 @@ def test_the_shuffle_is_even_and_follows_the_seed_but_not_the_layout(spark):
     assert np.mean(places(docs, seed=1)[:, 1] == placed[:, 1]) == pytest.approx(1 / 7, abs=0.02)
 
 
+def test_a_row_that_is_a_third_of_the_table_crowds_no_block(spark, monkeypatch):
+    largest, destination = [], sharding._destination
+
+    def recorded(block, rank, block_sizes, *others):
+        largest.append(block_sizes.max())
+        return destination(block, rank, block_sizes, *others)
+
+    monkeypatch.setattr(sharding, "_destination", recorded)
+    rows = [(n, "own") for n in range(2_000)] + [(-1, None)] * 1_001
+    docs = with_clashing_columns(documents(spark, rows))
+    docs = docs.withColumn("tags", F.create_map(F.lit(1), "doc_id"))
+    placed, again = (
+        rows_of(shuffle_into_shards(table, 3, block_rows=100)["shard", "slot", "doc_id"])
+        for table in (docs, docs.repartition(5))
+    )
+    assert placed == again and max(largest) < 150
+    assert [row[:2] for row in placed] == _exact_places(len(rows), 3)
+    assert Counter(row[2] for row in placed) == Counter(doc_id for doc_id, _ in rows)
+    copies = Counter(shard for shard, _, doc_id in placed if doc_id == -1)
+    assert list(copies.values()) == pytest.approx([1_001 / 3] * 3, abs=50)
+
+
 def test_the_matrix_has_exact_margins_even_for_trillions_of_rows():
     blocks, cells = np.array([3 * 10**12, 0, 5, 10**12 - 5, 8]), np.array([2 * 10**12 + 4] * 2)
     matrix = np.array([matrix_row(n, blocks, cells, seed=1) for n in range(len(blocks))])
