@@ -78,10 +78,15 @@ def near_duplicates(
         .withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     )
     with working_tables(spark, "jaccard_join") as stored:
+        by_id, digest = texts.groupBy("doc_id"), F.min("digest").alias("digest")
         size = F.max(F.octet_length("text")).alias("bytes")
-        digests = stored(texts.groupBy("doc_id").agg(F.min("digest").alias("digest"), size))
+        digests = stored(by_id.agg(digest, size, (F.count("*") > 1).alias("is_repeated")))
         chosen = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        blocks = bucket_count(spark, digests.agg(F.sum("bytes")).first()[0] or 0, block_bytes)
+        text_bytes, has_repeats = digests.agg(F.sum("bytes"), F.max("is_repeated")).first()
+        if has_repeats:
+            # Blocks go by id, so the rows of a frequent id must become one before they fill theirs.
+            texts = by_id.agg(F.min_by("text", "digest").alias("text"), digest)
+        blocks = bucket_count(spark, text_bytes or 0, block_bytes)
         sets = stored(signed_sets(texts, chosen, blocks, width, scheme))
 
         members = stored(_neighbourhoods(sets, stored))

@@ -1,10 +1,11 @@
 import random
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from featurelab.llm import jobs, sql
+from featurelab.llm import jaccard_join, jobs, sql
 from featurelab.llm.components import smallest_reachable
 from featurelab.llm.jaccard_join import near_duplicates
 from featurelab.llm.prefix_signatures import PrefixScheme
@@ -118,6 +119,21 @@ def test_rows_count_once_per_id(spark):
     assert rows_of(found) == [(-5, 1, -5), (7, 1, 7), (2**40, 1, -5)]
 
 
+def test_the_rows_of_a_frequent_id_reach_their_block_as_one(spark, monkeypatch):
+    sent, sign = [], jaccard_join.signed_sets
+
+    def recorded(texts, *others):
+        sent.extend(rows_of(texts["doc_id", "text"]))
+        return sign(texts, *others)
+
+    monkeypatch.setattr(jaccard_join, "signed_sets", recorded)
+    versions = [f"version {n % 50}" for n in range(3_000)]
+    kept = min(versions, key=lambda text: sha256(text.encode()).digest())
+    found = near_duplicates(documents(spark, [*((1, text) for text in versions), (2, kept)]))
+    assert sent == [(1, kept), (2, kept)]
+    assert rows_of(found.documents[RESULT]) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     found = near_duplicates(documents(spark, []))
     assert (found.documents.count(), found.links.count()) == (0, 0)
