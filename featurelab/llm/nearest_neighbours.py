@@ -5,6 +5,9 @@ the one with the highest inner product. Queries and candidates are grouped by th
 Small summaries of the groups bound how far any query's k-th neighbour can be, and a candidate is
 sent only to the query groups that those bounds cannot rule out. Each group is then solved exactly,
 in tiles of bounded size. How much is ruled out depends on how clustered the vectors are.
+
+Neighbouring groups that fit one tile form a team, which shares one copy of a candidate. That copy
+names the groups that need it, so a team saves shuffle without adding a single comparison.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from featurelab.runtime.storage import store
 
 MIN_PIVOTS, MAX_PIVOTS = 8, 1024
 _QUERIES_PER_PIVOT = 512
+# The groups of a team are the bits of a positive bigint.
+_GROUPS_PER_TEAM = 63
 _SCORES_AT_ONCE = 2**20
 _COMPONENTS_AT_ONCE = 2**16
 # Far more than the rounding error of a distance on the unit sphere, so that no tie is ruled out.
@@ -56,9 +61,10 @@ def top_inner_products(
     or more could overflow a score. Repeated candidates are listed each time, and queries that share
     an id share one list. ``pivots`` and ``tile_rows`` change the work, and never the result.
     """
-    spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
+    spark, queries = queries.sparkSession, store(_usable(queries), "queries")
+    candidates = store(_usable(candidates), "candidates")
     extent = F.count("*"), F.max(F.size("vector")), F.max(_squared_length())
-    query_count, query_width, _ = queries.agg(*extent).first()
+    query_count, query_width, longest_query = queries.agg(*extent).first()
     candidate_count, width, squared_radius = candidates.agg(*extent).first()
     if not query_count or not candidate_count:
         return local_frame(spark, [], _RESULT)
@@ -78,26 +84,29 @@ def top_inner_products(
         reach=F.max(F.col("distance") + F.col("bound")),
     )
     near = _distances(centres, centres) - cells["radius"] <= groups["reach"][:, None] + _SLACK
+    teams = _Teams.of(centres, groups["size"], tile_rows)
     rows, columns = (
-        literal((sizes // tile_rows + 1).astype(int).tolist(), "array<int>")[F.col("pivot")]
-        for sizes in (groups["size"], near @ cells["size"])
+        literal((sizes // tile_rows + 1).astype(int).tolist(), "array<int>")[F.col("team")]
+        for sizes in (teams.members @ groups["size"], teams.members @ near @ cells["size"])
     )
+    component = "smallint" if max(longest_query, squared_radius) < 2**30 else "int"
 
     def tiled(side: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
         return side.select(
             "vec_id",
-            "vector",
-            "pivot",
+            F.col("vector").cast(f"array<{component}>"),
+            "team",
+            "groups",
             F.pmod(F.hash("vec_id"), own_count).alias(own),
             F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
-        ).groupBy("pivot", "row", "column")
+        ).groupBy("team", "row", "column")
 
     def solve(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
         return _best_in_tile(tile_queries, tile_candidates, sphere.width, k)
 
-    replicas = _replicate(candidates, sphere, centres, groups)
+    replicas = _replicate(candidates, sphere, centres, groups, teams)
     best = (
-        tiled(queries, "row", rows, "column", columns)
+        tiled(teams.assign(queries), "row", rows, "column", columns)
         .cogroup(tiled(replicas, "column", columns, "row", rows))
         .applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     )
@@ -122,6 +131,43 @@ class _Sphere:
         return points
 
 
+@dataclass(frozen=True)
+class _Teams:
+    """For each pivot's query group: the number of its ``team``, and its own ``bit`` there."""
+
+    team: np.ndarray
+    bit: np.ndarray
+
+    @classmethod
+    def of(cls, centres: np.ndarray, sizes: np.ndarray, tile_rows: int) -> _Teams:
+        """The largest group without a team starts one, and the nearest join while they fit."""
+        team, bit = np.full(len(centres), -1), np.zeros(len(centres), np.int64)
+        gaps = _distances(centres, centres) - np.eye(len(centres))
+        while len(free := np.flatnonzero(team < 0)):
+            nearest = free[np.argsort(gaps[free[sizes[free].argmax()], free], kind="stable")]
+            fitting = np.searchsorted(np.cumsum(sizes[nearest]), tile_rows)
+            joined = nearest[: np.clip(fitting, 1, _GROUPS_PER_TEAM)]
+            team[joined], bit[joined] = team.max() + 1, 1 << np.arange(len(joined))
+        return cls(team, bit)
+
+    @property
+    def members(self) -> np.ndarray:
+        """A row per team that is true for its groups."""
+        return np.arange(self.team.max() + 1)[:, None] == self.team
+
+    def assign(self, queries: DataFrame) -> DataFrame:
+        return queries.withColumns(
+            {
+                "team": literal(self.team.tolist(), "array<int>")[F.col("pivot")],
+                "groups": literal(self.bit.tolist(), "array<bigint>")[F.col("pivot")],
+            }
+        )
+
+    def masks(self, needed: np.ndarray) -> np.ndarray:
+        """Turn a column of flags per group into a column of bits per team."""
+        return np.column_stack([needed[:, own] @ self.bit[own] for own in self.members])
+
+
 def _squared_length() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
@@ -191,9 +237,13 @@ def _bound_queries(
 
 
 def _replicate(
-    candidates: DataFrame, sphere: _Sphere, centres: np.ndarray, groups: dict[str, np.ndarray]
+    candidates: DataFrame,
+    sphere: _Sphere,
+    centres: np.ndarray,
+    groups: dict[str, np.ndarray],
+    teams: _Teams,
 ) -> DataFrame:
-    """Each candidate once for every query group that may have it among its best."""
+    """Each candidate once for every ``team`` with ``groups`` that may have it among their best."""
     gaps = _distances(centres, centres)
 
     def destinations(vectors: pa.Array) -> list[pa.Array]:
@@ -203,12 +253,14 @@ def _replicate(
         excess = np.square(distances) - np.square(distances.min(axis=1, keepdims=True))
         to_plane = (excess - _SLACK) / (2 * gaps[distances.argmin(axis=1)] + _SLACK)
         needed = (groups["size"] > 0) & in_reach & (to_plane <= groups["bound"] + _SLACK)
-        pivots = np.nonzero(needed)[1].astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets_for(needed.sum(axis=1)), pivots)]
+        masks = teams.masks(needed)
+        offsets, found = offsets_for(np.count_nonzero(masks, axis=1)), np.nonzero(masks)
+        columns = found[1].astype(np.int32), masks[found]
+        return [pa.ListArray.from_arrays(offsets, values) for values in columns]
 
-    added = "pivots array<int>"
+    added = "team array<int>, groups array<bigint>"
     sent = add_columns(candidates, F.col("vector"), destinations, added, None, _COMPONENTS_AT_ONCE)
-    return sent.select("vec_id", "vector", F.explode("pivots").alias("pivot"))
+    return sent.select("vec_id", "vector", F.inline(F.arrays_zip("team", "groups")))
 
 
 def _best_in_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
@@ -220,6 +272,18 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) -
         left, right = left.astype(np.float64), right.astype(np.float64)
 
     found = [np.empty((3, 0), np.int64)]
+    query_bits, masks = queries["groups"].to_numpy(), candidates["groups"].to_numpy()
+    for bit in np.unique(query_bits):
+        own, needed = query_bits == bit, masks & bit != 0
+        found.extend(_best_in_group(query_ids[own], left[own], ids[needed], right[needed], k))
+    columns = np.hstack(found)
+    return pa.table(list(columns[:, columns[2] != _NO_SCORE]), ["query_id", "vec_id", "score"])
+
+
+def _best_in_group(
+    query_ids: np.ndarray, left: np.ndarray, ids: np.ndarray, right: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """Rows of query ids, candidate ids and scores. ``ids`` ascend, so ties go to the smaller."""
     step = _SCORES_AT_ONCE // max(len(ids), 1) + 1
     for start in range(0, len(left) if len(ids) else 0, step):
         askers = query_ids[start : start + step]
@@ -227,7 +291,5 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) -
         scores[askers[:, None] == ids] = _NO_SCORE
         for _ in range(min(k, len(ids))):
             best = np.arange(len(askers)), scores.argmax(axis=1)
-            found.append(np.stack([askers, ids[best[1]], scores[best]]))
+            yield np.stack([askers, ids[best[1]], scores[best]])
             scores[best] = _NO_SCORE
-    columns = np.hstack(found)
-    return pa.table(list(columns[:, columns[2] != _NO_SCORE]), ["query_id", "vec_id", "score"])

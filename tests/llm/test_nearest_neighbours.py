@@ -41,16 +41,32 @@ def test_scores_beyond_the_precision_of_doubles(spark):
     _assert_exact(spark, 10**9 + np.random.default_rng(1).integers(0, 9, (60, 4)))
 
 
-def test_clustered_vectors_are_sent_to_few_groups(spark, monkeypatch):
-    draws, sent, replicate = np.random.default_rng(2), [], nearest_neighbours._replicate
+@pytest.fixture
+def sent(monkeypatch):
+    """The copies of the candidates that each search of the test makes."""
+    tables, replicate = [], nearest_neighbours._replicate
+
+    def recorded(*given):
+        tables.append(replicate(*given))
+        return tables[-1]
+
+    monkeypatch.setattr(nearest_neighbours, "_replicate", recorded)
+    return tables
+
+
+def test_clustered_vectors_are_sent_to_few_groups(spark, sent):
+    draws = np.random.default_rng(2)
     centres = draws.normal(size=(12, 16))
     centres *= 1_000 / np.linalg.norm(centres, axis=1, keepdims=True)
     matrix = (centres[draws.integers(0, 12, 2_000)] + draws.normal(0, 8, (2_000, 16))).astype(int)
-    monkeypatch.setattr(
-        nearest_neighbours, "_replicate", lambda *given: sent.append(replicate(*given)) or sent[0]
-    )
     _assert_exact(spark, matrix, pivots=60)
-    assert sent[0].count() < 0.2 * 60 * len(matrix)
+    assert sent[0].agg(F.sum(F.bit_count("groups"))).first()[0] < 0.2 * 60 * len(matrix)
+
+
+def test_groups_that_need_the_same_candidates_share_their_copies(spark, sent):
+    matrix = np.random.default_rng(3).integers(-99, 100, (600, 48))
+    _assert_exact(spark, matrix, pivots=100)
+    assert len(matrix) < sent[0].count() <= 2 * len(matrix)
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
