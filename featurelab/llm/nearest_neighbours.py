@@ -12,7 +12,7 @@ names the groups that need it, so a team saves shuffle without adding a single c
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.arrow_lists import enumerate_elements, offsets_for
 from featurelab.llm.arrow_text import add_columns, in_chunks
 from featurelab.runtime.bounded import literal, local_frame
-from featurelab.runtime.storage import store
+from featurelab.runtime.storage import store, working_tables
 
 MIN_PIVOTS, MAX_PIVOTS = 8, 1024
 _QUERIES_PER_PIVOT = 512
@@ -61,13 +61,24 @@ def top_inner_products(
     or more could overflow a score. Repeated candidates are listed each time, and queries that share
     an id share one list. ``pivots`` and ``tile_rows`` change the work, and never the result.
     """
-    spark, queries = queries.sparkSession, store(_usable(queries), "queries")
-    candidates = store(_usable(candidates), "candidates")
+    with working_tables(queries.sparkSession, "neighbour_search") as stored:
+        queries, candidates = stored(_usable(queries)), stored(_usable(candidates))
+        return store(_search(queries, candidates, k, pivots, tile_rows, stored), "neighbours")
+
+
+def _search(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    pivots: int | None,
+    tile_rows: int,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     extent = F.count("*"), F.max(F.size("vector")), F.max(_squared_length())
     query_count, query_width, longest_query = queries.agg(*extent).first()
     candidate_count, width, squared_radius = candidates.agg(*extent).first()
     if not query_count or not candidate_count:
-        return local_frame(spark, [], _RESULT)
+        return local_frame(queries.sparkSession, [], _RESULT)
 
     sphere = _Sphere(max(query_width, width), max(squared_radius, 1) ** 0.5)
     pivots = min(pivots or max(query_count // _QUERIES_PER_PIVOT, MIN_PIVOTS), MAX_PIVOTS)
@@ -75,7 +86,7 @@ def top_inner_products(
     centres = np.unique(sphere.queries(drawn), axis=0)
 
     cells, witnesses = _summarize_cells(candidates, sphere, centres, k)
-    queries = store(_bound_queries(queries, sphere, centres, witnesses, k), "grouped_queries")
+    queries = stored(_bound_queries(queries, sphere, centres, witnesses, k))
     groups = _per_pivot(
         queries,
         len(centres),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from featurelab.llm import jobs, nearest_neighbours, sql
 from featurelab.llm.nearest_neighbours import quantize, top_inner_products
 from featurelab.runtime.bounded import local_frame
+from featurelab.runtime.storage import checkpoint
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -47,7 +48,7 @@ def sent(monkeypatch):
     tables, replicate = [], nearest_neighbours._replicate
 
     def recorded(*given):
-        tables.append(replicate(*given))
+        tables.append(checkpoint(replicate(*given)))
         return tables[-1]
 
     monkeypatch.setattr(nearest_neighbours, "_replicate", recorded)
