@@ -33,6 +33,7 @@ class Ordering:
     ``order`` column. A row counts once, or as often as its ``weight`` column says. ``keys`` is
     read up to three times, so it should be cheap to read: a stored table or a checkpoint.
     ``row_bytes`` is the rough size of the rows that will be numbered; wide rows get more ranges.
+    If the first ``order`` column is ``hashed`` to 64 bits, it is cut evenly, which saves a read.
     """
 
     def __init__(
@@ -42,11 +43,13 @@ class Ordering:
         by: Sequence[str] = (),
         weight: str | None = None,
         row_bytes: int = 64,
+        hashed: bool = False,
     ):
         self._keys, self._order, self._by, self._weight = keys, list(order), list(by), weight
         self._key_type = keys.schema[order[0]].dataType.simpleString()
         self.row_count = keys.count()
-        self.cuts = self._sample_cuts(self.row_count * row_bytes)
+        ranges = self._range_count(self.row_count * row_bytes)
+        self.cuts = _even_cuts(ranges) if hashed else self._sample_cuts(ranges)
 
     def number(self, rows: DataFrame | None = None) -> DataFrame:
         """Add ``row_index``, which counts the earlier rows of the group, and ``group_size``.
@@ -78,10 +81,12 @@ class Ordering:
         keys = {row["row_index"]: row[key] for row in rows}
         return [keys.get(place) for place in places]
 
-    def _sample_cuts(self, total_bytes: int) -> list[Any]:
+    def _range_count(self, total_bytes: int) -> int:
         tasks = int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranges = max(total_bytes // TARGET_RANGE_BYTES, tasks * _RANGES_PER_TASK)
-        ranges = min(ranges, total_bytes // MIN_RANGE_BYTES, MAX_RANGES)
+        return min(ranges, total_bytes // MIN_RANGE_BYTES, MAX_RANGES)
+
+    def _sample_cuts(self, ranges: int) -> list[Any]:
         if ranges < 2:
             return []
         key, size = self._order[0], ranges * _SAMPLED_KEYS_PER_RANGE
@@ -142,6 +147,10 @@ class Ordering:
         return placed.join(offsets, [*self._by, "_range"], "left")
 
 
+def _even_cuts(ranges: int) -> list[int]:
+    return [2**64 * number // ranges - 2**63 for number in range(1, ranges)]
+
+
 def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in key order."""
     return df.orderBy(key).limit(n)

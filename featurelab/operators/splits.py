@@ -104,7 +104,7 @@ def shuffle_rows(df: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED)
     drawn = df.withColumn("epoch", _each_number(1, epochs)).withColumn(
         "_draw", draw_bits(seed, "shuffle", F.col("epoch"), F.col(key))
     )
-    return Ordering(drawn, ["_draw", key], by=["epoch"]).number().drop("_draw")
+    return Ordering(drawn, ["_draw", key], by=["epoch"], hashed=True).number().drop("_draw")
 
 
 def repeat_rows(df: DataFrame, key: str, copies: int) -> DataFrame:

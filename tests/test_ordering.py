@@ -41,6 +41,14 @@ def test_places_follow_the_key_across_gaps_and_extremes(spark):
     assert rows_of(numbered) == [(one, place, len(ids)) for place, one in enumerate(ids)]
 
 
+def test_hashed_keys_are_cut_evenly_without_a_sample(spark):
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("key"))
+    order = Ordering(keys, ["key"], hashed=True)
+    sizes = [size for _, size in keys.groupBy(order.range_number()).count().collect()]
+    assert len(sizes) == len(order.cuts) + 1 > 100 and max(sizes) < 2 * min(sizes)
+    assert [place for _, place, _ in rows_of(order.number())] == list(range(20_000))
+
+
 def test_text_keys_are_ordered_by_code_point(spark):
     marks = ["", " ", '"', "\\", "A", "a", "é", "\uffee", "😀"]
     keys = sorted({first + second for first in marks for second in marks})
