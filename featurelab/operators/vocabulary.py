@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.text import SEQUENCE_LENGTH, SPECIAL_TOKENS, decode_ids, encode_tokens
 from featurelab.runtime.bounded import collect_bounded, local_frame
+from featurelab.runtime.storage import checkpoint
 
 DEFAULT_SIZE = 10_000
 
@@ -23,6 +24,22 @@ def count_tokens(df: DataFrame, key: str, tokens: Column) -> DataFrame:
     return merge_token_counts(token_occurrences(df, key, tokens))
 
 
+def count_tokens_and_lengths(
+    df: DataFrame, key: str, tokens: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``count_tokens``, and the number of ``texts`` of each ``length``, from a single pass.
+
+    A text's length is counted as one more token of it, marked by a space, which no token may hold.
+    """
+    with_length = F.array_append("tokens", F.concat(F.lit(" "), F.size("tokens").cast("string")))
+    counts = checkpoint(count_tokens(df.select(key, tokens.alias("tokens")), key, with_length))
+    is_length = F.col("token").startswith(" ")
+    lengths = counts.where(is_length).select(
+        F.col("token").try_cast("int").alias("length"), F.col("freq").alias("texts")
+    )
+    return counts.where(~is_length), lengths
+
+
 def token_occurrences(df: DataFrame, key: str, tokens: Column) -> DataFrame:
     """Every occurrence of a token as a count of its own, ready to be merged."""
     return df.select(

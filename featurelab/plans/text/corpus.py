@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.text import tokenize
 from featurelab.operators.noise import TextNoise
 from featurelab.operators.splits import OrderedSplit
-from featurelab.operators.vocabulary import Vocabulary
+from featurelab.operators.vocabulary import Vocabulary, count_tokens_and_lengths
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.tables import read_table, spread
 
@@ -35,6 +36,24 @@ def fit_vocabulary(texts: DataFrame, key: str = KEY, size: int = VOCABULARY_SIZE
     return Vocabulary.fit(spread(texts, key), key, text_tokens(), size)
 
 
+def vocabulary_and_lengths(texts: DataFrame, key: str = KEY) -> tuple[Vocabulary, dict[str, Any]]:
+    """``fit_vocabulary`` and the ``length_summary`` of texts that are tokenized only once."""
+    counts, lengths = count_tokens_and_lengths(spread(texts, key), key, text_tokens())
+    return Vocabulary.from_counts(counts, VOCABULARY_SIZE), length_summary(lengths).first().asDict()
+
+
+def length_summary(lengths: DataFrame) -> DataFrame:
+    """One row that sums up how many ``texts`` have each ``length``."""
+    texts, tokens = F.sum("texts"), F.sum(F.col("length") * F.col("texts"))
+    return lengths.agg(
+        F.zeroifnull(texts).alias("texts"),
+        F.zeroifnull(tokens).alias("total_tokens"),
+        (tokens / texts).alias("mean_tokens"),
+        F.min("length").alias("min_tokens"),
+        F.max("length").alias("max_tokens"),
+    )
+
+
 def read_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentences")
 

@@ -26,9 +26,9 @@ from featurelab.plans.text.corpus import (
     fit_vocabulary,
     read_sentences,
     text_tokens,
+    vocabulary_and_lengths,
     with_tokens,
 )
-from featurelab.plans.text.tokens import length_summary
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.corpus_files import read_corpus
 from featurelab.sources.output import OutputFolder
@@ -67,14 +67,12 @@ def text_files_to_dataset(
     """
     output = OutputFolder.for_job(spark, output_dir, "text_files_to_dataset", corpus_dir)
     lines = read_corpus(spark, corpus_dir)
-    lengths, vocabulary = in_parallel(
-        spark, length_summary(lines, "row_index").first, lambda: fit_vocabulary(lines, "row_index")
-    )
-    output.report("text_lengths", [lengths.asDict()])
-    samples = _samples(lines, lengths.texts, vocabulary, batch_size).select(
+    vocabulary, lengths = vocabulary_and_lengths(lines, "row_index")
+    output.report("text_lengths", [lengths])
+    samples = _samples(lines, lengths["texts"], vocabulary, batch_size).select(
         "row_index", "split", "batch_no", F.size("tokens").alias("token_count"), "token_ids"
     )
-    return _write_dataset(output, samples, vocabulary, lengths.texts)
+    return _write_dataset(output, samples, vocabulary, lengths["texts"])
 
 
 def _samples(numbered: DataFrame, texts: int, vocabulary: Vocabulary, batch_size: int) -> DataFrame:

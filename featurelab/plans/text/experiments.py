@@ -31,9 +31,15 @@ from featurelab.operators.noise import (
     noisy_text,
 )
 from featurelab.operators.robustness import compare_with_clean
-from featurelab.operators.splits import SPLITS, TEST, TRAIN, VAL
-from featurelab.plans.text.corpus import KEY, SplitCorpus, is_labelled, read_sentences, with_tokens
-from featurelab.plans.text.tokens import length_summary
+from featurelab.operators.splits import SPLITS, TEST, TRAIN, VAL, OrderedSplit
+from featurelab.plans.text.corpus import (
+    KEY,
+    SplitCorpus,
+    is_labelled,
+    read_sentences,
+    vocabulary_and_lengths,
+    with_tokens,
+)
 from featurelab.runtime.bounded import detach, local_frame
 from featurelab.runtime.session import in_parallel
 from featurelab.sources.bundle import Experiment, load_experiment, save_experiment
@@ -98,14 +104,14 @@ def text_robustness_study(
     """
     output = OutputFolder.for_job(spark, output_dir, "text_robustness_study")
     sentences = read_sentences(spark, data_dir)
-    corpus = SplitCorpus.of(sentences)
-    output.report("vocabulary_size", len(corpus.vocabulary))
-    output.report("split_sizes", corpus.split.sizes)
-    (classifier, history), _ = in_parallel(
-        spark,
-        lambda: fit_classifier(corpus, epochs),
-        lambda: output.report("text_lengths", length_summary(sentences)),
+    split, (vocabulary, lengths) = in_parallel(
+        spark, lambda: OrderedSplit.fit(sentences, KEY), lambda: vocabulary_and_lengths(sentences)
     )
+    output.report("vocabulary_size", len(vocabulary))
+    output.report("split_sizes", split.sizes)
+    output.report("text_lengths", [lengths])
+    corpus = SplitCorpus(sentences, split, vocabulary)
+    classifier, history = fit_classifier(corpus, epochs)
     conditions = [Condition(CLEAN), *noisy_conditions(*SWEEP_LEVELS)]
     confusion = confusion_under_noise(corpus, classifier, conditions, seed)
     experiment = Experiment(classifier, history, _results(confusion, conditions))

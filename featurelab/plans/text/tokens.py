@@ -15,6 +15,7 @@ from featurelab.plans.text.corpus import (
     KEY,
     VOCABULARY_SIZE,
     fit_vocabulary,
+    length_summary,
     read_sentences,
     text_tokens,
     with_tokens,
@@ -36,31 +37,22 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("first_key", "first_text_id")
 
 
-def _lengths(texts: DataFrame, key: str = KEY) -> DataFrame:
-    return spread(texts, key).select(token_count(F.col("text")).alias("value"))
-
-
-def length_summary(texts: DataFrame, key: str = KEY) -> DataFrame:
-    return _lengths(texts, key).agg(
-        F.count("*").alias("texts"),
-        F.zeroifnull(F.sum("value")).alias("total_tokens"),
-        F.avg("value").alias("mean_tokens"),
-        F.min("value").alias("min_tokens"),
-        F.max("value").alias("max_tokens"),
-    )
+def _lengths(texts: DataFrame) -> DataFrame:
+    length = token_count(F.col("text")).alias("length")
+    return spread(texts, KEY).groupBy(length).agg(F.count("*").alias("texts"))
 
 
 def token_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean, shortest and longest sentence in tokens, to choose a sequence length."""
-    return length_summary(read_sentences(spark, data_dir))
+    return length_summary(_lengths(read_sentences(spark, data_dir)))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Count the sentences in equal-width bins of their length in tokens."""
     by_length = (
         _lengths(read_sentences(spark, data_dir))
-        .groupBy("value")
-        .agg(F.count("*").alias("row_count"), F.lit("length").alias("column_name"))
+        .toDF("value", "row_count")
+        .withColumn("column_name", F.lit("length"))
     )
     binned = weighted_histograms(checkpoint(by_length), bins)
     return binned.drop("column_name").withColumnRenamed("row_count", "texts")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.functions.text import count_unknown, tokenize
-from featurelab.operators.vocabulary import Vocabulary
+from featurelab.operators.vocabulary import Vocabulary, count_tokens, count_tokens_and_lengths
 from featurelab.operators.vocabulary_sketch import estimate_vocabulary
 from featurelab.plans import text
 from featurelab.runtime.bounded import local_frame
@@ -34,6 +34,15 @@ def test_ties_go_to_the_first_occurrence_and_sequences_are_cut_and_padded(texts)
     ]
 
 
+def test_lengths_are_counted_in_the_pass_that_counts_tokens(spark, executed_plans):
+    rows = enumerate(["3 3 a", "b c 0", "Solo", "", None])
+    table = local_frame(spark, rows, "id bigint, text string").repartition(2)
+    counts, lengths = count_tokens_and_lengths(table, "id", tokenize(F.col("text")))
+    assert rows_of(lengths) == [(0, 2), (1, 1), (3, 2)]
+    assert sum(plan.count("regexp_extract_all") for plan in executed_plans) == 1
+    assert rows_of(counts) == rows_of(count_tokens(table, "id", tokenize(F.col("text"))))
+
+
 def test_lower_casing_follows_unicode_and_tokens_survive_a_second_pass(spark):
     original = "ΟΔΟΣ İz STRAẞE e\u0301\u00a0¿Qué?😀😀"
     tokens = tokenize(F.lit(original))
