@@ -1,7 +1,8 @@
 """Counting 64-bit keys, such as hashed n-grams, without making a Spark row for each.
 
 A task counts its own keys first and sends them as a few byte strings, one for each bucket of the
-key space. So a frequent key costs one entry per task, and a key takes a few bytes of shuffle.
+key space. So a frequent key costs one entry per task, and a key takes a few bytes of shuffle. A
+bucket is added up as it streams in, so only its distinct keys are ever held.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from featurelab.llm.arrow_text import (
 TEXT_BYTES_PER_BUCKET = 2**22
 # 2**64 divided by the golden ratio: multiplying by it scatters keys over the high bits.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_KEYS_AT_ONCE = 2**22
+_KEYS_AT_ONCE = 2**21
+# Counts travel in 32 bits, so a task sends its totals before one can outgrow them.
+_MAX_HELD_COUNT = 2**31
 
 
 def bucket_count(
@@ -46,7 +49,9 @@ def pack(bucket: np.ndarray, **arrays: np.ndarray) -> dict[str, pa.Array]:
     return {"bucket": pa.array(bucket[starts], pa.int32()), **packed}
 
 
-def unpack(column: pa.ChunkedArray, dtype: type[np.number]) -> tuple[np.ndarray, np.ndarray]:
+def unpack(
+    column: pa.Array | pa.ChunkedArray, dtype: type[np.number]
+) -> tuple[np.ndarray, np.ndarray]:
     """The values of a packed column laid end to end, and the offsets of its rows."""
     content, offsets = flat_bytes(column)
     return content.view(dtype), offsets // np.dtype(dtype).itemsize
@@ -64,31 +69,57 @@ def count_keys(
     ``keys_of`` gets slices of ``rows``, whose last column is a text, and returns uint64 keys.
     """
 
-    def summarize(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-        bucket = bucket_of(keys * SCATTER, buckets)
-        order = np.argsort(bucket, kind="stable")
-        return pa.record_batch(
-            pack(bucket[order], keys=keys[order], counts=counts[order].astype(np.uint32))
-        )
-
     def count_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, held = [], 0
-        for chunk in in_chunks(batches, chunk_size):
-            pending.append(keys_of(chunk))
-            held += len(pending[-1])
-            if held >= _KEYS_AT_ONCE:
-                yield summarize(pending)
-                pending, held = [], 0
-        if held:
-            yield summarize(pending)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        coded = pa.array(unpack(bucket["keys"], np.int64)[0]).dictionary_encode()
-        totals = np.bincount(coded.indices, unpack(bucket["counts"], np.uint32)[0])
-        counted = pa.table({"key": coded.dictionary, "count": totals.astype(np.int64)})
-        return counted.filter(totals >= min_count)
+        tally = _Tally()
+        for keys in _gathered(map(keys_of, in_chunks(batches, chunk_size))):
+            tally.add(*np.unique(keys, return_counts=True))
+            if len(tally.keys) >= _KEYS_AT_ONCE or tally.counts.max() >= _MAX_HELD_COUNT:
+                yield tally.packed(buckets)
+                tally = _Tally()
+        if len(tally.keys):
+            yield tally.packed(buckets)
+
+    def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
+        for batch in bucket:
+            tally.add(unpack(batch["keys"], np.uint64)[0], unpack(batch["counts"], np.uint32)[0])
+        kept = tally.counts >= min_count
+        yield pa.record_batch({"key": tally.keys[kept].view(np.int64), "count": tally.counts[kept]})
 
     limit_arrow_batches(rows.sparkSession)
     partial = rows.mapInArrow(count_locally, "bucket int, keys binary, counts binary")
     return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint")
+
+
+class _Tally:
+    """Distinct keys in ascending order, and their running counts."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add at least one key. Keys that come in sorted runs are merged, not sorted anew."""
+        keys, counts = np.append(self.keys, keys), np.append(self.counts, counts)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self.keys, self.counts = keys[firsts], np.add.reduceat(counts[order], firsts)
+
+    def packed(self, buckets: int) -> pa.RecordBatch:
+        bucket = bucket_of(self.keys * SCATTER, buckets)
+        order = np.argsort(bucket, kind="stable")
+        counts = self.counts.astype(np.uint32)[order]
+        return pa.record_batch(pack(bucket[order], keys=self.keys[order], counts=counts))
+
+
+def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The keys of all pieces, in non-empty arrays of about ``_KEYS_AT_ONCE``."""
+    pending, held = [], 0
+    for piece in pieces:
+        pending.append(piece)
+        held += len(piece)
+        if held >= _KEYS_AT_ONCE:
+            keys, pending, held = np.concatenate(pending), [], 0
+            yield keys
+    if held:
+        yield np.concatenate(pending)
