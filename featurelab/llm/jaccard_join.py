@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.components import smallest_reachable
 from featurelab.llm.expressions import whole_text
+from featurelab.llm.link_counts import with_link_counts
 from featurelab.llm.packed_counts import TEXT_BYTES_PER_BUCKET, bucket_count, unpack
 from featurelab.llm.prefix_signatures import PrefixScheme
-from featurelab.llm.shingle_sets import signed_sets
+from featurelab.llm.shingle_sets import bit_matrix, signed_sets, tile_weight
 from featurelab.runtime.storage import store, working_tables
 
 TILE_SHINGLES = 2**19
-# A document weighs this much more than its shingles, which bounds the documents of a tile too.
-_DOCUMENT_WEIGHT = 200
 # Tiles around a hub copy nothing but the hub, so they can be much smaller.
 _HUB_TILES_PER_TILE = 32
 _MEMBER = ("hub", "tiles", "doc_id", "size", "reach")
@@ -60,6 +59,7 @@ def near_duplicates(
     width: int = 5,
     block_bytes: int = TEXT_BYTES_PER_BUCKET,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> NearDuplicates:
     """Link documents whose sets of ``width``-word shingles reach the scheme's similarity.
 
@@ -69,6 +69,8 @@ def near_duplicates(
     id are left out. Rows that share an id are one document, with the text that has the smallest
     SHA-256. Other columns are ignored, and an empty table gives empty results.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. That
+    compares all different texts of a group, where finding the group takes only linear work.
     ``block_bytes`` and ``tile_shingles`` bound what a task holds at once, and change no result.
     """
     spark = docs.sparkSession
@@ -93,6 +95,10 @@ def near_duplicates(
         links = _verified_links(members, sets, scheme.percent, tile_shingles, stored)
         roots = smallest_reachable(links.select("doc_id", "root"), stored).toDF("doc_id", "root")
         classes = chosen.join(sets.select("doc_id", "size"), "doc_id").join(roots, "doc_id", "left")
+        if count_links:
+            copies = digests.groupBy("digest").agg(F.count("*").alias("copies"))
+            classes = stored(classes.join(copies, "digest"))
+            classes = with_link_counts(classes, members, sets, scheme, tile_shingles, stored)
         classes = stored(classes.withColumnRenamed("doc_id", "first_id"))
 
         representative = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
@@ -101,6 +107,7 @@ def near_duplicates(
             F.col("size").alias("n_shingles"),
             F.coalesce("root", representative).alias("component_id"),
             representative.alias("representative_id"),
+            *(["n_links"] if count_links else []),
         )
         pairs = links.select(
             F.least("doc_id", "linked_id").alias("doc_id"),
@@ -151,7 +158,7 @@ def _verified_links(
     connected with the hub then are connected with each other. Only the strays must still meet the
     members of other tiles, and only those that are within their reach.
     """
-    weight, is_stray = F.col("size") + _DOCUMENT_WEIGHT, ~F.col("with_hub")
+    weight, is_stray = tile_weight(), ~F.col("with_hub")
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id", "hub"), F.col(count))
@@ -207,7 +214,7 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
     """
     tile = tile.sort_by("doc_id")
     ids, sizes, reaches = (tile[name].to_numpy() for name in ("doc_id", "size", "reach"))
-    bits = _bit_matrix(tile["tokens"])
+    bits = bit_matrix(*unpack(tile["tokens"], np.uint64))
     known = tile["root"].to_pylist()
     hub = min((root for root in known if root is not None), default=None)
     with_hub = np.array([hub is not None and root == hub for root in known])
@@ -235,16 +242,3 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
         "jaccard": similarities,
     }
     return pa.table({name: tile[name] for name in _MEMBER} | results)
-
-
-def _bit_matrix(packed_tokens: pa.ChunkedArray) -> np.ndarray:
-    """A row of bits per set, with a column for each token that at least two of the sets hold."""
-    tokens, offsets = unpack(packed_tokens, np.uint64)
-    _, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    is_shared = counts > 1
-    rows = np.repeat(np.arange(len(packed_tokens)), np.diff(offsets))[is_shared[codes]]
-    columns = (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
-    bits = np.zeros((len(packed_tokens), is_shared.sum() // 64 + 1), np.uint64)
-    flags = np.uint64(1) << (columns % 64).astype(np.uint64)
-    np.add.at(bits.ravel(), rows * bits.shape[1] + columns // 64, flags)
-    return bits

@@ -60,10 +60,11 @@ def identify_languages(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 
 
 def group_near_duplicates(
-    spark: SparkSession, data_dir: str, percent: int = 80, width: int = 5
+    spark: SparkSession, data_dir: str, percent: int = 80, width: int = 5, count_links: bool = False
 ) -> DataFrame:
     """Give every document the smallest id that a chain of near duplicates leads to."""
-    return near_duplicates(read_documents(spark, data_dir), PrefixScheme(percent), width).documents
+    docs = read_documents(spark, data_dir)
+    return near_duplicates(docs, PrefixScheme(percent), width, count_links=count_links).documents
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

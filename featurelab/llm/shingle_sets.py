@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import enumerate_elements, offsets_for
@@ -26,6 +26,7 @@ _SETS = (
     "doc_id bigint, size bigint, commonness double, tokens binary, "
     "signatures array<bigint>, reaches array<bigint>"
 )
+_DOCUMENT_WEIGHT = 200
 
 
 def signed_sets(
@@ -82,6 +83,23 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], np.bincount(row[is_new], minlength=len(texts))
 
 
+def tile_weight() -> Column:
+    """A set's ``size`` and a little more, so that bounding a tile's weight bounds its rows too."""
+    return F.col("size") + _DOCUMENT_WEIGHT
+
+
+def bit_matrix(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of bits per set, with a column for each token that at least two of the sets hold."""
+    _, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    is_shared, sizes = counts > 1, np.diff(offsets)
+    rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared[codes]]
+    columns = (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
+    bits = np.zeros((len(sizes), is_shared.sum() // 64 + 1), np.uint64)
+    flags = np.uint64(1) << (columns % 64).astype(np.uint64)
+    np.add.at(bits.ravel(), rows * bits.shape[1] + columns // 64, flags)
+    return bits
+
+
 def _block_sets(members: pa.Table, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     keys = list(zip(members["doc_id"].to_pylist(), members["digest"].to_pylist()))
     has_text = members["text"].is_valid().to_pylist()

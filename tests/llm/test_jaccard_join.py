@@ -74,6 +74,23 @@ def test_components_match_comparing_all_pairs(spark, scheme, tile_shingles):
         assert jaccard == pytest.approx(len(a & b) / len(a | b))
 
 
+@pytest.mark.parametrize(
+    ("scheme", "tile_shingles"), [(PrefixScheme(), 2**19), (PrefixScheme(70, (2, 5)), 16_000)]
+)
+def test_link_counts_match_comparing_all_pairs(spark, scheme, tile_shingles):
+    shapes = [(12, 40), (70, 120), (300, 20)]
+    texts = [text for seed, shape in enumerate(shapes) for text in _family(seed, *shape)]
+    texts += [*texts[::9], *ODD_TEXTS, *ODD_TEXTS]
+    expected = [0] * len(texts)
+    for (one, a), (other, b) in combinations(enumerate(map(_shingles, texts)), 2):
+        if a and b and 100 * (both := len(a & b)) >= scheme.percent * (len(a) + len(b) - both):
+            expected[one] += 1
+            expected[other] += 1
+    docs = with_clashing_columns(numbered(spark, texts))
+    found = near_duplicates(docs, scheme, tile_shingles=tile_shingles, count_links=True)
+    assert rows_of(found.documents["doc_id", "n_links"]) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 95, 100])
 def test_similar_sets_always_share_a_signature_within_reach(percent):
     draws, scheme = np.random.default_rng(percent), PrefixScheme(percent)
@@ -134,8 +151,9 @@ def test_the_rows_of_a_frequent_id_reach_their_block_as_one(spark, monkeypatch):
     assert rows_of(found.documents[RESULT]) == [(1, 1, 1), (2, 1, 1)]
 
 
-def test_an_empty_table_has_no_groups(spark):
-    found = near_duplicates(documents(spark, []))
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(spark, count_links):
+    found = near_duplicates(documents(spark, []), count_links=count_links)
     assert (found.documents.count(), found.links.count()) == (0, 0)
 
 
