@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.components import smallest_reachable
 from featurelab.llm.expressions import whole_text
 from featurelab.llm.link_counts import with_link_counts
-from featurelab.llm.packed_counts import TEXT_BYTES_PER_BUCKET, bucket_count, unpack
+from featurelab.llm.packed_counts import bucket_count, unpack
 from featurelab.llm.prefix_signatures import PrefixScheme
 from featurelab.llm.shingle_sets import bit_matrix, signed_sets, tile_weight
 from featurelab.runtime.storage import store, working_tables
@@ -57,7 +57,7 @@ def near_duplicates(
     docs: DataFrame,
     scheme: PrefixScheme = PrefixScheme(),
     width: int = 5,
-    block_bytes: int = TEXT_BYTES_PER_BUCKET,
+    block_bytes: int | None = None,
     tile_shingles: int = TILE_SHINGLES,
     count_links: bool = False,
 ) -> NearDuplicates:

@@ -7,6 +7,7 @@ bucket is added up as it streams in, so only its distinct keys are ever held.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ from featurelab.llm.arrow_text import (
     limit_arrow_batches,
 )
 
-TEXT_BYTES_PER_BUCKET = 2**22
+# How much of the corpus's text one bucket stands for.
+MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 2**22, 2**25
+_TEXT_BYTES_PER_MESSAGE = 512
 # 2**64 divided by the golden ratio: multiplying by it scatters keys over the high bits.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _KEYS_AT_ONCE = 2**21
@@ -29,10 +32,15 @@ _KEYS_AT_ONCE = 2**21
 _MAX_HELD_COUNT = 2**31
 
 
-def bucket_count(
-    spark: SparkSession, text_bytes: int, bucket_bytes: int = TEXT_BYTES_PER_BUCKET
-) -> int:
-    """Enough buckets to use every core, and to keep each small enough for a task's memory."""
+def bucket_count(spark: SparkSession, text_bytes: int, bucket_bytes: int | None = None) -> int:
+    """Enough buckets to use every core, and to keep each small enough for a task's memory.
+
+    Every sender has a message for every bucket. Unless ``bucket_bytes`` is given, buckets therefore
+    grow with the square root of the corpus, which keeps a message much larger than its row header.
+    """
+    if bucket_bytes is None:
+        balanced = math.isqrt(text_bytes * _TEXT_BYTES_PER_MESSAGE)
+        bucket_bytes = min(max(balanced, MIN_BUCKET_BYTES), MAX_BUCKET_BYTES)
     return max(spark.sparkContext.defaultParallelism, -(-text_bytes // bucket_bytes))
 
 

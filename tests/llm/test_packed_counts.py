@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from featurelab.llm import packed_counts
-from featurelab.llm.packed_counts import count_keys
+from featurelab.llm.packed_counts import bucket_count, count_keys
 from featurelab.runtime.bounded import local_frame
 from tests.support import rows_of, settings
 
@@ -46,5 +46,12 @@ def test_the_bucket_of_a_key_that_every_task_sends_is_never_held_whole(spark, mo
         assert _counted(spark, [[5, 5]] * 90, tasks=7) == {5: 180}
 
 
+def test_buckets_grow_with_the_corpus_but_stay_bounded(spark):
+    sizes = [total // bucket_count(spark, total) for total in (2**33, 2**39, 2**47)]
+    assert sizes == [packed_counts.MIN_BUCKET_BYTES, 2**24, packed_counts.MAX_BUCKET_BYTES]
+    assert bucket_count(spark, 2**47, bucket_bytes=2**27) == 2**20
+    assert bucket_count(spark, 0) == spark.sparkContext.defaultParallelism
+
+
 def test_rows_without_keys_give_no_counts(spark):
     assert _counted(spark, [[], []], tasks=3) == {}
