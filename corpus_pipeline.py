@@ -15,7 +15,7 @@ from featurelab.llm.jaccard_join import near_duplicates
 from featurelab.llm.jobs import read_documents, standard_mix
 from featurelab.llm.language_id import UNDETERMINED, LanguageFilters
 from featurelab.llm.mixing import mix
-from featurelab.llm.secret_scan import find_secrets, redact
+from featurelab.llm.secret_scan import redact_documents
 from featurelab.operators.lookup import Lookup
 from featurelab.runtime.storage import store, working_tables
 from featurelab.sources.tables import spread
@@ -52,13 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace whatever looks like a credential by a mask, and keep every document."""
-    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    masked = found.withColumn("masked", redact(F.col("text"), F.col("spans")))
-    row = F.col("row").withField("text", F.col("masked"))
-    if "n_chars" in docs.columns:
-        length = F.when(F.size("spans") > 0, F.length("masked")).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", length)
-    return masked.select(row.alias("row")).select("row.*")
+    return redact_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
 They take a table of documents with the columns ``doc_id`` (an integer) and ``text``; some also use
-``lang`` or ``source``. ``jobs`` applies each of them to the tables of a data folder.
+``lang`` or ``source``. ``jobs`` applies each of them to the tables of a data folder and reports
+on every row, and ``exports`` writes the texts, shards and token ids themselves.
 """

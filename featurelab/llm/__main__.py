@@ -2,4 +2,4 @@
 
 from featurelab.cli import main
 
-main(packages=["llm.jobs"])
+main(packages=["llm.jobs", "llm.exports"])

@@ -92,6 +92,20 @@ def find_secrets(
     return marked.withColumn("spans", spans).drop(flags)
 
 
+def redact_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Every row with the secrets in its ``text`` masked, and with no other change.
+
+    Only ``n_chars``, if present, follows a text that changed. A null text stays null.
+    """
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")), rules)
+    masked = found.withColumn("masked", redact(F.col("text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("masked"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("spans") > 0, F.length("masked")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", length)
+    return masked.select(row.alias("row")).select("row.*")
+
+
 def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     """The text with ``mask`` in place of each span; spans that overlap share one mask."""
 
