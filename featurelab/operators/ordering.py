@@ -34,6 +34,7 @@ class Ordering:
     read up to three times, so it should be cheap to read: a stored table or a checkpoint.
     ``row_bytes`` is the rough size of the rows that will be numbered; wide rows get more ranges.
     If the first ``order`` column is ``hashed`` to 64 bits, it is cut evenly, which saves a read.
+    So does a ``row_count`` that the caller already knows.
     """
 
     def __init__(
@@ -44,10 +45,11 @@ class Ordering:
         weight: str | None = None,
         row_bytes: int = 64,
         hashed: bool = False,
+        row_count: int | None = None,
     ):
         self._keys, self._order, self._by, self._weight = keys, list(order), list(by), weight
         self._key_type = keys.schema[order[0]].dataType.simpleString()
-        self.row_count = keys.count()
+        self.row_count = keys.count() if row_count is None else row_count
         ranges = self._range_count(self.row_count * row_bytes)
         self.cuts = _even_cuts(ranges) if hashed else self._sample_cuts(ranges)
 

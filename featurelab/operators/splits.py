@@ -99,12 +99,19 @@ def assign_batches(numbered: DataFrame, batch_size: int) -> DataFrame:
     return numbered.withColumns({"batch_no": batch, "batch_rows": rows})
 
 
-def shuffle_rows(df: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each row once per ``epoch`` from 1, numbered as by ``Ordering`` in a new random order."""
+def shuffle_rows(
+    df: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED, rows: int | None = None
+) -> DataFrame:
+    """Each row once per ``epoch`` from 1, numbered as by ``Ordering`` in a new random order.
+
+    Pass the number of ``rows`` if it is known, which saves a read.
+    """
     drawn = df.withColumn("epoch", _each_number(1, epochs)).withColumn(
         "_draw", draw_bits(seed, "shuffle", F.col("epoch"), F.col(key))
     )
-    return Ordering(drawn, ["_draw", key], by=["epoch"], hashed=True).number().drop("_draw")
+    total = epochs * (df.count() if rows is None else rows)
+    ordering = Ordering(drawn, ["_draw", key], by=["epoch"], hashed=True, row_count=total)
+    return ordering.number().drop("_draw")
 
 
 def repeat_rows(df: DataFrame, key: str, copies: int) -> DataFrame:

@@ -139,8 +139,9 @@ def epoch_shuffle_batches(
 ) -> DataFrame:
     """Give the train texts a new reproducible order in each epoch and cut it into batches."""
     sentences = read_sentences(spark, data_dir)
-    train = spread(OrderedSplit.fit(sentences, KEY).rows(sentences, TRAIN).select(KEY), KEY)
-    batches = assign_batches(shuffle_rows(train, KEY, epochs, seed), batch_size)
+    split = OrderedSplit.fit(sentences, KEY)
+    train = spread(split.rows(sentences, TRAIN).select(KEY), KEY)
+    batches = assign_batches(shuffle_rows(train, KEY, epochs, seed, split.sizes[TRAIN]), batch_size)
     return batches.select("epoch", KEY, "row_index", "batch_no", "batch_rows")
 
 
