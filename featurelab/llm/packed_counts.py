@@ -99,6 +99,57 @@ def count_keys(
     return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint")
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of hashes."""
+    keys = first * SCATTER + second
+    keys ^= keys >> 32
+    keys *= SCATTER
+    return keys ^ keys >> 29
+
+
+def count_pairs(
+    rows: DataFrame, pairs_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int, min_count: int
+) -> DataFrame:
+    """Like ``count_keys`` for a matrix with two hashes per row: ``(key, first, second, count)``."""
+
+    def count_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for flat in _gathered(pairs_of(chunk).ravel() for chunk in in_chunks(batches)):
+            ones = np.ones(len(flat) // 2, np.uint32)
+            keys, first, second, counts = _merged_pairs(flat[::2], flat[1::2], ones, "quicksort")
+            bucket = bucket_of(keys, buckets)
+            yield pa.record_batch(pack(bucket, first=first, second=second, counts=counts))
+
+    def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = first = second = counts = np.empty(0, np.uint64)
+        for batch in bucket:
+            keys, first, second, counts = _merged_pairs(
+                np.append(first, unpack(batch["first"], np.uint64)[0]),
+                np.append(second, unpack(batch["second"], np.uint64)[0]),
+                np.append(counts, unpack(batch["counts"], np.uint32)[0]),
+                "stable",
+            )
+        kept = counts >= min_count
+        columns = [column[kept].view(np.int64) for column in (keys, first, second, counts)]
+        yield pa.record_batch(columns, ["key", "first", "second", "count"])
+
+    limit_arrow_batches(rows.sparkSession)
+    sent = rows.mapInArrow(count_locally, "bucket int, first binary, second binary, counts binary")
+    schema = "key bigint, first bigint, second bigint, count bigint"
+    return sent.groupBy("bucket").applyInArrow(add_up, schema)
+
+
+def _merged_pairs(
+    first: np.ndarray, second: np.ndarray, counts: np.ndarray, sort: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in the order of their keys: those keys, both parts and the counts."""
+    keys = pair_keys(first, second)
+    order = np.argsort(keys, kind=sort)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts, chosen = np.add.reduceat(counts[order], starts, dtype=counts.dtype), order[starts]
+    return keys[starts], first[chosen], second[chosen], counts
+
+
 class _Tally:
     """Distinct keys in ascending order, and their running counts."""
 

@@ -1,63 +1,77 @@
 """Scoring documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's root is the smoothed distribution of all training tokens. It grows with the corpus, and
-stays a Spark table. A longer context becomes a state if it is frequent and what follows it diverges
-significantly from what follows its shorter suffix. Each token is scored by the longest state that
-ends just before it.
+The tree's root is the smoothed distribution of all training tokens. A longer context becomes a
+state if it is frequent and what follows it diverges significantly from what follows its shorter
+suffix. Each token is scored by the longest state that ends just before it. The whole tree grows
+with the corpus, and stays in Spark tables, keyed by 64-bit hashes of the sequences.
 
 Frequent sequences are found one length at a time, each in a pass over the whole corpus: a sequence
-is counted only if it is frequent without its first token and without its last.
+is counted unless it is known to be rare without its first token or without its last.
+
+A text's log probability is a sum over the sequences in it. A state adds its backoff weight, and a
+state with one of its frequent successors adds what turns that estimate into the successor's own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.arrow_lists import offsets_for
-from featurelab.llm.arrow_text import add_columns, word_hashes
+from featurelab.functions.arrow_lists import enumerate_elements, offsets_for
+from featurelab.llm.arrow_text import add_columns, cut_bytes, word_hashes
 from featurelab.llm.expressions import whole_text
-from featurelab.llm.packed_counts import bucket_count, count_keys
-from featurelab.runtime.storage import store
+from featurelab.llm.key_tables import KeyFilter, LocalWeights, sum_weights
+from featurelab.llm.packed_counts import (
+    MAX_BUCKET_BYTES,
+    bucket_count,
+    count_keys,
+    count_pairs,
+    pair_keys,
+)
+from featurelab.runtime.storage import store, working_tables
 
 _END_OF_TEXT = 0
-_ABSENT = -1
+_TOKEN_BYTES = 8
+# A text's keys take more room than the text, so only those of one pass are on disk at a time.
+_SCORING_PASSES = 4
+_WEIGHTS = ("known", "root_gain", "context_gain")
 _PARTIAL_SCORES = (
-    "n_tokens bigint, frequent_score double, context_gain double, "
-    "n_rare bigint, rare_words array<bigint>"
+    "n_tokens bigint, head_known double, head_root_gain double, head_context_gain double, "
+    "keys binary"
 )
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model. Tokens are words with A to Z in lower case, and one end for each text.
 
-    ``sequences[n]`` lists the keys of the frequent sequences of ``n + 1`` tokens. For the contexts
-    among them, ``log_backoffs[n]`` scales what their suffix predicts; it is NaN for one that is no
-    state. ``log_probabilities[n]`` is that of each sequence's last token after the others.
+    ``gains`` has a sequence's ``key``, its ``count`` and the ``context_gain`` that each occurrence
+    adds to a score: in one row if it is a state, and in one if it is a state and a successor.
+    ``states_by_length`` says how many contexts of one, two and more tokens were kept.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     smoothing: float
-    sequences: list[pd.Index]
-    log_probabilities: list[np.ndarray]
-    log_backoffs: list[np.ndarray]
+    gains: DataFrame
+    states_by_length: list[int]
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         depth: int = 3,
-        min_share: float = 1e-6,
+        *,
         min_count: int = 3,
         min_divergence: float = 1.0,
         smoothing: float = 0.1,
@@ -65,8 +79,7 @@ class SuffixTree:
     ) -> SuffixTree:
         """Learn contexts of up to ``depth`` tokens from every whole ``text``; null is empty.
 
-        A sequence is frequent if it occurs ``min_count`` times and at ``min_share`` of all places,
-        so fewer than ``1 / min_share`` of each length are ever collected or broadcast. A context
+        A sequence is frequent if it occurs ``min_count`` times, however large the corpus. A context
         is kept if its count times its Kullback-Leibler divergence from its suffix reaches
         ``min_divergence`` nats per frequent successor (1 is Akaike's criterion), or if it is the
         suffix of a kept one. Its frequent successors give up ``discount`` of their counts; the
@@ -74,185 +87,210 @@ class SuffixTree:
         """
         spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
         buckets = bucket_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-        vocabulary = count_keys(texts, lambda chunk: _tokens(chunk["text"])[0], buckets)
-        vocabulary = store(vocabulary, "vocabulary")
-        total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        least = max(min_count, math.ceil(min_share * total))
-
-        found = [_fetch_sorted(vocabulary.where(F.col("count") >= least))]
-        while len(found) <= depth and len(found[-1][0]):
-            found.append(_longer_sequences(texts, [keys for keys, _ in found], buckets, least))
-        sequences, counts = map(list, zip(*found))
-
-        root = (counts[0] + smoothing) / (total + smoothing * (distinct + 1))
-        is_state = _significant_contexts(sequences, counts, total, min_divergence)
-        weights = _smoothed(sequences, counts, is_state, root, discount)
-        return cls(vocabulary, total, distinct, smoothing, sequences, *weights)
-
-    @property
-    def states_by_length(self) -> list[int]:
-        """How many contexts of one, two and more tokens were kept."""
-        return [int(np.isfinite(backoffs).sum()) for backoffs in self.log_backoffs]
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        with _short_lived_shuffles(spark), working_tables(spark, "suffix_tree") as stored:
+            vocabulary = count_keys(texts, lambda chunk: _tokens(chunk["text"])[0], buckets)
+            vocabulary = store(vocabulary, "vocabulary")
+            total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+            root = {"suffix": F.lit(None).cast("bigint"), "suffix_count": F.lit(total)}
+            levels = [vocabulary.where(F.col("count") >= min_count).withColumns(root)]
+            for length in range(1, depth + 1):
+                longer = _longer_sequences(texts, levels[-1], length, buckets, min_count)
+                with longer as counted:
+                    levels.append(stored(counted))
+
+            parts = [vocabulary.withColumn("context_gain", F.lit(0.0)).limit(0)]
+            states, sizes = None, []
+            for length in range(depth, 0, -1):
+                # The root adds to its counts, and every other state takes from them.
+                added, mass = -discount, F.col("suffix_count")
+                if length == 1:
+                    added, mass = smoothing, F.lit(total + smoothing * (distinct + 1))
+                contexts = _contexts(levels[length - 1], levels[length])
+                kept = _significant_contexts(contexts, states, min_divergence)
+                states = stored(_smoothed(kept, discount, added, mass))
+                sizes.insert(0, states.count())
+                parts.append(_gains(states, levels[length], discount, added))
+            gains = store(reduce(DataFrame.unionByName, parts), "gains")
+        return cls(vocabulary, total, distinct, smoothing, gains, sizes)
+
+    def score(self, docs: DataFrame, broadcast_rows: int = 2**19) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are the log10 probabilities of the whole text under the root alone and under the
         tree. A null or empty text is just its end. A word that was never seen has the root's count
         0, so a model of an empty corpus gives every text 0. Rows with null or repeated ids are
-        scored like any other, and other columns are ignored.
+        scored like any other, and other columns are ignored. As in ``fit``, ``docs`` is read
+        several times and must hold the same rows each time.
+
+        Up to ``broadcast_rows`` weights of the most frequent sequences are broadcast, so that they
+        cannot skew the join that looks up all the others. The scores do not depend on that number.
         """
-        tables = (self.sequences, self.log_probabilities, self.log_backoffs)
-        shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-        def walk(texts: pa.Array) -> list:
-            return _partial_scores(texts, *shared.value)
-
-        partial = add_columns(docs, whole_text(), walk, _PARTIAL_SCORES, keep=["doc_id"])
-        partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-        # Only rare words are looked up by a join, so the corpus's frequent words cannot skew it.
-        rare = partial.select("row", F.explode("rare_words").alias("key"))
-        seen = (
-            rare.join(self.vocabulary, "key")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("n_seen"),
-                F.sum(F.log10(F.col("count") / self.smoothing + 1)).alias("seen_gain"),
-            )
+        spark, longest = docs.sparkSession, len(self.states_by_length) + 1
+        words = self.vocabulary.withColumns(
+            {"known": F.lit(1.0), "root_gain": F.log10(F.col("count") / self.smoothing + 1)}
         )
+        weights = words.unionByName(self.gains, allowMissingColumns=True)
+        weights = weights.withColumns({name: F.zeroifnull(name) for name in _WEIGHTS})
+        turn = F.pmod(F.xxhash64(F.col("text").cast("string")), _SCORING_PASSES)
+        with _short_lived_shuffles(spark):
+            head, tail = _head_and_tail(weights, broadcast_rows)
+            shared = spark.sparkContext.broadcast((head, KeyFilter.of(tail)))
+
+            def walk(texts: pa.Array) -> list:
+                return _partial_scores(texts, longest, *shared.value)
+
+            def scored(number: int) -> DataFrame:
+                share = docs.where(turn == number)
+                partial = add_columns(share, whole_text(), walk, _PARTIAL_SCORES, keep=["doc_id"])
+                with working_tables(spark, "partial_scores") as stored:
+                    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
+                    return store(self._completed(partial, tail), "scores")
+
+            try:
+                return reduce(DataFrame.union, map(scored, range(_SCORING_PASSES)))
+            finally:
+                shared.destroy()
+
+    def _completed(self, partial: DataFrame, tail: DataFrame) -> DataFrame:
+        """The scores, from the sums over the broadcast weights and a join with all the others."""
+        tokens = max(partial.agg(F.sum("n_tokens")).first()[0] or 0, self.train_tokens)
+        # Every bucket sends a sum for nearly every text, so buckets are as large as they may be.
+        buckets = bucket_count(partial.sparkSession, tokens * _TOKEN_BYTES, MAX_BUCKET_BYTES)
+        rest = sum_weights(partial, tail, _WEIGHTS, buckets)
+        known, root_gain, context_gain = (F.col(f"head_{n}") + F.zeroifnull(n) for n in _WEIGHTS)
         all_counts = self.train_tokens + self.smoothing * (self.distinct_tokens + 1)
-        unseen_score = F.col("n_rare") * math.log10(self.smoothing / all_counts)
-        base = F.col("frequent_score") + unseen_score + F.zeroifnull("seen_gain")
-        return partial.join(seen, "row", "left").select(
+        base = F.col("n_tokens") * math.log10(self.smoothing / all_counts) + root_gain
+        return partial.join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_seen")).alias("n_known"),
+            known.cast("bigint").alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("context_gain")).alias("score"),
+            (base + context_gain).alias("score"),
         )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of the texts, end to end, and the offsets of the texts."""
-    words, lengths = word_hashes(texts)
-    return np.insert(words, np.cumsum(lengths), _END_OF_TEXT), offsets_for(lengths + 1)
-
-
-def _candidates(ids: np.ndarray, offsets: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences end in a row within a text, and the key of that pair."""
-    follows = (ids != _ABSENT) & np.roll(ids != _ABSENT, 1)
-    follows[offsets[:-1]] = False
-    places = np.flatnonzero(follows)
-    return places, ids[places - 1] * known + ids[places]
-
-
-def _parts(sequences: Sequence[pd.Index], level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each sequence without its last token and without its first, as ids of the level below."""
-    return np.divmod(sequences[level].to_numpy(), len(sequences[level - 1]))
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle as it ends, so that the passes do not pile up on disk."""
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None) is not None
+    if not chosen:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def _sequence_ids(
-    tokens: np.ndarray, offsets: np.ndarray, sequences: Sequence[pd.Index]
-) -> Iterator[np.ndarray]:
-    """For each length: the frequent sequence that ends at every token, if there is one."""
-    ids = sequences[0].get_indexer(tokens.view(np.int64))
-    yield ids
-    for shorter, longer in zip(sequences, sequences[1:]):
-        places, keys = _candidates(ids, offsets, len(shorter))
-        ids = np.full(len(tokens), _ABSENT)
-        ids[places] = longer.get_indexer(keys)
-        yield ids
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed tokens of the texts, end to end, and how many each text has."""
+    words, lengths = word_hashes(texts)
+    return np.insert(words, np.cumsum(lengths), _END_OF_TEXT), lengths + 1
 
 
-def _fetch_sorted(frequent: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return pd.Index(table["key"].to_numpy()), table["count"].to_numpy()
+def _sequence_keys(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length: the key of the sequence that ends at every token, even across texts."""
+    keys = [tokens]
+    while len(keys) < longest:
+        keys.append(pair_keys(np.roll(keys[-1], 1), keys[-1]))
+    return keys
 
 
+@contextmanager
 def _longer_sequences(
-    texts: DataFrame, sequences: list[pd.Index], buckets: int, least: int
-) -> tuple[pd.Index, np.ndarray]:
-    shared = texts.sparkSession.sparkContext.broadcast(sequences)
+    texts: DataFrame, shorter: DataFrame, length: int, buckets: int, min_count: int
+) -> Iterator[DataFrame]:
+    """The frequent sequences of ``length + 1`` tokens, to be evaluated before the block ends.
+
+    ``context`` and ``suffix`` are their keys without the last token and without the first.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(shorter))
 
-    def candidate_keys(chunk: pa.RecordBatch) -> np.ndarray:
-        tokens, offsets = _tokens(chunk["text"])
-        *_, ids = _sequence_ids(tokens, offsets, shared.value)
-        return _candidates(ids, offsets, len(shared.value[-1]))[1].view(np.uint64)
+    def candidates(chunk: pa.RecordBatch) -> np.ndarray:
+        tokens, lengths = _tokens(chunk["text"])
+        keys = _sequence_keys(tokens, length)[-1]
+        passed, fits = shared.value.passes(keys), enumerate_elements(lengths)[1] >= length
+        places = np.flatnonzero(passed & np.roll(passed, 1) & fits)
+        return np.column_stack([keys[places - 1], keys[places]])
 
     try:
-        return _fetch_sorted(count_keys(texts, candidate_keys, buckets, least))
+        counted = count_pairs(texts, candidates, buckets, min_count)
+        suffixes = shorter.select("key", "count").toDF("suffix", "suffix_count")
+        yield counted.toDF("key", "context", "suffix", "count").join(suffixes, "suffix")
     finally:
         shared.destroy()
 
 
+def _contexts(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """The sequences that have frequent successors, with sums over those."""
+    sums = longer.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("successors"),
+        F.sum("count").alias("listed"),
+        F.sum("suffix_count").alias("suffix_listed"),
+        F.sum(F.col("count") * F.log(F.col("count") / F.col("suffix_count"))).alias("surprise"),
+    )
+    return shorter.join(sums, "key")
+
+
 def _significant_contexts(
-    sequences: list[pd.Index], counts: list[np.ndarray], total: int, min_divergence: float
-) -> list[np.ndarray]:
-    """Which frequent sequences are states. The test treats all rare successors as one outcome."""
-    is_state, shares = [], counts[0] / max(total, 1)
-    for level in range(1, len(sequences)):
-        (context, suffix), occurrences = _parts(sequences, level), counts[level - 1]
-        expected, shares = shares[suffix], counts[level] / occurrences[context]
-        surprise = counts[level] * np.log(shares / expected)
-        successors, listed, listed_share, divergence = (
-            np.bincount(context, weights, len(occurrences))
-            for weights in (None, counts[level], expected, surprise)
-        )
-        rest = occurrences - listed
-        ratio = np.divide(
-            rest, occurrences * (1 - listed_share), out=np.ones(len(rest)), where=rest > 0
-        )
-        divergence = divergence + rest * np.log(ratio)
-        is_state.append((successors > 0) & (divergence >= min_divergence * successors))
-    for level in reversed(range(1, len(is_state))):
-        is_state[level - 1][_parts(sequences, level)[1][is_state[level]]] = True
-    return is_state
-
-
-def _smoothed(
-    sequences: list[pd.Index],
-    counts: list[np.ndarray],
-    is_state: list[np.ndarray],
-    root: np.ndarray,
-    discount: float,
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    probabilities, log_backoffs = [root], []
-    for level in range(1, len(sequences)):
-        (context, suffix), occurrences = _parts(sequences, level), counts[level - 1]
-        own = (counts[level] - discount) / occurrences[context]
-        left = 1 - np.bincount(context, own, len(occurrences))
-        left_by_suffix = 1 - np.bincount(context, probabilities[-1][suffix], len(occurrences))
-        log_backoffs.append(np.where(is_state[level - 1], np.log10(left / left_by_suffix), np.nan))
-        probabilities.append(own)
-    return [np.log10(level) for level in probabilities], log_backoffs
-
-
-def _partial_scores(
-    texts: pa.Array,
-    sequences: list[pd.Index],
-    log_probabilities: list[np.ndarray],
-    log_backoffs: list[np.ndarray],
-) -> list:
-    """All of each text's score except the root's probabilities of its rare words.
-
-    No state lists a rare word, so that probability is a plain factor, which can be added later.
-    """
-    tokens, offsets = _tokens(texts)
-    ids = list(_sequence_ids(tokens, offsets, sequences))
-    is_rare = ids[0] == _ABSENT
-    at_root = np.zeros(len(tokens))
-    at_root[~is_rare] = log_probabilities[0][ids[0][~is_rare]]
-
-    scores = at_root.copy()
-    for level, backoffs in enumerate(log_backoffs):
-        # A context that includes a text's end has no successors, so it is no state.
-        places = np.flatnonzero(ids[level][:-1] != _ABSENT)
-        places = places[np.isfinite(backoffs[ids[level][places]])] + 1
-        scores[places] += backoffs[ids[level][places - 1]]
-        listed = places[ids[level + 1][places] != _ABSENT]
-        scores[listed] = log_probabilities[level + 1][ids[level + 1][listed]]
-
-    rare = pa.ListArray.from_arrays(offsets_for(is_rare)[offsets], tokens[is_rare].view(np.int64))
-    sums = (np.add.reduceat(values, offsets[:-1]) for values in (at_root, scores - at_root))
-    return [np.diff(offsets), *sums, rare.value_lengths(), rare]
+    contexts: DataFrame, longer_states: DataFrame | None, min_divergence: float
+) -> DataFrame:
+    """The contexts that are states. The test treats all rare successors as one outcome."""
+    count, suffix_count = F.col("count"), F.col("suffix_count")
+    rest, suffix_rest = count - F.col("listed"), suffix_count - F.col("suffix_listed")
+    rest_surprise = F.when(rest > 0, rest * F.log(rest / suffix_rest)).otherwise(0.0)
+    divergence = F.col("surprise") + rest_surprise - count * F.log(count / suffix_count)
+    significant = divergence >= min_divergence * F.col("successors")
+    if longer_states is None:
+        return contexts.where(significant)
+    extended = longer_states.groupBy(F.col("suffix").alias("key")).agg(F.count("*").alias("longer"))
+    return contexts.join(extended, "key", "left").where(significant | F.col("longer").isNotNull())
+
+
+def _smoothed(states: DataFrame, discount: float, added: float, mass: Column) -> DataFrame:
+    """The states' log weights, if a suffix gives a successor ``(its count + added) / mass``."""
+    left = 1 - (F.col("listed") - discount * F.col("successors")) / F.col("count")
+    left_by_suffix = 1 - (F.col("suffix_listed") + added * F.col("successors")) / mass
+    return states.select(
+        "key",
+        "suffix",
+        "count",
+        F.log10(left / left_by_suffix).alias("backoff"),
+        F.log10(mass / F.col("count")).alias("scale"),
+    )
+
+
+def _gains(states: DataFrame, longer: DataFrame, discount: float, added: float) -> DataFrame:
+    """What an occurrence adds to a score, for the states and for each with a frequent successor."""
+    shifts = states.select("key", F.col("scale") - F.col("backoff")).toDF("context", "shift")
+    gain = F.log10((F.col("count") - discount) / (F.col("suffix_count") + added)) + F.col("shift")
+    listed = longer.join(shifts, "context").select("key", "count", gain.alias("context_gain"))
+    return listed.union(states.select("key", "count", "backoff"))
+
+
+def _head_and_tail(weights: DataFrame, limit: int) -> tuple[LocalWeights, DataFrame]:
+    """At most ``limit`` rows with the highest counts in memory, and a table of all the others."""
+    rows, in_head = 0, F.lit(True)
+    # The number of different counts grows only with the square root of the corpus.
+    for count, size in sorted(weights.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        rows += size
+        if rows > limit:
+            in_head = F.col("count") > count
+            break
+    head = weights.where(in_head).select("key", *_WEIGHTS).toArrow()
+    keys, *columns = (column.to_numpy() for column in head.columns)
+    return LocalWeights(keys.view(np.uint64), columns), weights.where(~in_head)
+
+
+def _partial_scores(texts: pa.Array, longest: int, head: LocalWeights, tail: KeyFilter) -> list:
+    """Each text's length, its sums of the head's weights, and its keys that the tail may list."""
+    tokens, lengths = _tokens(texts)
+    text, place = enumerate_elements(lengths)
+    keys = np.column_stack(_sequence_keys(tokens, longest))[place[:, None] >= np.arange(longest)]
+    text = np.repeat(text, np.minimum(place + 1, longest))
+    listed, sums = head.sums(keys, text, len(lengths))
+    asked = np.flatnonzero(~listed)
+    asked = asked[tail.passes(keys[asked])]
+    offsets = offsets_for(np.bincount(text[asked], minlength=len(lengths)))
+    return [lengths, *sums, cut_bytes(keys[asked], offsets)]

@@ -4,9 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from featurelab.llm import jobs
+from featurelab.llm.key_tables import KeyFilter
 from featurelab.llm.suffix_tree import SuffixTree
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, with_clashing_columns, words_of
 from tests.support import read_rows, rows_of
@@ -97,6 +99,31 @@ def test_scores_match_a_tree_of_dictionaries(spark, tree):
     assert rows_of(tree.score(with_clashing_columns(numbered(spark, texts)))) == expected
 
 
+def test_three_occurrences_are_enough_among_millions_of_tokens(spark):
+    # Made-up filler beside phrases that each make up less than a millionth of the corpus.
+    training = ["e " * 10_000] * 301 + ["p q r s", "v q r w"] * 3 + ["t u"] * 2
+    plain, texts = PlainTree(training), ["p q r s", "e p q r e", "t u", "e e e e"]
+    large = SuffixTree.fit(numbered(spark, training))
+    assert ("p", "q", "r") in plain.states
+    expected = [pytest.approx(plain.row(n, text)) for n, text in enumerate(texts)]
+    assert rows_of(large.score(numbered(spark, texts))) == expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 40])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, tree, broadcast_rows):
+    plain, texts = PlainTree(TRAINING), [*TRAINING, *_sentences(1, 40), *ODD_TEXTS]
+    expected = [pytest.approx(plain.row(n, text)) for n, text in enumerate(texts)]
+    assert rows_of(tree.score(numbered(spark, texts), broadcast_rows)) == expected
+
+
+def test_full_filters_change_no_score(spark, monkeypatch):
+    empty = KeyFilter.of(spark.range(0).toDF("key"))
+    monkeypatch.setattr(KeyFilter, "of", lambda table: KeyFilter(np.invert(empty.words)))
+    plain, docs = PlainTree(TRAINING), numbered(spark, TRAINING)
+    expected = [pytest.approx(plain.row(n, text)) for n, text in enumerate(TRAINING)]
+    assert rows_of(SuffixTree.fit(docs).score(docs, 40)) == expected
+
+
 def test_every_state_predicts_a_proper_distribution():
     plain = PlainTree(TRAINING)
     vocabulary = [gram[0] for gram in plain.counts if len(gram) == 1] + ["unseen"]
