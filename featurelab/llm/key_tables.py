@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -15,37 +16,46 @@ from pyspark.sql import functions as F
 from featurelab.llm.arrow_text import in_chunks
 from featurelab.llm.packed_counts import bucket_of, pack, unpack
 
-_FILTER_SLICES, _WORDS_PER_SLICE = 64, 2**15
+_FILTER_SLICES = 64
+_MIN_FILTER_BYTES, _MAX_FILTER_BYTES = 2**24, 2**27
 _BYTES_AT_ONCE = 2**23
+# This many consecutive row numbers form a page, whose rows ask and are answered together.
+_PAGE_ROWS = 2**14
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter of 16 MB. It passes all of its keys, and the fuller it is, the more others."""
+    """A Bloom filter. It passes all of its keys, and the fuller it is, the more others.
+
+    It has a byte for each key, but at least 16 MB and at most 128 MB.
+    """
 
     words: np.ndarray
 
     @classmethod
     def of(cls, table: DataFrame) -> KeyFilter:
         """The filter of the ``key`` column. Tasks fill its slices, so no key is collected."""
+        size = min(max(table.count(), _MIN_FILTER_BYTES), _MAX_FILTER_BYTES)
+        slice_words = -(-size // (8 * _FILTER_SLICES))
 
         def fill(bucket: tuple, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = np.zeros(_WORDS_PER_SLICE, np.uint64)
+            words = np.zeros(slice_words, np.uint64)
             for batch in messages:
-                word, bits = _filter_bits(unpack(batch["keys"], np.uint64)[0])
-                np.bitwise_or.at(words, word % _WORDS_PER_SLICE, bits)
+                keys = unpack(batch["keys"], np.uint64)[0]
+                word, bits = _filter_bits(keys, _FILTER_SLICES * slice_words)
+                np.bitwise_or.at(words, word % slice_words, bits)
             yield pa.record_batch(pack(np.full(len(words), bucket[0].as_py()), words=words))
 
-        by_slice = _packed_table(table, [], _FILTER_SLICES).groupBy("bucket")
+        by_slice = packed_table(table, [], _FILTER_SLICES).groupBy("bucket")
         filled = by_slice.applyInArrow(fill, "bucket int, words binary").toArrow()
-        words = np.zeros((_FILTER_SLICES, _WORDS_PER_SLICE), np.uint64)
-        for row in filled.to_pylist():
-            words[row["bucket"]] = np.frombuffer(row["words"], np.uint64)
+        words = np.zeros((_FILTER_SLICES, slice_words), np.uint64)
+        for bucket, content in zip(*filled.columns):
+            words[bucket.as_py()] = np.frombuffer(content.as_buffer(), np.uint64)
         return cls(words.ravel())
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        word, bits = _filter_bits(keys)
-        return self.words[word] & bits == bits
+        word, bits = _filter_bits(keys, len(self.words))
+        return self.words.take(word) & bits == bits
 
 
 class LocalWeights:
@@ -67,56 +77,91 @@ class LocalWeights:
         return listed, [column.astype(np.float64) for column in sums]
 
 
-def sum_weights(rows: DataFrame, table: DataFrame, names: Sequence[str], buckets: int) -> DataFrame:
-    """For each ``row`` number, the sums of the table's named columns over its packed ``keys``.
+def sum_weights(
+    rows: DataFrame, packed: DataFrame, names: Sequence[str], buckets: int
+) -> DataFrame:
+    """For each ``row`` number, the sums of a ``packed_table``'s columns over the row's ``keys``.
 
-    This is a join in which both sides travel as byte strings. A task holds one bucket of the table
-    at a time, and the rows' keys stream past it. Rows without any key are left out.
+    This is a join in which both sides and the answers travel as byte strings. A task holds one
+    bucket of the table at a time, and the keys of each page stream past it. Another task adds up a
+    page's answers as they stream in. Rows whose sums are all 0 are left out.
     """
+    width, page_rows = len(names), _PAGE_ROWS
+    cell_type = np.min_scalar_type(page_rows * width)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(in_chunks(batches)):
-            keys, offsets = unpack(block["keys"], np.uint64)
-            owners = np.repeat(block["row"].to_numpy(), np.diff(offsets))
-            if len(keys):
-                yield _messages(buckets, keys, owners=owners)
+        runs = _runs(in_chunks(batches), lambda chunk: chunk["row"].to_numpy() // page_rows)
+        for page, chunks in groupby(runs, itemgetter(0)):
+            for block in _blocks(chunk for _, chunk in chunks):
+                keys, offsets = unpack(block["keys"], np.uint64)
+                lines = (block["row"].to_numpy() % page_rows).astype(cell_type)
+                if len(keys):
+                    sent = _messages(buckets, keys, lines=np.repeat(lines, np.diff(offsets)))
+                    yield sent.append_column("page", pa.array(np.full(len(sent), page)))
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, weights = None, [], None
-        for bucket, asks, run in _runs(batches):
-            if bucket != current:
-                current, parts, weights = bucket, [], None
-            if not asks:
-                parts.append(run)
-            elif parts:
-                if weights is None:
-                    held = pa.Table.from_batches(parts)
-                    columns = [unpack(held[name], np.float64)[0] for name in names]
-                    weights = LocalWeights(unpack(held["keys"], np.uint64)[0], columns)
-                owner, numbers = pd.factorize(unpack(run["owners"], np.int64)[0])
-                _, sums = weights.sums(unpack(run["keys"], np.uint64)[0], owner, len(numbers))
-                yield pa.record_batch([numbers, *sums], ["row", *names])
-
-    asked = rows.select("row", "keys").mapInArrow(ask, "bucket int, keys binary, owners binary")
+        runs = _runs(batches, lambda batch: batch["turn"].to_numpy())
+        for _, turns in groupby(runs, lambda run: run[0] // 2):
+            parts, weights = [], None
+            for turn, run in turns:
+                if turn % 2 == 0:
+                    parts.append(run)
+                elif parts:
+                    if weights is None:
+                        held = pa.Table.from_batches(parts)
+                        columns = [unpack(held[name], np.float64)[0] for name in names]
+                        weights = LocalWeights(unpack(held["keys"], np.uint64)[0], columns)
+                    yield _answers(weights, run, cell_type)
+
+    def add_up(page: tuple, answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((page_rows, width))
+        for batch in answers:
+            cells, sums = unpack(batch["cells"], cell_type)[0], unpack(batch["sums"], np.float64)[0]
+            totals += np.bincount(cells, sums, totals.size).reshape(totals.shape)
+        lines = np.flatnonzero(totals.any(axis=1))
+        numbers = page[0].as_py() * page_rows + lines
+        yield pa.record_batch([numbers, *totals[lines].T], ["row", *names])
+
+    asked = rows.select("row", "keys").mapInArrow(
+        ask, "bucket int, keys binary, lines binary, page bigint"
+    )
     return (
-        asked.unionByName(_packed_table(table, names, buckets), allowMissingColumns=True)
-        .withColumn("asks", F.col("owners").isNotNull().cast("int"))
+        asked.unionByName(packed, allowMissingColumns=True)
+        # A bucket's part of the table has an even turn, and the keys asked of it have the next.
+        .withColumn("turn", 2 * F.col("bucket") + F.col("page").isNotNull().cast("int"))
         .repartitionById(buckets, "bucket")
-        .sortWithinPartitions("bucket", "asks")
-        .mapInArrow(answer, ", ".join(["row bigint", *(f"{name} double" for name in names)]))
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .sortWithinPartitions("turn")
+        .mapInArrow(answer, "page bigint, cells binary, sums binary")
+        .groupBy("page")
+        .applyInArrow(add_up, ", ".join(["row bigint", *(f"{name} double" for name in names)]))
     )
 
 
-def _filter_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's word of the filter, and its two bits in that word."""
+def _answers(weights: LocalWeights, asks: pa.RecordBatch, cell_type: np.dtype) -> pa.RecordBatch:
+    """For each message, its sums other than 0 and their cells: a page's lines by the columns."""
+    keys, offsets = unpack(asks["keys"], np.uint64)
+    lines = unpack(asks["lines"], cell_type)[0]
+    is_first = np.append(True, lines[1:] != lines[:-1])
+    is_first[offsets[:-1]] = True
+    firsts, owners = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    sums = np.column_stack(weights.sums(keys, owners, len(firsts))[1])
+    owner, column = np.nonzero(sums)
+    message = np.repeat(np.arange(len(asks)), np.diff(owners[offsets[:-1]], append=len(firsts)))
+    cells = (lines[firsts][owner] * sums.shape[1] + column).astype(cell_type)
+    found = pack(message[owner], cells=cells, sums=sums[owner, column])
+    return pa.record_batch({"page": asks["page"].take(found.pop("bucket")), **found})
+
+
+def _filter_bits(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's word of the filter, and its three bits in that word."""
     one = np.uint64(1)
-    bits = one << (keys & 63) | one << (keys >> 6 & 63)
-    return bucket_of(keys, _FILTER_SLICES * _WORDS_PER_SLICE), bits
+    bits = one << (keys & 63) | one << (keys >> 6 & 63) | one << (keys >> 12 & 63)
+    return bucket_of(keys, words), bits
+
 
+def packed_table(table: DataFrame, names: Sequence[str], buckets: int) -> DataFrame:
+    """The ``key`` and the named columns as byte strings, each for one ``bucket`` of the keys."""
 
-def _packed_table(table: DataFrame, names: Sequence[str], buckets: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             columns = {name: block[name].to_numpy().astype(np.float64) for name in names}
@@ -146,9 +191,11 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
-    """Slices of sorted messages that share their ``bucket`` and their side of the join."""
+def _runs(
+    batches: Iterable[pa.RecordBatch], groups_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of neighbouring rows with the same group number, which must not be negative."""
     for batch in batches:
-        groups = batch["bucket"].to_numpy().astype(np.int64) * 2 + batch["asks"].to_numpy()
+        groups = groups_of(batch)
         for start, end in pairwise([*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]):
-            yield *divmod(int(groups[start]), 2), batch.slice(start, end - start)
+            yield int(groups[start]), batch.slice(start, end - start)

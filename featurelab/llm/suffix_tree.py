@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import enumerate_elements, offsets_for
-from featurelab.llm.arrow_text import add_columns, cut_bytes, word_hashes
+from featurelab.llm.arrow_text import add_columns, cut_bytes
 from featurelab.llm.expressions import whole_text
-from featurelab.llm.key_tables import KeyFilter, LocalWeights, sum_weights
+from featurelab.llm.key_tables import KeyFilter, LocalWeights, packed_table, sum_weights
 from featurelab.llm.packed_counts import (
     MAX_BUCKET_BYTES,
     bucket_count,
@@ -36,6 +36,7 @@ from featurelab.llm.packed_counts import (
     count_pairs,
     pair_keys,
 )
+from featurelab.llm.word_keys import word_keys
 from featurelab.runtime.storage import store, working_tables
 
 _END_OF_TEXT = 0
@@ -86,7 +87,7 @@ class SuffixTree:
         other tokens share what is left as the suffix would. Repeated rows count each time.
         """
         spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-        buckets = bucket_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+        buckets = bucket_count(spark, _text_bytes(docs))
         with _short_lived_shuffles(spark), working_tables(spark, "suffix_tree") as stored:
             vocabulary = count_keys(texts, lambda chunk: _tokens(chunk["text"])[0], buckets)
             vocabulary = store(vocabulary, "vocabulary")
@@ -133,8 +134,12 @@ class SuffixTree:
         weights = words.unionByName(self.gains, allowMissingColumns=True)
         weights = weights.withColumns({name: F.zeroifnull(name) for name in _WEIGHTS})
         turn = F.pmod(F.xxhash64(F.col("text").cast("string")), _SCORING_PASSES)
-        with _short_lived_shuffles(spark):
+        larger_side = max(_text_bytes(docs) // _SCORING_PASSES, self.train_tokens * _TOKEN_BYTES)
+        # The fewer the buckets, the more of a text's weights are added up before they travel back.
+        buckets = bucket_count(spark, larger_side, MAX_BUCKET_BYTES)
+        with _short_lived_shuffles(spark), working_tables(spark, "tail_weights") as kept:
             head, tail = _head_and_tail(weights, broadcast_rows)
+            packed = kept(packed_table(tail, _WEIGHTS, buckets))
             shared = spark.sparkContext.broadcast((head, KeyFilter.of(tail)))
 
             def walk(texts: pa.Array) -> list:
@@ -145,19 +150,16 @@ class SuffixTree:
                 partial = add_columns(share, whole_text(), walk, _PARTIAL_SCORES, keep=["doc_id"])
                 with working_tables(spark, "partial_scores") as stored:
                     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
-                    return store(self._completed(partial, tail), "scores")
+                    rest = sum_weights(partial, packed, _WEIGHTS, buckets)
+                    return store(self._completed(partial, rest), "scores")
 
             try:
                 return reduce(DataFrame.union, map(scored, range(_SCORING_PASSES)))
             finally:
                 shared.destroy()
 
-    def _completed(self, partial: DataFrame, tail: DataFrame) -> DataFrame:
-        """The scores, from the sums over the broadcast weights and a join with all the others."""
-        tokens = max(partial.agg(F.sum("n_tokens")).first()[0] or 0, self.train_tokens)
-        # Every bucket sends a sum for nearly every text, so buckets are as large as they may be.
-        buckets = bucket_count(partial.sparkSession, tokens * _TOKEN_BYTES, MAX_BUCKET_BYTES)
-        rest = sum_weights(partial, tail, _WEIGHTS, buckets)
+    def _completed(self, partial: DataFrame, rest: DataFrame) -> DataFrame:
+        """The scores, from the sums over the broadcast weights and those over all the others."""
         known, root_gain, context_gain = (F.col(f"head_{n}") + F.zeroifnull(n) for n in _WEIGHTS)
         all_counts = self.train_tokens + self.smoothing * (self.distinct_tokens + 1)
         base = F.col("n_tokens") * math.log10(self.smoothing / all_counts) + root_gain
@@ -183,9 +185,13 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of the texts, end to end, and how many each text has."""
-    words, lengths = word_hashes(texts)
+    words, lengths = word_keys(texts)
     return np.insert(words, np.cumsum(lengths), _END_OF_TEXT), lengths + 1
 
 
@@ -284,13 +290,23 @@ def _head_and_tail(weights: DataFrame, limit: int) -> tuple[LocalWeights, DataFr
 
 
 def _partial_scores(texts: pa.Array, longest: int, head: LocalWeights, tail: KeyFilter) -> list:
-    """Each text's length, its sums of the head's weights, and its keys that the tail may list."""
+    """Each text's length, its sums of the head's weights, and its keys that the tail may list.
+
+    The suffix of a listed sequence is listed too, and at least as frequent. So the search at a
+    token leaves the head at its first miss there, and ends at its first miss in the tail.
+    """
     tokens, lengths = _tokens(texts)
     text, place = enumerate_elements(lengths)
-    keys = np.column_stack(_sequence_keys(tokens, longest))[place[:, None] >= np.arange(longest)]
-    text = np.repeat(text, np.minimum(place + 1, longest))
-    listed, sums = head.sums(keys, text, len(lengths))
-    asked = np.flatnonzero(~listed)
-    asked = asked[tail.passes(keys[asked])]
-    offsets = offsets_for(np.bincount(text[asked], minlength=len(lengths)))
-    return [lengths, *sums, cut_bytes(keys[asked], offsets)]
+    by_length = _sequence_keys(tokens, longest)
+    sums, asked = np.zeros((len(_WEIGHTS), len(lengths))), np.zeros((len(tokens), longest), bool)
+    in_head, in_tail = np.arange(len(tokens)), np.arange(0)
+    for earlier, keys in enumerate(by_length):
+        in_head, in_tail = (ends[place[ends] >= earlier] for ends in (in_head, in_tail))
+        listed, found = head.sums(keys[in_head], text[in_head], len(lengths))
+        sums += found
+        in_head, in_tail = in_head[listed], np.append(in_tail, in_head[~listed])
+        in_tail = in_tail[tail.passes(keys[in_tail])]
+        asked[in_tail, earlier] = True
+    cells = np.flatnonzero(asked)
+    offsets = np.searchsorted(cells, offsets_for(lengths) * longest)
+    return [lengths, *sums, cut_bytes(np.column_stack(by_length).take(cells), offsets)]
