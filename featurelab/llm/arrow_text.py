@@ -8,25 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from featurelab.functions.arrow_lists import offsets_for, offsets_of
 from featurelab.operators.columns import named
-from featurelab.runtime.session import SETTINGS
+from featurelab.runtime.session import limit_arrow_batches
 
 CHUNK_BYTES = 2**19
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Give the session the library's batch size, unless it has chosen one.
-
-    The JVM and Python each hold a batch of texts several times over, outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, SETTINGS[_BATCH_LIMIT])
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import offsets_for
-from featurelab.llm.arrow_text import code_points, flat_bytes, in_chunks, limit_arrow_batches
+from featurelab.llm.arrow_text import code_points, flat_bytes, in_chunks
 from featurelab.llm.expressions import whole_text
 from featurelab.llm.packed_counts import SCATTER, bucket_count, count_keys
 from featurelab.runtime.bounded import collect_bounded
+from featurelab.runtime.session import limit_arrow_batches
 from featurelab.runtime.storage import working_tables
 
 UNDETERMINED = "und"

@@ -14,13 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.llm.arrow_text import (
-    CHUNK_BYTES,
-    cut_bytes,
-    flat_bytes,
-    in_chunks,
-    limit_arrow_batches,
-)
+from featurelab.llm.arrow_text import CHUNK_BYTES, cut_bytes, flat_bytes, in_chunks
+from featurelab.runtime.session import limit_arrow_batches
 
 # How much of the corpus's text one bucket stands for.
 MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 2**22, 2**25
