@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrow_lists import enumerate_elements, offsets_for
@@ -37,6 +37,7 @@ from featurelab.llm.packed_counts import (
     pair_keys,
 )
 from featurelab.llm.word_keys import word_keys
+from featurelab.runtime.session import short_lived_shuffles
 from featurelab.runtime.storage import store, working_tables
 
 _END_OF_TEXT = 0
@@ -48,7 +49,6 @@ _PARTIAL_SCORES = (
     "n_tokens bigint, head_known double, head_root_gain double, head_context_gain double, "
     "keys binary"
 )
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class SuffixTree:
         """
         spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
         buckets = bucket_count(spark, _text_bytes(docs))
-        with _short_lived_shuffles(spark), working_tables(spark, "suffix_tree") as stored:
+        with short_lived_shuffles(spark), working_tables(spark, "suffix_tree") as stored:
             vocabulary = count_keys(texts, lambda chunk: _tokens(chunk["text"])[0], buckets)
             vocabulary = store(vocabulary, "vocabulary")
             total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -137,7 +137,7 @@ class SuffixTree:
         larger_side = max(_text_bytes(docs) // _SCORING_PASSES, self.train_tokens * _TOKEN_BYTES)
         # The fewer the buckets, the more of a text's weights are added up before they travel back.
         buckets = bucket_count(spark, larger_side, MAX_BUCKET_BYTES)
-        with _short_lived_shuffles(spark), working_tables(spark, "tail_weights") as kept:
+        with short_lived_shuffles(spark), working_tables(spark, "tail_weights") as kept:
             head, tail = _head_and_tail(weights, broadcast_rows)
             packed = kept(packed_table(tail, _WEIGHTS, buckets))
             shared = spark.sparkContext.broadcast((head, KeyFilter.of(tail)))
@@ -172,19 +172,6 @@ class SuffixTree:
         )
 
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each query's shuffle as it ends, so that the passes do not pile up on disk."""
-    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None) is not None
-    if not chosen:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
 

@@ -126,6 +126,23 @@ def test_adding_gradients_as_a_tree_gives_the_same_weights(samples, monkeypatch)
     np.testing.assert_allclose(_weights(samples.repartition(7)), direct, rtol=1e-9)
 
 
+@pytest.mark.parametrize("tasks", [3, 12])
+def test_a_pass_fetches_large_gradients_once_whatever_the_tasks(spark, monkeypatch, tasks):
+    frame, fetched = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def measured(df):
+        fetched.append((table := to_arrow(df)).nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    rows = [("train", n % 2, [1 + n % 8, 2, 0]) for n in range(200)]
+    table = local_frame(spark, rows, "split string, label int, x array<int>").repartition(tasks)
+    network = ngram_network(9)
+    train(table, dict.fromkeys("abc", Run(network, "x")), replace(SCHEDULE, epochs=1))
+    assert max(fetched) == pytest.approx(3 * 8 * network.parameter_count, rel=0.01)
+
+
 def test_runs_that_share_passes_do_not_share_state(samples):
     runs = {**RUNS, "mirrored": Run(linear_network(4, classes=3), "mirror")}
     together = train(samples.withColumn("mirror", F.reverse("x")), runs, SCHEDULE).models
