@@ -9,7 +9,8 @@ So more edits continue fewer, and one sequence of edits gives a row's versions a
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -27,6 +28,7 @@ REPLACE, DELETE, DUPLICATE = range(3)
 EDIT_COUNTS = ("replacements", "deletions", "duplications")
 _GROWTH = np.array([0, -1, 1])
 _BLOCK_TOKENS = 8192
+_TOKENS_AT_ONCE = 2**17
 
 
 def replace_token(tokens: Column, place: Column, word: Column) -> Column:
@@ -65,7 +67,7 @@ def edited_versions(
     pool = pa.array(words, pa.string())
 
     def edit(lists: pa.Array, counts: pa.Array, row_bits: pa.Array) -> pa.Array:
-        return _by_row(_edit_batch(lists, to_matrix(counts), row_bits.to_numpy(), pool))
+        return _in_slices(partial(_edit_batch, pool=pool), lists, counts, row_bits)
 
     fields = ", ".join(f"{name}: int" for name in EDIT_COUNTS)
     result_type = f"array<struct<tokens: array<string>, {fields}>>"
@@ -81,12 +83,25 @@ def swapped_versions(tokens: Column, swaps: Sequence[Column], bits: Column) -> C
     """An array with the result of ``swap_tokens`` for each of the ascending numbers of swaps."""
 
     def swap(lists: pa.Array, counts: pa.Array, row_bits: pa.Array) -> pa.Array:
-        return _by_row(_swap_batch(lists, to_matrix(counts), row_bits.to_numpy()))
+        return _in_slices(_swap_batch, lists, counts, row_bits)
 
     counts = F.array(*map(F.zeroifnull, swaps))
     return F.arrow_udf(swap, "array<array<string>>")(tokens, counts, bits)
 
 
+def _in_slices(
+    corrupt: Callable[..., list[pa.Array]], lists: pa.Array, counts: pa.Array, bits: pa.Array
+) -> pa.Array:
+    """Each row's versions, made for about ``_TOKENS_AT_ONCE`` tokens at a time.
+
+    The working arrays are many times the size of the tokens. A row is never cut, however long.
+    """
+    counts, bits = to_matrix(counts), bits.to_numpy()
+    starts = np.flatnonzero(np.diff(offsets_of(lists)[:-1] // _TOKENS_AT_ONCE, prepend=-1))
+    slices = (slice(*ends) for ends in pairwise([*starts.tolist(), len(lists)]))
+    return pa.concat_arrays([_by_row(corrupt(lists[s], counts[s], bits[s])) for s in slices])
+
+
 def _by_row(versions: list[pa.Array]) -> pa.Array:
     """One list per row, with its entry from each of the equally long arrays."""
     together = pa.concat_arrays(versions)
