@@ -15,6 +15,7 @@ from featurelab.models.layers import (
     POOL,
     RELU,
     SIGMOID,
+    AttendedEmbedding,
     Attention,
     Chain,
     Conv,
@@ -186,5 +187,7 @@ def attention_network(
             Residual(widen, RELU, narrow),
             Norm(f"{block}_norm2", width),
         ]
+    if blocks > 1:
+        steps[:2] = [AttendedEmbedding(steps[0], *steps[1].steps)]
     head = _dense_steps([width, feed_forward, classes])
     return Network("transformer", Chain(*steps, FLATTEN, *head), np.int32, 8)

@@ -31,11 +31,15 @@ from featurelab.plans.text.corpus import (
     fit_vocabulary,
     is_labelled,
     read_sentences,
+    text_tokens,
     with_tokens,
 )
 from featurelab.runtime.session import in_parallel
 from featurelab.runtime.storage import checkpoint
-from featurelab.sources.tables import read_table
+from featurelab.sources.tables import read_table, spread_evenly
+
+# Attention takes milliseconds a sentence, so tasks as large as files would leave cores idle.
+_ATTENTION_TASK_BYTES = 2**21
 
 
 def _ngram_weights(spark: SparkSession, data_dir: str) -> Lookup:
@@ -125,5 +129,6 @@ def transformer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     sentences = read_sentences(spark, data_dir)
     stored, vocabulary = _attention_inputs(sentences, data_dir)
     model = stored.load(attention_network(stored.layer("embedding").units))
-    scored = TextClassifier(vocabulary, model).classify(with_tokens(sentences))
+    texts = spread_evenly(sentences, KEY, _ATTENTION_TASK_BYTES).withColumn("tokens", text_tokens())
+    scored = TextClassifier(vocabulary, model).classify(texts)
     return scored.select(KEY, "probabilities", "prediction")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -77,6 +79,16 @@ def spread(df: DataFrame, key: str, files_of: DataFrame | None = None) -> DataFr
     return df.repartition(cores, key) if 0 < row_groups <= cores / 2 else df
 
 
+def spread_evenly(df: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Give every core equally many tasks of up to ``task_bytes`` of the files behind ``df``.
+
+    This is for rows whose work costs far more than moving them. A single task is only ``spread``.
+    """
+    total_bytes, cores = input_size(df)[1], df.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(total_bytes / (cores * task_bytes))
+    return df.repartition(waves * cores, key) if total_bytes > task_bytes else spread(df, key)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

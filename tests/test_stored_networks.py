@@ -4,15 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.models import model
+from featurelab.models import layers, model
 from featurelab.models.model import Model, StoredNetwork
-from featurelab.models.networks import dense_network, filter_bank
+from featurelab.models.networks import attention_network, dense_network, filter_bank
 from featurelab.operators.images import FIXED_SCALE
 from featurelab.plans import images, text
 from featurelab.sources.tables import read_table
 from featurelab.streaming import stream_image_scores
 from tests import awkward_rows, brute_force
-from tests.support import add_file, rows_of
+from tests.support import add_file, assert_same_table, rows_of
 
 
 @pytest.fixture(params=["tiny_data", "awkward_data"])
@@ -54,6 +54,29 @@ def test_text_scores_equal_those_of_one_text_at_a_time(spark, data_dir):
     _assert_scores(text.transformer_scores(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("size", [0.02, 0.5], ids=["small scores", "huge scores"])
+def test_only_the_middle_block_projects_every_place(tiny_data, monkeypatch, size):
+    network, draws = attention_network(9), np.random.default_rng(0)
+    weights, ids = draws.normal(0, size, network.parameter_count), draws.integers(0, 9, (11, 50))
+    plain, apply, applied = _network(tiny_data, "transformer"), layers.Linear.__call__, set()
+    plain.layers = network.by_layer(weights)
+    monkeypatch.setattr(
+        layers.Linear, "__call__", lambda step, *rest: applied.add(step.name) or apply(step, *rest)
+    )
+    scores = layers.softmax(network.outputs(weights, ids))
+    np.testing.assert_allclose(scores, list(map(plain.transformer, ids)), rtol=1e-9)
+    assert {name for name in applied if name.endswith(("_k", "_v"))} == {"enc2_k", "enc2_v"}
+
+
+def test_many_texts_are_scored_in_whole_waves_of_tasks(spark, tiny_data, monkeypatch):
+    expected = text.transformer_scores(spark, tiny_data)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(text.stored_models, "_ATTENTION_TASK_BYTES", 16_000 // cores)
+    scores = text.transformer_scores(spark, tiny_data)
+    assert scores.rdd.getNumPartitions() == 2 * cores
+    assert_same_table(scores, expected)
+
+
 def test_conv_features_are_the_pooled_responses_of_the_first_layer(spark, data_dir):
     network = _network(data_dir, "conv")
     expected = [network.pooled("conv1", brute_force.normalized(i)) for i in _sound_images(data_dir)]
